@@ -1,0 +1,41 @@
+"""The past of a feed, kept so that a late or corrected row can be put in its context."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+
+from foliomill.domain import USER_MONTH
+from foliomill.operators.validation import valid_rows
+from foliomill.operators.versions import current_rows, deciding_columns, latest_versions
+from foliomill.sources.scratch import materialize
+from foliomill.sources.stored import BY_MONTH, StoredTable
+from foliomill.sources.tables import PanelSpec
+
+
+class History:
+    """An append-only log, partitioned by month, of the best row per key in each batch.
+
+    The rows themselves decide which version of a key counts. So recording a batch rewrites
+    nothing, and recording it twice, in part or out of order does no harm.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, spec: PanelSpec, columns: Sequence[str]):
+        self.spec = spec
+        self.precedence = deciding_columns(spec, columns)
+        self.log = StoredTable(spark, path, spec.schema([*spec.key, *self.precedence]), spec.key)
+
+    def record(self, batch: DataFrame) -> DataFrame:
+        """Log a batch, and return each ``user_id, month`` for which it has a valid row."""
+        self.log.append(current_rows(batch, self.spec, self.precedence))
+        touched = BY_MONTH.add_to(valid_rows(batch, self.spec)).select(*USER_MONTH)
+        return materialize(touched.distinct())
+
+    def of_months(self, months: Sequence[str]) -> DataFrame:
+        """The current rows of whole months."""
+        return latest_versions(self.log.read(months), self.spec.key, self.precedence)
+
+    def of_user_months(self, wanted: DataFrame) -> DataFrame:
+        """The current rows of each ``user_id, month`` in ``wanted``. Other months aren't read."""
+        logged = BY_MONTH.add_to(self.log.read(BY_MONTH.values_in(wanted)))
+        versions = logged.join(wanted, list(USER_MONTH), "left_semi")
+        return latest_versions(versions, self.spec.key, self.precedence)
