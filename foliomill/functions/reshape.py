@@ -1,4 +1,4 @@
-"""Turning the columns of one row into several rows."""
+"""Naming columns, and turning the columns of one row into several rows."""
 
 from collections.abc import Iterable, Mapping
 
@@ -6,6 +6,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def quoted(name: str) -> Column:
+    """The column of exactly this name, which may hold dots, hyphens or backticks."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def named(expressions: Mapping[str, Column | str | float]) -> list[Column]:
     """Each expression under its name. Plain Python values become literals."""
     return [F.lit(expression).alias(name) for name, expression in expressions.items()]

@@ -7,10 +7,13 @@ from pyspark.sql import functions as F
 
 from foliomill.domain import PREDICTORS, USER_MONTH
 from foliomill.models.boosting import Ensembles, predictor_array
+from foliomill.models.revenue import RevenueModel
 from foliomill.models.shapley import Tree, shapley_values
 from foliomill.sources import files
 from foliomill.sources.scratch import broadcast_if_small, materialize
 
+ROWS_PER_TASK = 250_000
+
 
 def read_trees(spark: SparkSession, models: Ensembles, folder: str, name: str) -> list[Tree]:
     """The trees of one ensemble, from the table of nodes that MLlib saved in ``folder``."""
@@ -31,64 +34,64 @@ def read_trees(spark: SparkSession, models: Ensembles, folder: str, name: str) -
     return [Tree.from_nodes(nodes[tree], weight) for tree, weight in enumerate(weights)]
 
 
-def explain_revenue(models: Ensembles, folder: str, features: DataFrame) -> DataFrame:
-    """One row per feature row, ``horizon`` and predictor, with its Shapley ``contribution``.
+def explain_revenue(model: RevenueModel, folder: str, features: DataFrame) -> DataFrame:
+    """One row per feature row, ``horizon`` and predictor, for the model saved in ``folder``.
 
-    A forecast's ``base_value`` and contributions add up to its ``prediction``, the model's output
-    before it is floored at 0. ``importance`` is a predictor's mean absolute contribution over all
-    rows of the horizon, and ``importance_rank`` orders the predictors by it, from 1.
+    ``shapley_value`` is exact, on the logarithmic scale that the trees work on. ``contribution``
+    is the same in money: the distance from ``base_value``, a typical account's forecast, to the
+    row's ``prediction`` is shared out in proportion to the Shapley values.
     """
     spark = features.sparkSession
     explanations = []
-    for name in models.models:
-        trees = read_trees(spark, models, folder, name)
+    for horizon in model.ensembles.models:
+        trees = read_trees(spark, model.ensembles, folder, horizon)
+        typical_output = F.lit(sum(tree.expected_value for tree in trees))
         explanations.append(
             F.struct(
-                F.lit(int(name)).alias("horizon"),
-                F.lit(sum(tree.expected_value for tree in trees)).alias("base_value"),
-                F.col(f"prediction_{name}").alias("prediction"),
-                shapley_values(trees, predictor_array(), len(PREDICTORS)).alias("contributions"),
+                F.lit(int(horizon)).alias("horizon"),
+                model.forecast(horizon, typical_output).alias("base_value"),
+                F.col(f"predicted_{horizon}").alias("prediction"),
+                shapley_values(trees, predictor_array(), len(PREDICTORS)).alias("shares"),
             )
         )
-    per_horizon = F.array(*explanations).cast(
-        "array<struct<horizon: int, base_value: double, prediction: double, "
-        "contributions: array<double>>>"
-    )
-    # A row costs far more to explain than its size suggests, so every core gets a share.
-    tasks = max(spark.sparkContext.defaultParallelism, features.rdd.getNumPartitions())
-    forecasts = models.predict(
-        features.repartition(tasks, *USER_MONTH),
-        {name: f"prediction_{name}" for name in models.models},
+    horizons = F.array(*explanations).cast(
+        "array<struct<horizon: int, base_value: double, prediction: double, shares: array<double>>>"
     )
+    # A row costs far more to explain than its size suggests, so every core gets some.
+    tasks = max(spark.sparkContext.defaultParallelism, features.count() // ROWS_PER_TASK)
     explained = materialize(
-        forecasts.select(*USER_MONTH, F.array(*PREDICTORS).alias("values"), per_horizon.alias("all"))
+        model.predict(features.repartition(tasks, *USER_MONTH)).select(
+            *USER_MONTH, F.array(*PREDICTORS).alias("values"), horizons.alias("horizons")
+        )
     )
+
+    distance = F.col("prediction") - F.col("base_value")
+    total = F.aggregate("shares", F.lit(0.0), lambda so_far, share: so_far + share)
     position = F.col("position")
-    contributions = (
-        explained.select("*", F.inline("all"))
-        .select("*", F.posexplode("contributions").alias("position", "contribution"))
-        .withColumn("feature", F.lit(list(PREDICTORS))[position])
-    )
-    return contributions.join(
-        broadcast_if_small(feature_importance(contributions)), ["horizon", "feature"]
-    ).select(
-        *USER_MONTH,
-        "horizon",
-        "feature",
-        F.col("values")[position].alias("value"),
-        "contribution",
-        "base_value",
-        "prediction",
-        "importance",
-        "importance_rank",
+    return (
+        explained.select("*", F.inline("horizons"))
+        .withColumn("money_per_unit", F.zeroifnull(F.try_divide(distance, total)))
+        .select("*", F.posexplode("shares").alias("position", "shapley_value"))
+        .select(
+            *USER_MONTH,
+            "horizon",
+            F.lit(list(PREDICTORS))[position].alias("feature"),
+            F.col("values")[position].alias("value"),
+            "shapley_value",
+            (F.col("shapley_value") * F.col("money_per_unit")).alias("contribution"),
+            "base_value",
+            "prediction",
+        )
     )
 
 
-def feature_importance(contributions: DataFrame) -> DataFrame:
-    """Each predictor's mean absolute contribution per horizon, and its rank by that."""
+def with_importance(contributions: DataFrame) -> DataFrame:
+    """Add each predictor's mean absolute Shapley value per horizon, and its rank by that from 1."""
     strongest_first = Window.partitionBy("horizon").orderBy(F.desc("importance"), "feature")
-    return (
+    ranking = (
         contributions.groupBy("horizon", "feature")
-        .agg(F.avg(F.abs("contribution")).alias("importance"))
+        .agg(F.avg(F.abs("shapley_value")).alias("importance"))
         .withColumn("importance_rank", F.row_number().over(strongest_first))
     )
+    ranked = contributions.join(broadcast_if_small(ranking), ["horizon", "feature"])
+    return ranked.select(*contributions.columns, "importance", "importance_rank")

@@ -79,22 +79,24 @@ class CoxModel:
     def predict(self, features: DataFrame, durations: DataFrame) -> DataFrame:
         """Relative hazard and churn risks of each remaining user, from their latest features."""
         remaining = durations.where(~F.col("churned")).select("user_id", "duration_months")
-        users = self.scaler.transform(with_log_aum(latest_month(features))).join(remaining, "user_id")
+        users = with_log_aum(latest_month(features)).join(remaining, "user_id")
         relative = F.exp(weighted_sum(self.coefficients, self.scaler.scaled))
-        risks = [
-            (1 - F.exp(-relative * self._hazard_ahead(months))).alias(name)
-            for name, months in RISK_HORIZONS.items()
-        ]
-        return users.select(*USER_MONTH, relative.alias("relative_hazard"), *risks)
-
-    def _hazard_ahead(self, months: int) -> Column:
-        """The baseline hazard of a user's next months. Past the data it is the mean baseline."""
+        return self.scaler.transform(users).select(
+            *USER_MONTH,
+            relative.alias("relative_hazard"),
+            *[self._risk(relative, months).alias(name) for name, months in RISK_HORIZONS.items()],
+        )
+
+    def _risk(self, relative_hazard: Column, months: int) -> Column:
+        """The chance of churning in a user's next months. Past the data the mean baseline holds."""
         known = F.lit(self.baseline).cast("array<double>")
         later = F.lit(sum(self.baseline) / max(len(self.baseline), 1))
-        return sum(
+        baseline = sum(
             F.coalesce(F.try_element_at(known, F.col("duration_months") + step), later)
             for step in range(1, months + 1)
         )
+        # An outlier's relative hazard can overflow, and infinity times 0 would be NaN.
+        return F.when(baseline > 0, -F.expm1(-relative_hazard * baseline)).otherwise(0.0)
 
     def save(self, spark: SparkSession, folder: str) -> None:
         files.write_json(spark, files.join(folder, "model.json"), asdict(self))

@@ -1,6 +1,8 @@
 """Forecasts of discounted fee revenue from one month's features, with one ensemble per horizon."""
 
-from pyspark.sql import DataFrame
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foliomill.domain import BOOSTING, FEES, PREDICTORS, USER_MONTH, BoostingTerms, FeeTerms
@@ -8,6 +10,7 @@ from foliomill.functions.bounds import floor_at
 from foliomill.models.boosting import Ensembles
 from foliomill.models.training import is_holdout_user
 from foliomill.operators.revenue import in_archetype_and_total, with_future_revenue
+from foliomill.sources import files
 
 
 def revenue_examples(features: DataFrame, fees: FeeTerms = FEES) -> DataFrame:
@@ -16,27 +19,59 @@ def revenue_examples(features: DataFrame, fees: FeeTerms = FEES) -> DataFrame:
     return examples.withColumn("holdout", is_holdout_user())
 
 
-def fit_revenue(
-    examples: DataFrame, horizons: tuple[int, ...], terms: BoostingTerms = BOOSTING
-) -> Ensembles:
-    """Fit each horizon to the rows whose revenue is known and whose user isn't held out."""
-    training = examples.where(~F.col("holdout"))
-    targets = {
-        str(horizon): training.withColumn("label", F.col(f"actual_{horizon}")).dropna(subset="label")
-        for horizon in horizons
-    }
-    return Ensembles.fit(examples.sparkSession, targets, list(USER_MONTH), terms)
+@dataclass(frozen=True)
+class RevenueModel:
+    """Trees that predict ``ln(1 + revenue)``, and a ``calibration`` factor, both by horizon.
+
+    Revenue spans five orders of magnitude; on its own scale the trees would be spent on a few
+    large accounts. Undoing a logarithm understates the mean, so the factor scales the forecasts of
+    the training rows up to their actual total.
+    """
+
+    ensembles: Ensembles
+    calibration: dict[str, float]
+
+    @classmethod
+    def fit(
+        cls, examples: DataFrame, horizons: tuple[int, ...], terms: BoostingTerms = BOOSTING
+    ) -> "RevenueModel":
+        """Fit each horizon to the rows whose revenue is known and whose user isn't held out."""
+        training = {
+            str(horizon): examples.withColumn("actual", F.col(f"actual_{horizon}"))
+            .where(~F.col("holdout") & F.col("actual").isNotNull())
+            .withColumn("label", F.log1p("actual"))
+            for horizon in horizons
+        }
+        ensembles = Ensembles.fit(examples.sparkSession, training, list(USER_MONTH), terms)
+        factor = F.try_divide(F.sum("actual"), F.sum(_as_revenue(F.col("output"))))
+        calibration = {
+            horizon: ensembles.predict(rows, {horizon: "output"}).agg(factor).first()[0] or 1.0
+            for horizon, rows in training.items()
+        }
+        return cls(ensembles, calibration)
 
+    def forecast(self, horizon: str, output: Column) -> Column:
+        """The revenue that an output of a horizon's trees stands for. It is never negative."""
+        return self.calibration[horizon] * _as_revenue(output)
 
-def predict_revenue(models: Ensembles, rows: DataFrame, horizons: tuple[int, ...]) -> DataFrame:
-    """Add ``predicted_<horizon>``, which is never negative."""
-    columns = {str(horizon): f"predicted_{horizon}" for horizon in horizons}
-    floored = {column: floor_at(F.col(column), 0) for column in columns.values()}
-    return models.predict(rows, columns).withColumns(floored)
+    def predict(self, rows: DataFrame) -> DataFrame:
+        """Add ``predicted_<horizon>``; null for a horizon that had no training rows."""
+        columns = {horizon: f"predicted_{horizon}" for horizon in self.calibration}
+        forecasts = {name: self.forecast(horizon, F.col(name)) for horizon, name in columns.items()}
+        return self.ensembles.predict(rows, columns).withColumns(forecasts)
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        self.ensembles.save(spark, folder)
+        files.write_json(spark, files.join(folder, "calibration.json"), self.calibration)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "RevenueModel":
+        calibration = files.require_json(spark, files.join(folder, "calibration.json"))
+        return cls(Ensembles.load(spark, folder), calibration)
 
 
 def forecast_errors(forecasts: DataFrame, horizon: int) -> DataFrame:
-    """Errors on the held-out rows per ``archetype``, beside those of predicting the training mean."""
+    """Errors on held-out rows per ``archetype``, beside those of predicting the training mean."""
     actual = F.col(f"actual_{horizon}")
     error = F.col(f"predicted_{horizon}") - actual
     (training_mean,) = forecasts.where(~F.col("holdout")).agg(F.avg(actual)).first()
@@ -53,3 +88,7 @@ def forecast_errors(forecasts: DataFrame, horizon: int) -> DataFrame:
             F.avg(error).alias("bias"),
         )
     )
+
+
+def _as_revenue(output: Column) -> Column:
+    return floor_at(F.expm1(output), 0)

@@ -72,7 +72,10 @@ def rolling_beta(returns: DataFrame, terms: RiskTerms = RISK) -> DataFrame:
 
 
 def latest_risk(returns: DataFrame, terms: RiskTerms = RISK, **more: Column) -> DataFrame:
-    """Each user's three metrics on their last row of ``trading_day_returns``, and its ``date``."""
+    """Each user's three metrics on their last row of ``trading_day_returns``, and its ``date``.
+
+    Further aggregates can be added by name. They may use ``age``, a row's distance from the last.
+    """
     newest_first = Window.partitionBy("user_id").orderBy(F.desc("date"))
     age = F.col("age")
     benchmark = F.max_by("rolling_mean", "date"), F.max_by("rolling_var", "date")
@@ -137,15 +140,16 @@ def months_with_risk(
     metrics = _metrics(
         F.col("ratio_end") - row,
         F.col("beta_end") - row,
-        F.first("rolling_mean"),
-        F.first("rolling_var"),
+        F.max("rolling_mean"),
+        F.max("rolling_var"),
         terms,
     )
+    # A month's own columns are repeated on each of its returns; max is the cheapest way back.
     return (
         months.withColumn("returns", F.flatten(F.collect_list("returns").over(lead_up)))
         .select("*", F.inline_outer("returns"))
         .groupBy(entity, "month")
-        .agg(*[F.first(name).alias(name) for name in carried], *named(metrics))
+        .agg(*[F.max(name).alias(name) for name in carried], *named(metrics))
     )
 
 

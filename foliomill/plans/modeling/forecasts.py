@@ -5,9 +5,8 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from foliomill.domain import BOOSTING, FEES, USER_MONTH, BoostingTerms, FeeTerms
-from foliomill.models import revenue
-from foliomill.models.attributions import explain_revenue
-from foliomill.models.boosting import Ensembles
+from foliomill.models.attributions import explain_revenue, with_importance
+from foliomill.models.revenue import RevenueModel, forecast_errors, revenue_examples
 from foliomill.operators.matrix import attach_labels
 from foliomill.plans.inputs import Inputs
 from foliomill.plans.modeling.artifacts import model_folder
@@ -22,11 +21,10 @@ def boosted_ltv_forecast(
     boosting: BoostingTerms = BOOSTING,
 ) -> DataFrame:
     """Fit and save a model per horizon, and give each user-month's actual and predicted revenue."""
-    examples, models = _fit(Inputs(spark, data_dir), fees, boosting)
-    models.save(spark, model_folder(spark, artifact_dir, "revenue"))
+    examples, model = _fit(Inputs(spark, data_dir), fees, boosting)
+    model.save(spark, model_folder(spark, artifact_dir, "revenue"))
     values = [f"{kind}_{horizon}" for kind in ("actual", "predicted") for horizon in fees.horizons]
-    forecasts = revenue.predict_revenue(models, examples, fees.horizons)
-    return forecasts.select(*USER_MONTH, "holdout", *values)
+    return model.predict(examples).select(*USER_MONTH, "holdout", *values)
 
 
 def ltv_forecast_errors(
@@ -38,9 +36,8 @@ def ltv_forecast_errors(
 ) -> DataFrame:
     """The errors of one horizon's forecast on held-out users, per archetype."""
     inputs = Inputs(spark, data_dir)
-    examples, models = _fit(inputs, replace(fees, horizons=(horizon,)), boosting)
-    forecasts = revenue.predict_revenue(models, examples, (horizon,))
-    return revenue.forecast_errors(attach_labels(forecasts, inputs.states()), horizon)
+    examples, model = _fit(inputs, replace(fees, horizons=(horizon,)), boosting)
+    return forecast_errors(attach_labels(model.predict(examples), inputs.states()), horizon)
 
 
 def ltv_attributions(
@@ -51,12 +48,12 @@ def ltv_attributions(
     boosting: BoostingTerms = BOOSTING,
 ) -> DataFrame:
     """Each predictor's Shapley contribution to every forecast, and its rank over all of them."""
-    examples, models = _fit(Inputs(spark, data_dir), fees, boosting)
+    examples, model = _fit(Inputs(spark, data_dir), fees, boosting)
     folder = model_folder(spark, artifact_dir, "revenue")
-    models.save(spark, folder)
-    return explain_revenue(models, folder, examples)
+    model.save(spark, folder)
+    return with_importance(explain_revenue(model, folder, examples))
 
 
-def _fit(inputs: Inputs, fees: FeeTerms, boosting: BoostingTerms) -> tuple[DataFrame, Ensembles]:
-    examples = materialize(revenue.revenue_examples(inputs.features(), fees))
-    return examples, revenue.fit_revenue(examples, fees.horizons, boosting)
+def _fit(inputs: Inputs, fees: FeeTerms, boosting: BoostingTerms) -> tuple[DataFrame, RevenueModel]:
+    examples = materialize(revenue_examples(inputs.features(), fees))
+    return examples, RevenueModel.fit(examples, fees.horizons, boosting)

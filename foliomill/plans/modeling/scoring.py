@@ -7,7 +7,7 @@ from foliomill.domain import UPGRADABLE_ARCHETYPES, USER_MONTH
 from foliomill.models import logit
 from foliomill.models.boosting import Ensembles
 from foliomill.models.cox import CoxModel
-from foliomill.models.revenue import predict_revenue
+from foliomill.models.revenue import RevenueModel
 from foliomill.models.segments import SegmentModel
 from foliomill.models.uplift import with_effects
 from foliomill.operators.experiments import CONTROL
@@ -26,7 +26,7 @@ MODEL_TYPES = {
     "survival": CoxModel,
     "transition": logit.LogitModel,
     "upgrade": logit.LogitModel,
-    "revenue": Ensembles,
+    "revenue": RevenueModel,
     "uplift": Ensembles,
 }
 
@@ -52,7 +52,7 @@ def score_all_users(
     scored = models["segmentation"].predict(users.join(risks.drop("month"), "user_id", "left"))
     scored = logit.predict_transitions(models["transition"], scored)
     scored = logit.predict_upgrades(models["upgrade"], scored)
-    scored = predict_revenue(models["revenue"], scored, horizons)
+    scored = models["revenue"].predict(scored)
     scored = with_effects(models["uplift"], scored).withColumn("best", F.array_max("effects"))
 
     archetype, helps = F.col("archetype"), F.col("best.cate") > 0

@@ -157,10 +157,10 @@ class _Trainer:
     def revenue(self, folder: str) -> Metrics:
         horizons = self.settings.fees.horizons
         examples = materialize(revenue.revenue_examples(self.features, self.settings.fees))
-        models = revenue.fit_revenue(examples, horizons, self.settings.boosting)
-        models.save(self.spark, folder)
-        forecasts = attach_labels(revenue.predict_revenue(models, examples, horizons), self.states)
-        metrics = {f"training_rows_{horizon}": n for horizon, n in models.n_rows.items()}
+        model = revenue.RevenueModel.fit(examples, horizons, self.settings.boosting)
+        model.save(self.spark, folder)
+        forecasts = attach_labels(model.predict(examples), self.states)
+        metrics = {f"training_rows_{horizon}": n for horizon, n in model.ensembles.n_rows.items()}
         for horizon in horizons:
             errors = revenue.forecast_errors(forecasts, horizon)
             if overall := errors.where(F.col("archetype") == EVERYONE).first():

@@ -1,6 +1,7 @@
 """Paths and small JSON documents on whatever file system the session can reach."""
 
 import json
+import time
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -30,6 +31,12 @@ def stamp(spark: SparkSession, path: str) -> dict[str, int]:
     }
 
 
+def touch(spark: SparkSession, path: str) -> None:
+    """Set a file's time of change to now."""
+    file_system, location = _locate(spark, path)
+    file_system.setTimes(location, time.time_ns() // 1_000_000, -1)
+
+
 def write_json(spark: SparkSession, path: str, document: Any) -> None:
     file_system, location = _locate(spark, path)
     content = json.dumps(document, indent=2).encode("utf-8")

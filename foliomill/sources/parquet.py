@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from foliomill.functions.reshape import quoted
 from foliomill.sources.files import table_path
 from foliomill.sources.rules import MissingColumnError
 from foliomill.sources.tables import TableSpec
@@ -26,7 +27,7 @@ def coerce_schema(df: DataFrame, spec: TableSpec) -> DataFrame:
         name if found[name] == sql_type else F.col(name).try_cast(sql_type).alias(name)
         for name, sql_type in spec.columns.items()
     ]
-    extra = [df[position] for position, name in enumerate(found) if name not in spec.columns]
+    extra = [quoted(name) for name in found if name not in spec.columns]
     return df.select(*declared, *extra)
 
 

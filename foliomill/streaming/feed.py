@@ -1,10 +1,13 @@
 """Sources of the streams: a folder that files land in, or a stored table played back."""
 
 import math
+from functools import partial
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from foliomill.session import run_together
 from foliomill.sources import files
 from foliomill.sources.parquet import read_table
 from foliomill.sources.tables import PanelSpec
@@ -23,7 +26,11 @@ def read_feed(
 
 
 def replay_table(
-    spark: SparkSession, data_dir: str, spec: PanelSpec, work_dir: str, batches: int = REPLAY_BATCHES
+    spark: SparkSession,
+    data_dir: str,
+    spec: PanelSpec,
+    work_dir: str,
+    batches: int = REPLAY_BATCHES,
 ) -> DataFrame:
     """Stream a stored table in about ``batches`` batches, to catch up on a feed's past.
 
@@ -33,19 +40,31 @@ def replay_table(
     table = read_table(spark, data_dir, spec)
     source, n_files = files.table_path(data_dir, spec.name), len(table.inputFiles())
     if n_files < max(batches, 2):
-        _cut_by_arrival(table, work_dir, batches)
+        # Named after the table's present files, so that a rewritten table is played anew.
+        version = "{modified}-{bytes}".format(**files.stamp(spark, source))
+        n_files = _cut_by_arrival(table, files.join(work_dir, f"span-{version}"), batches)
         source = files.join(work_dir, "span-*")
-        n_files = len(spark.read.schema(spec.schema()).parquet(source).inputFiles())
     return read_feed(spark, source, spec, math.ceil(n_files / batches))
 
 
-def _cut_by_arrival(table: DataFrame, folder: str, spans: int) -> None:
-    """Write equal spans of ``received_at`` in order. Those a stopped run finished are kept."""
-    arrival = F.unix_micros("received_at")
-    first, last = table.agg(F.zeroifnull(F.min(arrival)), F.zeroifnull(F.max(arrival))).first()
-    edges = [F.timestamp_micros(F.lit(first + (last + 1 - first) * i // spans)) for i in range(spans + 1)]
-    for span in range(spans):
-        path = files.join(folder, f"span-{span}")
-        if not files.exists(table.sparkSession, files.join(path, "_SUCCESS")):
-            inside = (F.col("received_at") >= edges[span]) & (F.col("received_at") < edges[span + 1])
+def _cut_by_arrival(table: DataFrame, prefix: str, spans: int) -> int:
+    """Write equal spans of ``received_at``, unless an earlier run has, and count their files."""
+    spark, arrival = table.sparkSession, F.col("received_at")
+    extremes = [F.zeroifnull(F.unix_micros(pick(arrival))) for pick in (F.min, F.max)]
+    first, last = table.agg(*extremes).first()
+
+    def start_of(span: int) -> Column:
+        return F.timestamp_micros(F.lit(first + (last + 1 - first) * span // spans))
+
+    def write(span: int) -> list[str]:
+        path = f"{prefix}-{span}"
+        if not files.exists(spark, files.join(path, "_SUCCESS")):
+            inside = (arrival >= start_of(span)) & (arrival < start_of(span + 1))
             table.where(inside).write.parquet(path, "overwrite")
+        return spark.read.schema(table.schema).parquet(path).inputFiles()
+
+    written = sum(run_together(spark, [partial(write, span) for span in range(spans)]), [])
+    # The stream takes the oldest files first, and the spans were written side by side.
+    for uri in written:
+        files.touch(spark, unquote(uri))
+    return len(written)
