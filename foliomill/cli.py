@@ -9,6 +9,7 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from foliomill.plans.features import refresh, table
+from foliomill.plans.ingestion.loading import adopt_exports
 from foliomill.plans.inputs import Inputs
 from foliomill.plans.modeling.scoring import score_all_users
 from foliomill.plans.modeling.training import train_all_models
@@ -45,6 +46,8 @@ def _run(spark: SparkSession, settings: Settings, args: argparse.Namespace) -> D
     match args.command:
         case "ingest":
             return refresh.ingest(spark, args.data_dir, settings.data_raw_dir, args.strict)
+        case "adopt":
+            return adopt_exports(spark, args.data_dir, settings.data_raw_dir)
         case "features":
             return refresh.build_features(spark, settings, args.strict)
         case "refresh":
@@ -78,7 +81,7 @@ def _stream(spark: SparkSession, settings: Settings, args: argparse.Namespace) -
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("foliomill", description="Brokerage account analytics jobs")
-    parser.add_argument("--home", default=os.getcwd(), help="base of the settings' relative folders")
+    parser.add_argument("--home", default=os.getcwd(), help="base of the relative folders")
     parser.add_argument("--env-file", default=".env", help="file with NAME=value settings")
     parser.add_argument("--show", type=int, default=40, metavar="N", help="result rows to print")
     commands = parser.add_subparsers(dest="command", required=True)
@@ -89,6 +92,7 @@ def _parser() -> argparse.ArgumentParser:
     strict.add_argument("--strict", action="store_true", help="fail on any broken rule")
 
     commands.add_parser("ingest", parents=[data, strict], help="fill the raw folder")
+    commands.add_parser("adopt", parents=[data], help="fill it from exports without arrival times")
     commands.add_parser("features", parents=[strict], help="build the feature table")
     commands.add_parser("refresh", parents=[data, strict], help="ingest, then build features")
     commands.add_parser("validate", parents=[strict], help="count the raw tables' violations")

@@ -1,7 +1,7 @@
 """The business vocabulary and the financial assumptions that the whole library shares."""
 
 from dataclasses import dataclass
-from datetime import date
+from datetime import UTC, date, datetime
 
 # Customer archetypes. The first three are in rising order of value.
 CASUAL, ACTIVE, HIGH_VALUE, CHURNED = ARCHETYPES = ("casual", "active", "high_value", "churned")
@@ -19,6 +19,12 @@ PRICE_FIELDS = ("open", "high", "low", "close", "volume")
 PERIOD_START = date(2022, 1, 1)
 PERIOD_END = date(2024, 1, 1)
 
+# Models that are split by time are judged on the months from this one on.
+HOLDOUT_FROM = date(2023, 7, 1)
+
+# Where a job isn't told otherwise, the rows received from then on are the latest delivery.
+LAST_DELIVERY = datetime(2023, 12, 1, tzinfo=UTC)
+
 # A one-day gain above this is too large for a market move and is read as a deposit.
 DEPOSIT_THRESHOLD = 0.02
 

@@ -11,19 +11,19 @@ from pyspark.sql import functions as F
 from foliomill.domain import (
     ARCHETYPES,
     HIGH_VALUE,
-    LIVE_ARCHETYPES,
+    HOLDOUT_FROM,
     PERIOD_END,
     PREDICTORS,
     UPGRADABLE_ARCHETYPES,
     USER_MONTH,
 )
 from foliomill.functions.dates import months_apart
+from foliomill.functions.statistics import share_of
 from foliomill.models.training import is_holdout_user, training_rows
 from foliomill.operators.lifecycle import with_next_archetype
+from foliomill.operators.ranking import with_equal_groups
 from foliomill.sources import files
 
-# The transition model is judged on the months from this one on.
-HOLDOUT_FROM = date(2023, 7, 1)
 UPGRADE_HORIZON_MONTHS = 6
 
 # Output column for each outcome.
@@ -138,9 +138,19 @@ def predict_upgrades(model: LogitModel, rows: DataFrame) -> DataFrame:
     return model.predict(rows, UPGRADE_OUTCOMES)
 
 
+def upgrade_calibration(scored: DataFrame) -> DataFrame:
+    """Predicted and observed upgrade rate of held-out rows, per archetype and propensity fifth."""
+    known = scored.where("holdout").dropna(subset=["became_high_value", "propensity"])
+    fifths = with_equal_groups(known, ["archetype"], "propensity", USER_MONTH, 5, "quintile")
+    return fifths.groupBy("archetype", "quintile").agg(
+        F.count("*").alias("n"),
+        F.avg("propensity").alias("predicted_rate"),
+        share_of(F.col("became_high_value")).alias("observed_rate"),
+    )
+
+
 def _design() -> Column:
     """The inputs as a vector. It uses no statistic of the data, so held-out rows can't leak in."""
-    is_archetype = {name: f"double(archetype <=> '{name}')" for name in ARCHETYPES}
+    archetypes = [f"double(archetype <=> '{name}')" for name in ARCHETYPES]
     values = [f"coalesce({TAMED.get(name, name)}, 0D)" for name in PREDICTORS]
-    columns = [*is_archetype.values(), *values]
-    return array_to_vector(F.expr(f"array({', '.join(columns)})"))
+    return array_to_vector(F.expr(f"array({', '.join(archetypes + values)})"))

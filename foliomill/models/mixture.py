@@ -100,7 +100,7 @@ def fit_mixtures(points: DataFrame, sizes: Sequence[int], seed: int) -> list[tup
 
 
 def _starting_centres(points: DataFrame, k: int, seed: int) -> np.ndarray:
-    """Greedily pick the points that most reduce the distance of the others to their nearest pick."""
+    """Greedily pick the points that most reduce the others' distance to their nearest pick."""
     shuffled = points.orderBy(F.xxhash64(F.lit(seed), *[F.round(c, 6) for c in points.columns]))
     candidates = np.array(shuffled.limit(START_CANDIDATES).collect())
     distances = np.linalg.norm(candidates[:, None] - candidates[None, :], axis=2)

@@ -5,7 +5,7 @@ from dataclasses import asdict, dataclass
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from foliomill.domain import ARCHETYPES, USER_MONTH
@@ -31,7 +31,7 @@ class Candidate(NamedTuple):
 
 @dataclass(frozen=True)
 class SegmentModel:
-    """The mixture with the least Bayesian information criterion, and the others it was up against."""
+    """The mixture with the least Bayesian information criterion, and how all candidates did."""
 
     scaler: Scaler
     mixture: Mixture
@@ -107,18 +107,21 @@ class SegmentModel:
         )
 
 
+def segment_labels(labelled: DataFrame) -> DataFrame:
+    """Count users per ``segment`` and ``archetype``, and name each segment's commonest label.
+
+    That label is ``predicted``; the alphabetically first wins a tie.
+    """
+    commonest_first = Window.partitionBy("segment").orderBy(F.desc("count"), "archetype")
+    counts = labelled.dropna(subset="archetype").groupBy("segment", "archetype").count()
+    return counts.withColumn("predicted", F.first("archetype").over(commonest_first))
+
+
 def label_agreement(segments: DataFrame, states: DataFrame) -> DataFrame:
     """The 16-row confusion table that results if each segment predicts its commonest archetype."""
-    commonest_first = Window.partitionBy("segment").orderBy(F.desc("count"), "archetype")
-    counts = (
-        segments.select(*USER_MONTH, "segment")
-        .join(states, list(USER_MONTH))
-        .groupBy("segment", "archetype")
-        .count()
-        .withColumn("predicted", F.first("archetype").over(commonest_first))
-    )
+    counts = segment_labels(segments.select(*USER_MONTH, "segment").join(states, list(USER_MONTH)))
 
-    def users(condition: str):
+    def users(condition: str) -> Column:
         return F.expr(f"coalesce(sum(count) FILTER (WHERE {condition}), 0)")
 
     return counts.select(

@@ -22,7 +22,7 @@ def fit_uplift(examples: DataFrame, terms: BoostingTerms = BOOSTING) -> Ensemble
 
 
 def with_effects(models: Ensembles, rows: DataFrame) -> DataFrame:
-    """Add ``control_outcome``, and ``effects``: a ``cate, treatment, treated_outcome`` per treatment.
+    """Add ``control_outcome``, and an array ``effects`` of ``cate, treatment, treated_outcome``.
 
     The conditional effect comes first, so the array's greatest element is the best treatment.
     """

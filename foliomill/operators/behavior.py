@@ -47,7 +47,8 @@ def deposit_regularity(months: WindowSpec) -> Column:
 
 def with_deposit_regularity(months: DataFrame) -> DataFrame:
     """Repeat the regularity of a user's whole history, later months included, on every month."""
-    return months.withColumn("deposit_regularity", deposit_regularity(Window.partitionBy("user_id")))
+    whole_history = Window.partitionBy("user_id")
+    return months.withColumn("deposit_regularity", deposit_regularity(whole_history))
 
 
 def behavioral_features(daily: DataFrame) -> DataFrame:

@@ -1,13 +1,14 @@
 """Results of the randomised outreach experiment."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from foliomill.domain import USER_MONTH
+from foliomill.domain import PREDICTORS, USER_MONTH
 from foliomill.functions.bounds import is_finite
 from foliomill.functions.dates import month_bucket, utc_date
+from foliomill.functions.statistics import varies
 from foliomill.operators.matrix import attach_labels
-from foliomill.operators.ranking import with_running_total
+from foliomill.operators.ranking import with_equal_groups
 from foliomill.operators.revenue import in_archetype_and_total
 
 CONTROL = "control"
@@ -38,57 +39,71 @@ def intervention_effects(interventions: DataFrame, states: DataFrame) -> DataFra
     arms = (
         in_archetype_and_total(attach_labels(measured_assignments(interventions), states))
         .groupBy("intervention_type", "archetype")
-        .agg(
-            F.struct(
-                F.count("*").alias("n"),
-                F.avg(outcome).alias("mean"),
-                (F.var_samp(outcome) / F.count("*")).alias("squared_error"),
-            ).alias("arm")
-        )
+        .agg(_arm(outcome, F.var_samp(outcome)))
     )
-    is_control = F.col("intervention_type") == CONTROL
     arm, control = F.col("arm"), F.col("control")
-    control_arm = F.max(F.when(is_control, arm)).over(Window.partitionBy("archetype"))
-    return (
-        arms.withColumn("control", control_arm)
-        .where(~is_control)
-        .select(
-            "intervention_type",
-            "archetype",
-            arm["n"].alias("n_treated"),
-            F.coalesce(control["n"], F.lit(0)).alias("n_control"),
-            (arm["mean"] - control["mean"]).alias("effect"),
-            F.sqrt(arm["squared_error"] + control["squared_error"]).alias("std_error"),
-        )
+    return _beside_control(arms, "archetype").select(
+        "intervention_type",
+        "archetype",
+        arm["n"].alias("n_treated"),
+        F.zeroifnull(control["n"]).alias("n_control"),
+        (arm["mean"] - control["mean"]).alias("effect"),
+        F.sqrt(arm["variance"] / arm["n"] + control["variance"] / control["n"]).alias("std_error"),
     )
 
 
-def gain_table(scored: DataFrame, groups: int = 5) -> DataFrame:
-    """Observed against predicted effect, for equal groups from the highest prediction down.
+def covariate_balance(examples: DataFrame) -> DataFrame:
+    """How far each treatment's users were from the control's, on each predictor, before assignment.
+
+    The difference of the means is given in deviations. Sound randomisation keeps it near 0; beyond
+    about 0.1 in a large arm, measured effects may owe something to who was picked.
+    """
+    value = F.col("value")
+    variance = F.when(varies(value), F.var_samp(value)).otherwise(0.0)
+    arms = (
+        examples.unpivot("intervention_type", list(PREDICTORS), "feature", "value")
+        .dropna(subset="value")
+        .groupBy("intervention_type", "feature")
+        .agg(_arm(value, variance))
+    )
+    arm, control = F.col("arm"), F.col("control")
+    spread = F.sqrt((arm["variance"] + control["variance"]) / 2)
+    return _beside_control(arms, "feature").select(
+        "intervention_type",
+        "feature",
+        arm["n"].alias("n_treated"),
+        F.zeroifnull(control["n"]).alias("n_control"),
+        F.try_divide(arm["mean"] - control["mean"], spread).alias("standardized_difference"),
+    )
+
+
+def gain_table(scored: DataFrame) -> DataFrame:
+    """Observed against predicted effect, for each fifth from the highest prediction down.
 
     ``scored`` lists, for each ``treatment``, its own examples and the control's with their
     predicted ``cate``.
     """
-    ordered = scored.select(
-        "treatment",
-        "cate",
-        "outcome",
-        (F.col("intervention_type") != CONTROL).alias("treated"),
-        F.struct((-F.col("cate")).alias("effect"), "intervention_id").alias("place"),
-        F.lit(1).alias("examples"),
-    )
-    quintile = F.expr(f"int({groups} * below DIV total) + 1").alias("quintile")
-    treated, outcome = F.col("treated"), F.col("outcome")
+    ranked = with_equal_groups(scored, ["treatment"], "cate", ["intervention_id"], 5, "quintile")
+    treated, outcome = F.col("intervention_type") != CONTROL, F.col("outcome")
     # Bounded by the group's extremes, so that rounding can't make equal predictions seem to rise.
     mean_cate = F.least(F.greatest(F.avg("cate"), F.min("cate")), F.max("cate"))
     observed = F.avg(F.when(treated, outcome)) - F.avg(F.when(~treated, outcome))
-    return (
-        with_running_total(ordered, ["treatment"], "place", "examples")
-        .groupBy(F.col("treatment").alias("intervention_type"), quintile)
-        .agg(
-            F.count("*").alias("n"),
-            F.count_if(treated).alias("n_treated"),
-            mean_cate.alias("predicted_effect"),
-            observed.alias("observed_effect"),
-        )
+    table = ranked.groupBy("treatment", "quintile").agg(
+        F.count("*").alias("n"),
+        F.count_if(treated).alias("n_treated"),
+        mean_cate.alias("predicted_effect"),
+        observed.alias("observed_effect"),
     )
+    return table.withColumnRenamed("treatment", "intervention_type")
+
+
+def _arm(value: Column, variance: Column) -> Column:
+    moments = F.count("*").alias("n"), F.avg(value).alias("mean"), variance.alias("variance")
+    return F.struct(*moments).alias("arm")
+
+
+def _beside_control(arms: DataFrame, stratum: str) -> DataFrame:
+    """The treatments' rows, each with the ``arm`` of its stratum's control as ``control``."""
+    is_control = F.col("intervention_type") == CONTROL
+    control = F.max(F.when(is_control, F.col("arm"))).over(Window.partitionBy(stratum))
+    return arms.withColumn("control", control).where(~is_control)

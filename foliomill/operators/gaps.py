@@ -39,7 +39,7 @@ def day_runs(rows: DataFrame, entity: str) -> DataFrame:
 
 
 def date_gaps(rows: DataFrame, entity: str, max_gap_days: int) -> DataFrame:
-    """``entity, date_before, date_after, gap_days`` wherever consecutive dates lie too far apart."""
+    """``entity, date_before, date_after, gap_days`` where consecutive dates lie too far apart."""
     if max_gap_days < 1:
         raise ValueError("max_gap_days must be at least 1, the distance of neighbouring days")
     last_day = F.date_add("first_day", F.col("n_days") - 1)

@@ -36,7 +36,8 @@ def matrix_summary(matrix: DataFrame) -> DataFrame:
 
 def null_profile(matrix: DataFrame) -> DataFrame:
     """The number and percentage of nulls in each column, from one pass."""
-    filled = matrix.agg(F.count("*").alias("n_rows"), *[F.count(c).alias(c) for c in matrix.columns])
+    counts = [F.count(name).alias(name) for name in matrix.columns]
+    filled = matrix.agg(F.count("*").alias("n_rows"), *counts)
     columns = as_rows(
         {"column_name": name, "n_nulls": F.col("n_rows") - F.col(name)} for name in matrix.columns
     )

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from foliomill.operators.signals import earlier_rows
@@ -40,12 +40,25 @@ def with_running_total(rows: DataFrame, group: Sequence[str], order: str, weight
     )
 
 
+def with_equal_groups(
+    rows: DataFrame, group: Sequence[str], score: str, key: Sequence[str], parts: int, name: str
+) -> DataFrame:
+    """Cut each group into ``parts`` of equal size, numbered from 1 for the highest ``score``.
+
+    Ties go to the least ``key``. ``rows`` is read twice, so checkpoint it if it is costly.
+    """
+    place = F.struct((-F.col(score)).alias("score"), *key)
+    placed = rows.withColumns({"_place": place, "_one": F.lit(1)})
+    ranked = with_running_total(placed, group, "_place", "_one")
+    return ranked.select(*rows.columns, F.expr(f"int({parts} * below DIV total) + 1").alias(name))
+
+
 def exact_quantiles(values: DataFrame, group: str, shares: Mapping[str, float]) -> DataFrame:
     """Quantiles of the non-null ``value`` per group, interpolated linearly, one column each."""
     counted = values.dropna(subset="value").groupBy(group, "value").count()
     ranked = with_running_total(counted, [group], "value", "count")
 
-    def value_at(rank):
+    def value_at(rank: Column) -> Column:
         holds_rank = (rank >= F.col("below")) & (rank < F.col("below") + F.col("count"))
         return F.max(F.when(holds_rank, F.col("value")))
 

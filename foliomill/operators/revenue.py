@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from foliomill.domain import EVERYONE, FEES, PERIOD_END, UNLABELLED, FeeTerms
@@ -24,7 +24,7 @@ def book_by_archetype(labelled_assets: DataFrame, terms: FeeTerms = FEES) -> Dat
         .agg(F.count("*").alias("users"), F.sum("avg_aum").alias("total_aum"))
     )
 
-    def share(name: str):
+    def share(name: str) -> Column:
         whole = F.max(F.when(F.col("archetype") == EVERYONE, F.col(name)))
         return F.try_divide(name, whole.over(Window.partitionBy("month")))
 

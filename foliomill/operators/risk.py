@@ -177,8 +177,8 @@ def _row_if_enough(history: WindowSpec, window: int, min_returns: int) -> Column
     def row_of_return(back: int) -> Column:
         return F.expr(f"lag(nvl2(gain, trading_row, NULL), {back}) IGNORE NULLS").over(history)
 
-    has_return = F.col("gain").isNotNull()
-    oldest = F.when(has_return, row_of_return(min_returns - 1)).otherwise(row_of_return(min_returns))
+    with_own, without_own = row_of_return(min_returns - 1), row_of_return(min_returns)
+    oldest = F.when(F.col("gain").isNotNull(), with_own).otherwise(without_own)
     return F.when(F.col("trading_row") - oldest < window, F.col("trading_row"))
 
 
@@ -189,7 +189,7 @@ def _metrics(
     benchmark_variance: Column,
     terms: RiskTerms,
 ) -> dict[str, Column]:
-    """The three metrics as aggregates over returns, given each one's distance from a window's end."""
+    """The three metrics as aggregates over returns, given their distance from each window's end."""
     in_ratio = ratio_age.between(0, terms.ratio_window - 1)
     gain, loss = F.when(in_ratio, F.col("gain")), F.when(in_ratio, F.col("loss"))
     mean = F.when(F.count(gain) >= terms.ratio_min_returns, F.avg(gain))

@@ -2,13 +2,10 @@
 
 from pyspark.sql import DataFrame
 
-from foliomill.sources.scratch import broadcast_if_small
-
 
 def first_users(rows: DataFrame, n_users: int) -> DataFrame:
-    """All rows of the ``n_users`` least user ids, in code point order."""
-    users = rows.select("user_id").distinct().orderBy("user_id").limit(n_users)
-    return rows.join(broadcast_if_small(users), "user_id", "left_semi")
+    """The ``n_users`` least user ids, in code point order."""
+    return rows.select("user_id").distinct().orderBy("user_id").limit(n_users)
 
 
 def order_panel(panel: DataFrame, entity: str = "user_id", period: str = "month") -> DataFrame:

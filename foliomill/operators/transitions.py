@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from foliomill.domain import ACTIVE, ARCHETYPES, CASUAL, CHURNED, HIGH_VALUE
@@ -128,5 +128,5 @@ def backtest(states: DataFrame) -> DataFrame:
     )
 
 
-def _moves_from_state():
+def _moves_from_state() -> Column:
     return F.sum("n").over(Window.partitionBy("from_state"))

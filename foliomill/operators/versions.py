@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from foliomill.operators.validation import valid_rows
+from foliomill.sources.scratch import is_small, materialize
 from foliomill.sources.tables import PanelSpec
 
 
@@ -39,6 +40,21 @@ def current_rows(raw: DataFrame, spec: PanelSpec, columns: Sequence[str] = ()) -
     return latest.select(*spec.key, *columns)
 
 
+def current_rows_of(
+    entities: DataFrame, raw: DataFrame, spec: PanelSpec, columns: Sequence[str] = ()
+) -> DataFrame:
+    """The current rows of the distinct ``entities``.
+
+    A few are picked out at the scan. Many are joined only after the repeats are gone, because
+    shuffling raw rows by entity would send all versions of a busy one to a single task.
+    """
+    entities = materialize(entities.select(spec.entity))
+    if is_small(entities):
+        picked = raw.join(F.broadcast(entities), spec.entity, "left_semi")
+        return current_rows(picked, spec, columns)
+    return current_rows(raw, spec, columns).join(entities.hint("merge"), spec.entity)
+
+
 def repeated_keys(raw: DataFrame, spec: PanelSpec) -> DataFrame:
     """The keys with several valid rows. More than one version means that those rows disagree."""
     versions = (

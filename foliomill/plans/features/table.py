@@ -1,15 +1,14 @@
 """The stored feature table: building it, bringing it up to date and rebuilding one month."""
 
 import logging
-from datetime import UTC, date, datetime
+from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foliomill.domain import BENCHMARK_TICKER, RISK, USER_MONTH, RiskTerms
+from foliomill.domain import BENCHMARK_TICKER, LAST_DELIVERY, RISK, USER_MONTH, RiskTerms
 from foliomill.functions.dates import month_bucket
-from foliomill.operators.matrix import FEATURE_INPUTS
 from foliomill.operators.profiling import matrix_summary
 from foliomill.operators.sampling import order_panel
 from foliomill.operators.validation import check_feature_matrix, valid_rows
@@ -21,16 +20,15 @@ from foliomill.sources import files
 from foliomill.sources.rules import DataQualityError
 from foliomill.sources.scratch import materialize, new_folder
 from foliomill.sources.stored import StoredTable
-from foliomill.sources.tables import FEATURE_MATRIX, MARKET, RAW_TABLES, SNAPSHOTS, STATES
+from foliomill.sources.tables import FEATURE_MATRIX, RAW_TABLES, SNAPSHOTS
 
 logger = logging.getLogger(__name__)
 
-DEFAULT_CUTOFF = datetime(2023, 12, 1, tzinfo=UTC)
 DEFAULT_BACKFILL_MONTH = date(2023, 6, 1)
 
 
 def feature_table(spark: SparkSession, features_dir: str) -> StoredTable:
-    """The table in ``features_dir``: a folder per month, and files ordered by user and month.
+    """The table in ``features_dir``: a folder per month, whose files are ordered by user.
 
     Beside the 18 columns it stores ``added_since``, the cutoff of the incremental refresh that
     inserted the row. That is null for rows from a full build or a backfill.
@@ -57,7 +55,8 @@ def feature_matrix(
 
     Invalid raw rows are quarantined and failed output checks are logged. With ``strict``, either
     raises ``DataQualityError`` and leaves the stored table as it was. The table's size, null rate
-    and checks are also saved beside it, as ``feature_matrix.json``.
+    and checks are also saved beside it, as ``feature_matrix.json``. Returns the written rows,
+    ordered by user and month.
     """
     features_dir = features_dir or new_folder(spark, "features")
     inputs = Inputs(spark, raw_dir, RiskTerms(risk_free_rate))
@@ -70,7 +69,7 @@ def feature_matrix(
     matrix, *_ = run_together(spark, [lambda: materialize(inputs.matrix()), *screens])
 
     report = _inspect(matrix, strict)
-    feature_table(spark, features_dir).overwrite(_as_built(matrix))
+    feature_table(spark, features_dir).overwrite_in_order(_as_built(matrix))
     files.write_json(spark, files.join(features_dir, f"{FEATURE_MATRIX.name}.json"), report)
     return order_panel(read_features(spark, features_dir))
 
@@ -79,7 +78,7 @@ def incremental_feature_refresh(
     spark: SparkSession,
     raw_dir: str,
     features_dir: str | None = None,
-    since: datetime = DEFAULT_CUTOFF,
+    since: datetime = LAST_DELIVERY,
     terms: RiskTerms = RISK,
 ) -> DataFrame:
     """Apply the raw rows received at or after ``since`` to the stored table, and return all of it.
@@ -98,10 +97,9 @@ def incremental_feature_refresh(
     run_together(spark, [partial(quarantine, increment[s.name], s, rejects) for s in RAW_TABLES])
 
     # One new deposit changes all of a user's months, so whole histories are recomputed.
-    stored = table.read()
-    users = _affected_users(increment, stored)
+    stored = table.read_for_update()
     changes = (
-        inputs.matrix(inputs.daily(*FEATURE_INPUTS, users=users))
+        inputs.matrix(_affected_users(increment, stored))
         .join(stored.selectExpr(*USER_MONTH, "added_since", "true AS known"), [*USER_MONTH], "left")
         .withColumn("added_since", F.when(F.col("known"), F.col("added_since")).otherwise(since))
     )
@@ -124,8 +122,7 @@ def backfill_feature_month(
     month = month.replace(day=1)
     inputs = Inputs(spark, raw_dir, terms)
     in_month = inputs.valid(SNAPSHOTS).where(F.col("date").between(month, F.last_day(F.lit(month))))
-    histories = inputs.daily(*FEATURE_INPUTS, users=in_month.select("user_id").distinct())
-    rebuilt = inputs.matrix(histories).where(F.col("month") == month)
+    rebuilt = inputs.matrix(in_month.select("user_id").distinct()).where(F.col("month") == month)
 
     table = feature_table(spark, features_dir or new_folder(spark, "features"))
     table.overwrite_partitions(_as_built(rebuilt), [month.isoformat()])
@@ -156,7 +153,7 @@ def _affected_users(increment: dict[str, DataFrame], stored: DataFrame) -> DataF
 
     A bar changes returns and trading days from its own date onward, never before.
     """
-    snapshots, labels, bars = (valid_rows(increment[s.name], s) for s in (SNAPSHOTS, STATES, MARKET))
+    snapshots, labels, bars = (valid_rows(increment[s.name], s) for s in RAW_TABLES)
     users = snapshots.select("user_id").union(labels.select("user_id"))
     benchmark = bars.where(F.col("ticker") == BENCHMARK_TICKER)
     (first_month,) = benchmark.agg(month_bucket(F.min("date"))).first()

@@ -11,7 +11,7 @@ from foliomill.operators.validation import rejected_rows, valid_rows, validate
 from foliomill.operators.versions import current_rows
 from foliomill.session import run_together
 from foliomill.sources.files import table_path
-from foliomill.sources.parquet import read_table, write_table
+from foliomill.sources.parquet import read_export, read_table, write_table
 from foliomill.sources.scratch import new_folder
 from foliomill.sources.tables import MARKET, RAW_TABLES, SNAPSHOTS, STATES, PanelSpec, TableSpec
 
@@ -57,7 +57,8 @@ def load_table(
         validate(raw, spec)
     else:
         folder = quarantine_dir or new_folder(spark, "quarantine")
-        run_together(spark, [partial(step, raw, spec, folder) for step in (quarantine, report_gaps)])
+        steps = [partial(step, raw, spec, folder) for step in (quarantine, report_gaps)]
+        run_together(spark, steps)
     return current_rows(raw, spec)
 
 
@@ -84,6 +85,12 @@ def copy_table(spark: SparkSession, source_dir: str, target_dir: str, name: str)
     return write_table(spark.read.parquet(table_path(source_dir, name)), target_dir, name)
 
 
+def adopt_exports(spark: SparkSession, export_dir: str, raw_dir: str) -> None:
+    """Fill ``raw_dir`` from exports of the three tables that have no arrival stamps."""
+    for spec in RAW_TABLES:
+        write_table(read_export(spark, export_dir, spec), raw_dir, spec.name)
+
+
 def save_raw_tables(spark: SparkSession, data_dir: str, raw_dir: str | None = None) -> DataFrame:
     """Store snapshots, labels and bars unchanged in ``raw_dir``, and describe what was written."""
     raw_dir = raw_dir or new_folder(spark, "raw")

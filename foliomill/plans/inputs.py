@@ -12,7 +12,7 @@ from foliomill.operators.benchmark import trading_calendar
 from foliomill.operators.matrix import FEATURE_INPUTS, feature_matrix, monthly_features
 from foliomill.operators.portfolio import monthly_assets, portfolio_features
 from foliomill.operators.validation import valid_rows
-from foliomill.operators.versions import current_rows
+from foliomill.operators.versions import current_rows, current_rows_of
 from foliomill.sources.parquet import read_table
 from foliomill.sources.tables import MARKET, SNAPSHOTS, STATES, PanelSpec
 
@@ -39,12 +39,13 @@ class Inputs:
         """All valid versions. Where only a key's presence matters, this saves a shuffle."""
         return valid_rows(self.raw(spec), spec)
 
-    def daily(self, *columns: str, users: DataFrame | None = None) -> DataFrame:
-        """The key and ``columns`` of the current snapshots, of all users or only of ``users``."""
-        raw = self.raw(SNAPSHOTS)
-        if users is not None:
-            raw = raw.join(users, "user_id", "left_semi")
-        return current_rows(raw, SNAPSHOTS, columns)
+    def daily(self, *columns: str) -> DataFrame:
+        """The key and ``columns`` of the current snapshots."""
+        return current_rows(self.raw(SNAPSHOTS), SNAPSHOTS, columns)
+
+    def histories(self, users: DataFrame, *columns: str) -> DataFrame:
+        """The same for ``users`` only, a table of distinct ``user_id`` values."""
+        return current_rows_of(users, self.raw(SNAPSHOTS), SNAPSHOTS, columns)
 
     def states(self) -> DataFrame:
         return current_rows(self.raw(STATES), STATES, STATES.measures)
@@ -66,8 +67,10 @@ class Inputs:
         """The feature table without its labels."""
         return monthly_features(self.daily(*FEATURE_INPUTS), self.calendar(), self.terms)
 
-    def matrix(self, daily: DataFrame | None = None) -> DataFrame:
-        """The feature table, of all users or of those whose histories ``daily`` holds."""
-        if daily is None:
+    def matrix(self, users: DataFrame | None = None) -> DataFrame:
+        """The feature table, of everyone or of ``users`` only."""
+        if users is None:
             daily = self.daily(*FEATURE_INPUTS)
+        else:
+            daily = self.histories(users, *FEATURE_INPUTS)
         return feature_matrix(daily, self.calendar(), self.states(), self.terms)

@@ -1,15 +1,8 @@
 -- Each treatment's mean outcome less the control's, per archetype and in all.
--- uses: current_states
-WITH assignments AS (
-    SELECT DISTINCT intervention_id, user_id, intervention_type, outcome,
-           (date_trunc('month', make_timestamp(epoch_us(assigned_at))) - INTERVAL 1 MONTH)::DATE
-               AS month
-    FROM interventions
-    WHERE user_id IS NOT NULL AND intervention_type IS NOT NULL AND assigned_at IS NOT NULL
-      AND isfinite(outcome)
-), labelled AS (
+-- uses: measured_assignments, current_states
+WITH labelled AS (
     SELECT intervention_type, outcome, coalesce(archetype, 'unlabelled') AS label
-    FROM assignments LEFT JOIN current_states USING (user_id, month)
+    FROM measured_assignments LEFT JOIN current_states USING (user_id, month)
 ), arms AS (
     SELECT intervention_type, coalesce(label, 'all') AS archetype,
            count(*) AS n, avg(outcome) AS mean, var_samp(outcome) AS variance

@@ -53,3 +53,8 @@ def high_value_propensity(
     return logit.predict_upgrades(model, examples).select(
         *USER_MONTH, "archetype", "became_high_value", "holdout", "propensity"
     )
+
+
+def propensity_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether held-out users become high-value as often as their propensity says."""
+    return logit.upgrade_calibration(high_value_propensity(spark, data_dir))

@@ -20,6 +20,13 @@ def intervention_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     return experiments.intervention_effects(interventions, Inputs(spark, data_dir).states())
 
 
+def experiment_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each treatment's users resembled the control's before they were assigned."""
+    interventions = read_table(spark, data_dir, INTERVENTIONS)
+    examples = experiments.uplift_examples(interventions, Inputs(spark, data_dir).features())
+    return experiments.covariate_balance(examples)
+
+
 def uplift_t_learner(
     spark: SparkSession,
     data_dir: str,

@@ -1,14 +1,17 @@
 """The scoring job: apply every saved model to each user's latest month."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foliomill.domain import UPGRADABLE_ARCHETYPES, USER_MONTH
+from foliomill.functions.dates import months_apart
 from foliomill.models import logit
 from foliomill.models.boosting import Ensembles
 from foliomill.models.cox import CoxModel
 from foliomill.models.revenue import RevenueModel
-from foliomill.models.segments import SegmentModel
+from foliomill.models.segments import SegmentModel, segment_labels
 from foliomill.models.uplift import with_effects
 from foliomill.operators.experiments import CONTROL
 from foliomill.operators.survival import RISK_HORIZONS, churn_durations
@@ -16,10 +19,11 @@ from foliomill.operators.versions import latest_month
 from foliomill.plans.inputs import Inputs
 from foliomill.plans.modeling.artifacts import card_path
 from foliomill.plans.modeling.training import stored_features, train_all_models
+from foliomill.session import run_together
 from foliomill.settings import Settings
 from foliomill.sources import files
 from foliomill.sources.parquet import write_table
-from foliomill.sources.scratch import materialize, new_folder
+from foliomill.sources.scratch import broadcast_if_small, materialize, new_folder
 
 MODEL_TYPES = {
     "segmentation": SegmentModel,
@@ -36,36 +40,62 @@ def score_all_users(
 ) -> DataFrame:
     """Overwrite ``user_scores`` in the processed folder, with one row per user, and return it.
 
-    The saved models are used as they are; training runs only if one is absent. A score is null
-    where it doesn't apply: churn risks for churned and never-labelled users, transition
-    probabilities without a label for the month, and the upgrade propensity unless the user is
-    casual or active. The best intervention is ``control`` if none is expected to help.
+    The saved models are used as they are; training runs only if one is absent. A user without a
+    label for their latest month is scored as the commonest archetype of their segment, and marked
+    ``archetype_inferred``. Churn risks are null once a user has churned, and the upgrade
+    propensity unless they are casual or active. The best intervention is ``control`` if none is
+    expected to help.
     """
     settings = settings or Settings.load(new_folder(spark, "scoring"))
-    artifacts, horizons = settings.model_artifacts_dir, settings.fees.horizons
+    artifacts = settings.model_artifacts_dir
     if not all(files.read_json(spark, card_path(artifacts, name)) for name in MODEL_TYPES):
         train_all_models(spark, data_dir, settings)
-    models = {n: kind.load(spark, files.join(artifacts, n)) for n, kind in MODEL_TYPES.items()}
+    loaders = [
+        partial(kind.load, spark, files.join(artifacts, name)) for name, kind in MODEL_TYPES.items()
+    ]
+    models = dict(zip(MODEL_TYPES, run_together(spark, loaders)))
 
-    users = materialize(latest_month(stored_features(spark, data_dir, settings)))
-    risks = models["survival"].predict(users, churn_durations(Inputs(spark, data_dir).states()))
-    scored = models["segmentation"].predict(users.join(risks.drop("month"), "user_id", "left"))
+    features = stored_features(spark, data_dir, settings)
+    users = materialize(models["segmentation"].predict(latest_month(features)))
+    risks = models["survival"].predict(users, _tenures(features, Inputs(spark, data_dir).states()))
+    scored = _with_inferred_archetype(users).join(risks.drop("month"), "user_id", "left")
     scored = logit.predict_transitions(models["transition"], scored)
     scored = logit.predict_upgrades(models["upgrade"], scored)
     scored = models["revenue"].predict(scored)
     scored = with_effects(models["uplift"], scored).withColumn("best", F.array_max("effects"))
 
-    archetype, helps = F.col("archetype"), F.col("best.cate") > 0
+    can_upgrade, helps = F.col("archetype").isin(*UPGRADABLE_ARCHETYPES), F.col("best.cate") > 0
     scores = scored.select(
         *USER_MONTH,
-        archetype,
+        "archetype",
+        "archetype_inferred",
         "segment",
         F.array_max("probabilities").alias("segment_probability"),
         *RISK_HORIZONS,
-        *[F.when(archetype.isNotNull(), F.col(p)).alias(p) for p in logit.TRANSITION_OUTCOMES],
-        F.when(archetype.isin(*UPGRADABLE_ARCHETYPES), F.col("propensity")).alias("propensity"),
-        *[f"predicted_{horizon}" for horizon in horizons],
+        *logit.TRANSITION_OUTCOMES,
+        F.when(can_upgrade, F.col("propensity")).alias("propensity"),
+        *[f"predicted_{horizon}" for horizon in models["revenue"].calibration],
         F.when(helps, F.col("best.treatment")).when(~helps, CONTROL).alias("best_intervention"),
         F.when(helps, F.col("best.cate")).when(~helps, 0.0).alias("expected_uplift"),
     )
     return write_table(scores, settings.data_processed_dir, "user_scores")
+
+
+def _tenures(features: DataFrame, states: DataFrame) -> DataFrame:
+    """The survival table, extended by the users without any label and the span of their months."""
+    unlabelled = (
+        features.groupBy("user_id")
+        .agg(months_apart(F.max("month"), F.min("month")).alias("duration_months"))
+        .join(states, "user_id", "left_anti")
+        .withColumn("churned", F.lit(False))
+    )
+    return churn_durations(states).select(*unlabelled.columns).unionByName(unlabelled)
+
+
+def _with_inferred_archetype(users: DataFrame) -> DataFrame:
+    commonest = segment_labels(users).select("segment", "predicted").distinct()
+    filled = {
+        "archetype_inferred": F.col("archetype").isNull() & F.col("predicted").isNotNull(),
+        "archetype": F.coalesce("archetype", "predicted"),
+    }
+    return users.join(broadcast_if_small(commonest), "segment", "left").withColumns(filled)

@@ -4,9 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foliomill.operators import profiling
-from foliomill.operators.matrix import FEATURE_INPUTS
 from foliomill.operators.sampling import first_users, preview
-from foliomill.operators.versions import current_rows
 from foliomill.plans.inputs import Inputs
 from foliomill.sources.tables import SNAPSHOTS
 
@@ -49,8 +47,8 @@ def approx_trading_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def first_users_history(spark: SparkSession, data_dir: str, n_users: int = 50) -> DataFrame:
     """The whole history of the first users in id order: a repeatable sample for smoke runs."""
-    sample = first_users(Inputs(spark, data_dir).valid(SNAPSHOTS), n_users)
-    return current_rows(sample, SNAPSHOTS, SNAPSHOTS.measures)
+    inputs = Inputs(spark, data_dir)
+    return inputs.histories(first_users(inputs.valid(SNAPSHOTS), n_users), *SNAPSHOTS.measures)
 
 
 def feature_matrix_preview(
@@ -63,8 +61,6 @@ def feature_matrix_preview(
     """
     inputs = Inputs(spark, data_dir)
     snapshots = inputs.valid(SNAPSHOTS)
-    if user_id is None:
-        shown = first_users(snapshots, n_rows)
-    else:
-        shown = snapshots.where(F.col("user_id") == user_id)
-    return preview(inputs.matrix(current_rows(shown, SNAPSHOTS, FEATURE_INPUTS)), n_rows)
+    if user_id is not None:
+        snapshots = snapshots.where(F.col("user_id") == user_id)
+    return preview(inputs.matrix(first_users(snapshots, n_rows)), n_rows)

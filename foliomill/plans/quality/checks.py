@@ -13,7 +13,14 @@ from foliomill.session import run_together
 from foliomill.sources.files import join
 from foliomill.sources.parquet import read_table, write_table
 from foliomill.sources.scratch import materialize, new_folder
-from foliomill.sources.tables import FEATURE_MATRIX, MARKET, RAW_TABLES, SNAPSHOTS, STATES, PanelSpec
+from foliomill.sources.tables import (
+    FEATURE_MATRIX,
+    MARKET,
+    RAW_TABLES,
+    SNAPSHOTS,
+    STATES,
+    PanelSpec,
+)
 
 
 def validate_raw_tables(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
@@ -26,14 +33,15 @@ def validate_raw_tables(spark: SparkSession, data_dir: str, strict: bool = False
     )
     if strict:
         report = materialize(report)
-        validation.raise_on_failure(report, "the raw tables", F.concat_ws(" ", "table_name", "rule"))
+        rule = F.concat_ws(" ", "table_name", "rule")
+        validation.raise_on_failure(report, "the raw tables", rule)
     return report
 
 
 def quarantine_invalid_rows(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Split each raw table into ``valid`` and ``quarantine`` folders, and list the rejected rows."""
+    """Split each raw table into ``valid`` and ``quarantine`` folders; list the rejected rows."""
     output_dir = output_dir or new_folder(spark, "screened")
 
     def split(spec: PanelSpec) -> DataFrame:

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from foliomill.functions.dates import utc_date
 from foliomill.functions.reshape import quoted
 from foliomill.sources.files import table_path
 from foliomill.sources.rules import MissingColumnError
-from foliomill.sources.tables import TableSpec
+from foliomill.sources.tables import PanelSpec, TableSpec
 
 
 def require_columns(df: DataFrame, spec: TableSpec) -> None:
@@ -40,8 +41,23 @@ def read_table(spark: SparkSession, folder: str, spec: TableSpec) -> DataFrame:
     return coerce_schema(spark.read.parquet(table_path(folder, spec.name)), spec)
 
 
+def read_export(spark: SparkSession, folder: str, spec: PanelSpec) -> DataFrame:
+    """A raw table as tools such as pandas export it, brought into the declared schema.
+
+    Such a file has no arrival stamps, so its rows count as received now. Its dates may be
+    timestamps in nanoseconds, which Spark only reads as plain numbers.
+    """
+    session = spark.newSession()
+    session.conf.set("spark.sql.legacy.parquet.nanosAsLong", "true")
+    rows = session.read.parquet(table_path(folder, spec.name))
+    if dict(rows.dtypes).get(spec.period) == "bigint":
+        seconds = F.expr(f"{spec.period} DIV 1000000000")
+        rows = rows.withColumn(spec.period, utc_date(F.timestamp_seconds(seconds)))
+    return coerce_schema(rows.withColumn("received_at", F.current_timestamp()), spec)
+
+
 def write_table(df: DataFrame, folder: str, name: str) -> DataFrame:
-    """Overwrite the table ``name`` in ``folder``, creating both if needed; return what is stored."""
+    """Overwrite or create the table ``name`` in ``folder``, and return what is stored."""
     path = table_path(folder, name)
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

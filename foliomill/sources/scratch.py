@@ -40,16 +40,21 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def is_small(table: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
+    """Measure a table of flat columns, and say whether it may be broadcast."""
+    texts = [F.zeroifnull(F.octet_length(name)) for name, kind in table.dtypes if kind == "string"]
+    row_bytes = sum(texts, F.lit(BYTES_PER_FIELD * len(table.columns)))
+    (size,) = table.agg(F.zeroifnull(F.sum(row_bytes))).first()
+    return size <= max_bytes
+
+
 def broadcast_if_small(df: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
-    """Compute a lookup table of flat columns and measure it. Mark it for broadcast if it is small.
+    """Compute a lookup table once, and mark it for broadcast if it is small.
 
     A larger one comes back without the hint and is joined by a shuffle.
     """
     table = materialize(df)
-    texts = [F.zeroifnull(F.octet_length(name)) for name, kind in table.dtypes if kind == "string"]
-    row_bytes = sum(texts, F.lit(BYTES_PER_FIELD * len(table.columns)))
-    (size,) = table.agg(F.zeroifnull(F.sum(row_bytes))).first()
-    return F.broadcast(table) if size <= max_bytes else table
+    return F.broadcast(table) if is_small(table, max_bytes) else table
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

@@ -42,8 +42,8 @@ class StoredTable:
 
     Updates read and rewrite only the partitions they touch. Plain Parquet can't swap several
     partitions at once, so an update first writes their new content to a journal beside the table.
-    If it stops while copying that into place, the next use of the table finishes the copy. There
-    must be one writer at a time.
+    If it stops while copying that into place, the next write finishes the copy first. There must be
+    one writer at a time.
     """
 
     def __init__(
@@ -70,18 +70,34 @@ class StoredTable:
         return files.exists(self.spark, files.join(self.path, "_SUCCESS"))
 
     def read(self, partitions: Sequence[str] | None = None) -> DataFrame:
-        """The stored rows, of all partitions or the given ones; none before the first write."""
-        self._finish_update()
+        """The stored rows, of all partitions or the given ones; none before the first write.
+
+        Partitions of an unfinished update are read from the journal.
+        """
         rows = self._scan(self.path)
+        if pending := files.read_json(self.spark, self._journal_pending):
+            settled = rows.where(~self.partitioning.among(pending))
+            rows = settled.unionByName(self._scan(self._journal_rows))
         if partitions is not None:
             rows = rows.where(self.partitioning.among(partitions))
         return rows.select(*self.columns)
 
+    def read_for_update(self, partitions: Sequence[str] | None = None) -> DataFrame:
+        """Like ``read``, for the writer: an unfinished update is completed first."""
+        self._finish_update()
+        return self.read(partitions)
+
     def overwrite(self, rows: DataFrame) -> None:
-        """Replace the whole table."""
+        """Replace the whole table. Each file is in key order."""
         self._finish_update()
         self._write(self._clustered(rows), self.path)
 
+    def overwrite_in_order(self, rows: DataFrame) -> None:
+        """Like ``overwrite``, with a partition's files in key order too. Reads ``rows`` twice."""
+        self._finish_update()
+        placed = self.partitioning.add_to(rows.select(*self.columns))
+        self._write(placed.repartitionByRange(self.partitioning.column, *self.key), self.path)
+
     def append(self, rows: DataFrame) -> None:
         """Add rows without looking at the stored ones."""
         self._finish_update()
@@ -101,7 +117,7 @@ class StoredTable:
         The columns of ``scope`` must determine the partition, and ``rows`` must lie within it.
         """
         partitions = self.partitioning.values_in(scope)
-        stored = self.partitioning.add_to(self.read(partitions))
+        stored = self.partitioning.add_to(self.read_for_update(partitions))
         kept = stored.join(scope, scope.columns, "left_anti").select(*self.columns)
         self.overwrite_partitions(kept.unionByName(rows.select(*self.columns)), partitions)
 

@@ -85,7 +85,7 @@ class CurrentSnapshots(LiveTable):
 
         arrived = validation.valid_rows(batch, SNAPSHOTS).select(*self.table.columns)
         months = BY_MONTH.values_in(arrived)
-        versions = self.table.read(months).unionByName(arrived)
+        versions = self.table.read_for_update(months).unionByName(arrived)
         winners = latest_versions(versions, self.key, SNAPSHOTS.precedence)
         self.table.overwrite_partitions(winners, months)
 
@@ -97,7 +97,9 @@ class FeedQuality(LiveTable):
     """
 
     name = "feed_quality"
-    schema = "received_date date, n_rows bigint, n_invalid bigint, n_late bigint, max_delay_days int"
+    schema = (
+        "received_date date, n_rows bigint, n_invalid bigint, n_late bigint, max_delay_days int"
+    )
     key = ("received_date",)
     partitioning = Partitioning("year", "int", "year(received_date)")
 
@@ -200,7 +202,7 @@ class LatestRisk(LiveTable):
         balance = ("date", "received_at", "aum")
         arrived = trading_days_only(validation.valid_rows(batch, SNAPSHOTS), self.calendar)
         users = materialize(arrived.select("user_id").distinct())
-        stored = self.table.read().join(users, "user_id", "left_semi")
+        stored = self.table.read_for_update().join(users, "user_id", "left_semi")
         versions = stored.select("user_id", F.inline("balances")).unionByName(
             arrived.select("user_id", *balance)
         )

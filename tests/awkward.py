@@ -134,7 +134,8 @@ def _labels(random: Random) -> list[dict]:
         rows += path_of(user_id, *[name for name in stays for _ in range(3)], start=position % 7)
     for number in range(12):
         stay = [ARCHETYPES[number % 3]] * (1 + number % 4)
-        rows += path_of(f"short{number}", *stay, "churned" if number % 5 else None, start=number % 3)
+        end = "churned" if number % 5 else None
+        rows += path_of(f"short{number}", *stay, end, start=number % 3)
     rows += path_of("no snapshots", "active", None, None, "churned", "casual", start=20)
     rows += path_of("one day", "casual", start=17)
     for row in random.sample(rows, 30):

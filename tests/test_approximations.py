@@ -39,8 +39,8 @@ def test_trading_users_are_close_to_an_exact_count(spark, folder):
     for row in rows:
         assert row.users_today == len(traders.get(row.date, ()))
         for span, estimate in ((30, row.users_30d), (90, row.users_90d)):
-            exact = len(set().union(*(traders.get(row.date - timedelta(n), ()) for n in range(span))))
-            assert estimate == pytest.approx(exact, rel=0.03)
+            window = [traders.get(row.date - timedelta(back), ()) for back in range(span)]
+            assert estimate == pytest.approx(len(set().union(*window)), rel=0.03)
 
 
 def test_the_sketch_holds_up_with_many_users(spark):

@@ -1,5 +1,7 @@
 """Revenue forecasts, their explanations and uplift. The ensembles are small, to fit quickly."""
 
+from functools import partial
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -11,6 +13,7 @@ from foliomill.models.revenue import RevenueModel
 from foliomill.operators.experiments import gain_table
 from foliomill.plans.inputs import Inputs
 from foliomill.plans.modeling import forecasts, outreach
+from foliomill.session import run_together
 from foliomill.sources.scratch import small_table
 from tests.compare import as_pandas, assert_same_rows, defined
 from tests.rows import month, snapshot, write_tables
@@ -19,14 +22,28 @@ SMALL = BoostingTerms(trees=12, learning_rate=0.2)
 
 
 @pytest.fixture(scope="module")
-def forecast(spark, larger_dir) -> pd.DataFrame:
-    return as_pandas(forecasts.boosted_ltv_forecast(spark, larger_dir, boosting=SMALL))
+def results(spark, larger_dir) -> dict:
+    """The results of four jobs on the larger tables, by job."""
+    jobs = [
+        forecasts.boosted_ltv_forecast,
+        forecasts.ltv_forecast_errors,
+        outreach.uplift_t_learner,
+        outreach.uplift_gain_table,
+    ]
+    tables = run_together(spark, [partial(job, spark, larger_dir, boosting=SMALL) for job in jobs])
+    return dict(zip(jobs, map(as_pandas, tables)))
+
+
+@pytest.fixture
+def forecast(results) -> pd.DataFrame:
+    return results[forecasts.boosted_ltv_forecast]
 
 
 @pytest.mark.parametrize("horizon", [12, 24])
 def test_forecasts_beat_a_constant_on_held_out_users(forecast, horizon):
     known = forecast.dropna(subset=f"actual_{horizon}")
-    actual, predicted, held = known[f"actual_{horizon}"], known[f"predicted_{horizon}"], known.holdout
+    actual, predicted = known[f"actual_{horizon}"], known[f"predicted_{horizon}"]
+    held = known.holdout
     assert (forecast[f"predicted_{horizon}"] >= 0).all()
     assert predicted[~held].sum() == approx(actual[~held].sum())
     assert actual[held].rank().corr(predicted[held].rank()) > 0.6
@@ -34,14 +51,14 @@ def test_forecasts_beat_a_constant_on_held_out_users(forecast, horizon):
     assert (actual - predicted)[held].abs().mean() < (0.5 if horizon == 12 else 1) * baseline_error
 
 
-def test_the_error_table_describes_that_forecast(spark, larger_dir, forecast):
+def test_the_error_table_describes_that_forecast(larger_dir, results, forecast):
     known = forecast.dropna(subset="actual_12")
     states = as_pandas(defined("current_states", larger_dir))
     held_out = known[known.holdout].merge(states, how="left").fillna({"archetype": "unlabelled"})
     groups = {"all": held_out, **dict(list(held_out.groupby("archetype")))}
-    table = forecasts.ltv_forecast_errors(spark, larger_dir, boosting=SMALL).collect()
-    assert {row.archetype for row in table} == set(groups)
-    for archetype, *figures in table:
+    table = results[forecasts.ltv_forecast_errors]
+    assert set(table.archetype) == set(groups)
+    for archetype, *figures in table.itertuples(index=False):
         actual = groups[archetype].actual_12
         error = groups[archetype].predicted_12 - actual
         baseline = (actual - known[~known.holdout].actual_12.mean()).abs().mean()
@@ -64,9 +81,10 @@ def test_targets_saved_models_and_explanations_agree(spark, awkward_dir, tmp_pat
     yearly = rows[rows.horizon == 12]
     parts = yearly.groupby(["user_id", "month"])
     expected = as_pandas(predictions).set_index(["user_id", "month"]).sort_index().predicted_12
-    np.testing.assert_allclose(parts.base_value.first() + parts.contribution.sum(), expected, atol=1e-9)
-    output = np.log1p(parts.base_value.first() / model.calibration["12"]) + parts.shapley_value.sum()
-    np.testing.assert_allclose(model.calibration["12"] * np.expm1(output).clip(0), expected, atol=1e-9)
+    base, factor = parts.base_value.first(), model.calibration["12"]
+    np.testing.assert_allclose(base + parts.contribution.sum(), expected, atol=1e-9)
+    output = np.log1p(base / factor) + parts.shapley_value.sum()
+    np.testing.assert_allclose(factor * np.expm1(output).clip(0), expected, atol=1e-9)
 
     importance = yearly.shapley_value.abs().groupby(yearly.feature).transform("mean")
     np.testing.assert_allclose(yearly.importance, importance)
@@ -80,8 +98,8 @@ def test_a_horizon_without_training_rows_has_no_forecast(spark, tmp_path):
         assert (row.predicted_12, row.predicted_24) == approx((0.25 / 1.005, None))
 
 
-def test_uplift_matches_the_experiment_within_each_archetype(spark, larger_dir):
-    rows = as_pandas(outreach.uplift_t_learner(spark, larger_dir, boosting=SMALL))
+def test_uplift_matches_the_experiment_within_each_archetype(larger_dir, results):
+    rows = results[outreach.uplift_t_learner]
     assert set(rows.intervention_type) == {"advisor_call", "fee_waiver", "learning_nudge"}
     assert len(rows) == 3 * defined("realized_ltv", larger_dir).num_rows
     np.testing.assert_allclose(rows.cate, rows.treated_outcome - rows.control_outcome)
@@ -92,8 +110,8 @@ def test_uplift_matches_the_experiment_within_each_archetype(spark, larger_dir):
     assert len(effects) == 12 and (effects.cate - effects.effect).abs().max() < 1.5
 
 
-def test_users_predicted_to_respond_most_do(spark, larger_dir):
-    table = as_pandas(outreach.uplift_gain_table(spark, larger_dir, SMALL)).sort_values("quintile")
+def test_users_predicted_to_respond_most_do(results):
+    table = results[outreach.uplift_gain_table].sort_values("quintile")
     assert len(table) == 15
     for _, fifths in table.groupby("intervention_type"):
         assert fifths.predicted_effect.is_monotonic_decreasing and np.ptp(fifths.n) <= 1

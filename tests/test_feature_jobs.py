@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from foliomill.plans.features import refresh, table
 from foliomill.plans.inputs import Inputs
+from foliomill.plans.profiles.changes import feature_revisions
 from foliomill.plans.profiles.summaries import feature_matrix_preview
 from foliomill.settings import Settings
 from foliomill.sources.rules import DataQualityError
@@ -54,7 +55,7 @@ def test_a_strict_build_of_sound_tables(spark, tmp_path):
 
 @pytest.mark.parametrize(
     ("extra", "named"),
-    [(snapshot("flat", DAYS[3], -1.0), "range:aum"), (snapshot("unlabelled", DAYS[5]), "archetype")],
+    [(snapshot("flat", DAYS[3], -1.0), "range:aum"), (snapshot("no label", DAYS[5]), "archetype")],
 )
 def test_a_strict_build_writes_nothing_if_input_or_output_is_faulty(spark, tmp_path, extra, named):
     tables = sound_tables()
@@ -97,6 +98,16 @@ def test_an_increment_leaves_other_users_alone_and_can_be_repeated(spark, tmp_pa
     assert_same_rows(table.incremental_feature_refresh(spark, raw, folder, CUTOFF), once)
 
 
+def test_revisions_show_what_a_correction_changed(spark, tmp_path):
+    tables = sound_tables()
+    correction = snapshot("flat", date(2022, 2, 9), 50.0, cash_pct=0.38, received_at=CUTOFF)
+    tables["portfolio_snapshots"].append(correction)
+    revisions = feature_revisions(spark, write_tables(tmp_path, **tables), CUTOFF).collect()
+    assert len(revisions) == 3 * 14 and {row.n_rows for row in revisions} == {2}
+    (revised,) = [row for row in revisions if row.n_revised]
+    assert revised == (month(1), "cash_drag", 2, 1, pytest.approx(0.01))
+
+
 def test_a_backfill_replaces_its_month_and_touches_no_other(spark, tmp_path):
     tables = sound_tables()
     table.feature_matrix(spark, write_tables(tmp_path / "old", **tables), str(tmp_path))

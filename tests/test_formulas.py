@@ -153,7 +153,10 @@ def test_trailing_moments_equal_a_fresh_look_at_each_window(spark, size):
 
 @pytest.mark.parametrize(
     "terms",
-    [RiskTerms(), RiskTerms(ratio_window=5, ratio_min_returns=4, beta_window=9, beta_min_returns=7)],
+    [
+        RiskTerms(),
+        RiskTerms(ratio_window=5, ratio_min_returns=4, beta_window=9, beta_min_returns=7),
+    ],
 )
 def test_month_end_risk_is_the_last_known_daily_value(spark, awkward_dir, terms):
     inputs = Inputs(spark, awkward_dir, terms)

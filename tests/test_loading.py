@@ -3,6 +3,7 @@
 import math
 from datetime import date
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,7 +12,7 @@ from foliomill.operators.validation import check_feature_matrix, validate
 from foliomill.operators.versions import current_rows
 from foliomill.plans.ingestion import loading
 from foliomill.plans.quality import checks
-from foliomill.sources.parquet import coerce_schema, write_table
+from foliomill.sources.parquet import coerce_schema, read_table, write_table
 from foliomill.sources.rules import DataQualityError, MissingColumnError
 from foliomill.sources.scratch import small_table
 from foliomill.sources.tables import FEATURE_MATRIX, MARKET, RAW_TABLES, SNAPSHOTS, STATES
@@ -88,6 +89,17 @@ def test_other_types_are_cast_and_what_cannot_be_is_missing(spark):
         validate(coerced, MARKET)
 
 
+def test_exports_with_nanosecond_dates_and_no_stamps_are_adopted(spark, tmp_path):
+    rows = [snapshot("a", FRIDAY), label("a", FRIDAY, "active"), bar("SPY", FRIDAY, 9.0)]
+    for spec, row in zip(RAW_TABLES, rows):
+        export = pd.DataFrame([row]).drop(columns="received_at")
+        export.astype({spec.period: "datetime64[ns]"}).to_parquet(tmp_path / f"{spec.name}.parquet")
+    loading.adopt_exports(spark, str(tmp_path), str(tmp_path / "raw"))
+    for spec in RAW_TABLES:
+        adopted = read_table(spark, str(tmp_path / "raw"), spec)
+        assert validate(adopted, spec).first()[spec.period] == FRIDAY
+
+
 def test_loading_writes_the_quarantine_and_the_gaps(spark, awkward_dir, tmp_path):
     loading.load_market_data(spark, awkward_dir, str(tmp_path))
     rejected = spark.read.parquet(str(tmp_path / "market_data.parquet"))

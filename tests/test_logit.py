@@ -52,13 +52,25 @@ def test_transitions_beat_the_plain_shares_on_later_months(spark, larger_dir):
 
 
 def test_propensity_ranks_held_out_users(spark, larger_dir):
-    rows = as_pandas(high_value_propensity(spark, larger_dir))
+    scored = high_value_propensity(spark, larger_dir)
+    rows = as_pandas(scored)
     assert set(rows.archetype) == {"casual", "active"} and rows.propensity.between(0, 1).all()
     assert (rows.holdout == rows.user_id.str.endswith(("0", "5"))).all()
     held_out = rows[rows.holdout].dropna()
     upgraded, scores = held_out.became_high_value.astype(bool), held_out.propensity
     assert np.greater.outer(scores[upgraded].to_numpy(), scores[~upgraded].to_numpy()).mean() > 0.7
 
+    ranked = held_out.sort_values(["propensity", "user_id", "month"], ascending=[False, True, True])
+    place = ranked.groupby("archetype").propensity
+    ranked["quintile"] = 5 * place.cumcount() // place.transform("size") + 1
+    fifths = dict(list(ranked.groupby(["archetype", "quintile"])))
+    calibration = logit.upgrade_calibration(scored).collect()
+    assert len(calibration) == len(fifths) == 10
+    for row in calibration:
+        fifth = fifths[row.archetype, row.quintile]
+        rates = fifth.propensity.mean(), fifth.became_high_value.mean()
+        assert row[2:] == approx((len(fifth), *rates))
+
 
 def test_the_upgrade_outcome_looks_six_calendar_months_ahead(spark, awkward_dir):
     rows = as_pandas(high_value_propensity(spark, awkward_dir))

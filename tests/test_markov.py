@@ -23,7 +23,8 @@ def test_an_archetype_without_moves_keeps_its_users(spark):
 
 
 def test_a_ladder_that_everyone_leaves_in_the_end(spark):
-    result = long_run(spark, [0.5, 0.25, 0, 0.25], [0, 0.8, 0.1, 0.1], [0, 0, 0.9, 0.1], [1, 0, 0, 0])
+    ladder = [0.5, 0.25, 0, 0.25], [0, 0.8, 0.1, 0.1], [0, 0, 0.9, 0.1]
+    result = long_run(spark, *ladder, [1, 0, 0, 0])
     assert result["high_value"] == approx((1, 1, 10, 10))
     assert result["active"] == approx((0.5, 1, 10, 5))
     assert result["casual"] == approx((0.25, 1, 7, 2.5))

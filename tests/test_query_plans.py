@@ -5,12 +5,14 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from foliomill.operators.versions import current_rows
+from foliomill.operators import versions
+from foliomill.operators.sampling import first_users
 from foliomill.plans.features import accounts
 from foliomill.plans.inputs import Inputs
 from foliomill.plans.lifecycle import archetypes
 from foliomill.plans.risk import exposure
 from foliomill.sources.tables import SNAPSHOTS
+from tests.compare import assert_same_rows
 from tests.rows import frame, month, snapshot
 
 
@@ -67,6 +69,19 @@ def test_repeats_are_dropped_before_the_first_shuffle(plan_of):
     assert shuffled == ["user_id", "date", "aum", "received_at"]
 
 
+def test_many_chosen_users_are_joined_only_after_the_repeats_are_gone(
+    spark, sample_dir, plan_of, monkeypatch
+):
+    def histories(session, data_dir):
+        inputs = Inputs(session, data_dir)
+        return inputs.histories(first_users(inputs.valid(SNAPSHOTS), 5), "aum")
+
+    picked_at_the_scan = histories(spark, sample_dir)
+    monkeypatch.setattr(versions, "is_small", lambda table: False)
+    assert shuffle_keys(plan_of(histories))[:2] == [["user_id"], ["user_id", "date"]]
+    assert_same_rows(histories(spark, sample_dir), picked_at_the_scan)
+
+
 def test_the_benchmark_filter_reaches_the_scan(plan_of):
     assert "EqualTo(ticker,SPY)" in plan_of(exposure.benchmark_series)
 
@@ -82,10 +97,10 @@ def test_labelling_daily_rows_does_not_shuffle_them_again(plan_of):
 
 
 def test_an_account_with_a_million_versions_is_left_with_a_row_per_day(spark):
-    versions = (
+    resent = (
         frame(spark, SNAPSHOTS, [snapshot("house", month(0))])
         .withColumn("n", F.explode(F.sequence(F.lit(0), F.lit(999_999))))
         .withColumns({"date": F.date_add("date", F.col("n") % 4), "aum": F.col("n") * 1.0})
     )
-    balances = [row.aum for row in current_rows(versions, SNAPSHOTS, ["aum"]).collect()]
+    balances = [row.aum for row in versions.current_rows(resent, SNAPSHOTS, ["aum"]).collect()]
     assert sorted(balances) == [999_996, 999_997, 999_998, 999_999]

@@ -25,7 +25,8 @@ def test_planted_clusters_are_found(spark, tmp_path):
     random = np.random.default_rng(0)
     planted = random.choice(3, size=21_000, p=[0.6, 0.3, 0.1])
     centres = np.array([[0, 0, 10, 0], [9, 0, 10, 9], [0, 9, 19, 0]])
-    points = centres[planted] + random.normal(size=(len(planted), 4)) @ np.triu(np.full((4, 4), 0.5))
+    correlated_noise = random.normal(size=(len(planted), 4)) @ np.triu(np.full((4, 4), 0.5))
+    points = centres[planted] + correlated_noise
     users = as_users(spark, points)
     model = SegmentModel.fit(users, max_segments=5)
     assert model.n_segments == 3
@@ -77,6 +78,7 @@ def test_the_least_bic_is_selected(spark, sample_dir):
 def test_segments_recover_the_archetypes(spark, sample_dir):
     confusion = as_pandas(segmentation.segment_label_agreement(spark, sample_dir))
     assert len(confusion) == 16
-    assert (confusion.groupby("archetype").users.transform("sum") == confusion.archetype_users).all()
+    totals = confusion.groupby("archetype").users.transform("sum")
+    assert (totals == confusion.archetype_users).all()
     right = confusion.users[confusion.archetype == confusion.predicted_archetype].sum()
     assert right - confusion.archetype_users.max() >= 0.3 * confusion.users.sum()

@@ -29,7 +29,8 @@ def test_the_environment_overrides_defaults(monkeypatch):
 
 def test_env_file(tmp_path):
     (tmp_path / "env").write_text("# fee=1\n\nannual_mgmt_fee = '0.005'\nDATA_RAW_DIR=a=b\n")
-    assert read_env_file(str(tmp_path / "env")) == {"ANNUAL_MGMT_FEE": "0.005", "DATA_RAW_DIR": "a=b"}
+    values = read_env_file(str(tmp_path / "env"))
+    assert values == {"ANNUAL_MGMT_FEE": "0.005", "DATA_RAW_DIR": "a=b"}
     assert read_env_file(str(tmp_path / "absent")) == {}
 
 

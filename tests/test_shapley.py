@@ -53,7 +53,8 @@ def test_values_equal_the_mean_marginal_contribution(depth):
     expected = np.zeros(rows.shape)
     for row, shares in zip(rows, expected):
         for order in orders:
-            outputs = [expected_output(nodes, nodes[0], row, order[:n]) for n in range(len(order) + 1)]
+            known = [order[:n] for n in range(N_FEATURES + 1)]
+            outputs = [expected_output(nodes, nodes[0], row, features) for features in known]
             shares[list(order)] += np.diff(outputs) / len(orders)
 
     tree = Tree.from_nodes(nodes, weight=0.5)

@@ -59,7 +59,10 @@ def test_an_update_that_stops_after_wiping_a_partition_is_finished_later(table,
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(StoredTable, "_write", stop_while_publishing)
         table.upsert(rows(("b", FEBRUARY, 4.0)))
-    assert sorted(table.read().collect()) == [*STORED[:2], ("b", FEBRUARY, 4.0)]
+    updated = [*STORED[:2], ("b", FEBRUARY, 4.0)]
+    assert sorted(table.read().collect()) == updated
+    table.upsert(rows(("c", MARCH, 5.0)))
+    assert sorted(table.read().collect()) == [*updated, ("c", MARCH, 5.0)]
 
 
 def test_a_half_written_document_counts_as_absent(spark, tmp_path):

@@ -48,16 +48,21 @@ def test_scoring_uses_the_saved_models(spark, sample_dir, settings, cards):
     assert Path(settings.data_processed_dir, "user_scores.parquet", "_SUCCESS").exists()
 
     risks = cox_churn_scores(spark, sample_dir).drop("relative_hazard")
-    assert_same_rows(table.select(*risks.columns).dropna(), risks)
+    assert_same_rows(table.select(*risks.columns).join(risks, "user_id", "left_semi"), risks)
 
     scores = as_pandas(table)
     assert sorted(scores.user_id) == sorted(as_pandas(defined("realized_ltv", sample_dir)).user_id)
-    always = ["segment", "predicted_12", "predicted_24", "best_intervention"]
+    states = as_pandas(defined("current_states", sample_dir))
+    churned = scores.user_id.isin(states.user_id[states.archetype == "churned"])
+    assert (scores.risk_90.isna() == churned).all()
+    labelled = scores[~scores.archetype_inferred]
+    assert len(labelled) == len(labelled.merge(states)) < len(scores)
+    always = ["archetype", "segment", "predicted_12", "predicted_24", "best_intervention"]
     assert scores[always].notna().all(axis=None)
     assert (scores.propensity.notna() == scores.archetype.isin(["casual", "active"])).all()
     assert ((scores.best_intervention == "control") == (scores.expected_uplift == 0)).all()
     totals = scores[list(logit.TRANSITION_OUTCOMES)].sum(axis=1)
-    np.testing.assert_allclose(totals, scores.archetype.notna())
+    np.testing.assert_allclose(totals, 1)
 
 
 def test_a_restart_fits_only_what_is_unfinished(spark, sample_dir, settings, cards, monkeypatch):
