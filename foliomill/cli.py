@@ -26,14 +26,14 @@ LIVE_TABLES = {kind.name: kind for kind in LiveTable.__subclasses__()}
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command. The exit status is 1 if the data is rejected."""
+    """Run one command. The exit status is 1 if the data is absent or rejected."""
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logger.setLevel(logging.INFO)
     settings = Settings.load(args.home, read_env_file(args.env_file) | os.environ)
     try:
         result = _run(build_session(), settings, args)
-    except (DataQualityError, MissingColumnError) as error:
+    except (DataQualityError, MissingColumnError, FileNotFoundError) as error:
         logger.error("%s", error)
         return 1
     if result is not None and args.show:
@@ -55,7 +55,9 @@ def _run(spark: SparkSession, settings: Settings, args: argparse.Namespace) -> D
         case "validate":
             return validate_raw_tables(spark, settings.data_raw_dir, args.strict).orderBy("passed")
         case "increment":
-            return table.incremental_feature_refresh(spark, *folders, args.since, settings.risk)
+            return table.incremental_feature_refresh(
+                spark, *folders, args.since, settings.risk, quarantine_dir=settings.quarantine_dir
+            )
         case "backfill":
             return table.backfill_feature_month(spark, *folders, args.month, settings.risk)
         case "train":

@@ -10,7 +10,7 @@ from foliomill.models.boosting import Ensembles, predictor_array
 from foliomill.models.revenue import RevenueModel
 from foliomill.models.shapley import Tree, shapley_values
 from foliomill.sources import files
-from foliomill.sources.scratch import broadcast_if_small, materialize
+from foliomill.sources.scratch import lookup_table, materialize
 
 ROWS_PER_TASK = 250_000
 
@@ -93,5 +93,5 @@ def with_importance(contributions: DataFrame) -> DataFrame:
         .agg(F.avg(F.abs("shapley_value")).alias("importance"))
         .withColumn("importance_rank", F.row_number().over(strongest_first))
     )
-    ranked = contributions.join(broadcast_if_small(ranking), ["horizon", "feature"])
+    ranked = contributions.join(lookup_table(ranking), ["horizon", "feature"])
     return ranked.select(*contributions.columns, "importance", "importance_rank")

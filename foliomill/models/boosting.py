@@ -78,11 +78,14 @@ class Ensembles:
 
 def _fit(rows: DataFrame, n_rows: int, key: list[str], terms: BoostingTerms) -> GBTRegressionModel:
     # MLlib grows trees level by level, so the leaf budget becomes the nearest depth.
+    depth = round(math.log2(terms.leaves))
+    # With only a few dozen rows the usual leaf size would allow no split at all.
+    leaf_rows = min(terms.min_leaf_rows, math.ceil(n_rows / 10))
     estimator = GBTRegressor(
         maxIter=terms.trees,
         stepSize=terms.learning_rate,
-        maxDepth=round(math.log2(terms.leaves)),
-        minInstancesPerNode=terms.min_leaf_rows,
+        maxDepth=depth,
+        minInstancesPerNode=leaf_rows,
         maxBins=SPLIT_CANDIDATES,
         seed=terms.seed,
     )

@@ -1,5 +1,7 @@
 """Uplift by a T-learner: one outcome model per intervention type, compared with the control's."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +11,9 @@ from foliomill.operators.experiments import CONTROL, gain_table
 from foliomill.sources.scratch import materialize
 
 MIN_EXAMPLES = 20
+# A treatment is only recommended if it was tried on this share of the control's examples. Stray
+# spellings in the log get a model too, and their noisy effects would often come out on top.
+MIN_SHARE_TO_RECOMMEND = 0.05
 
 
 def fit_uplift(examples: DataFrame, terms: BoostingTerms = BOOSTING) -> Ensembles:
@@ -21,7 +26,36 @@ def fit_uplift(examples: DataFrame, terms: BoostingTerms = BOOSTING) -> Ensemble
     return Ensembles.fit(examples.sparkSession, by_arm, ["intervention_id"], terms)
 
 
-def with_effects(models: Ensembles, rows: DataFrame) -> DataFrame:
+def predict_uplift(models: Ensembles, rows: DataFrame) -> DataFrame:
+    """One row per input row and fitted ``treatment``, with both outcomes and their difference."""
+    return _with_effects(models, rows).select("*", F.inline("effects")).drop("effects")
+
+
+def recommend(models: Ensembles, rows: DataFrame) -> DataFrame:
+    """Add the ``best_intervention`` and its ``expected_uplift``; the control if nothing helps."""
+    enough = MIN_SHARE_TO_RECOMMEND * models.n_rows.get(CONTROL, 0)
+    tried = {name: model for name, model in models.models.items() if models.n_rows[name] >= enough}
+    best = F.array_max("effects")
+    helps = best["cate"] > 0
+    return _with_effects(replace(models, models=tried), rows).select(
+        *rows.columns,
+        F.when(helps, best["treatment"]).otherwise(CONTROL).alias("best_intervention"),
+        F.when(helps, best["cate"]).otherwise(0.0).alias("expected_uplift"),
+    )
+
+
+def evaluate_uplift(models: Ensembles, held_out: DataFrame) -> DataFrame:
+    """The gain table of each treatment, over its own held-out examples and the control's."""
+    kind = F.col("intervention_type")
+    scored = (
+        predict_uplift(models, held_out)
+        .where((kind == F.col("treatment")) | (kind == CONTROL))
+        .select("treatment", "cate", "intervention_id", kind, "outcome")
+    )
+    return gain_table(materialize(scored))
+
+
+def _with_effects(models: Ensembles, rows: DataFrame) -> DataFrame:
     """Add ``control_outcome``, and an array ``effects`` of ``cate, treatment, treated_outcome``.
 
     The conditional effect comes first, so the array's greatest element is the best treatment.
@@ -42,19 +76,3 @@ def with_effects(models: Ensembles, rows: DataFrame) -> DataFrame:
         .withColumn("effects", F.array(*effects).cast(array_type))
         .drop(*columns.values())
     )
-
-
-def predict_uplift(models: Ensembles, rows: DataFrame) -> DataFrame:
-    """One row per input row and fitted ``treatment``, with both outcomes and their difference."""
-    return with_effects(models, rows).select("*", F.inline("effects")).drop("effects")
-
-
-def evaluate_uplift(models: Ensembles, held_out: DataFrame) -> DataFrame:
-    """The gain table of each treatment, over its own held-out examples and the control's."""
-    kind = F.col("intervention_type")
-    scored = (
-        predict_uplift(models, held_out)
-        .where((kind == F.col("treatment")) | (kind == CONTROL))
-        .select("treatment", "cate", "intervention_id", kind, "outcome")
-    )
-    return gain_table(materialize(scored))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from foliomill.functions.finance import simple_return
 from foliomill.functions.statistics import pearson, slope
 from foliomill.operators.signals import daily_history, rows_so_far
-from foliomill.sources.scratch import broadcast_if_small
+from foliomill.sources.scratch import lookup_table
 from foliomill.sources.tables import MARKET
 
 MIN_EXPOSURE_DAYS = 20
@@ -39,7 +39,7 @@ def asset_class_betas(
     The class returns have one row per class and day, so the pairs are formed and summed where the
     users' rows already are.
     """
-    lookup = broadcast_if_small(class_returns.select("date", "asset_class", "class_return"))
+    lookup = lookup_table(class_returns.select("date", "asset_class", "class_return"))
     market, own = F.col("class_return"), F.col("daily_return")
     return (
         returns.dropna(subset="daily_return")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from foliomill.domain import BENCHMARK_TICKER, RISK, RiskTerms
 from foliomill.functions.finance import simple_return
 from foliomill.operators.rolling import rolling_stat
-from foliomill.sources.scratch import broadcast_if_small
+from foliomill.sources.scratch import lookup_table
 
 
 def benchmark_returns(bars: DataFrame, ticker: str = BENCHMARK_TICKER) -> DataFrame:
@@ -43,7 +43,7 @@ def trading_calendar(
     It has one row per trading day however many users and tickers there are, so it passes the size
     check and the daily rows are never shuffled by date.
     """
-    return broadcast_if_small(benchmark_series(bars, ticker, terms).drop("close"))
+    return lookup_table(benchmark_series(bars, ticker, terms).drop("close"))
 
 
 def trading_days_only(daily: DataFrame, calendar: DataFrame) -> DataFrame:

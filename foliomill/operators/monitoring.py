@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from foliomill.domain import FEATURES, HOLDOUT_FROM, PREDICTORS, USER_MONTH
 from foliomill.functions.reshape import as_rows
 from foliomill.operators.ranking import exact_quantiles
-from foliomill.sources.scratch import broadcast_if_small, materialize
+from foliomill.sources.scratch import lookup_table, materialize
 
 DRIFT_BINS = 10
 # An empty bin counts as this share, which keeps the logarithm finite.
@@ -34,7 +34,7 @@ def feature_drift(
     edges_below = sum((F.col("value") > F.col(edge)).cast("int") for edge in deciles)
     histogram = F.array(*[F.count_if(F.col("bin") == n) for n in range(-1, DRIFT_BINS)])
     histograms = (
-        values.join(broadcast_if_small(edges), "feature")
+        values.join(lookup_table(edges), "feature")
         .withColumn("bin", F.coalesce(edges_below, F.lit(-1)))
         .groupBy("feature", F.when(F.col("month") >= since, F.col("month")).alias("month"))
         .agg(F.count("*").alias("n"), histogram.alias("counts"))

@@ -11,7 +11,7 @@ from foliomill.functions.dates import month_bucket
 from foliomill.functions.reshape import as_rows
 from foliomill.functions.statistics import pearson, varies
 from foliomill.operators.ranking import exact_quantiles
-from foliomill.sources.scratch import materialize
+from foliomill.sources.scratch import materialize, small_table
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
@@ -71,24 +71,23 @@ def feature_correlations(matrix: DataFrame, features: Sequence[str] = FEATURES)
     shuffled.
     """
     names = sorted(features)
-    positions = ", ".join(f"({a} AS a, {b} AS b)" for a, b in combinations(range(len(names)), 2))
-    column_pairs = F.expr(f"inline(array({positions}))")
+    pairs = list(combinations(range(len(names)), 2))
+    positions = ", ".join(f"({a} AS a, {b} AS b)" for a, b in pairs)
     x, y = F.col("x"), F.col("y")
     moments = (
         matrix.select(F.array(*names).alias("row"))
-        .select("row", column_pairs)
+        .selectExpr("row", f"inline(array({positions}))")
         .selectExpr("a", "b", "row[a] AS x", "row[b] AS y")
         .where(x.isNotNull() & y.isNotNull())
         .groupBy("a", "b")
         .agg(F.count("*").alias("n"), pearson(x, y).alias("correlation"))
     )
-    every_pair = matrix.sparkSession.range(1, numPartitions=1).select(column_pairs)
-    return every_pair.join(moments, ["a", "b"], "left").select(
-        F.lit(names)[F.col("a")].alias("feature_a"),
-        F.lit(names)[F.col("b")].alias("feature_b"),
-        F.coalesce("n", F.lit(0)).alias("n"),
-        "correlation",
+    named_pairs = small_table(
+        matrix.sparkSession,
+        [(a, b, names[a], names[b]) for a, b in pairs],
+        "a int, b int, feature_a string, feature_b string",
     )
+    return named_pairs.join(moments, ["a", "b"], "left").drop("a", "b").fillna({"n": 0})
 
 
 def features_by_archetype(matrix: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from foliomill.operators.signals import earlier_rows
-from foliomill.sources.scratch import broadcast_if_small, materialize
+from foliomill.sources.scratch import lookup_table, materialize
 
 
 def with_running_total(rows: DataFrame, group: Sequence[str], order: str, weight: str) -> DataFrame:
@@ -34,7 +34,7 @@ def with_running_total(rows: DataFrame, group: Sequence[str], order: str, weight
     in_slice = F.sum(weight).over(earlier_rows(Window.partitionBy(*group, "slice").orderBy(order)))
     return (
         sliced.withColumn("below", F.coalesce(in_slice, F.lit(0)))
-        .join(broadcast_if_small(offsets), [*group, "slice"])
+        .join(lookup_table(offsets), [*group, "slice"])
         .withColumn("below", F.col("below") + F.coalesce("offset", F.lit(0)))
         .drop("slice", "offset")
     )

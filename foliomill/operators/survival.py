@@ -15,7 +15,7 @@ from foliomill.functions.dates import months_apart
 from foliomill.functions.reshape import as_rows
 from foliomill.operators.ranking import with_running_total
 from foliomill.operators.signals import earlier_rows, rows_so_far
-from foliomill.sources.scratch import broadcast_if_small, materialize, small_table
+from foliomill.sources.scratch import lookup_table, materialize, small_table
 
 # Labels are monthly, so a horizon in days is a whole number of months.
 RISK_HORIZONS = {"risk_30": 1, "risk_90": 3}
@@ -94,7 +94,7 @@ def churn_risk(durations: DataFrame) -> DataFrame:
     )
     return (
         durations.where(~F.col("churned"))
-        .join(broadcast_if_small(risks), ["entry_archetype", "duration_months"])
+        .join(lookup_table(risks), ["entry_archetype", "duration_months"])
         .select("user_id", "entry_archetype", "duration_months", *RISK_HORIZONS)
     )
 
@@ -172,8 +172,10 @@ def concordance(users: DataFrame, scores: Sequence[str]) -> DataFrame:
     """
     month, last = F.col("month"), F.col("duration_months")
     leaves_now = F.col("churned") & (month == last)
+    # Scores become shuffle keys, so a retried task must not sum them again in another order.
+    scored = materialize(users.select(last, "churned", *scores))
     counts = (
-        users.unpivot(["duration_months", "churned"], list(scores), "feature", "score")
+        scored.unpivot(["duration_months", "churned"], list(scores), "feature", "score")
         .dropna(subset="score")
         .groupBy("feature", F.round("score", SCORE_DECIMALS).alias("score"), last, "churned")
         .count()

@@ -1,6 +1,6 @@
 """Jobs and reports. Each takes a session and the folder of the input tables, and returns a table.
 
-Reports write nothing. Jobs take their output folders as further arguments; where one is left out,
+Reports store no table. Jobs take their output folders as further arguments; where one is left out,
 they write to a new folder under ``spark.checkpoint.dir``. The ``.sql`` files beside the code state
 the same results in plain SQL (see ``foliomill.definitions``).
 """

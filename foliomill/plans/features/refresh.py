@@ -16,7 +16,14 @@ from foliomill.settings import Settings
 from foliomill.sources import files
 from foliomill.sources.parquet import write_table
 from foliomill.sources.scratch import new_folder
-from foliomill.sources.tables import MARKET, PRICE_DOWNLOADS, SNAPSHOTS, STATES, TICKER_UNIVERSE
+from foliomill.sources.tables import (
+    MARKET,
+    PRICE_DOWNLOADS,
+    RAW_TABLES,
+    SNAPSHOTS,
+    STATES,
+    TICKER_UNIVERSE,
+)
 
 logger = logging.getLogger(__name__)
 
@@ -55,7 +62,8 @@ def ingest(spark: SparkSession, landing_dir: str, raw_dir: str, strict: bool = F
     """
     paths = [files.table_path(landing_dir, spec.name) for spec in LANDED_TABLES]
     receipt = {"landed": {path: files.stamp(spark, path) for path in paths}, "strict": strict}
-    if files.read_json(spark, _receipt_path(raw_dir)) == receipt:
+    present = all(files.exists(spark, files.table_path(raw_dir, spec.name)) for spec in RAW_TABLES)
+    if present and files.read_json(spark, _receipt_path(raw_dir)) == receipt:
         logger.info("%s already holds the landed tables", raw_dir)
         return
 

@@ -80,11 +80,14 @@ def incremental_feature_refresh(
     features_dir: str | None = None,
     since: datetime = LAST_DELIVERY,
     terms: RiskTerms = RISK,
+    *,
+    quarantine_dir: str | None = None,
 ) -> DataFrame:
     """Apply the raw rows received at or after ``since`` to the stored table, and return all of it.
 
-    If there is no table yet, one is first built from the rows received before. ``is_new`` marks
-    the rows that this increment added. Applying an increment again changes nothing.
+    If there is no table yet, one is first built from the rows received before. The increment's
+    invalid rows are quarantined. ``is_new`` marks the rows that it added. Applying an increment
+    again changes nothing.
     """
     features_dir = features_dir or new_folder(spark, "features")
     table = feature_table(spark, features_dir)
@@ -93,7 +96,8 @@ def incremental_feature_refresh(
 
     inputs = Inputs(spark, raw_dir, terms)
     increment = {s.name: inputs.raw(s).where(F.col("received_at") >= since) for s in RAW_TABLES}
-    rejects = files.join(features_dir, "quarantine", f"since-{since:%Y%m%dT%H%M%S}")
+    quarantine_dir = quarantine_dir or files.join(features_dir, "quarantine")
+    rejects = files.join(quarantine_dir, f"since-{since:%Y%m%dT%H%M%S}")
     run_together(spark, [partial(quarantine, increment[s.name], s, rejects) for s in RAW_TABLES])
 
     # One new deposit changes all of a user's months, so whole histories are recomputed.
@@ -138,7 +142,8 @@ def _inspect(matrix: DataFrame, strict: bool) -> dict:
     summary, checks = run_together(
         matrix.sparkSession, [matrix_summary(matrix).first, check_feature_matrix(matrix).collect]
     )
-    logger.info("Feature matrix: %d rows, %d users, %d months, %s%% nulls", *summary)
+    *size, null_pct = summary
+    logger.info("Feature matrix: %d rows, %d users, %d months, %.1f%% nulls", *size, null_pct or 0)
     failed = {check.column_name: check.violations for check in checks if not check.passed}
     if failed:
         error = DataQualityError(FEATURE_MATRIX.name, failed)

@@ -1,6 +1,6 @@
 """The tables that most plans start from."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,9 +28,13 @@ class Inputs:
     folder: str
     terms: RiskTerms = RISK
     received_before: datetime | None = None
+    _opened: dict[str, DataFrame] = field(default_factory=dict, init=False, repr=False)
 
     def raw(self, spec: PanelSpec) -> DataFrame:
-        rows = read_table(self.spark, self.folder, spec)
+        """A raw table. Its files are listed once, so all uses see the same ones."""
+        if spec.name not in self._opened:
+            self._opened[spec.name] = read_table(self.spark, self.folder, spec)
+        rows = self._opened[spec.name]
         if self.received_before is None:
             return rows
         return rows.where(F.col("received_at") < self.received_before)
@@ -40,7 +44,7 @@ class Inputs:
         return valid_rows(self.raw(spec), spec)
 
     def daily(self, *columns: str) -> DataFrame:
-        """The key and ``columns`` of the current snapshots."""
+        """The current snapshots: their key and ``columns``, or everything if none is named."""
         return current_rows(self.raw(SNAPSHOTS), SNAPSHOTS, columns)
 
     def histories(self, users: DataFrame, *columns: str) -> DataFrame:

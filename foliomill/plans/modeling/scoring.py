@@ -12,8 +12,7 @@ from foliomill.models.boosting import Ensembles
 from foliomill.models.cox import CoxModel
 from foliomill.models.revenue import RevenueModel
 from foliomill.models.segments import SegmentModel, segment_labels
-from foliomill.models.uplift import with_effects
-from foliomill.operators.experiments import CONTROL
+from foliomill.models.uplift import recommend
 from foliomill.operators.survival import RISK_HORIZONS, churn_durations
 from foliomill.operators.versions import latest_month
 from foliomill.plans.inputs import Inputs
@@ -23,7 +22,7 @@ from foliomill.session import run_together
 from foliomill.settings import Settings
 from foliomill.sources import files
 from foliomill.sources.parquet import write_table
-from foliomill.sources.scratch import broadcast_if_small, materialize, new_folder
+from foliomill.sources.scratch import lookup_table, materialize, new_folder
 
 MODEL_TYPES = {
     "segmentation": SegmentModel,
@@ -62,9 +61,9 @@ def score_all_users(
     scored = logit.predict_transitions(models["transition"], scored)
     scored = logit.predict_upgrades(models["upgrade"], scored)
     scored = models["revenue"].predict(scored)
-    scored = with_effects(models["uplift"], scored).withColumn("best", F.array_max("effects"))
+    scored = recommend(models["uplift"], scored)
 
-    can_upgrade, helps = F.col("archetype").isin(*UPGRADABLE_ARCHETYPES), F.col("best.cate") > 0
+    can_upgrade = F.col("archetype").isin(*UPGRADABLE_ARCHETYPES)
     scores = scored.select(
         *USER_MONTH,
         "archetype",
@@ -75,8 +74,8 @@ def score_all_users(
         *logit.TRANSITION_OUTCOMES,
         F.when(can_upgrade, F.col("propensity")).alias("propensity"),
         *[f"predicted_{horizon}" for horizon in models["revenue"].calibration],
-        F.when(helps, F.col("best.treatment")).when(~helps, CONTROL).alias("best_intervention"),
-        F.when(helps, F.col("best.cate")).when(~helps, 0.0).alias("expected_uplift"),
+        "best_intervention",
+        "expected_uplift",
     )
     return write_table(scores, settings.data_processed_dir, "user_scores")
 
@@ -98,4 +97,4 @@ def _with_inferred_archetype(users: DataFrame) -> DataFrame:
         "archetype_inferred": F.col("archetype").isNull() & F.col("predicted").isNotNull(),
         "archetype": F.coalesce("archetype", "predicted"),
     }
-    return users.join(broadcast_if_small(commonest), "segment", "left").withColumns(filled)
+    return users.join(lookup_table(commonest), "segment", "left").withColumns(filled)

@@ -25,6 +25,8 @@ def exists(spark: SparkSession, path: str) -> bool:
 def stamp(spark: SparkSession, path: str) -> dict[str, int]:
     """Size and time of change of a file or folder, which tell whether it was written anew."""
     file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        raise FileNotFoundError(f"Nothing at {path}")
     return {
         "bytes": file_system.getContentSummary(location).getLength(),
         "modified": file_system.getFileStatus(location).getModificationTime(),

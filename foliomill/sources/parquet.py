@@ -61,3 +61,18 @@ def write_table(df: DataFrame, folder: str, name: str) -> DataFrame:
     path = table_path(folder, name)
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def write_bucketed(panel: DataFrame, spec: PanelSpec, table: str, buckets: int) -> DataFrame:
+    """Overwrite a catalog table with current rows, bucketed by entity, and return it.
+
+    Windows, monthly features and joins by entity then run on it without any shuffle, which pays
+    off when many reports read the same snapshots.
+    """
+    (
+        panel.repartition(buckets, spec.entity)
+        .write.bucketBy(buckets, spec.entity)
+        .sortBy(*spec.key)
+        .saveAsTable(table, format="parquet", mode="overwrite")
+    )
+    return panel.sparkSession.table(table)

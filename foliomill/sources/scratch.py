@@ -48,15 +48,19 @@ def is_small(table: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
     return size <= max_bytes
 
 
-def broadcast_if_small(df: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
-    """Compute a lookup table once, and mark it for broadcast if it is small.
+def broadcast_if_small(table: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Mark a side of a join for broadcast if it measures small. A larger one is left to a shuffle.
 
-    A larger one comes back without the hint and is joined by a shuffle.
+    Measuring reads ``table``, so it should be materialized.
     """
-    table = materialize(df)
     return F.broadcast(table) if is_small(table, max_bytes) else table
 
 
+def lookup_table(df: DataFrame) -> DataFrame:
+    """Compute a side of a join once, and mark it for broadcast if it turns out small."""
+    return broadcast_if_small(materialize(df))
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few rows from Python, such as model coefficients, as a DataFrame.
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from foliomill.sources import files
-from foliomill.sources.scratch import small_table
+from foliomill.sources.scratch import broadcast_if_small, small_table
 
 
 @dataclass(frozen=True)
@@ -115,14 +115,16 @@ class StoredTable:
         """Put ``rows`` in place of the stored rows that match a row of ``scope`` on its columns.
 
         The columns of ``scope`` must determine the partition, and ``rows`` must lie within it.
+        ``scope`` is read several times, so it should be materialized.
         """
         partitions = self.partitioning.values_in(scope)
         stored = self.partitioning.add_to(self.read_for_update(partitions))
-        kept = stored.join(scope, scope.columns, "left_anti").select(*self.columns)
-        self.overwrite_partitions(kept.unionByName(rows.select(*self.columns)), partitions)
+        kept = stored.join(broadcast_if_small(scope), scope.columns, "left_anti")
+        content = kept.select(*self.columns).unionByName(rows.select(*self.columns))
+        self.overwrite_partitions(content, partitions)
 
     def upsert(self, rows: DataFrame) -> None:
-        """Insert ``rows``, one per key, replacing the stored rows of the same keys."""
+        """Insert materialized ``rows``, one per key, replacing the stored rows of the same keys."""
         self.replace(rows.select(*self.key), rows)
 
     def _finish_update(self) -> None:

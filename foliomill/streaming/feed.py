@@ -13,6 +13,8 @@ from foliomill.sources.parquet import read_table
 from foliomill.sources.tables import PanelSpec
 
 REPLAY_BATCHES = 3
+# Small row groups let all cores share a batch that consists of only a few files.
+ROW_GROUP_BYTES = 2 * 2**20
 
 
 def read_feed(
@@ -60,7 +62,8 @@ def _cut_by_arrival(table: DataFrame, prefix: str, spans: int) -> int:
         path = f"{prefix}-{span}"
         if not files.exists(spark, files.join(path, "_SUCCESS")):
             inside = (arrival >= start_of(span)) & (arrival < start_of(span + 1))
-            table.where(inside).write.parquet(path, "overwrite")
+            writer = table.where(inside).write.option("parquet.block.size", ROW_GROUP_BYTES)
+            writer.parquet(path, "overwrite")
         return spark.read.schema(table.schema).parquet(path).inputFiles()
 
     written = sum(run_together(spark, [partial(write, span) for span in range(spans)]), [])

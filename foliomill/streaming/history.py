@@ -1,13 +1,15 @@
 """The past of a feed, kept so that a late or corrected row can be put in its context."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from foliomill.domain import USER_MONTH
 from foliomill.operators.validation import valid_rows
 from foliomill.operators.versions import current_rows, deciding_columns, latest_versions
-from foliomill.sources.scratch import materialize
+from foliomill.session import run_together
+from foliomill.sources.scratch import broadcast_if_small, materialize
 from foliomill.sources.stored import BY_MONTH, StoredTable
 from foliomill.sources.tables import PanelSpec
 
@@ -26,9 +28,10 @@ class History:
 
     def record(self, batch: DataFrame) -> DataFrame:
         """Log a batch, and return each ``user_id, month`` for which it has a valid row."""
-        self.log.append(current_rows(batch, self.spec, self.precedence))
-        touched = BY_MONTH.add_to(valid_rows(batch, self.spec)).select(*USER_MONTH)
-        return materialize(touched.distinct())
+        best = current_rows(batch, self.spec, self.precedence)
+        touched = BY_MONTH.add_to(valid_rows(batch, self.spec)).select(*USER_MONTH).distinct()
+        actions = [partial(materialize, touched), partial(self.log.append, best)]
+        return run_together(batch.sparkSession, actions)[0]
 
     def of_months(self, months: Sequence[str]) -> DataFrame:
         """The current rows of whole months."""
@@ -37,5 +40,5 @@ class History:
     def of_user_months(self, wanted: DataFrame) -> DataFrame:
         """The current rows of each ``user_id, month`` in ``wanted``. Other months aren't read."""
         logged = BY_MONTH.add_to(self.log.read(BY_MONTH.values_in(wanted)))
-        versions = logged.join(wanted, list(USER_MONTH), "left_semi")
+        versions = logged.join(broadcast_if_small(wanted), list(USER_MONTH), "left_semi")
         return latest_versions(versions, self.spec.key, self.precedence)

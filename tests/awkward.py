@@ -29,8 +29,8 @@ TRADING_DAYS = [day for day in weekdays(START, 520) if day.day != 17]
 LOOK_ALIKES = ("u10", "U10", " u10", "u10 ", "ｕ10", "ü" * 300 + "5", "", "\U0001f600")
 
 
-def awkward_tables() -> dict[str, list[dict]]:
-    random = Random(7)
+def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
+    random = Random(seed)
     closes = _walk(random, len(TRADING_DAYS), 400.0, 0.01)
     tables = {
         "portfolio_snapshots": _snapshots(random, closes),

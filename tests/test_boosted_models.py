@@ -133,6 +133,20 @@ def test_without_enough_controls_there_is_no_uplift(spark):
     assert uplift.predict_uplift(uplift.fit_uplift(examples, SMALL), examples).isEmpty()
 
 
+def test_only_well_tried_treatments_that_help_are_recommended(spark):
+    examples = spark.range(1_020).selectExpr(
+        "id AS intervention_id",
+        "element_at(array('control', 'call', 'typo'), int(id / 500) + 1) AS intervention_type",
+        "CASE WHEN id < 500 THEN 1D WHEN id < 1000 THEN 4 * (id % 2) ELSE 99 END AS outcome",
+        *[f"double(id % 2) AS {name}" for name in PREDICTORS],
+    )
+    models = uplift.fit_uplift(examples, BoostingTerms(trees=1))
+    assert set(models.models) == {"control", "call", "typo"}
+    advice = uplift.recommend(models, examples)
+    choices = advice.select("hhi", "best_intervention", "expected_uplift").distinct()
+    assert sorted(choices.collect()) == [(0, "control", 0), (1, "call", 3)]
+
+
 def test_the_gain_table_breaks_ties_by_id(spark):
     effects = [1.0, 9.0, 1.0, 1.0, 1.0, 1.0, -3.0]
     rows = [("call", e, n, ("call", "control")[n % 2], float(n)) for n, e in enumerate(effects)]

@@ -6,11 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from foliomill.operators import versions
+from foliomill.operators.matrix import monthly_features
 from foliomill.operators.sampling import first_users
 from foliomill.plans.features import accounts
 from foliomill.plans.inputs import Inputs
 from foliomill.plans.lifecycle import archetypes
 from foliomill.plans.risk import exposure
+from foliomill.sources.parquet import write_bucketed
 from foliomill.sources.tables import SNAPSHOTS
 from tests.compare import assert_same_rows
 from tests.rows import frame, month, snapshot
@@ -62,6 +64,17 @@ def test_snapshots_are_scanned_once_and_shuffled_by_user_once(plan_of, report):
     assert not re.search("Python|Cartesian|NestedLoop|SinglePartition", plan)
 
 
+def test_features_of_bucketed_snapshots_need_no_shuffle(spark, sample_dir, plan_of):
+    write_bucketed(Inputs(spark, sample_dir).daily(), SNAPSHOTS, "bucketed_snapshots", 4)
+
+    def from_buckets(session, data_dir):
+        calendar = Inputs(session, data_dir).calendar()
+        return monthly_features(session.table("bucketed_snapshots"), calendar)
+
+    assert shuffle_keys(plan_of(from_buckets)) == []
+    assert_same_rows(from_buckets(spark, sample_dir), all_features(spark, sample_dir))
+
+
 def test_repeats_are_dropped_before_the_first_shuffle(plan_of):
     before_shuffle = plan_of(accounts.deposit_intervals).rsplit("Exchange", 1)[1]
     assert re.search(r"WindowGroupLimit.*Partial", before_shuffle)
