@@ -1,6 +1,7 @@
-"""The command line: one command per scheduled job."""
+"""The command line: one command per scheduled job, and any report by its name."""
 
 import argparse
+import inspect
 import logging
 import os
 from collections.abc import Sequence
@@ -8,6 +9,7 @@ from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from foliomill import catalog
 from foliomill.plans.features import refresh, table
 from foliomill.plans.ingestion.loading import adopt_exports
 from foliomill.plans.inputs import Inputs
@@ -16,7 +18,9 @@ from foliomill.plans.modeling.training import train_all_models
 from foliomill.plans.quality.checks import validate_raw_tables
 from foliomill.session import build_session
 from foliomill.settings import Settings, read_env_file
+from foliomill.sources.parquet import write_table
 from foliomill.sources.rules import DataQualityError, MissingColumnError
+from foliomill.sources.scratch import new_folder
 from foliomill.streaming.feed import read_feed
 from foliomill.streaming.live_tables import LatestRisk, LiveTable
 
@@ -28,6 +32,11 @@ LIVE_TABLES = {kind.name: kind for kind in LiveTable.__subclasses__()}
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command. The exit status is 1 if the data is absent or rejected."""
     args = _parser().parse_args(argv)
+    if args.command == "list":
+        for name, job in catalog.jobs().items():
+            print(f"{name:29}{catalog.purpose(job)}")
+        return 0
+
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logger.setLevel(logging.INFO)
     settings = Settings.load(args.home, read_env_file(args.env_file) | os.environ)
@@ -66,6 +75,22 @@ def _run(spark: SparkSession, settings: Settings, args: argparse.Namespace) -> D
             return score_all_users(spark, args.data_dir, settings)
         case "stream":
             return _stream(spark, settings, args)
+        case "run":
+            return _run_by_name(spark, settings, args)
+
+
+def _run_by_name(spark: SparkSession, settings: Settings, args: argparse.Namespace) -> DataFrame:
+    """Run a job of the catalog with the configured rates and model sizes."""
+    job = catalog.jobs()[args.name]
+    scratch = settings.with_folders_in(new_folder(spark, args.name))
+    configured = (scratch, settings.risk, settings.fees, settings.boosting)
+    by_type = {type(value): value for value in configured}
+    parameters = inspect.signature(job).parameters
+    options = {n: by_type[p.annotation] for n, p in parameters.items() if p.annotation in by_type}
+    if "risk_free_rate" in parameters:
+        options["risk_free_rate"] = settings.risk_free_annual_rate
+    result = job(spark, args.data_dir, **options)
+    return write_table(result, args.output, args.name) if args.output else result
 
 
 def _stream(spark: SparkSession, settings: Settings, args: argparse.Namespace) -> DataFrame:
@@ -111,6 +136,12 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("feed_dir", help="folder that the feed's Parquet files land in")
     stream.add_argument("--every", help="keep running at this interval, such as '10 minutes'")
     stream.add_argument("--files-per-batch", type=int)
+
+    commands.add_parser("list", help="list all jobs and reports, and what each is for")
+    run = commands.add_parser("run", help="run one of them, leaving the configured folders alone")
+    run.add_argument("name", choices=catalog.jobs(), metavar="name")
+    run.add_argument("data_dir", help="folder of the input tables")
+    run.add_argument("--output", help="folder to store the result in, as <name>.parquet")
     return parser
 
 

@@ -28,7 +28,7 @@ from foliomill.sources.tables import (
 logger = logging.getLogger(__name__)
 
 STAGES = ("ingest", "features")
-LANDED_TABLES = (SNAPSHOTS, STATES, PRICE_DOWNLOADS, TICKER_UNIVERSE)
+LANDED_TABLES = (SNAPSHOTS, STATES, PRICE_DOWNLOADS)
 
 
 def full_refresh(
@@ -38,11 +38,11 @@ def full_refresh(
     stages: Collection[str] = STAGES,
     strict: bool = False,
 ) -> DataFrame:
-    """Run the given stages and return the stored feature table.
+    """Ingest the landed tables and price downloads, then build the feature table and return it.
 
-    Without ``settings``, folders and rates come from the environment, and relative folders lie in
-    a new folder under ``spark.checkpoint.dir``. Both stages overwrite their output, so a run that
-    stopped anywhere can simply be started again.
+    ``stages`` may name just one of the two. Without ``settings``, folders and rates come from the
+    environment, and relative folders lie in a new folder under ``spark.checkpoint.dir``. Both
+    stages overwrite their output, so a run that stopped anywhere can simply be started again.
     """
     if unknown := set(stages) - set(STAGES):
         raise ValueError(f"Unknown stages {sorted(unknown)}; choose from {STAGES}")
@@ -61,6 +61,8 @@ def ingest(spark: SparkSession, landing_dir: str, raw_dir: str, strict: bool = F
     doesn't copy them again.
     """
     paths = [files.table_path(landing_dir, spec.name) for spec in LANDED_TABLES]
+    if files.exists(spark, universe := files.table_path(landing_dir, TICKER_UNIVERSE.name)):
+        paths.append(universe)
     receipt = {"landed": {path: files.stamp(spark, path) for path in paths}, "strict": strict}
     present = all(files.exists(spark, files.table_path(raw_dir, spec.name)) for spec in RAW_TABLES)
     if present and files.read_json(spark, _receipt_path(raw_dir)) == receipt:

@@ -83,7 +83,7 @@ def incremental_feature_refresh(
     *,
     quarantine_dir: str | None = None,
 ) -> DataFrame:
-    """Apply the raw rows received at or after ``since`` to the stored table, and return all of it.
+    """Update the feature table with the rows received from ``since`` on, and return all of it.
 
     If there is no table yet, one is first built from the rows received before. The increment's
     invalid rows are quarantined. ``is_new`` marks the rows that it added. Applying an increment
@@ -119,7 +119,7 @@ def backfill_feature_month(
     month: date = DEFAULT_BACKFILL_MONTH,
     terms: RiskTerms = RISK,
 ) -> DataFrame:
-    """Replace one month of the stored table and return it. No other month's files are touched.
+    """Rebuild one month of the feature table and return it. No other month's files are touched.
 
     The features look both back and ahead, so the whole history of that month's users is read.
     """

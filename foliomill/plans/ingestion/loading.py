@@ -21,21 +21,21 @@ logger = logging.getLogger(__name__)
 def load_portfolio_snapshots(
     spark: SparkSession, data_dir: str, quarantine_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
-    """One sound snapshot per user and day. See ``load_table``."""
+    """Validate the raw snapshots, quarantine bad rows and keep one per user and day."""
     return load_table(spark, data_dir, SNAPSHOTS, quarantine_dir, strict)
 
 
 def load_user_states(
     spark: SparkSession, data_dir: str, quarantine_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
-    """One sound label per user and calendar month. See ``load_table``."""
+    """Validate the raw labels, quarantine bad rows and keep one per user and calendar month."""
     return load_table(spark, data_dir, STATES, quarantine_dir, strict)
 
 
 def load_market_data(
     spark: SparkSession, data_dir: str, quarantine_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
-    """One sound price bar per ticker and day. See ``load_table``."""
+    """Validate the raw price bars, quarantine bad rows and keep one per ticker and day."""
     return load_table(spark, data_dir, MARKET, quarantine_dir, strict)
 
 

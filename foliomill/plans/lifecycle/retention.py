@@ -20,7 +20,7 @@ def kaplan_meier_churn(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def churn_risk_30_90(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each remaining user's risk of churning within 30 and 90 days, read off those curves."""
+    """Each remaining user's risk of churning within 30 and 90 days, from the survival curves."""
     return survival.churn_risk(churn_durations(spark, data_dir))
 
 

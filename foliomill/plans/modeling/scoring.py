@@ -37,7 +37,9 @@ MODEL_TYPES = {
 def score_all_users(
     spark: SparkSession, data_dir: str, settings: Settings | None = None
 ) -> DataFrame:
-    """Overwrite ``user_scores`` in the processed folder, with one row per user, and return it.
+    """Each user's segment, churn risks, next archetype, revenue forecasts and best intervention.
+
+    The result overwrites ``user_scores`` in the processed folder.
 
     The saved models are used as they are; training runs only if one is absent. A user without a
     label for their latest month is scored as the commonest archetype of their segment, and marked

@@ -10,7 +10,7 @@ from foliomill.plans.inputs import Inputs
 
 
 def feature_drift(spark: SparkSession, data_dir: str, since: date = HOLDOUT_FROM) -> DataFrame:
-    """How far each predictor's distribution in each month from ``since`` is from the one before."""
+    """How far each predictor has drifted, month by month, from the time before ``since``."""
     return monitoring.feature_drift(Inputs(spark, data_dir).features(), since)
 
 

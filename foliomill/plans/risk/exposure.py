@@ -5,8 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from foliomill.domain import RISK, RISK_FEATURES, USER_MONTH, RiskTerms
 from foliomill.operators import asset_classes, benchmark, risk
 from foliomill.plans.inputs import Inputs
-from foliomill.sources.parquet import read_table
-from foliomill.sources.tables import TICKER_UNIVERSE
+from foliomill.sources.universe import read_universe
 
 
 def benchmark_series(spark: SparkSession, data_dir: str, terms: RiskTerms = RISK) -> DataFrame:
@@ -41,7 +40,7 @@ def risk_features(spark: SparkSession, data_dir: str, terms: RiskTerms = RISK) -
 
 
 def ticker_risk_metrics(spark: SparkSession, data_dir: str, terms: RiskTerms = RISK) -> DataFrame:
-    """The same four measures for each ticker, with its close in place of a balance."""
+    """Each ticker's month-end Sharpe, Sortino, beta and drawdown, measured as for accounts."""
     inputs = Inputs(spark, data_dir, terms)
     return (
         risk.risk_features(inputs.closes(), inputs.calendar(), terms, "ticker", "close")
@@ -52,7 +51,7 @@ def ticker_risk_metrics(spark: SparkSession, data_dir: str, terms: RiskTerms = R
 
 def asset_class_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Equal-weighted daily return and growth index of each asset class."""
-    universe = read_table(spark, data_dir, TICKER_UNIVERSE)
+    universe = read_universe(spark, data_dir)
     return asset_classes.asset_class_returns(Inputs(spark, data_dir).closes(), universe)
 
 

@@ -2,7 +2,7 @@
 
 import os
 from collections.abc import Mapping
-from dataclasses import dataclass, fields
+from dataclasses import dataclass, fields, replace
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -40,6 +40,11 @@ class Settings:
             values[field.name] = value
         return cls(**values)
 
+    def with_folders_in(self, home: str) -> "Settings":
+        """The same rates and sizes, with every folder at its default place under ``home``."""
+        folders = {f.name: join(home, f.default) for f in fields(self) if f.name.endswith("_dir")}
+        return replace(self, **folders)
+
     @property
     def quarantine_dir(self) -> str:
         return join(self.data_processed_dir, "quarantine")

@@ -34,6 +34,7 @@ class Partitioning:
 
 
 BY_MONTH = Partitioning("month", "date", "trunc(date, 'month')")
+# For tables with no time axis. The buckets only limit what is rewritten, not how many tasks do it.
 BY_USER_BUCKET = Partitioning("bucket", "int", "pmod(hash(user_id), 8)")
 
 
@@ -131,7 +132,7 @@ class StoredTable:
         partitions = files.read_json(self.spark, self._journal_pending)
         if not partitions:
             return
-        staged = self._scan(self._journal_rows)
+        staged = self.spark.read.schema(self._file_schema).parquet(self._journal_rows)
         self._write(staged, self.path, overwrite="dynamic")
         # A dynamic overwrite doesn't visit the partitions that are left without rows.
         for value in partitions:

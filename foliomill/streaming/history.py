@@ -13,12 +13,15 @@ from foliomill.sources.scratch import broadcast_if_small, materialize
 from foliomill.sources.stored import BY_MONTH, StoredTable
 from foliomill.sources.tables import PanelSpec
 
+BATCHES_PER_COMPACTION = 50
+
 
 class History:
     """An append-only log, partitioned by month, of the best row per key in each batch.
 
     The rows themselves decide which version of a key counts. So recording a batch rewrites
-    nothing, and recording it twice, in part or out of order does no harm.
+    nothing, and recording it twice, in part or out of order does no harm. Now and then the months
+    in use are rewritten without their superseded rows, which also merges their small files.
     """
 
     def __init__(self, spark: SparkSession, path: str, spec: PanelSpec, columns: Sequence[str]):
@@ -26,12 +29,16 @@ class History:
         self.precedence = deciding_columns(spec, columns)
         self.log = StoredTable(spark, path, spec.schema([*spec.key, *self.precedence]), spec.key)
 
-    def record(self, batch: DataFrame) -> DataFrame:
+    def record(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Log a batch, and return each ``user_id, month`` for which it has a valid row."""
         best = current_rows(batch, self.spec, self.precedence)
         touched = BY_MONTH.add_to(valid_rows(batch, self.spec)).select(*USER_MONTH).distinct()
         actions = [partial(materialize, touched), partial(self.log.append, best)]
-        return run_together(batch.sparkSession, actions)[0]
+        changed, _ = run_together(batch.sparkSession, actions)
+        if (batch_id + 1) % BATCHES_PER_COMPACTION == 0:
+            months = BY_MONTH.values_in(changed)
+            self.log.overwrite_partitions(self.of_months(months), months)
+        return changed
 
     def of_months(self, months: Sequence[str]) -> DataFrame:
         """The current rows of whole months."""

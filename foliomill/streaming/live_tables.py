@@ -132,7 +132,7 @@ class MonthToDateFeatures(LiveTable):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         history = self._history(*FEATURE_INPUTS)
-        changed = history.record(batch)
+        changed = history.record(batch, batch_id)
         daily = history.of_user_months(changed)
         features = portfolio_features(daily, n_days=F.count("*"), last_date=F.max("date"))
         self.table.replace(changed, features)
@@ -151,7 +151,7 @@ class DepositAlerts(LiveTable):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         history = self._history("aum")
-        months = self._months_to_read(history.record(batch))
+        months = self._months_to_read(history.record(batch, batch_id))
         stale = months.where("stale").select(*USER_MONTH)
         alerts = signals.deposits(history.of_user_months(months))
         self.table.replace(stale, alerts.join(stale, list(USER_MONTH), "left_semi"))
@@ -235,7 +235,7 @@ class TradingSpells(LiveTable):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         history = self._history("num_trades_today")
-        changed = history.record(batch)
+        changed = history.record(batch, batch_id)
         path = table_path(self.folder, f"{self.name}_months")
         months = StoredTable(self.spark, path, self.MONTH_SCHEMA, USER_MONTH)
         months.replace(changed, behavior.monthly_trading(history.of_user_months(changed)))
@@ -258,7 +258,7 @@ class ArchetypeMoves(LiveTable):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         history = self._history("archetype")
-        changed = history.record(batch)
+        changed = history.record(batch, batch_id)
 
         def months_around(*shifts: int) -> list[str]:
             shifted = F.explode(F.array(*[F.add_months("month", shift) for shift in shifts]))

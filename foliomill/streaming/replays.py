@@ -17,35 +17,35 @@ from foliomill.streaming.feed import replay_table
 def stream_snapshot_upsert(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """The validated table of current snapshots."""
+    """Keep the validated table of current snapshots up to date from the feed."""
     return _replay(live_tables.CurrentSnapshots, spark, data_dir, output_dir)
 
 
 def stream_feed_quality(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Volume, invalid rows and late rows per day of arrival."""
+    """Monitor the feed's volume, invalid rows and late rows per day of arrival."""
     return _replay(live_tables.FeedQuality, spark, data_dir, output_dir)
 
 
 def stream_portfolio_features(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Month-to-date portfolio features."""
+    """Keep month-to-date portfolio features current as snapshots and corrections arrive."""
     return _replay(live_tables.MonthToDateFeatures, spark, data_dir, output_dir)
 
 
 def stream_deposit_alerts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """The deposit alerts that still stand after all corrections."""
+    """Raise an alert for each deposit-like jump, and withdraw it if a correction disproves it."""
     return _replay(live_tables.DepositAlerts, spark, data_dir, output_dir)
 
 
 def stream_latest_risk(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, terms: RiskTerms = RISK
 ) -> DataFrame:
-    """Each account's current Sharpe, Sortino and beta, against the stored market table."""
+    """Keep each account's Sharpe, Sortino and beta current, against the stored market table."""
     calendar = Inputs(spark, data_dir, terms).calendar()
     return _replay(live_tables.LatestRisk, spark, data_dir, output_dir, calendar, terms)
 
@@ -53,14 +53,14 @@ def stream_latest_risk(
 def stream_trading_spells(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Spells of trading, flagged where over 30 quiet days follow."""
+    """Track spells of trading, and flag those that over 30 quiet days follow: a sign of churn."""
     return _replay(live_tables.TradingSpells, spark, data_dir, output_dir)
 
 
 def stream_archetype_moves(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Monthly counts of moves between archetypes."""
+    """Keep monthly counts of moves between archetypes current as labels arrive."""
     return _replay(live_tables.ArchetypeMoves, spark, data_dir, output_dir)
 
 

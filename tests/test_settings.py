@@ -6,7 +6,7 @@ from foliomill import cli
 from foliomill.domain import BOOSTING, FEES, RISK
 from foliomill.settings import Settings, read_env_file
 from foliomill.sources.tables import STATES
-from tests.rows import frame, path_of
+from tests.rows import frame, month, path_of, snapshot, write_tables
 
 
 def test_defaults():
@@ -41,6 +41,7 @@ def run(spark, tmp_path, monkeypatch):
 
 
 def test_commands_share_the_configured_folders(run, awkward_dir, tmp_path):
+    assert run("ingest", str(tmp_path / "nowhere")) == 1
     assert run("ingest", awkward_dir) == 0
     assert run("validate", "--strict") == 1
     assert run("backfill", "2022-03") == 0
@@ -51,3 +52,18 @@ def test_the_stream_command_catches_up_on_a_feed(spark, run, tmp_path, capsys):
     frame(spark, STATES, path_of("a", "casual", "active")).write.parquet(str(tmp_path / "feed"))
     assert run("stream", "archetype_moves", str(tmp_path / "feed")) == 0
     assert "|2022-02-01|casual    |active  |1  |" in capsys.readouterr().out
+
+
+def test_every_job_is_listed_with_its_purpose(run, capsys):
+    assert run("list") == 0
+    listed = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines())
+    assert {"feature_matrix", "full_refresh", "stream_latest_risk"} < set(listed)
+    assert "read_features" not in listed and all(text.endswith(".") for text in listed.values())
+
+
+def test_a_report_runs_by_name_with_the_configured_terms(spark, run, tmp_path, monkeypatch):
+    monkeypatch.setenv("ANNUAL_MGMT_FEE", "0.12")
+    folder = write_tables(tmp_path / "in", portfolio_snapshots=[snapshot("a", month(0), 100.5)])
+    assert run("run", "realized_ltv", folder, "--output", str(tmp_path)) == 0
+    stored = spark.read.parquet(str(tmp_path / "realized_ltv.parquet"))
+    assert stored.first().ltv_12 == pytest.approx(1)

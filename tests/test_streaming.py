@@ -11,6 +11,7 @@ from foliomill.sources.parquet import write_table
 from foliomill.sources.tables import SNAPSHOTS, STATES
 from foliomill.streaming import live_tables
 from foliomill.streaming.feed import read_feed, replay_table
+from foliomill.streaming.history import BATCHES_PER_COMPACTION, History
 from foliomill.streaming.replays import stream_feed_quality
 from tests.awkward import awkward_tables
 from tests.compare import assert_same_rows, defined, started_ahead
@@ -100,6 +101,17 @@ def test_a_relabelling_replaces_the_moves_on_both_sides(spark, tmp_path):
     ]
 
 
+def test_compaction_drops_superseded_rows_from_the_history(spark, tmp_path):
+    history = History(spark, str(tmp_path / "log"), SNAPSHOTS, ["aum"])
+    versions = [snapshot("a", month(0), 2.0, **CORRECTED), *[snapshot("a", month(0), 9.0)] * 2]
+    sizes = []
+    for batch_id, version in enumerate(versions, start=BATCHES_PER_COMPACTION - 3):
+        history.record(frame(spark, SNAPSHOTS, [version]), batch_id)
+        sizes.append(history.log.read().count())
+    assert sizes == [1, 2, 1]
+    assert history.of_months([str(month(0))]).first().aum == 2.0
+
+
 def test_invalid_rows_are_quarantined_once(spark, tmp_path):
     snapshots = live_tables.CurrentSnapshots(spark, str(tmp_path))
     for _ in range(2):
