@@ -22,10 +22,10 @@ def label_coverage(snapshots: DataFrame, states: DataFrame) -> DataFrame:
 
     Only presence matters, so either input may still hold several versions of a key.
     """
-    seen = snapshots.select("user_id", month_bucket("date").alias("month"), F.lit(False))
-    labelled = states.select(*USER_MONTH, F.lit(True).alias("is_label"))
+    seen = snapshots.select("user_id", month_bucket("date").alias("month"))
     presence = (
-        labelled.union(seen)
+        seen.withColumn("is_label", F.lit(False))
+        .unionByName(states.select(*USER_MONTH, F.lit(True).alias("is_label")))
         .groupBy(*USER_MONTH)
         .agg(F.bool_or("is_label").alias("label"), F.bool_or(~F.col("is_label")).alias("snapshot"))
     )

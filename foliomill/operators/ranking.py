@@ -1,6 +1,8 @@
 """Exact ranks and quantiles for groups that are too large for one task."""
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,28 +18,7 @@ def with_running_total(rows: DataFrame, group: Sequence[str], order: str, weight
     task. Instead the rows are cut into sorted slices, each slice is summed by its own task, and
     only one subtotal per group and slice is accumulated across tasks.
     """
-    # The checkpoint fixes the slices, so that the subtotals and a retried task see the same ones.
-    sliced = materialize(
-        rows.repartitionByRange(*group, order).withColumn("slice", F.spark_partition_id())
-    )
-    groups = Window.partitionBy(*group)
-    offsets = (
-        sliced.groupBy(*group, "slice")
-        .agg(F.sum(weight).alias("subtotal"))
-        .select(
-            *group,
-            "slice",
-            F.sum("subtotal").over(earlier_rows(groups.orderBy("slice"))).alias("offset"),
-            F.sum("subtotal").over(groups).alias("total"),
-        )
-    )
-    in_slice = F.sum(weight).over(earlier_rows(Window.partitionBy(*group, "slice").orderBy(order)))
-    return (
-        sliced.withColumn("below", F.coalesce(in_slice, F.lit(0)))
-        .join(lookup_table(offsets), [*group, "slice"])
-        .withColumn("below", F.col("below") + F.coalesce("offset", F.lit(0)))
-        .drop("slice", "offset")
-    )
+    return _sum_within_slices(*_slices(rows, group, order, weight), group, order, weight)
 
 
 def with_equal_groups(
@@ -56,15 +37,48 @@ def with_equal_groups(
 def exact_quantiles(values: DataFrame, group: str, shares: Mapping[str, float]) -> DataFrame:
     """Quantiles of the non-null ``value`` per group, interpolated linearly, one column each."""
     counted = values.dropna(subset="value").groupBy(group, "value").count()
-    ranked = with_running_total(counted, [group], "value", "count")
+    sliced, slices = _slices(counted, [group], "value", "count")
+    positions = {name: share * (F.col("total") - 1) for name, share in shares.items()}
+    ranks = [side(position) for position in positions.values() for side in (F.floor, F.ceil)]
+
+    def holds(rank: Column, start: str, size: str) -> Column:
+        return (rank >= F.col(start)) & (rank < F.col(start) + F.col(size))
 
     def value_at(rank: Column) -> Column:
-        holds_rank = (rank >= F.col("below")) & (rank < F.col("below") + F.col("count"))
-        return F.max(F.when(holds_rank, F.col("value")))
+        return F.max(F.when(holds(rank, "below", "count"), F.col("value")))
 
+    # The subtotals tell which few slices hold a wanted rank, and only those need sorting.
+    wanted = slices.where(reduce(or_, [holds(rank, "offset", "subtotal") for rank in ranks]))
+    ranked = _sum_within_slices(sliced, wanted, [group], "value", "count")
     quantiles = []
-    for name, share in shares.items():
-        position = share * (F.col("total") - 1)
+    for name, position in positions.items():
         lower, upper = value_at(F.floor(position)), value_at(F.ceil(position))
         quantiles.append((lower + (upper - lower) * (position - F.floor(position))).alias(name))
     return ranked.groupBy(group, "total").agg(*quantiles).drop("total")
+
+
+def _slices(
+    rows: DataFrame, group: Sequence[str], order: str, weight: str
+) -> tuple[DataFrame, DataFrame]:
+    """The rows with their ``slice``, and each slice's ``subtotal``, ``offset`` and ``total``."""
+    # The checkpoint fixes the slices, so that the subtotals and a retried task see the same ones.
+    sliced = materialize(
+        rows.repartitionByRange(*group, order).withColumn("slice", F.spark_partition_id())
+    )
+    groups = Window.partitionBy(*group)
+    earlier_slices = F.sum("subtotal").over(earlier_rows(groups.orderBy("slice")))
+    subtotals = sliced.groupBy(*group, "slice").agg(F.sum(weight).alias("subtotal"))
+    return sliced, subtotals.withColumns(
+        {"offset": F.coalesce(earlier_slices, F.lit(0)), "total": F.sum("subtotal").over(groups)}
+    )
+
+
+def _sum_within_slices(
+    sliced: DataFrame, slices: DataFrame, group: Sequence[str], order: str, weight: str
+) -> DataFrame:
+    earlier = F.sum(weight).over(earlier_rows(Window.partitionBy(*group, "slice").orderBy(order)))
+    return (
+        sliced.join(lookup_table(slices), [*group, "slice"])
+        .withColumn("below", F.col("offset") + F.coalesce(earlier, F.lit(0)))
+        .drop("slice", "subtotal", "offset")
+    )

@@ -54,9 +54,23 @@ def test_the_sketch_holds_up_with_many_users(spark):
     assert [row.users_90d for row in rows] == pytest.approx([5e4, 1e5, 1.5e5, 2e5], rel=0.03)
 
 
-def test_quantiles_are_exact_when_a_group_spans_many_tasks(spark):
+@pytest.fixture
+def session(spark):
+    """A session that spreads even a small table over all its shuffle partitions."""
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    return session
+
+
+def test_running_totals_carry_over_from_task_to_task(session):
+    rows = session.range(1_000).selectExpr("id % 2 AS parity", "id", "3 AS weight")
+    totals = ranking.with_running_total(rows, ["parity"], "id", "weight").collect()
+    assert sorted((row.id, row.below, row.total) for row in totals) == [
+        (n, n // 2 * 3, 1_500) for n in range(1_000)
+    ]
+
+
+def test_quantiles_are_exact_when_a_group_spans_many_tasks(session):
     # A third of the rows share one value.
     value = F.when(F.col("id") % 3 == 0, 0.25).when(F.col("id") % 11 > 0, F.sin("id"))
     values = session.range(20_001).select((F.col("id") < 8).alias("few"), value.alias("value"))
