@@ -12,9 +12,13 @@ from pyspark.sql import functions as F
 from foliomill.llm import bpe
 from foliomill.llm.columns import in_fold, sha256
 from foliomill.llm.credentials import STRONG_PARTS, find_credentials
+from foliomill.llm.embedding_dedup import embedding_duplicates
 from foliomill.llm.exact_dedup import exact_copies
+from foliomill.llm.jaccard import near_duplicates
 from foliomill.llm.language import fit_languages, identify_languages
+from foliomill.llm.lm_scoring import score_documents
 from foliomill.llm.source_mixing import Recipe, plan_mix
+from foliomill.llm.suffix_dedup import remove_repeats
 from foliomill.llm.toxicity import SeverityModel, fit_severity, grade_toxicity
 from foliomill.sources.files import table_path
 
@@ -69,6 +73,16 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     return predicted.select("doc_id", "held_out", "lang_pred", "score", "bits_per_byte")
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each text is under models of the six sevenths that are not held out."""
+    return score_documents(read_documents(spark, data_dir), held_out=in_fold(7, 2))
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The groups of embeddings of one label that point almost the same way."""
+    return embedding_duplicates(spark.read.parquet(table_path(data_dir, "embeddings")))
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that the training mix takes from each document, and its source's target."""
     taken = (F.col("size") * F.col("copies")).alias("taken")
@@ -88,6 +102,24 @@ def bpe_round_trip(
     )
 
 
+def near_duplicate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The groups of documents that share at least 80% of their five-word shingles."""
+    return near_duplicates(read_documents(spark, data_dir))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses to passages of 50 bytes that an earlier document has."""
+    none = F.lit(0).cast("long")
+    n_removed = F.aggregate("removed", none, lambda n, span: n + span["end"] - span["start"])
+    return remove_repeats(read_documents(spark, data_dir)).select(
+        "doc_id",
+        "n_bytes",
+        n_removed.alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        sha256("kept").alias("kept_sha256"),
+    )
+
+
 def toxicity_grades(spark: SparkSession, data_dir: str) -> DataFrame:
     """The expected severity of each document, and whether it is toxic."""
     graded = grade_toxicity(read_documents(spark, data_dir), severity_model(spark, data_dir))
