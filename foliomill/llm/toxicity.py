@@ -7,11 +7,12 @@ an insult. Words are runs of letters, in lower case.
 """
 
 from dataclasses import dataclass
+from math import log
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foliomill.llm.arrays import (
@@ -27,8 +28,6 @@ from foliomill.llm.columns import packed, sliced_udf, whole_text, with_fields
 from foliomill.sources.scratch import lookup_table, materialize
 
 MAX_GRADES = 32
-# A word is a candidate if its score test reaches this chi-square, a p-value of 1 in 1,000.
-MIN_EVIDENCE = 10.83
 MAX_SWEEPS = 1000
 TOLERANCE = 1e-3
 RIDGE = 0.01
@@ -56,7 +55,7 @@ def fit_severity(
     labels: DataFrame,
     max_examples: int = 100_000,
     max_words: int = 2048,
-    penalty: float = 0.1,
+    penalty: float = 0.03,
 ) -> SeverityModel:
     """Fit to the ``grade`` that ``labels`` give a ``doc_id``: 0 is harmless, and more is worse.
 
@@ -65,18 +64,16 @@ def fit_severity(
     collected, and fitted under an L1 ``penalty``.
 
     Null labels and ids are skipped. An id with several labels takes the worst, and texts with the
-    same words count once. With fewer than two grades to learn from, the model gives every text the
-    only one, or 0.
+    same words count once. With fewer than two grades to learn from, the model calls every text
+    harmless.
     """
     examples = _examples(docs, labels, max_examples)
-    grades = sorted(row.grade for row in examples.select("grade").distinct().take(MAX_GRADES + 1))
-    if len(grades) > MAX_GRADES:
+    counts = dict(examples.groupBy("grade").count().take(MAX_GRADES + 1))
+    if len(counts) > MAX_GRADES:
         raise ValueError(f"The labels hold more than {MAX_GRADES} grades")
-    if len(grades) < 2:
-        nothing = np.zeros(0)
-        return SeverityModel(np.zeros(0, np.int64), nothing, np.array(grades or [0]), nothing)
-
-    words = _telling_words(examples, max_words)
+    if len(counts) < 2:
+        return SeverityModel(np.zeros(0, np.int64), np.zeros(0), np.array([0]), np.zeros(0))
+    grades, words = sorted(counts), _telling_words(examples, counts, max_words)
 
     def columns_of(lists: pa.Array) -> pa.Array:
         offsets = offsets_of(lists.value_lengths().to_numpy())
@@ -191,16 +188,25 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFram
     )
 
 
-def _telling_words(examples: DataFrame, max_words: int) -> np.ndarray:
-    """The words whose presence goes most clearly with a worse grade, best first."""
-    total, mean, variance = examples.agg(F.count("*"), F.avg("grade"), F.var_pop("grade")).first()
-    n, excess = F.count("*"), F.sum("grade") - F.count("*") * mean
-    evidence = F.try_divide(excess * F.abs(excess), variance * n * (1 - n / total))
+def _telling_words(examples: DataFrame, counts: dict[int, int], max_words: int) -> np.ndarray:
+    """The words whose presence goes most clearly with exceeding some grade, best first.
+
+    The evidence is a chi-square. More examples bring more words that could pass by chance, so the
+    bar rises with their logarithm.
+    """
+    total, n = sum(counts.values()), F.count("*")
+
+    def evidence(grade: int) -> Column:
+        share = sum(count for other, count in counts.items() if other > grade) / total
+        excess = F.count_if(F.col("grade") > grade) - n * share
+        return F.try_divide(excess * F.abs(excess), share * (1 - share) * n * (1 - n / total))
+
+    strongest = F.greatest(F.lit(0), *map(evidence, sorted(counts)[:-1]))
     best = (
         examples.select("grade", F.explode("words").alias("word"))
         .groupBy("word")
-        .agg(F.round(evidence, 6).alias("evidence"), n.alias("n"))
-        .where((F.col("evidence") >= MIN_EVIDENCE) & (F.col("n") > 1))
+        .agg(strongest.alias("evidence"), n.alias("n"))
+        .where((F.col("evidence") >= 2 * log(total)) & (F.col("n") > 1))
         .orderBy(F.desc("evidence"), "word")
     )
     return np.array([row.word for row in best.take(max_words)], np.int64)
