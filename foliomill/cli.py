@@ -22,7 +22,7 @@ from foliomill.sources.parquet import write_table
 from foliomill.sources.rules import DataQualityError, MissingColumnError
 from foliomill.sources.scratch import new_folder
 from foliomill.streaming.feed import read_feed
-from foliomill.streaming.live_tables import LatestRisk, LiveTable
+from foliomill.streaming.live_tables import LatestRisk, LiveTable, TradingSpells
 
 logger = logging.getLogger("foliomill")
 
@@ -54,7 +54,7 @@ def _run(spark: SparkSession, settings: Settings, args: argparse.Namespace) -> D
     folders = settings.data_raw_dir, settings.data_features_dir
     match args.command:
         case "ingest":
-            return refresh.ingest(spark, args.data_dir, settings.data_raw_dir, args.strict)
+            return refresh.ingest(spark, args.data_dir, settings, args.strict)
         case "adopt":
             return adopt_exports(spark, args.data_dir, settings.data_raw_dir)
         case "features":
@@ -83,7 +83,7 @@ def _run_by_name(spark: SparkSession, settings: Settings, args: argparse.Namespa
     """Run a job of the catalog with the configured rates and model sizes."""
     job = catalog.jobs()[args.name]
     scratch = settings.with_folders_in(new_folder(spark, args.name))
-    configured = (scratch, settings.risk, settings.fees, settings.boosting)
+    configured = (scratch, settings.risk, settings.fees, settings.boosting, settings.download)
     by_type = {type(value): value for value in configured}
     parameters = inspect.signature(job).parameters
     options = {n: by_type[p.annotation] for n, p in parameters.items() if p.annotation in by_type}
@@ -95,9 +95,14 @@ def _run_by_name(spark: SparkSession, settings: Settings, args: argparse.Namespa
 
 def _stream(spark: SparkSession, settings: Settings, args: argparse.Namespace) -> DataFrame:
     kind, folder = LIVE_TABLES[args.table], settings.data_processed_dir
+
+    def calendar() -> DataFrame:
+        return Inputs(spark, settings.data_raw_dir, settings.risk).calendar()
+
     if kind is LatestRisk:
-        calendar = Inputs(spark, settings.data_raw_dir, settings.risk).calendar()
-        live = LatestRisk(spark, folder, calendar, settings.risk)
+        live = LatestRisk(spark, folder, calendar, settings.risk, settings.user_buckets)
+    elif kind is TradingSpells:
+        live = TradingSpells(spark, folder, settings.user_buckets)
     else:
         live = kind(spark, folder)
     trigger = {"processingTime": args.every} if args.every else {"availableNow": True}

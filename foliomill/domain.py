@@ -25,6 +25,9 @@ HOLDOUT_FROM = date(2023, 7, 1)
 # Where a job isn't told otherwise, the rows received from then on are the latest delivery.
 LAST_DELIVERY = datetime(2023, 12, 1, tzinfo=UTC)
 
+# The folders over which a live table that is keyed by user is spread, unless it is told otherwise.
+USER_BUCKETS = 8
+
 # A one-day gain above this is too large for a market move and is read as a deposit.
 DEPOSIT_THRESHOLD = 0.02
 
@@ -84,6 +87,22 @@ class BoostingTerms:
     seed: int = 42
 
 
+@dataclass(frozen=True)
+class DownloadTerms:
+    """What was asked of the price feed. Without ``tickers``, the ``ticker_universe`` table says.
+
+    The period excludes its end. A download may be published with ``min_tickers``, since a few of
+    any basket are usually delisted.
+    """
+
+    tickers: tuple[str, ...] = ()
+    start: date = PERIOD_START
+    end: date = PERIOD_END
+    max_retries: int = 2
+    min_tickers: int = 45
+
+
+DOWNLOAD = DownloadTerms()
 RISK = RiskTerms()
 FEES = FeeTerms()
 BOOSTING = BoostingTerms()

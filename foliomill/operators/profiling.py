@@ -3,12 +3,12 @@
 from collections.abc import Sequence
 from itertools import combinations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from foliomill.domain import FEATURES, ROLLING_FEATURES
 from foliomill.functions.dates import month_bucket
-from foliomill.functions.reshape import as_rows
+from foliomill.functions.reshape import as_rows, named
 from foliomill.functions.statistics import pearson, varies
 from foliomill.operators.ranking import exact_quantiles
 from foliomill.sources.scratch import materialize, small_table
@@ -21,8 +21,11 @@ QUARTILE_ACCURACY = 1_000
 SKETCH_BITS = 14
 
 
-def matrix_summary(matrix: DataFrame) -> DataFrame:
-    """One row: the table's size, and its share of null cells outside the rolling metrics."""
+def matrix_summary(matrix: DataFrame, **more: Column) -> DataFrame:
+    """One row: the table's size, and its share of null cells outside the rolling metrics.
+
+    Further aggregates can be added by name.
+    """
     columns = [name for name in matrix.columns if name not in ROLLING_FEATURES]
     nulls = F.expr(" + ".join(f"int({name} IS NULL)" for name in columns))
     null_pct = F.try_divide(100.0 * F.sum(nulls), F.count("*") * len(columns))
@@ -31,6 +34,7 @@ def matrix_summary(matrix: DataFrame) -> DataFrame:
         F.count_distinct("user_id").alias("n_users"),
         F.count_distinct("month").alias("n_months"),
         null_pct.alias("non_rolling_null_pct"),
+        *named(more),
     )
 
 

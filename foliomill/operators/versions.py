@@ -78,3 +78,10 @@ def repeated_keys(raw: DataFrame, spec: PanelSpec) -> DataFrame:
 def latest_month(monthly: DataFrame) -> DataFrame:
     """Each user's most recent row of a table that has one row per user and month."""
     return latest_versions(monthly, ["user_id"], ["month"])
+
+
+def fingerprint(table: DataFrame) -> str:
+    """A digest of a table's rows that doesn't depend on their order."""
+    row_hash = F.xxhash64(*table.columns).cast("decimal(20, 0)")
+    count, total = table.agg(F.count("*"), F.sum(row_hash)).first()
+    return f"{count}:{total}"

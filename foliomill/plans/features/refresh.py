@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from foliomill.operators.sampling import order_panel
 from foliomill.plans.features.table import feature_matrix, read_features
-from foliomill.plans.ingestion.downloads import checked_bars
+from foliomill.plans.ingestion.downloads import Download
 from foliomill.plans.ingestion.loading import copy_table
 from foliomill.session import run_together
 from foliomill.settings import Settings
@@ -48,32 +48,37 @@ def full_refresh(
         raise ValueError(f"Unknown stages {sorted(unknown)}; choose from {STAGES}")
     settings = settings or Settings.load(new_folder(spark, "refresh"))
     if "ingest" in stages:
-        ingest(spark, landing_dir, settings.data_raw_dir, strict)
+        ingest(spark, landing_dir, settings, strict)
     if "features" in stages:
         return build_features(spark, settings, strict)
     return read_features(spark, settings.data_features_dir)
 
 
-def ingest(spark: SparkSession, landing_dir: str, raw_dir: str, strict: bool = False) -> None:
-    """Write the landed snapshots and labels, and the bars of the price downloads, to ``raw_dir``.
+def ingest(spark: SparkSession, landing_dir: str, settings: Settings, strict: bool = False) -> None:
+    """Write the landed snapshots and labels, and the downloaded bars, to the raw folder.
 
-    A receipt there records which landed files were ingested. While they are unchanged, a restart
-    doesn't copy them again.
+    A receipt there has the path, length and time of change of every landed file. While all of those
+    and the settings are the same, a restart doesn't copy them again.
     """
-    paths = [files.table_path(landing_dir, spec.name) for spec in LANDED_TABLES]
-    if files.exists(spark, universe := files.table_path(landing_dir, TICKER_UNIVERSE.name)):
-        paths.append(universe)
-    receipt = {"landed": {path: files.stamp(spark, path) for path in paths}, "strict": strict}
+    raw_dir, terms = settings.data_raw_dir, settings.download
+    tables = LANDED_TABLES if terms.tickers else (*LANDED_TABLES, TICKER_UNIVERSE)
+    listings = [partial(files.listing, spark, files.table_path(landing_dir, s.name)) for s in tables]
+    receipt = {"landed": run_together(spark, listings), "terms": repr(terms), "strict": strict}
     present = all(files.exists(spark, files.table_path(raw_dir, spec.name)) for spec in RAW_TABLES)
     if present and files.read_json(spark, _receipt_path(raw_dir)) == receipt:
         logger.info("%s already holds the landed tables", raw_dir)
         return
 
-    bars = order_panel(checked_bars(spark, landing_dir, strict), *MARKET.key)
+    download = Download(spark, landing_dir, terms)
+    bars = order_panel(download.checked_bars(strict), *MARKET.key)
     stamped = bars.withColumn("received_at", F.current_timestamp())
-    copies = [partial(copy_table, spark, landing_dir, raw_dir, s.name) for s in (SNAPSHOTS, STATES)]
+    writes = [
+        *[partial(copy_table, spark, landing_dir, raw_dir, s.name) for s in (SNAPSHOTS, STATES)],
+        partial(write_table, stamped, raw_dir, MARKET.name),
+        partial(download.report_missing, raw_dir),
+    ]
     files.write_json(spark, _receipt_path(raw_dir), {})
-    run_together(spark, [*copies, partial(write_table, stamped, raw_dir, MARKET.name)])
+    run_together(spark, writes)
     files.write_json(spark, _receipt_path(raw_dir), receipt)
 
 
@@ -89,6 +94,7 @@ def build_features(spark: SparkSession, settings: Settings, strict: bool = False
         settings.risk_free_annual_rate,
         quarantine_dir=settings.quarantine_dir,
         strict=strict,
+        by_month=settings.features_by_month,
     )
 
 

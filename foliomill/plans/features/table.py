@@ -1,25 +1,25 @@
 """The stored feature table: building it, bringing it up to date and rebuilding one month."""
 
 import logging
-from datetime import date, datetime
+from datetime import UTC, date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foliomill.domain import BENCHMARK_TICKER, LAST_DELIVERY, RISK, USER_MONTH, RiskTerms
-from foliomill.functions.dates import month_bucket
+from foliomill.domain import LAST_DELIVERY, RISK, USER_MONTH, RiskTerms
+from foliomill.operators.matrix import attach_labels
 from foliomill.operators.profiling import matrix_summary
-from foliomill.operators.sampling import order_panel
-from foliomill.operators.validation import check_feature_matrix, valid_rows
-from foliomill.plans.ingestion.loading import quarantine
+from foliomill.plans.features.state import RefreshState
+from foliomill.plans.ingestion.loading import quarantine, report_gaps
 from foliomill.plans.inputs import Inputs
 from foliomill.plans.quality.checks import validate_raw_tables
 from foliomill.session import run_together
 from foliomill.sources import files
+from foliomill.sources.parquet import require_columns
 from foliomill.sources.rules import DataQualityError
 from foliomill.sources.scratch import materialize, new_folder
-from foliomill.sources.stored import StoredTable
+from foliomill.sources.stored import BY_MONTH, StoredTable
 from foliomill.sources.tables import FEATURE_MATRIX, RAW_TABLES, SNAPSHOTS
 
 logger = logging.getLogger(__name__)
@@ -27,19 +27,23 @@ logger = logging.getLogger(__name__)
 DEFAULT_BACKFILL_MONTH = date(2023, 6, 1)
 
 
-def feature_table(spark: SparkSession, features_dir: str) -> StoredTable:
-    """The table in ``features_dir``: a folder per month, whose files are ordered by user.
+def feature_table(
+    spark: SparkSession, features_dir: str, by_month: bool | None = None
+) -> StoredTable:
+    """The table in ``features_dir``, ordered by user and month, or ``by_month`` in a folder each.
 
-    Beside the 18 columns it stores ``added_since``, the cutoff of the incremental refresh that
-    inserted the row. That is null for rows from a full build or a backfill.
+    By default it is taken to have the layout in which it is stored.
     """
     path = files.table_path(features_dir, FEATURE_MATRIX.name)
-    return StoredTable(spark, path, f"{FEATURE_MATRIX.schema()}, added_since timestamp", USER_MONTH)
+    layout = partial(StoredTable, spark, path, FEATURE_MATRIX.schema(), USER_MONTH)
+    if by_month is None:
+        by_month = layout(BY_MONTH).has_partitions()
+    return layout(BY_MONTH if by_month else None)
 
 
 def read_features(spark: SparkSession, features_dir: str) -> DataFrame:
-    """The 18 columns of the stored feature table."""
-    return feature_table(spark, features_dir).read().drop("added_since")
+    """The rows of the stored feature table."""
+    return feature_table(spark, features_dir).read()
 
 
 def feature_matrix(
@@ -50,28 +54,32 @@ def feature_matrix(
     *,
     quarantine_dir: str | None = None,
     strict: bool = False,
+    by_month: bool = False,
 ) -> DataFrame:
     """The main job: validate the raw tables, build the feature table, check it and overwrite it.
 
-    Invalid raw rows are quarantined and failed output checks are logged. With ``strict``, either
-    raises ``DataQualityError`` and leaves the stored table as it was. The table's size, null rate
-    and checks are also saved beside it, as ``feature_matrix.json``. Returns the written rows,
-    ordered by user and month.
+    Invalid raw rows are quarantined, date gaps are listed beside them, and failed output checks are
+    logged. With ``strict``, any of these raises ``DataQualityError`` and leaves the stored table as
+    it was. The table is ordered by user and month; ``by_month`` gives each month a folder instead,
+    which a backfill can replace alone. Its size, null rate and checks are saved beside it, as
+    ``feature_matrix.json``. Returns the written rows.
     """
     features_dir = features_dir or new_folder(spark, "features")
     inputs = Inputs(spark, raw_dir, RiskTerms(risk_free_rate))
     if strict:
         validate_raw_tables(spark, raw_dir, strict=True)
-        screens = []
-    else:
-        folder = quarantine_dir or files.join(features_dir, "quarantine")
-        screens = [partial(quarantine, inputs.raw(spec), spec, folder) for spec in RAW_TABLES]
+    folder = quarantine_dir or files.join(features_dir, "quarantine")
+    steps = () if strict else (quarantine, report_gaps)
+    screens = [partial(step, inputs.raw(s), s, folder) for step in steps for s in RAW_TABLES]
     matrix, *_ = run_together(spark, [lambda: materialize(inputs.matrix()), *screens])
 
     report = _inspect(matrix, strict)
-    feature_table(spark, features_dir).overwrite_in_order(_as_built(matrix))
+    RefreshState(spark, features_dir).withdraw()
+    feature_table(spark, features_dir).finish_update()
+    table = feature_table(spark, features_dir, by_month)
+    table.overwrite_in_order(matrix)
     files.write_json(spark, files.join(features_dir, f"{FEATURE_MATRIX.name}.json"), report)
-    return order_panel(read_features(spark, features_dir))
+    return table.read()
 
 
 def incremental_feature_refresh(
@@ -87,29 +95,41 @@ def incremental_feature_refresh(
 
     If there is no table yet, one is first built from the rows received before. The increment's
     invalid rows are quarantined. ``is_new`` marks the rows that it added. Applying an increment
-    again changes nothing.
-    """
-    features_dir = features_dir or new_folder(spark, "features")
-    table = feature_table(spark, features_dir)
-    if not table.is_built():
-        table.overwrite(_as_built(Inputs(spark, raw_dir, terms, received_before=since).matrix()))
+    again changes nothing, and rows that arrived between the last one and ``since`` are applied too.
 
+    Only the increment is read from the raw snapshots. The months that it bears on are recomputed
+    from the state beside the table and upserted there. One new deposit changes all of a user's
+    months, so the table is then written anew from those monthly rows. The first increment after a
+    full build or a backfill has to build that state, from all rows.
+    """
+    features_dir, since = features_dir or new_folder(spark, "features"), since.astimezone(UTC)
+    table, state = feature_table(spark, features_dir), RefreshState(spark, features_dir)
     inputs = Inputs(spark, raw_dir, terms)
-    increment = {s.name: inputs.raw(s).where(F.col("received_at") >= since) for s in RAW_TABLES}
+
+    def publish(known: Inputs) -> None:
+        table.overwrite_in_order(attach_labels(state.features(), known.states()))
+
+    if state.cutoffs(terms) is None and not table.is_built():
+        earlier = Inputs(spark, raw_dir, terms, received_before=since)
+        state.rebuild(earlier, since, None)
+        publish(earlier)
+
+    cutoffs = state.cutoffs(terms) or {}
+    increment = {
+        s.name: inputs.raw(s).where(F.col("received_at") >= min(since, cutoffs.get(s.name, since)))
+        for s in RAW_TABLES
+    }
+    if cutoffs:
+        update = partial(state.apply, inputs, increment, since)
+    else:
+        update = partial(state.rebuild, inputs, since, table.read_for_update())
     quarantine_dir = quarantine_dir or files.join(features_dir, "quarantine")
     rejects = files.join(quarantine_dir, f"since-{since:%Y%m%dT%H%M%S}")
-    run_together(spark, [partial(quarantine, increment[s.name], s, rejects) for s in RAW_TABLES])
-
-    # One new deposit changes all of a user's months, so whole histories are recomputed.
-    stored = table.read_for_update()
-    changes = (
-        inputs.matrix(_affected_users(increment, stored))
-        .join(stored.selectExpr(*USER_MONTH, "added_since", "true AS known"), [*USER_MONTH], "left")
-        .withColumn("added_since", F.when(F.col("known"), F.col("added_since")).otherwise(since))
-    )
-    table.upsert(materialize(changes))
-    is_new = F.col("added_since").eqNullSafe(since).alias("is_new")
-    return table.read().select(*FEATURE_MATRIX.columns, is_new)
+    screens = [partial(quarantine, increment[spec.name], spec, rejects) for spec in RAW_TABLES]
+    run_together(spark, [update, *screens])
+    publish(inputs)
+    added = state.added(since).withColumn("is_new", F.lit(True))
+    return table.read().join(added, list(USER_MONTH), "left").fillna({"is_new": False})
 
 
 def backfill_feature_month(
@@ -119,49 +139,40 @@ def backfill_feature_month(
     month: date = DEFAULT_BACKFILL_MONTH,
     terms: RiskTerms = RISK,
 ) -> DataFrame:
-    """Rebuild one month of the feature table and return it. No other month's files are touched.
+    """Rebuild one month of the feature table and return it. The other months keep their rows.
 
-    The features look both back and ahead, so the whole history of that month's users is read.
+    In a table that is stored by month, as a new one is here, they also keep their files. The
+    features look both back and ahead, so the whole history of that month's users is read.
     """
-    month = month.replace(day=1)
-    inputs = Inputs(spark, raw_dir, terms)
+    month, features_dir = month.replace(day=1), features_dir or new_folder(spark, "features")
+    inputs, chosen = Inputs(spark, raw_dir, terms), F.col("month") == month
     in_month = inputs.valid(SNAPSHOTS).where(F.col("date").between(month, F.last_day(F.lit(month))))
-    rebuilt = inputs.matrix(in_month.select("user_id").distinct()).where(F.col("month") == month)
+    rebuilt = inputs.matrix(in_month.select("user_id").distinct()).where(chosen)
 
-    table = feature_table(spark, features_dir or new_folder(spark, "features"))
-    table.overwrite_partitions(_as_built(rebuilt), [month.isoformat()])
-    return table.read([month.isoformat()]).drop("added_since")
-
-
-def _as_built(matrix: DataFrame) -> DataFrame:
-    return matrix.withColumn("added_since", F.lit(None).cast("timestamp"))
+    RefreshState(spark, features_dir).withdraw()
+    table = feature_table(spark, features_dir)
+    if table.is_built() and not table.partitioning:
+        others = table.read_for_update().where(~chosen)
+        table.rewrite_in_order(others.unionByName(materialize(rebuilt)))
+    else:
+        table = feature_table(spark, features_dir, by_month=True)
+        table.overwrite_partitions(rebuilt, [month.isoformat()])
+    return table.read().where(chosen)
 
 
 def _inspect(matrix: DataFrame, strict: bool) -> dict:
-    """Log and return the size, null rate and failed checks of a finished matrix."""
-    summary, checks = run_together(
-        matrix.sparkSession, [matrix_summary(matrix).first, check_feature_matrix(matrix).collect]
-    )
-    *size, null_pct = summary
+    """Log and return the size, null rate and failed checks of a finished matrix, from one pass."""
+    require_columns(matrix, FEATURE_MATRIX)
+    rules = FEATURE_MATRIX.rules
+    broken = F.array(*[F.expr(f"count_if({rule.broken})") for rule in rules])
+    summary = matrix_summary(matrix, broken=broken).first().asDict()
+    counts = zip(rules, summary.pop("broken"), strict=True)
+    failed = {rule.name: count for rule, count in counts if count or not summary["n_rows"]}
+    *size, null_pct = summary.values()
     logger.info("Feature matrix: %d rows, %d users, %d months, %.1f%% nulls", *size, null_pct or 0)
-    failed = {check.column_name: check.violations for check in checks if not check.passed}
     if failed:
         error = DataQualityError(FEATURE_MATRIX.name, failed)
         if strict:
             raise error
         logger.warning("%s", error)
-    return summary.asDict() | {"failed_checks": failed}
-
-
-def _affected_users(increment: dict[str, DataFrame], stored: DataFrame) -> DataFrame:
-    """The users with a new snapshot or label, or with a month that a new benchmark bar bears on.
-
-    A bar changes returns and trading days from its own date onward, never before.
-    """
-    snapshots, labels, bars = (valid_rows(increment[s.name], s) for s in RAW_TABLES)
-    users = snapshots.select("user_id").union(labels.select("user_id"))
-    benchmark = bars.where(F.col("ticker") == BENCHMARK_TICKER)
-    (first_month,) = benchmark.agg(month_bucket(F.min("date"))).first()
-    if first_month:
-        users = users.union(stored.where(F.col("month") >= first_month).select("user_id"))
-    return users.distinct()
+    return summary | {"failed_checks": failed}

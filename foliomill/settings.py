@@ -3,11 +3,30 @@
 import os
 from collections.abc import Mapping
 from dataclasses import dataclass, fields, replace
+from datetime import date
 from pathlib import Path
 from urllib.parse import urlparse
 
-from foliomill.domain import BOOSTING, FEES, RISK, BoostingTerms, FeeTerms, RiskTerms
+from foliomill.domain import (
+    BOOSTING,
+    DOWNLOAD,
+    FEES,
+    RISK,
+    USER_BUCKETS,
+    BoostingTerms,
+    DownloadTerms,
+    FeeTerms,
+    RiskTerms,
+)
 from foliomill.sources.files import join
+from foliomill.sources.universe import DEFAULT_TICKERS
+
+# How the text of a variable becomes a value, for the types whose constructor doesn't do it.
+PARSERS = {
+    bool: lambda text: text.lower() in ("1", "true", "yes"),
+    date: date.fromisoformat,
+    tuple[str, ...]: lambda text: tuple(filter(None, map(str.strip, text.split(",")))),
+}
 
 
 @dataclass(frozen=True)
@@ -18,6 +37,14 @@ class Settings:
     data_processed_dir: str = "data/processed"
     data_features_dir: str = "data/features"
     model_artifacts_dir: str = "models/artifacts"
+    features_by_month: bool = False
+    user_buckets: int = USER_BUCKETS
+
+    price_tickers: tuple[str, ...] = DOWNLOAD.tickers
+    price_start: date = DOWNLOAD.start
+    price_end: date = DOWNLOAD.end
+    price_retries: int = DOWNLOAD.max_retries
+    price_min_tickers: int = DOWNLOAD.min_tickers
 
     risk_free_annual_rate: float = RISK.risk_free_rate
     annual_mgmt_fee: float = FEES.annual_fee
@@ -28,13 +55,15 @@ class Settings:
     boosting_trees: int = BOOSTING.trees
     boosting_learning_rate: float = BOOSTING.learning_rate
     boosting_leaves: int = BOOSTING.leaves
+    eligible_interventions: tuple[str, ...] = ()
 
     @classmethod
     def load(cls, home: str, environ: Mapping[str, str] = os.environ) -> "Settings":
         """Apply the overrides in ``environ`` and anchor relative folders at ``home``."""
         values = {}
         for field in fields(cls):
-            value = field.type(environ.get(field.name.upper(), field.default))
+            text = environ.get(field.name.upper())
+            value = field.default if text is None else PARSERS.get(field.type, field.type)(text)
             if field.name.endswith("_dir") and not _is_absolute(value):
                 value = join(home, value)
             values[field.name] = value
@@ -49,6 +78,13 @@ class Settings:
     def quarantine_dir(self) -> str:
         return join(self.data_processed_dir, "quarantine")
 
+    @property
+    def download(self) -> DownloadTerms:
+        """The single ticker ``default`` stands for the ready-made basket."""
+        tickers = DEFAULT_TICKERS if self.price_tickers == ("default",) else self.price_tickers
+        period = self.price_start, self.price_end
+        return DownloadTerms(tickers, *period, self.price_retries, self.price_min_tickers)
+
     @property
     def risk(self) -> RiskTerms:
         return RiskTerms(risk_free_rate=self.risk_free_annual_rate)

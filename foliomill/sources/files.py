@@ -2,6 +2,7 @@
 
 import json
 import time
+from collections.abc import Sequence
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -22,21 +23,41 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def stamp(spark: SparkSession, path: str) -> dict[str, int]:
-    """Size and time of change of a file or folder, which tell whether it was written anew."""
+def any_named(spark: SparkSession, folder: str, prefix: str) -> bool:
+    """Whether the folder exists and directly holds something whose name starts like that."""
+    file_system, location = _locate(spark, folder)
+    named = spark._jvm.org.apache.hadoop.fs.GlobFilter(f"{prefix}*")
+    return file_system.exists(location) and len(file_system.listStatus(location, named)) > 0
+
+
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes in a file, or in all files under a folder."""
     file_system, location = _locate(spark, path)
-    if not file_system.exists(location):
+    return file_system.getContentSummary(location).getLength()
+
+
+def listing(spark: SparkSession, path: str) -> dict[str, str]:
+    """Each data file at or under ``path``, with a stamp of its length and time of change."""
+    if not exists(spark, path):
         raise FileNotFoundError(f"Nothing at {path}")
-    return {
-        "bytes": file_system.getContentSummary(location).getLength(),
-        "modified": file_system.getFileStatus(location).getModificationTime(),
-    }
+    found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    stamps = found.selectExpr("path", "concat(length, '@', unix_millis(modificationTime))")
+    return dict(stamps.collect())
 
 
-def touch(spark: SparkSession, path: str) -> None:
-    """Set a file's time of change to now."""
-    file_system, location = _locate(spark, path)
-    file_system.setTimes(location, time.time_ns() // 1_000_000, -1)
+def touch_in_turn(spark: SparkSession, paths: Sequence[str]) -> None:
+    """Give the files rising times of change, the last of which is now."""
+    for moment, path in enumerate(paths, time.time_ns() // 1_000_000 - len(paths) + 1):
+        file_system, location = _locate(spark, path)
+        file_system.setTimes(location, moment, -1)
+
+
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Move a file or folder to a path where nothing is yet."""
+    file_system, location = _locate(spark, target)
+    file_system.mkdirs(location.getParent())
+    if file_system.exists(location) or not file_system.rename(_locate(spark, source)[1], location):
+        raise OSError(f"Could not move {source} to {target}")
 
 
 def write_json(spark: SparkSession, path: str, document: Any) -> None:

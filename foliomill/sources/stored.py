@@ -1,5 +1,6 @@
-"""Partitioned Parquet tables that are updated in place, a partition at a time."""
+"""Plain Parquet tables whose partitions can be replaced, each with a single write."""
 
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -13,11 +14,15 @@ from foliomill.sources.scratch import broadcast_if_small, small_table
 
 @dataclass(frozen=True)
 class Partitioning:
-    """The column that a table's folders are named after, and the SQL that computes it."""
+    """The column that a table's folders are named after, and its SQL over the ``source`` column."""
 
     column: str
     sql_type: str
     sql: str
+    source: str
+
+    def follows_from(self, columns: Sequence[str]) -> bool:
+        return self.column in columns or self.source in columns
 
     def add_to(self, rows: DataFrame) -> DataFrame:
         if self.column in rows.columns:
@@ -26,25 +31,31 @@ class Partitioning:
 
     def values_in(self, rows: DataFrame) -> list[str]:
         """The partitions that ``rows`` fall in: at most one per calendar month or bucket."""
-        found = self.add_to(rows).select(self.column).distinct()
-        return sorted(row[0] for row in found.select(F.col(self.column).cast("string")).collect())
+        found = F.collect_set(F.col(self.column).cast("string"))
+        return sorted(self.add_to(rows).agg(found).first()[0])
 
     def among(self, values: Sequence[str]) -> Column:
         return F.col(self.column).cast("string").isin(list(values))
 
 
-BY_MONTH = Partitioning("month", "date", "trunc(date, 'month')")
-# For tables with no time axis. The buckets only limit what is rewritten, not how many tasks do it.
-BY_USER_BUCKET = Partitioning("bucket", "int", "pmod(hash(user_id), 8)")
+BY_MONTH = Partitioning("month", "date", "trunc(date, 'month')", "date")
+# Stands for the partition in an update of a table that has none.
+WHOLE_TABLE = ""
+
+
+def by_user_bucket(buckets: int) -> Partitioning:
+    """For tables with no time axis. Buckets limit what is read, not how many tasks read it."""
+    return Partitioning("bucket", "int", f"pmod(hash(user_id), {buckets})", "user_id")
 
 
 class StoredTable:
     """A Parquet table with a key, which any Spark job can read from ``path``.
 
-    Updates read and rewrite only the partitions they touch. Plain Parquet can't swap several
-    partitions at once, so an update first writes their new content to a journal beside the table.
-    If it stops while copying that into place, the next write finishes the copy first. There must be
-    one writer at a time.
+    An update writes the new content of the partitions that it touches to ``<path>.updates``, notes
+    that it is pending, and renames them into place. If it stops among the renames, readers already
+    see the new content, and the next write finishes the job. What was displaced stays in the
+    update's ``old`` folder as a backup, which nothing here removes. There must be one writer at a
+    time.
     """
 
     def __init__(
@@ -53,64 +64,72 @@ class StoredTable:
         path: str,
         schema: str,
         key: Sequence[str],
-        partitioning: Partitioning = BY_MONTH,
+        partitioning: Partitioning | None = BY_MONTH,
     ):
         self.spark = spark
         self.path = path
         self.key = list(key)
         self.partitioning = partitioning
         self.columns = StructType.fromDDL(schema).names
+        self._folders = [partitioning.column] if partitioning else []
         self._file_schema = schema
-        if partitioning.column not in self.columns:
+        if partitioning and partitioning.column not in self.columns:
             self._file_schema += f", {partitioning.column} {partitioning.sql_type}"
-        self._journal_rows = files.join(f"{path}.journal", "rows")
-        self._journal_pending = files.join(f"{path}.journal", "pending.json")
+        self._updates = f"{path}.updates"
+        self._pending = files.join(self._updates, "pending.json")
 
     def is_built(self) -> bool:
         """Whether a write of the whole table has run to its end."""
-        return files.exists(self.spark, files.join(self.path, "_SUCCESS"))
+        pending = files.read_json(self.spark, self._pending)
+        swapping = bool(pending) and WHOLE_TABLE in pending["filled"]
+        return swapping or files.exists(self.spark, files.join(self.path, "_SUCCESS"))
 
-    def read(self, partitions: Sequence[str] | None = None) -> DataFrame:
-        """The stored rows, of all partitions or the given ones; none before the first write.
+    def has_partitions(self) -> bool:
+        """Whether what is stored, or about to be, lies in folders of this table's partitioning."""
+        if pending := files.read_json(self.spark, self._pending):
+            return WHOLE_TABLE not in pending["filled"]
+        return files.any_named(self.spark, self.path, f"{self.partitioning.column}=")
 
-        Partitions of an unfinished update are read from the journal.
-        """
+    def read(self, partitions: Sequence[str] | None = None) -> DataFrame:
+        """The stored rows, of all partitions or the given ones; none before the first write."""
         rows = self._scan(self.path)
-        if pending := files.read_json(self.spark, self._journal_pending):
-            settled = rows.where(~self.partitioning.among(pending))
-            rows = settled.unionByName(self._scan(self._journal_rows))
+        pending = files.read_json(self.spark, self._pending)
+        if pending and (waiting := self._waiting(pending)):
+            staged = self._scan(files.join(self._updates, pending["id"], "new"))
+            settled = ~self.partitioning.among(waiting) if self.partitioning else F.lit(False)
+            rows = rows.where(settled).unionByName(staged)
         if partitions is not None:
             rows = rows.where(self.partitioning.among(partitions))
         return rows.select(*self.columns)
 
     def read_for_update(self, partitions: Sequence[str] | None = None) -> DataFrame:
         """Like ``read``, for the writer: an unfinished update is completed first."""
-        self._finish_update()
+        self.finish_update()
         return self.read(partitions)
 
     def overwrite(self, rows: DataFrame) -> None:
-        """Replace the whole table. Each file is in key order."""
-        self._finish_update()
+        """Replace the whole table with rows from elsewhere. Each file is in key order."""
+        self.finish_update()
         self._write(self._clustered(rows), self.path)
 
     def overwrite_in_order(self, rows: DataFrame) -> None:
         """Like ``overwrite``, with a partition's files in key order too. Reads ``rows`` twice."""
-        self._finish_update()
-        placed = self.partitioning.add_to(rows.select(*self.columns))
-        self._write(placed.repartitionByRange(self.partitioning.column, *self.key), self.path)
+        self.finish_update()
+        self._write(self._ordered(rows), self.path)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows without looking at the stored ones."""
-        self._finish_update()
+        self.finish_update()
         self._write(self._clustered(rows), self.path, mode="append")
 
     def overwrite_partitions(self, rows: DataFrame, partitions: Sequence[str]) -> None:
         """Make ``rows``, which must lie in ``partitions``, the whole content of those."""
-        self._finish_update()
         if partitions:
-            self._write(self._clustered(rows), self._journal_rows)
-            files.write_json(self.spark, self._journal_pending, list(partitions))
-            self._finish_update()
+            self._update(self._clustered(rows), partitions)
+
+    def rewrite_in_order(self, rows: DataFrame) -> None:
+        """Replace a table without partitions by ``rows``, which may be made from its own."""
+        self._update(self._ordered(rows), [WHOLE_TABLE])
 
     def replace(self, scope: DataFrame, rows: DataFrame) -> None:
         """Put ``rows`` in place of the stored rows that match a row of ``scope`` on its columns.
@@ -128,37 +147,59 @@ class StoredTable:
         """Insert materialized ``rows``, one per key, replacing the stored rows of the same keys."""
         self.replace(rows.select(*self.key), rows)
 
-    def _finish_update(self) -> None:
-        partitions = files.read_json(self.spark, self._journal_pending)
-        if not partitions:
+    def _update(self, rows: DataFrame, partitions: Sequence[str]) -> None:
+        self.finish_update()
+        name = uuid.uuid4().hex
+        staged = files.join(self._updates, name, "new")
+        self._write(rows, staged)
+        filled = [p for p in partitions if files.exists(self.spark, self._folder(staged, p))]
+        emptied = [p for p in partitions if p not in filled]
+        pending = {"id": name, "filled": filled, "emptied": emptied}
+        files.write_json(self.spark, self._pending, pending)
+        self.finish_update()
+
+    def finish_update(self) -> None:
+        """Do the renames that an interrupted update has left, if any."""
+        pending = files.read_json(self.spark, self._pending)
+        if not pending:
             return
-        staged = self.spark.read.schema(self._file_schema).parquet(self._journal_rows)
-        self._write(staged, self.path, overwrite="dynamic")
-        # A dynamic overwrite doesn't visit the partitions that are left without rows.
-        for value in partitions:
-            folder = f"{self.partitioning.column}={value}"
-            target = files.join(self.path, folder)
-            emptied = not files.exists(self.spark, files.join(self._journal_rows, folder))
-            if emptied and files.exists(self.spark, target):
-                staged.drop(self.partitioning.column).limit(0).write.parquet(target, "overwrite")
-        files.write_json(self.spark, self._journal_pending, [])
+        new, old = (files.join(self._updates, pending["id"], side) for side in ("new", "old"))
+        for partition in self._waiting(pending):
+            live = self._folder(self.path, partition)
+            if files.exists(self.spark, live):
+                files.rename(self.spark, live, self._folder(old, partition))
+            if partition in pending["filled"]:
+                files.rename(self.spark, self._folder(new, partition), live)
+        files.write_json(self.spark, self._pending, {})
+
+    def _waiting(self, pending: dict) -> list[str]:
+        """The partitions of an update that may not have their new content in the table yet."""
+        staged = files.join(self._updates, pending["id"], "new")
+        filled = [p for p in pending["filled"] if files.exists(self.spark, self._folder(staged, p))]
+        return filled + pending["emptied"]
+
+    def _folder(self, root: str, partition: str) -> str:
+        return files.join(root, *[f"{column}={partition}" for column in self._folders])
 
     def _scan(self, path: str) -> DataFrame:
         if not files.exists(self.spark, path):
             return small_table(self.spark, [], self._file_schema)
         return self.spark.read.schema(self._file_schema).parquet(path)
 
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        own = rows.select(*self.columns)
+        return self.partitioning.add_to(own) if self.partitioning else own
+
     def _clustered(self, rows: DataFrame) -> DataFrame:
         """Gather each partition into few files. Spark splits a large one over many tasks."""
-        placed = self.partitioning.add_to(rows.select(*self.columns))
-        return placed.hint("rebalance", self.partitioning.column)
+        return self._placed(rows).hint("rebalance", *self._folders)
+
+    def _ordered(self, rows: DataFrame) -> DataFrame:
+        return self._placed(rows).repartitionByRange(*self._folders, *self.key)
 
-    def _write(
-        self, rows: DataFrame, path: str, mode: str = "overwrite", overwrite: str = "static"
-    ) -> None:
-        column = self.partitioning.column
+    def _write(self, rows: DataFrame, path: str, mode: str = "overwrite") -> None:
         (
-            rows.sortWithinPartitions(column, *self.key)
-            .write.option("partitionOverwriteMode", overwrite)
-            .parquet(path, mode, partitionBy=column)
+            rows.sortWithinPartitions(*self._folders, *self.key)
+            .write.option("partitionOverwriteMode", "static")
+            .parquet(path, mode, partitionBy=self._folders or None)
         )

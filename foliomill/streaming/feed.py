@@ -1,73 +1,113 @@
 """Sources of the streams: a folder that files land in, or a stored table played back."""
 
-import math
-from functools import partial
-from urllib.parse import unquote
+from dataclasses import dataclass
+from itertools import count, takewhile
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foliomill.session import run_together
 from foliomill.sources import files
-from foliomill.sources.parquet import read_table
+from foliomill.sources.parquet import coerce_schema
 from foliomill.sources.tables import PanelSpec
 
-REPLAY_BATCHES = 3
 # Small row groups let all cores share a batch that consists of only a few files.
 ROW_GROUP_BYTES = 2 * 2**20
 
 
+@dataclass(frozen=True)
+class Replay:
+    """How a stored table is turned into batches of whole files, of at most ``batch_bytes``.
+
+    With ``spans``, what has landed since the last run is first copied once, cut into that many
+    spans of arrival time, which even a single file then takes several batches to deliver. Without,
+    the table is streamed where it lies, which suits a large folder of files that never change.
+    """
+
+    spans: int | None = 3
+    batch_bytes: int = 64 * 2**30
+
+
+REPLAY = Replay()
+
+
 def read_feed(
-    spark: SparkSession, folder: str, spec: PanelSpec, files_per_batch: int | None = None
+    spark: SparkSession,
+    folder: str,
+    spec: PanelSpec,
+    files_per_batch: int | None = None,
+    batch_bytes: int = REPLAY.batch_bytes,
 ) -> DataFrame:
-    """Stream the Parquet files that land in ``folder``, oldest first, with the declared schema."""
+    """Stream the Parquet files that land in ``folder``, oldest first, with the declared schema.
+
+    A batch is limited to ``files_per_batch`` if that is given, and otherwise to ``batch_bytes``.
+    """
     reader = spark.readStream.schema(spec.schema())
     if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+        return reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    return reader.option("maxBytesPerTrigger", batch_bytes).parquet(folder)
 
 
 def replay_table(
-    spark: SparkSession,
-    data_dir: str,
-    spec: PanelSpec,
-    work_dir: str,
-    batches: int = REPLAY_BATCHES,
+    spark: SparkSession, data_dir: str, spec: PanelSpec, work_dir: str, replay: Replay = REPLAY
 ) -> DataFrame:
-    """Stream a stored table in about ``batches`` batches, to catch up on a feed's past.
+    """Stream a stored table, to catch up on a feed's past.
+
+    However the table grows between runs with one ``work_dir``, the stream keeps its source and
+    delivers each row once. A checkpoint can't move to another source, so neither can ``work_dir``.
+    """
+    table = files.table_path(data_dir, spec.name)
+    source = files.join(work_dir, "delivery-*", "span=*") if replay.spans else table
+    record, chosen = files.join(work_dir, "source.json"), "spans" if replay.spans else table
+    if (earlier := files.read_json(spark, record)) is None:
+        files.write_json(spark, record, chosen)
+    elif earlier != chosen:
+        raise ValueError(f"The stream in {work_dir} reads {earlier} and can't go on with {chosen}")
+    if not replay.spans:
+        return read_feed(spark, source, spec, batch_bytes=replay.batch_bytes)
+    span_bytes = _stage_new_rows(spark, table, spec, work_dir, replay.spans) // replay.spans + 1
+    return read_feed(spark, source, spec, batch_bytes=min(span_bytes, replay.batch_bytes))
 
-    A batch is a set of whole files. A table with enough of them is streamed where it lies; one
-    with too few is first cut into spans of arrival time under ``work_dir``.
+
+def _stage_new_rows(
+    spark: SparkSession, table: str, spec: PanelSpec, work_dir: str, spans: int
+) -> int:
+    """Copy the rows that no earlier delivery has to a new one, and give the latest one's bytes.
+
+    A delivery counts, and is streamed, only once its receipt lists the table's files as they were.
     """
-    table = read_table(spark, data_dir, spec)
-    source, n_files = files.table_path(data_dir, spec.name), len(table.inputFiles())
-    if n_files < max(batches, 2):
-        # Named after the table's present files, so that a rewritten table is played anew.
-        version = "{modified}-{bytes}".format(**files.stamp(spark, source))
-        n_files = _cut_by_arrival(table, files.join(work_dir, f"span-{version}"), batches)
-        source = files.join(work_dir, "span-*")
-    return read_feed(spark, source, spec, math.ceil(n_files / batches))
-
-
-def _cut_by_arrival(table: DataFrame, prefix: str, spans: int) -> int:
-    """Write equal spans of ``received_at``, unless an earlier run has, and count their files."""
-    spark, arrival = table.sparkSession, F.col("received_at")
-    extremes = [F.zeroifnull(F.unix_micros(pick(arrival))) for pick in (F.min, F.max)]
-    first, last = table.agg(*extremes).first()
-
-    def start_of(span: int) -> Column:
-        return F.timestamp_micros(F.lit(first + (last + 1 - first) * span // spans))
-
-    def write(span: int) -> list[str]:
-        path = f"{prefix}-{span}"
-        if not files.exists(spark, files.join(path, "_SUCCESS")):
-            inside = (arrival >= start_of(span)) & (arrival < start_of(span + 1))
-            writer = table.where(inside).write.option("parquet.block.size", ROW_GROUP_BYTES)
-            writer.parquet(path, "overwrite")
-        return spark.read.schema(table.schema).parquet(path).inputFiles()
-
-    written = sum(run_together(spark, [partial(write, span) for span in range(spans)]), [])
+
+    def receipt_path(number: int) -> str:
+        return files.join(work_dir, f"receipt-{number}.json")
+
+    def delivery(number: int) -> str:
+        return files.join(work_dir, f"delivery-{number}")
+
+    receipts = list(takewhile(bool, (files.read_json(spark, receipt_path(n)) for n in count())))
+    seen = receipts[-1]["files"] if receipts else {}
+    listed = files.listing(spark, table)
+    if listed == seen:
+        return receipts[-1]["bytes"] if receipts else 0
+
+    only_grown = seen.items() <= listed.items()
+    paths = sorted(listed.keys() - seen.keys()) if only_grown else sorted(listed)
+    rows = coerce_schema(spark.read.parquet(*paths), spec).select(*spec.columns)
+    if not only_grown:
+        # Files were rewritten or moved, so only the rows themselves tell what is new.
+        staged = spark.read.schema(spec.schema()).option("recursiveFileLookup", True)
+        rows = rows.exceptAll(staged.parquet(*map(delivery, range(len(receipts)))))
+    _cut_by_arrival(rows, delivery(len(receipts)), spans)
+    size = files.size(spark, delivery(len(receipts)))
+    files.write_json(spark, receipt_path(len(receipts)), {"files": listed, "bytes": size})
+    return size
+
+
+def _cut_by_arrival(rows: DataFrame, path: str, spans: int) -> None:
+    """Write the rows in ``spans`` folders of about equal size, in order of ``received_at``."""
+    arrival = F.zeroifnull(F.unix_micros("received_at"))
+    shares = [span / spans for span in range(1, spans + 1)]
+    (ends,) = rows.agg(F.percentile_approx(arrival, shares)).first()
+    span = sum([(arrival > end).cast("int") for end in (ends or [])[:-1]], F.lit(0))
+    writer = rows.withColumn("span", span).write.option("parquet.block.size", ROW_GROUP_BYTES)
+    writer.option("partitionOverwriteMode", "static").parquet(path, "overwrite", "span")
     # The stream takes the oldest files first, and the spans were written side by side.
-    for uri in written:
-        files.touch(spark, unquote(uri))
-    return len(written)
+    files.touch_in_turn(rows.sparkSession, sorted(files.listing(rows.sparkSession, path)))

@@ -2,28 +2,43 @@
 
 Applying a batch gives the same table however often and in whatever order it is done. Together
 with the stream's checkpoint, that lets a stopped stream resume without losing or doubling a row.
+Each table is a ``ChangeLog``: a batch appends the rows that it changes, and rewrites nothing.
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from foliomill.domain import PORTFOLIO_FEATURES, RISK, ROLLING_FEATURES, USER_MONTH, RiskTerms
+from foliomill.domain import (
+    PORTFOLIO_FEATURES,
+    RISK,
+    ROLLING_FEATURES,
+    USER_BUCKETS,
+    USER_MONTH,
+    RiskTerms,
+)
 from foliomill.functions.dates import utc_date
 from foliomill.operators import behavior, risk, signals, validation
-from foliomill.operators.benchmark import trading_days_only
+from foliomill.operators.benchmark import attach_benchmark
 from foliomill.operators.matrix import FEATURE_INPUTS
 from foliomill.operators.portfolio import portfolio_features
 from foliomill.operators.transitions import monthly_move_counts
-from foliomill.operators.versions import latest_versions
-from foliomill.sources.files import join, table_path
-from foliomill.sources.scratch import materialize
-from foliomill.sources.stored import BY_MONTH, BY_USER_BUCKET, Partitioning, StoredTable
+from foliomill.operators.versions import (
+    current_rows,
+    deciding_columns,
+    fingerprint,
+    latest_versions,
+)
+from foliomill.session import run_together
+from foliomill.sources import files
+from foliomill.sources.changelog import ChangeLog
+from foliomill.sources.scratch import materialize, small_table
+from foliomill.sources.stored import BY_MONTH, Partitioning, by_user_bucket
 from foliomill.sources.tables import FEATURE_MATRIX, SNAPSHOTS, STATES, PanelSpec
-from foliomill.streaming.history import History
 
 
 class LiveTable(ABC):
@@ -36,14 +51,17 @@ class LiveTable(ABC):
     name: str
     schema: str
     key: Sequence[str]
+    precedence: Sequence[str] = ()
     spec: PanelSpec = SNAPSHOTS
-    partitioning: Partitioning = BY_MONTH
+    partitioning: Partitioning | None = BY_MONTH
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
-        path = table_path(folder, self.name)
-        self.table = StoredTable(spark, path, self.schema, self.key, self.partitioning)
+        path = files.table_path(folder, self.name)
+        self.table = ChangeLog(
+            spark, path, self.schema, self.key, self.partitioning, self.precedence
+        )
 
     @abstractmethod
     def apply(self, batch: DataFrame, batch_id: int) -> None:
@@ -54,7 +72,7 @@ class LiveTable(ABC):
         return (
             feed.writeStream.outputMode("update")
             .foreachBatch(self.apply)
-            .option("checkpointLocation", join(self.folder, f"{self.name}.checkpoint"))
+            .option("checkpointLocation", files.join(self.folder, f"{self.name}.checkpoint"))
             .trigger(**trigger)
             .start()
         )
@@ -67,9 +85,17 @@ class LiveTable(ABC):
     def read(self) -> DataFrame:
         return self.table.read()
 
-    def _history(self, *columns: str) -> History:
-        path = table_path(self.folder, f"{self.name}_history")
-        return History(self.spark, path, self.spec, columns)
+    def _history(self, *columns: str) -> ChangeLog:
+        path = files.table_path(self.folder, f"{self.name}_history")
+        return ChangeLog.of_feed(self.spark, path, self.spec, columns)
+
+    def _record(self, batch: DataFrame, *columns: str) -> tuple[ChangeLog, DataFrame]:
+        """Add a batch to the history. Returns that, and each ``user_id, month`` that it changed."""
+        history = self._history(*columns)
+        best = current_rows(batch, self.spec, deciding_columns(self.spec, columns))
+        touched = BY_MONTH.add_to(validation.valid_rows(batch, self.spec)).select(*USER_MONTH)
+        actions = [partial(materialize, touched.distinct()), partial(history.upsert, best)]
+        return history, run_together(batch.sparkSession, actions)[0]
 
 
 class CurrentSnapshots(LiveTable):
@@ -78,16 +104,13 @@ class CurrentSnapshots(LiveTable):
     name = "current_snapshots"
     schema = SNAPSHOTS.schema()
     key = SNAPSHOTS.key
+    precedence = SNAPSHOTS.precedence
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        rejects = join(table_path(self.folder, "quarantined_snapshots"), f"batch={batch_id}")
-        validation.rejected_rows(batch, SNAPSHOTS).write.parquet(rejects, "overwrite")
-
-        arrived = validation.valid_rows(batch, SNAPSHOTS).select(*self.table.columns)
-        months = BY_MONTH.values_in(arrived)
-        versions = self.table.read_for_update(months).unionByName(arrived)
-        winners = latest_versions(versions, self.key, SNAPSHOTS.precedence)
-        self.table.overwrite_partitions(winners, months)
+        quarantine = files.table_path(self.folder, "quarantined_snapshots")
+        rejected = validation.rejected_rows(batch, SNAPSHOTS)
+        rejected.write.parquet(files.join(quarantine, f"batch={batch_id}"), "overwrite")
+        self.table.upsert(current_rows(batch, SNAPSHOTS))
 
 
 class FeedQuality(LiveTable):
@@ -101,7 +124,7 @@ class FeedQuality(LiveTable):
         "received_date date, n_rows bigint, n_invalid bigint, n_late bigint, max_delay_days int"
     )
     key = ("received_date",)
-    partitioning = Partitioning("year", "int", "year(received_date)")
+    partitioning = None
 
     # A snapshot is expected in the night after the day it describes.
     USUAL_DELAY_DAYS = 1
@@ -117,7 +140,7 @@ class FeedQuality(LiveTable):
         return super().start(days, **trigger)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.upsert(materialize(batch))
+        self.table.upsert(batch)
 
 
 class MonthToDateFeatures(LiveTable):
@@ -131,139 +154,197 @@ class MonthToDateFeatures(LiveTable):
     key = USER_MONTH
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        history = self._history(*FEATURE_INPUTS)
-        changed = history.record(batch, batch_id)
-        daily = history.of_user_months(changed)
-        features = portfolio_features(daily, n_days=F.count("*"), last_date=F.max("date"))
-        self.table.replace(changed, features)
+        history, changed = self._record(batch, *FEATURE_INPUTS)
+        daily = history.lookup(changed, USER_MONTH)
+        self.table.upsert(portfolio_features(daily, n_days=F.count("*"), last_date=F.max("date")))
 
 
 class DepositAlerts(LiveTable):
     """An alert for each deposit-like jump, withdrawn again if a later row disproves it.
 
     A changed month can alter its own alerts and the first one of the user's next month, however
-    far off that is. A small index of the months each user has tells which ones to read.
+    far off that is. Every month that a user has is stored, with or without alerts, to find it.
     """
 
     name = "deposit_alerts"
-    schema = "user_id string, date date, aum double, previous_date date, previous_aum double"
-    key = SNAPSHOTS.key
+    schema = (
+        "user_id string, month date, "
+        "alerts array<struct<date: date, aum: double, previous_date: date, previous_aum: double>>"
+    )
+    key = USER_MONTH
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        history = self._history("aum")
-        months = self._months_to_read(history.record(batch, batch_id))
-        stale = months.where("stale").select(*USER_MONTH)
-        alerts = signals.deposits(history.of_user_months(months))
-        self.table.replace(stale, alerts.join(stale, list(USER_MONTH), "left_semi"))
+        history, changed = self._record(batch, "aum")
+        months = self._months_to_read(changed)
+        alert = F.struct("date", "aum", "previous_date", "previous_aum")
+        days = signals.with_daily_returns(history.lookup(months, USER_MONTH))
+        alerts = F.collect_list(F.when(F.col("is_deposit"), alert)).alias("alerts")
+        by_month = signals.by_month(days).agg(alerts)
+        self.table.upsert(by_month.join(months.where("stale"), list(USER_MONTH), "left_semi"))
+
+    def read(self) -> DataFrame:
+        return super().read().select("user_id", F.inline("alerts"))
 
     def _months_to_read(self, changed: DataFrame) -> DataFrame:
         """The user-months whose alerts are ``stale``, and the one before each of them."""
-        path = table_path(self.folder, f"{self.name}_months")
-        index = StoredTable(self.spark, path, FEATURE_MATRIX.schema(USER_MONTH), USER_MONTH)
         order = signals.monthly_history()
-        months = materialize(
-            index.read()
-            .join(changed, "user_id", "left_semi")
-            .withColumn("changed", F.lit(False))
+        return materialize(
+            self.table.lookup(changed, ["user_id"])
+            .select(*USER_MONTH, F.lit(False).alias("changed"))
             .unionByName(changed.withColumn("changed", F.lit(True)))
             .groupBy(*USER_MONTH)
-            .agg(F.bool_or("changed").alias("changed"), F.bool_and("changed").alias("new"))
+            .agg(F.bool_or("changed").alias("changed"))
             .withColumn("stale", F.col("changed") | F.lag("changed", default=False).over(order))
             .withColumn("needed", F.col("stale") | F.lead("stale", default=False).over(order))
             .where("needed")
         )
-        index.append(months.where("new"))
-        return months
 
 
 class LatestRisk(LiveTable):
     """Each account's Sharpe, Sortino and beta on its latest trading day.
 
-    A user's row also stores the balances behind the longest window. Rows are corrected but never
-    taken back, so a balance that has left the window can't come into it again.
+    A user's row also stores all balances from the start of the longest window on, those of days
+    without a benchmark bar included. Balances and bars are added or corrected but never taken back,
+    so an earlier balance can't come into the window again. ``calendar`` is called for every batch,
+    and a new or corrected bar updates the users who have balances from its date on.
     """
 
     name = "latest_risk"
     schema = (
-        f"user_id string, date date, {FEATURE_MATRIX.schema(ROLLING_FEATURES)}, "
+        f"user_id string, date date, {FEATURE_MATRIX.schema(ROLLING_FEATURES)}, last_seen date, "
         "balances array<struct<date: date, received_at: timestamp, aum: double>>"
     )
     key = ("user_id",)
-    partitioning = BY_USER_BUCKET
+
+    BALANCE = ("date", "received_at", "aum")
 
     def __init__(
-        self, spark: SparkSession, folder: str, calendar: DataFrame, terms: RiskTerms = RISK
+        self,
+        spark: SparkSession,
+        folder: str,
+        calendar: Callable[[], DataFrame],
+        terms: RiskTerms = RISK,
+        buckets: int = USER_BUCKETS,
     ):
+        self.partitioning = by_user_bucket(buckets)
         super().__init__(spark, folder)
         self.calendar = calendar
         self.terms = terms
+        self._applied_calendar = files.join(folder, f"{self.name}_calendar.json")
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        balance = ("date", "received_at", "aum")
-        arrived = trading_days_only(validation.valid_rows(batch, SNAPSHOTS), self.calendar)
-        users = materialize(arrived.select("user_id").distinct())
-        stored = self.table.read_for_update().join(users, "user_id", "left_semi")
-        versions = stored.select("user_id", F.inline("balances")).unionByName(
-            arrived.select("user_id", *balance)
-        )
-        daily = latest_versions(versions, SNAPSHOTS.key, ["received_at", "aum"])
+    def start(self, feed: DataFrame, **trigger) -> StreamingQuery:
+        """Bars that have landed since the last run count at once, even if no snapshot has."""
+        if self.table.stored.is_built():
+            self.apply(small_table(self.spark, [], SNAPSHOTS.schema()), 0)
+        return super().start(feed, **trigger)
 
-        in_reach = F.col("age") <= max(self.terms.ratio_window, self.terms.beta_window)
-        balances = F.collect_list(F.when(in_reach, F.struct(*balance)))
-        returns = risk.trading_day_returns(daily, self.calendar, self.terms)
-        self.table.replace(users, risk.latest_risk(returns, self.terms, balances=balances))
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        calendar = self.calendar()
+        returns = {str(day.date): day.benchmark_return for day in calendar.collect()}
+        applied = files.read_json(self.spark, self._applied_calendar) or {}
+        arrived = validation.valid_rows(batch, SNAPSHOTS).select("user_id", *self.BALANCE)
+        users = arrived.select("user_id")
+        if revised := returns.items() ^ applied.items():
+            exposed = self.table.stored.read_for_update().where(F.col("last_seen") >= min(revised)[0])
+            users = users.union(exposed.select("user_id"))
+
+        stored = self.table.lookup(materialize(users.distinct()), self.key)
+        versions = stored.select("user_id", F.inline("balances")).unionByName(arrived)
+        daily = materialize(latest_versions(versions, SNAPSHOTS.key, ["received_at", "aum"]))
+        metrics = risk.latest_risk(risk.trading_day_returns(daily, calendar, self.terms), self.terms)
+        self.table.upsert(self._balances(daily, calendar).join(metrics, "user_id", "left"))
+        files.write_json(self.spark, self._applied_calendar, returns)
 
     def read(self) -> DataFrame:
-        return super().read().drop("balances")
+        return super().read().dropna(subset="date").drop("last_seen", "balances")
+
+    def _balances(self, daily: DataFrame, calendar: DataFrame) -> DataFrame:
+        later = signals.earlier_rows(Window.partitionBy("user_id").orderBy(F.desc("date")))
+        return (
+            attach_benchmark(daily, calendar)
+            .withColumn("age", F.count("benchmark_return").over(later))
+            .where(F.col("age") <= max(self.terms.ratio_window, self.terms.beta_window))
+            .groupBy("user_id")
+            .agg(
+                F.max("date").alias("last_seen"),
+                F.collect_list(F.struct(*self.BALANCE)).alias("balances"),
+            )
+        )
 
 
 class TradingSpells(LiveTable):
-    """Each user's spells of trading, chained from a stored summary of every month."""
+    """Each user's spells of trading, stored with the summary of every month that they rest on."""
 
     name = "trading_spells"
     schema = (
-        "user_id string, first_trade date, last_trade date, trade_days bigint, n_trades bigint, "
-        "went_quiet boolean"
+        "user_id string, spells array<struct<first_trade: date, last_trade: date, "
+        "trade_days: bigint, n_trades: bigint, went_quiet: boolean>>, "
+        "months array<struct<month: date, first_trade: date, last_trade: date, "
+        "trade_days: bigint, n_trades: bigint, last_seen: date>>"
     )
-    key = ("user_id", "first_trade")
-    partitioning = BY_USER_BUCKET
+    key = ("user_id",)
 
-    MONTH_SCHEMA = (
-        "user_id string, month date, first_trade date, last_trade date, trade_days bigint, "
-        "n_trades bigint, last_seen date"
-    )
+    def __init__(self, spark: SparkSession, folder: str, buckets: int = USER_BUCKETS):
+        self.partitioning = by_user_bucket(buckets)
+        super().__init__(spark, folder)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        history = self._history("num_trades_today")
-        changed = history.record(batch, batch_id)
-        path = table_path(self.folder, f"{self.name}_months")
-        months = StoredTable(self.spark, path, self.MONTH_SCHEMA, USER_MONTH)
-        months.replace(changed, behavior.monthly_trading(history.of_user_months(changed)))
+        history, changed = self._record(batch, "num_trades_today")
+        fresh = behavior.monthly_trading(history.lookup(changed, USER_MONTH))
+        stored = self.table.lookup(changed, self.key).select("user_id", F.inline("months"))
+        both = fresh.withColumn("fresh", F.lit(True)).unionByName(stored, allowMissingColumns=True)
+        months = materialize(latest_versions(both, USER_MONTH, ["fresh"]).drop("fresh"))
+        spells = _nested(behavior.trading_spells(months), "spells")
+        self.table.upsert(_nested(months, "months").join(spells, "user_id", "left"))
 
-        users = changed.select("user_id").distinct()
-        spells = behavior.trading_spells(months.read().join(users, "user_id", "left_semi"))
-        self.table.replace(users, spells)
+    def read(self) -> DataFrame:
+        return super().read().select("user_id", F.inline("spells"))
 
 
 class ArchetypeMoves(LiveTable):
     """Monthly counts of the moves between archetypes, fed by labels and relabellings.
 
-    A label ends one move and starts another, so its month and the next are counted anew.
+    The moves around a batch's labels are taken off the counts as they were, and added as they are
+    now. All counts, 16 a month at most, are one stored row that also names the batch they include.
+    It is written before the batch joins the history, so a batch that is tried again isn't counted
+    twice.
     """
 
     name = "archetype_moves"
-    schema = "month date, from_state string, to_state string, n bigint"
-    key = ("month", "from_state", "to_state")
+    schema = (
+        "feed string, batch string, "
+        "counts array<struct<month: date, from_state: string, to_state: string, n: bigint>>"
+    )
+    key = ("feed",)
     spec = STATES
+    partitioning = None
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        history = self._history("archetype")
-        changed = history.record(batch, batch_id)
+        history, precedence = self._history("archetype"), deciding_columns(STATES, ["archetype"])
+        arrived = materialize(current_rows(batch, STATES, precedence))
+        name = fingerprint(arrived)
+        stored = materialize(self.table.read())
+        if stored.where(F.col("batch") == name).isEmpty():
+            around = F.explode(F.array(*[F.add_months("month", shift) for shift in (-1, 0, 1)]))
+            before = history.lookup(arrived.withColumn("month", around), USER_MONTH)
+            after = latest_versions(before.unionByName(arrived), STATES.key, precedence)
+            counts = (
+                stored.select(F.inline("counts"))
+                .unionByName(monthly_move_counts(before).withColumn("n", -F.col("n")))
+                .unionByName(monthly_move_counts(after))
+                .groupBy("month", "from_state", "to_state")
+                .agg(F.sum("n").alias("n"))
+                .where(F.col("n") > 0)
+            )
+            row = counts.agg(F.collect_list(F.struct(*counts.columns)).alias("counts"))
+            self.table.upsert(row.withColumns({"feed": F.lit(STATES.name), "batch": F.lit(name)}))
+        history.upsert(arrived)
+
+    def read(self) -> DataFrame:
+        return super().read().select(F.inline("counts"))
 
-        def months_around(*shifts: int) -> list[str]:
-            shifted = F.explode(F.array(*[F.add_months("month", shift) for shift in shifts]))
-            return BY_MONTH.values_in(changed.select(shifted.alias("month")))
 
-        stale = months_around(0, 1)
-        counts = monthly_move_counts(history.of_months(months_around(-1, 0, 1)))
-        self.table.overwrite_partitions(counts.where(BY_MONTH.among(stale)), stale)
+def _nested(rows: DataFrame, name: str) -> DataFrame:
+    """One row per user, with the other columns of their rows in an array."""
+    others = [column for column in rows.columns if column != "user_id"]
+    return rows.groupBy("user_id").agg(F.collect_list(F.struct(*others)).alias(name))

@@ -1,67 +1,80 @@
 """Playing a stored feed through each live table.
 
-Each job streams a raw table of ``data_dir`` in several batches and returns the live table once the
-stream is drained. Given the same ``output_dir`` again, it resumes where it stopped.
+Each job streams a raw table of ``data_dir`` in the batches that ``replay`` describes, and returns
+the live table once the stream is drained. Given the same ``output_dir`` again, it resumes where it
+stopped and takes in whatever has landed since.
 """
 
+from functools import cache
+
 from pyspark.sql import DataFrame, SparkSession
 
-from foliomill.domain import RISK, RiskTerms
+from foliomill.domain import RISK, USER_BUCKETS, RiskTerms
 from foliomill.plans.inputs import Inputs
 from foliomill.sources.files import join
 from foliomill.sources.scratch import new_folder
 from foliomill.streaming import live_tables
-from foliomill.streaming.feed import replay_table
+from foliomill.streaming.feed import REPLAY, Replay, replay_table
 
 
 def stream_snapshot_upsert(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, replay: Replay = REPLAY
 ) -> DataFrame:
     """Keep the validated table of current snapshots up to date from the feed."""
-    return _replay(live_tables.CurrentSnapshots, spark, data_dir, output_dir)
+    return _replay(live_tables.CurrentSnapshots, spark, data_dir, output_dir, replay)
 
 
 def stream_feed_quality(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, replay: Replay = REPLAY
 ) -> DataFrame:
     """Monitor the feed's volume, invalid rows and late rows per day of arrival."""
-    return _replay(live_tables.FeedQuality, spark, data_dir, output_dir)
+    return _replay(live_tables.FeedQuality, spark, data_dir, output_dir, replay)
 
 
 def stream_portfolio_features(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, replay: Replay = REPLAY
 ) -> DataFrame:
     """Keep month-to-date portfolio features current as snapshots and corrections arrive."""
-    return _replay(live_tables.MonthToDateFeatures, spark, data_dir, output_dir)
+    return _replay(live_tables.MonthToDateFeatures, spark, data_dir, output_dir, replay)
 
 
 def stream_deposit_alerts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, replay: Replay = REPLAY
 ) -> DataFrame:
     """Raise an alert for each deposit-like jump, and withdraw it if a correction disproves it."""
-    return _replay(live_tables.DepositAlerts, spark, data_dir, output_dir)
+    return _replay(live_tables.DepositAlerts, spark, data_dir, output_dir, replay)
 
 
 def stream_latest_risk(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, terms: RiskTerms = RISK
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    terms: RiskTerms = RISK,
+    replay: Replay = REPLAY,
+    buckets: int = USER_BUCKETS,
 ) -> DataFrame:
     """Keep each account's Sharpe, Sortino and beta current, against the stored market table."""
-    calendar = Inputs(spark, data_dir, terms).calendar()
-    return _replay(live_tables.LatestRisk, spark, data_dir, output_dir, calendar, terms)
+    calendar = cache(lambda: Inputs(spark, data_dir, terms).calendar())
+    options = calendar, terms, buckets
+    return _replay(live_tables.LatestRisk, spark, data_dir, output_dir, replay, *options)
 
 
 def stream_trading_spells(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    replay: Replay = REPLAY,
+    buckets: int = USER_BUCKETS,
 ) -> DataFrame:
     """Track spells of trading, and flag those that over 30 quiet days follow: a sign of churn."""
-    return _replay(live_tables.TradingSpells, spark, data_dir, output_dir)
+    return _replay(live_tables.TradingSpells, spark, data_dir, output_dir, replay, buckets)
 
 
 def stream_archetype_moves(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, replay: Replay = REPLAY
 ) -> DataFrame:
     """Keep monthly counts of moves between archetypes current as labels arrive."""
-    return _replay(live_tables.ArchetypeMoves, spark, data_dir, output_dir)
+    return _replay(live_tables.ArchetypeMoves, spark, data_dir, output_dir, replay)
 
 
 def _replay(
@@ -69,8 +82,10 @@ def _replay(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None,
-    *arguments,
+    replay: Replay,
+    *options,
 ) -> DataFrame:
     output_dir = output_dir or new_folder(spark, "stream")
-    feed = replay_table(spark, data_dir, kind.spec, join(output_dir, f"{kind.spec.name}.replay"))
-    return kind(spark, output_dir, *arguments).catch_up(feed)
+    work_dir = join(output_dir, f"{kind.spec.name}.replay")
+    feed = replay_table(spark, data_dir, kind.spec, work_dir, replay)
+    return kind(spark, output_dir, *options).catch_up(feed)

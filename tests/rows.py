@@ -127,3 +127,8 @@ def write_tables(folder: Path, **rows: list[dict]) -> str:
     for spec in INPUT_TABLES:
         pq.write_table(as_arrow(spec, rows.get(spec.name, [])), folder / f"{spec.name}.parquet")
     return str(folder)
+
+
+def stamps(folder: Path | str) -> dict[Path, int]:
+    """When each data file under ``folder`` was written."""
+    return {file: file.stat().st_mtime_ns for file in Path(folder).rglob("part-*")}

@@ -2,6 +2,7 @@
 
 import json
 import math
+import re
 from datetime import date
 from pathlib import Path
 
@@ -10,13 +11,28 @@ import pytest
 from pyspark.sql import functions as F
 
 from foliomill.plans.features import refresh, table
-from foliomill.plans.inputs import Inputs
+from foliomill.plans.features.state import RefreshState
 from foliomill.plans.profiles.changes import feature_revisions
 from foliomill.plans.profiles.summaries import feature_matrix_preview
 from foliomill.settings import Settings
 from foliomill.sources.rules import DataQualityError
+from foliomill.sources.tables import FEATURE_MATRIX, SNAPSHOTS
+from tests.awkward import awkward_tables
 from tests.compare import assert_same_rows, defined
-from tests.rows import account, arrival, bar, days, label, month, path_of, snapshot, write_tables
+from tests.rows import (
+    INPUT_TABLES,
+    account,
+    arrival,
+    as_arrow,
+    bar,
+    days,
+    label,
+    month,
+    path_of,
+    snapshot,
+    stamps,
+    write_tables,
+)
 
 DAYS = days(month(0), 90)
 CUTOFF = arrival(month(6))
@@ -32,10 +48,6 @@ def sound_tables() -> dict[str, list[dict]]:
     }
 
 
-def stamps(folder: Path) -> dict[Path, int]:
-    return {file: file.stat().st_mtime_ns for file in folder.rglob("part-*")}
-
-
 def test_a_strict_build_of_sound_tables(spark, tmp_path):
     raw = write_tables(tmp_path / "raw", **sound_tables())
     rows = table.feature_matrix(spark, raw, str(tmp_path), 0.09, strict=True).collect()
@@ -49,8 +61,18 @@ def test_a_strict_build_of_sound_tables(spark, tmp_path):
         "non_rolling_null_pct": pytest.approx(100 * 3 / 90),
         "failed_checks": {},
     }
-    for file in stamps(tmp_path / "feature_matrix.parquet"):
-        assert pq.ParquetFile(file).read()["user_id"].to_pylist() == ["flat", "wavy"]
+
+
+def test_the_stored_table_is_plain_and_ordered_and_gaps_are_listed(spark, awkward_dir, tmp_path):
+    many_files = spark.newSession()
+    many_files.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    table.feature_matrix(many_files, awkward_dir, str(tmp_path))
+    assert len(stamps(tmp_path / "feature_matrix.parquet")) > 1
+    stored = pq.read_table(tmp_path / "feature_matrix.parquet")
+    assert stored.column_names == list(FEATURE_MATRIX.columns)
+    assert stored.equals(stored.sort_by([("user_id", "ascending"), ("month", "ascending")]))
+    gaps = [pq.read_table(path).num_rows for path in tmp_path.glob("quarantine/*_gaps.parquet")]
+    assert sum(gaps) == defined("date_gaps", awkward_dir).num_rows > 0
 
 
 @pytest.mark.parametrize(
@@ -88,16 +110,44 @@ def test_an_increment_leaves_other_users_alone_and_can_be_repeated(spark, tmp_pa
     tables["portfolio_snapshots"].append(snapshot("wavy", DAYS[-1], 9.0, received_at=CUTOFF))
     tables["portfolio_snapshots"].append(snapshot("joiner", DAYS[-1], received_at=CUTOFF))
     raw, folder = write_tables(tmp_path / "raw", **tables), str(tmp_path)
-    marked = {"hhi": F.lit(-1.0), "added_since": F.lit(None).cast("timestamp")}
-    before = Inputs(spark, raw, received_before=CUTOFF).matrix().withColumns(marked)
-    table.feature_table(spark, folder).overwrite(before)
-
     once = table.incremental_feature_refresh(spark, raw, folder, CUTOFF).toArrow()
-    assert {row["user_id"] for row in once.to_pylist() if row["hhi"] == -1} == {"flat"}
+    recomputed = RefreshState(spark, folder).months.stored.read().where("version > 1")
+    assert sorted(row[:2] for row in recomputed.collect()) == [
+        ("joiner", month(2)),
+        ("wavy", month(2)),
+    ]
     assert {row["user_id"] for row in once.to_pylist() if row["is_new"]} == {"joiner"}
     assert_same_rows(table.incremental_feature_refresh(spark, raw, folder, CUTOFF), once)
 
 
+def test_an_increment_needs_no_earlier_snapshot_and_skips_no_arrival(spark, tmp_path):
+    dates, late = days(month(0), 600), arrival(month(22))
+    wave = [100 + 5 * math.sin(n) for n in range(600)]
+    early = account("daily", dates[:-1], wave) + account("sparse", dates[:-1:4], wave)
+    bars = [bar("SPY", day, 200 - x) for day, x in zip(dates, wave) if day.weekday() < 5]
+    raw = write_tables(tmp_path / "early", portfolio_snapshots=early, market_data=bars)
+    table.feature_matrix(spark, raw, str(tmp_path))
+    assert table.incremental_feature_refresh(spark, raw, str(tmp_path), late).where("is_new").isEmpty()
+
+    fresh = [snapshot(user, month(20), 500.0, received_at=late) for user in ("daily", "sparse")]
+    raw = write_tables(tmp_path / "fresh", portfolio_snapshots=fresh, market_data=bars)
+    refreshed = table.incremental_feature_refresh(spark, raw, str(tmp_path), arrival(month(23)))
+    whole = write_tables(tmp_path / "whole", portfolio_snapshots=early + fresh, market_data=bars)
+    assert_same_rows(refreshed.drop("is_new"), defined("feature_matrix", whole))
+    assert refreshed.where("is_new").count() == 2
+
+
+def test_an_increment_reads_raw_snapshots_only_under_the_arrival_filter(
+    spark, tmp_path, monkeypatch, capsys
+):
+    def explain(state, inputs, increment, since):
+        increment["portfolio_snapshots"].explain("formatted")
+
+    monkeypatch.setattr(RefreshState, "apply", explain)
+    table.incremental_feature_refresh(spark, write_tables(tmp_path), str(tmp_path), CUTOFF)
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(received_at", capsys.readouterr().out)
+
+
 def test_revisions_show_what_a_correction_changed(spark, tmp_path):
     tables = sound_tables()
     correction = snapshot("flat", date(2022, 2, 9), 50.0, cash_pct=0.38, received_at=CUTOFF)
@@ -108,18 +158,22 @@ def test_revisions_show_what_a_correction_changed(spark, tmp_path):
     assert revised == (month(1), "cash_drag", 2, 1, pytest.approx(0.01))
 
 
-def test_a_backfill_replaces_its_month_and_touches_no_other(spark, tmp_path):
-    tables = sound_tables()
-    table.feature_matrix(spark, write_tables(tmp_path / "old", **tables), str(tmp_path))
+@pytest.mark.parametrize("by_month", [True, False])
+def test_a_backfill_replaces_its_month_and_touches_no_other(spark, tmp_path, by_month):
+    tables, folder = sound_tables(), str(tmp_path)
+    raw = write_tables(tmp_path / "old", **tables)
+    other_rows = table.feature_matrix(spark, raw, folder, by_month=by_month)
+    other_rows = other_rows.where(F.col("month") != month(1)).toArrow()
     stored = tmp_path / "feature_matrix.parquet"
     others = {file: time for file, time in stamps(stored).items() if "2022-02" not in str(file)}
 
     tables["portfolio_snapshots"] = tables["portfolio_snapshots"][90:]
     raw = write_tables(tmp_path / "new", **tables)
-    rebuilt = table.backfill_feature_month(spark, raw, str(tmp_path), date(2022, 2, 14))
+    rebuilt = table.backfill_feature_month(spark, raw, folder, date(2022, 2, 14))
     assert rebuilt.select("user_id", "month").collect() == [("wavy", month(1))]
-    assert others.items() < stamps(stored).items()
-    assert table.read_features(spark, str(tmp_path)).count() == 5
+    assert (others.items() < stamps(stored).items()) is by_month
+    assert table.read_features(spark, folder).count() == 5
+    assert_same_rows(table.read_features(spark, folder).where(F.col("month") != month(1)), other_rows)
 
 
 def test_a_preview_of_one_user(spark, tmp_path):
@@ -141,6 +195,19 @@ def test_a_refresh_resumes_after_ingestion_and_uses_the_downloads(spark, awkward
     assert stamps(Path(settings.data_raw_dir)) == ingested
 
 
+def test_a_correction_of_the_same_size_is_ingested(spark, tmp_path):
+    landed = tmp_path / "portfolio_snapshots.parquet" / "part-0.parquet"
+    landed.parent.mkdir()
+    for spec in INPUT_TABLES[1:]:
+        pq.write_table(as_arrow(spec, awkward_tables()[spec.name]), tmp_path / f"{spec.name}.parquet")
+    settings, sizes = Settings.load(str(tmp_path), {}), set()
+    for aum, stages in ((100.0, ["ingest"]), (250.0, refresh.STAGES)):
+        pq.write_table(as_arrow(SNAPSHOTS, [snapshot("a", DAYS[0], aum)]), landed, compression="none")
+        sizes.add(landed.stat().st_size)
+        features = refresh.full_refresh(spark, str(tmp_path), settings, stages)
+    assert len(sizes) == 1 and features.first().avg_aum == 250
+
+
 def test_features_are_not_built_from_a_half_ingested_folder(
     spark, awkward_dir, tmp_path, monkeypatch
 ):

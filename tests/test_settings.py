@@ -27,6 +27,13 @@ def test_the_environment_overrides_defaults(monkeypatch):
     assert (settings.risk.risk_free_rate, settings.boosting.seed) == (0.01, 7)
 
 
+def test_the_price_download_is_configurable():
+    named = {"PRICE_TICKERS": "SPY, TLT", "PRICE_END": "2025-01-01", "PRICE_RETRIES": "0"}
+    terms = Settings.load("/srv/book", named).download
+    assert (terms.tickers, terms.end.year, terms.max_retries) == (("SPY", "TLT"), 2025, 0)
+    assert len(Settings.load("/srv/book", {"PRICE_TICKERS": "default"}).download.tickers) == 50
+
+
 def test_env_file(tmp_path):
     (tmp_path / "env").write_text("# fee=1\n\nannual_mgmt_fee = '0.005'\nDATA_RAW_DIR=a=b\n")
     values = read_env_file(str(tmp_path / "env"))

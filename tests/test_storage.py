@@ -2,12 +2,14 @@
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from foliomill.sources import files, scratch
-from foliomill.sources.stored import StoredTable
-from tests.rows import month
+from foliomill.sources.changelog import ChangeLog
+from foliomill.sources.stored import StoredTable, by_user_bucket
+from tests.rows import month, stamps
 
 SCHEMA = "user_id string, date date, aum double"
 JANUARY, FEBRUARY, MARCH = month(0), month(1), month(2)
@@ -47,24 +49,77 @@ def test_overwriting_drops_partitions_without_new_rows(table, rows):
     assert table.read().collect() == [("c", MARCH, 5.0)]
 
 
-def test_an_update_that_stops_after_wiping_a_partition_is_finished_later(table, rows, monkeypatch):
-    write = StoredTable._write
+def test_an_update_writes_each_partition_once_and_keeps_the_old_one(table, rows, monkeypatch):
+    written, write = [], StoredTable._write
+    monkeypatch.setattr(StoredTable, "_write", lambda *given: written.append(write(*given)))
+    table.upsert(rows(("b", FEBRUARY, 4.0)))
+    assert len(written) == 1
+    (backup,) = Path(f"{table.path}.updates").glob("*/old/*")
+    assert sorted(table.spark.read.parquet(str(backup)).collect()) == STORED[1:]
 
-    def stop_while_publishing(self, new_rows, path, **options):
-        if path == table.path:
-            rows().write.parquet(f"{path}/month={FEBRUARY}", "overwrite")
+
+def stop_after(renames: int, patch: pytest.MonkeyPatch) -> None:
+    done, rename = [], files.rename
+
+    def interruptible(*arguments):
+        if len(done) == renames:
             raise InterruptedError
-        write(self, new_rows, path, **options)
+        done.append(rename(*arguments))
+
+    patch.setattr(files, "rename", interruptible)
+
 
+@pytest.mark.parametrize("renames", range(4))
+def test_an_update_that_stops_part_way_is_finished_later(table, rows, monkeypatch, renames):
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(StoredTable, "_write", stop_while_publishing)
-        table.upsert(rows(("b", FEBRUARY, 4.0)))
-    updated = [*STORED[:2], ("b", FEBRUARY, 4.0)]
+        stop_after(renames, patch)
+        table.upsert(rows(("a", JANUARY, 0.0), ("b", FEBRUARY, 4.0)))
+    updated = [("a", JANUARY, 0.0), STORED[1], ("b", FEBRUARY, 4.0)]
     assert sorted(table.read().collect()) == updated
     table.upsert(rows(("c", MARCH, 5.0)))
     assert sorted(table.read().collect()) == [*updated, ("c", MARCH, 5.0)]
 
 
+def test_a_table_without_partitions_survives_an_interrupted_swap(spark, tmp_path, rows, monkeypatch):
+    table = StoredTable(spark, str(tmp_path / "flat.parquet"), SCHEMA, ["user_id", "date"], None)
+    table.overwrite_in_order(rows(*STORED))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        stop_after(1, patch)
+        table.rewrite_in_order(table.read().where("aum > 1"))
+    assert table.is_built() and table.read().collect() == STORED[1:]
+    assert table.read_for_update().collect() == STORED[1:]
+
+
+def test_a_change_log_appends_until_it_is_compacted(spark, tmp_path, rows):
+    log = ChangeLog(spark, str(tmp_path / "log"), SCHEMA, ["user_id", "date"])
+    log.upsert(rows(*STORED))
+    log.compact()
+    before = stamps(tmp_path / "log")
+    log.upsert(rows(("b", FEBRUARY, 0.5)))
+    current = [*STORED[:2], ("b", FEBRUARY, 0.5)]
+    assert sorted(log.read().collect()) == current
+    assert before.items() < stamps(tmp_path / "log").items()
+
+    log.compact()
+    assert sorted(spark.read.parquet(log.stored.path).select(log.columns).collect()) == current
+    (untouched,) = before.items() & stamps(tmp_path / "log").items()
+    assert untouched[0].parent.name == f"month={JANUARY}"
+
+
+def test_a_lookup_reads_only_the_buckets_of_its_users(spark, tmp_path, rows):
+    def log(buckets: int) -> ChangeLog:
+        return ChangeLog(spark, str(tmp_path / "log"), SCHEMA, ["user_id"], by_user_bucket(buckets))
+
+    log(5).upsert(rows(*[(f"user {n}", JANUARY, 1.0) for n in range(50)]))
+    for file in stamps(tmp_path / "log"):
+        if "user 7" not in pq.ParquetFile(file).read()["user_id"].to_pylist():
+            file.write_text("made-up damage, which would fail any scan of this file")
+    wanted = rows(("user 7", JANUARY, 1.0))
+    assert log(5).lookup(wanted, ["user_id"]).collect() == wanted.collect()
+    with pytest.raises(ValueError, match="is partitioned by"):
+        log(6).upsert(wanted)
+
+
 def test_a_half_written_document_counts_as_absent(spark, tmp_path):
     (tmp_path / "cut.json").write_text('{"rows": [1, ')
     assert files.read_json(spark, str(tmp_path / "cut.json")) is None

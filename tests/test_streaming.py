@@ -7,15 +7,28 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from foliomill.plans.inputs import Inputs
+from foliomill.sources.changelog import ChangeLog
 from foliomill.sources.parquet import write_table
-from foliomill.sources.tables import SNAPSHOTS, STATES
-from foliomill.streaming import live_tables
-from foliomill.streaming.feed import read_feed, replay_table
-from foliomill.streaming.history import BATCHES_PER_COMPACTION, History
-from foliomill.streaming.replays import stream_feed_quality
+from foliomill.sources.tables import MARKET, RAW_TABLES, SNAPSHOTS, STATES
+from foliomill.streaming import live_tables, replays
+from foliomill.streaming.feed import REPLAY, Replay, read_feed, replay_table
 from tests.awkward import awkward_tables
 from tests.compare import assert_same_rows, defined, started_ahead
-from tests.rows import arrival, as_arrow, days, frame, label, month, path_of, snapshot
+from tests.rows import (
+    account,
+    arrival,
+    as_arrow,
+    bar,
+    days,
+    frame,
+    label,
+    month,
+    path_of,
+    snapshot,
+    stamps,
+    weekdays,
+    write_tables,
+)
 
 DEFINITIONS = {
     live_tables.CurrentSnapshots: "current_snapshots",
@@ -26,6 +39,15 @@ DEFINITIONS = {
     live_tables.TradingSpells: "trading_spells",
     live_tables.ArchetypeMoves: "monthly_move_counts",
 }
+REPLAYS = {
+    replays.stream_snapshot_upsert: live_tables.CurrentSnapshots,
+    replays.stream_feed_quality: live_tables.FeedQuality,
+    replays.stream_portfolio_features: live_tables.MonthToDateFeatures,
+    replays.stream_deposit_alerts: live_tables.DepositAlerts,
+    replays.stream_latest_risk: live_tables.LatestRisk,
+    replays.stream_trading_spells: live_tables.TradingSpells,
+    replays.stream_archetype_moves: live_tables.ArchetypeMoves,
+}
 CORRECTED = {"received_at": arrival(month(30))}
 
 
@@ -41,7 +63,7 @@ def interrupted(request, spark, awkward_dir, tmp_path_factory):
         for number, part in enumerate((rows[:100], rows[100:-15], rows[-15:])):
             pq.write_table(as_arrow(kind.spec, part), landing / f"{number}.parquet")
         feed = read_feed(spark, str(landing), kind.spec, files_per_batch=1)
-        extra = [Inputs(spark, awkward_dir).calendar()] if kind is live_tables.LatestRisk else []
+        extra = [Inputs(spark, awkward_dir).calendar] if kind is live_tables.LatestRisk else []
         dying, resumed = (kind(spark, str(root), *extra) for _ in range(2))
 
         def apply_and_die(batch, batch_id):
@@ -63,6 +85,59 @@ def test_a_resumed_stream_neither_loses_nor_doubles_rows(kind, interrupted, awkw
     assert_same_rows(interrupted[kind].result(), defined(DEFINITIONS[kind], awkward_dir))
 
 
+@pytest.fixture(scope="module")
+def grown(request, spark, tmp_path_factory):
+    """Each job's result and its definition, after each of three files has landed."""
+    root = tmp_path_factory.mktemp("growing")
+
+    def run(job):
+        kind, tables = REPLAYS[job], awkward_tables()
+        folder = root / kind.name
+        landing = folder / f"{kind.spec.name}.parquet"
+        landing.mkdir(parents=True)
+        for spec in (spec for spec in RAW_TABLES if spec is not kind.spec):
+            pq.write_table(as_arrow(spec, tables[spec.name]), folder / f"{spec.name}.parquet")
+        outcomes = []
+        for number in range(3):
+            part = as_arrow(kind.spec, tables[kind.spec.name][number::3])
+            pq.write_table(part, landing / f"{number}.parquet")
+            result = job(spark, str(folder), str(folder / "out"), replay=Replay(spans=1)).toArrow()
+            outcomes.append((result, defined(DEFINITIONS[kind], str(folder))))
+        return outcomes
+
+    with started_ahead(request, "job", run) as running:
+        yield running
+
+
+@pytest.mark.parametrize("job", REPLAYS)
+def test_a_replay_goes_on_as_files_land(job, grown):
+    for result, expected in grown[job].result():
+        assert_same_rows(result, expected)
+
+
+def test_a_snapshot_counts_once_its_benchmark_bar_lands(spark, tmp_path):
+    dates = weekdays(month(0), 40)
+    balances = account("a", dates, [100.0 + n % 7 for n in range(40)])
+    bars = [bar("SPY", day, 50.0 + n % 5) for n, day in enumerate(dates)]
+    folder = write_tables(tmp_path / "in", portfolio_snapshots=balances, market_data=bars[:35])
+    assert replays.stream_latest_risk(spark, folder, str(tmp_path)).first().date == dates[34]
+    pq.write_table(as_arrow(MARKET, bars), tmp_path / "in" / "market_data.parquet")
+    resumed = replays.stream_latest_risk(spark, folder, str(tmp_path))
+    assert resumed.first().date == dates[-1]
+    assert_same_rows(resumed, defined("latest_risk", folder))
+
+
+def test_a_small_batch_adds_a_few_rows_and_rewrites_no_file(spark, tmp_path):
+    spells = live_tables.TradingSpells(spark, str(tmp_path), buckets=4)
+    everyone = [snapshot(f"user {n}", month(n % 3), num_trades_today=1) for n in range(60)]
+    spells.apply(frame(spark, SNAPSHOTS, everyone), 0)
+    before = stamps(tmp_path)
+    spells.apply(frame(spark, SNAPSHOTS, [snapshot("user 7", month(2), num_trades_today=1)]), 1)
+    assert before.items() < stamps(tmp_path).items()
+    added = stamps(tmp_path).keys() - before.keys()
+    assert [pq.read_metadata(file).num_rows for file in added] == [1, 1]
+
+
 def test_a_correction_withdraws_the_next_alert_across_a_long_gap(spark, tmp_path):
     alerts = live_tables.DepositAlerts(spark, str(tmp_path))
     first, second, third = date(2022, 1, 31), date(2022, 5, 9), date(2022, 9, 1)
@@ -93,7 +168,8 @@ def test_late_and_corrected_trades_join_and_split_spells(spark, tmp_path):
 def test_a_relabelling_replaces_the_moves_on_both_sides(spark, tmp_path):
     moves = live_tables.ArchetypeMoves(spark, str(tmp_path))
     moves.apply(frame(spark, STATES, path_of("a", *["casual"] * 4)), 0)
-    moves.apply(frame(spark, STATES, [label("a", month(1), "active", **CORRECTED)]), 1)
+    for _ in range(2):
+        moves.apply(frame(spark, STATES, [label("a", month(1), "active", **CORRECTED)]), 1)
     assert sorted(moves.read().collect()) == [
         (month(1), "casual", "active", 1),
         (month(2), "active", "casual", 1),
@@ -102,14 +178,13 @@ def test_a_relabelling_replaces_the_moves_on_both_sides(spark, tmp_path):
 
 
 def test_compaction_drops_superseded_rows_from_the_history(spark, tmp_path):
-    history = History(spark, str(tmp_path / "log"), SNAPSHOTS, ["aum"])
-    versions = [snapshot("a", month(0), 2.0, **CORRECTED), *[snapshot("a", month(0), 9.0)] * 2]
+    history = ChangeLog.of_feed(spark, str(tmp_path / "log"), SNAPSHOTS, ["aum"], compact_every=3)
     sizes = []
-    for batch_id, version in enumerate(versions, start=BATCHES_PER_COMPACTION - 3):
-        history.record(frame(spark, SNAPSHOTS, [version]), batch_id)
-        sizes.append(history.log.read().count())
+    for row in [snapshot("a", month(0), 2.0, **CORRECTED), *[snapshot("a", month(0), 9.0)] * 2]:
+        history.upsert(frame(spark, SNAPSHOTS, [row]))
+        sizes.append(history.stored.read().count())
     assert sizes == [1, 2, 1]
-    assert history.of_months([str(month(0))]).first().aum == 2.0
+    assert history.read().first().aum == 2.0
 
 
 def test_invalid_rows_are_quarantined_once(spark, tmp_path):
@@ -121,11 +196,11 @@ def test_invalid_rows_are_quarantined_once(spark, tmp_path):
     assert snapshots.read().isEmpty()
 
 
-def replayed_batches(spark, data_dir, work_dir) -> list[list]:
+def replayed_batches(spark, data_dir, work_dir, replay=REPLAY) -> list[list]:
     """The arrival times in each batch of a replay of the labels."""
     batches = []
     query = (
-        replay_table(spark, data_dir, STATES, str(work_dir / "spans"))
+        replay_table(spark, data_dir, STATES, str(work_dir / "spans"), replay)
         .writeStream.option("checkpointLocation", str(work_dir / "checkpoint"))
         .foreachBatch(lambda batch, _: batches.append([row.received_at for row in batch.collect()]))
     )
@@ -138,14 +213,27 @@ def test_a_single_file_is_replayed_in_order_of_arrival(spark, awkward_dir, tmp_p
     assert max(first) < min(second) and max(second) < min(third)
 
 
-def test_a_table_of_many_files_is_replayed_where_it_lies(spark, tmp_path):
+def test_without_spans_a_table_is_replayed_where_it_lies(spark, tmp_path):
     labels = frame(spark, STATES, path_of("a", *["casual"] * 12))
     write_table(labels.repartitionByRange(6, "month"), str(tmp_path), STATES.name)
-    assert [len(batch) for batch in replayed_batches(spark, str(tmp_path), tmp_path)] == [4, 4, 4]
-    assert not (tmp_path / "spans").exists()
+    landed = stamps(tmp_path)
+    in_place = Replay(spans=None, batch_bytes=2 * max(file.stat().st_size for file in landed))
+    batches = replayed_batches(spark, str(tmp_path), tmp_path, in_place)
+    assert [len(batch) for batch in batches] == [4, 4, 4]
+    assert stamps(tmp_path) == landed
+    with pytest.raises(ValueError, match="can't go on with"):
+        replayed_batches(spark, str(tmp_path), tmp_path)
 
 
 def test_replaying_into_the_same_folder_counts_nothing_twice(spark, awkward_dir, tmp_path):
-    stream_feed_quality(spark, awkward_dir, str(tmp_path))
-    again = stream_feed_quality(spark, awkward_dir, str(tmp_path))
+    replays.stream_feed_quality(spark, awkward_dir, str(tmp_path))
+    again = replays.stream_feed_quality(spark, awkward_dir, str(tmp_path))
     assert_same_rows(again, defined("feed_quality", awkward_dir))
+
+
+def test_a_rewritten_file_delivers_only_its_new_rows(spark, tmp_path):
+    rows = account("a", days(month(0), 6), [1.0] * 6)
+    for landed in (rows[:4], rows + rows[:1]):
+        folder = write_tables(tmp_path / "in", portfolio_snapshots=landed)
+        result = replays.stream_feed_quality(spark, folder, str(tmp_path))
+        assert_same_rows(result, defined("feed_quality", folder))
