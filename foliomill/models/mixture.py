@@ -23,9 +23,10 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 MIN_VARIANCE = 1e-3
 # A fit ends when a step gains less log-likelihood per point than this.
 TOLERANCE = 1e-3
-MAX_STEPS = 100
-# Starting centres are picked among this many points; every step then uses all points.
-START_CANDIDATES = 256
+MAX_STEPS = 1000
+# The passes over all points in which k-means|| draws its seeds, and the seeds drawn in each.
+SEEDING_PASSES = 3
+SEEDS_PER_PASS = 32
 START_VARIANCE = 0.25
 
 
@@ -95,29 +96,52 @@ def fit_mixtures(points: DataFrame, sizes: Sequence[int], seed: int) -> list[tup
                 running[k] = mixture.maximization(sums)
             fitted[k] = mixture, log_likelihood
         if not running:
-            break
-    return [fitted[k] for k in sizes]
+            return [fitted[k] for k in sizes]
+    raise ArithmeticError(f"Mixtures of sizes {list(running)} did not settle in {MAX_STEPS} steps")
 
 
 def _starting_centres(points: DataFrame, k: int, seed: int) -> np.ndarray:
-    """Greedily pick the points that most reduce the others' distance to their nearest pick."""
-    shuffled = points.orderBy(F.xxhash64(F.lit(seed), *[F.round(c, 6) for c in points.columns]))
-    candidates = np.array(shuffled.limit(START_CANDIDATES).collect())
+    """Greedily pick the clusters that most reduce all points' distance to their nearest pick.
+
+    The clusters come from k-means|| (Bahmani et al., 2012): every point may be drawn as a seed, the
+    likelier the further it lies from those so far, and then joins its nearest. A cluster weighs as
+    much as it has members, so a block of identical accounts counts in full.
+    """
+    seeds = np.zeros((1, len(points.columns)))
+    for number in range(SEEDING_PASSES):
+        priority = F.try_divide("distance", -F.log1p(-F.rand(seed + number)))
+        drawn = _with_nearest(points, seeds).withColumn("priority", priority)
+        best = drawn.orderBy(F.desc("priority")).limit(SEEDS_PER_PASS).select(*points.columns)
+        seeds = np.vstack([seeds, best.collect()])
+    clusters = _with_nearest(points, seeds).groupBy("nearest")
+    summary = np.array(sorted(clusters.agg(F.count("*"), *map(F.avg, points.columns)).collect()))
+    members, candidates = summary[:, 1], summary[:, 2:]
     distances = np.linalg.norm(candidates[:, None] - candidates[None, :], axis=2)
     nearest, picks = np.full(len(candidates), np.inf), []
     for _ in range(k):
-        picks.append(np.square(np.minimum(distances, nearest)).sum(axis=1).argmin())
+        picks.append((np.square(np.minimum(distances, nearest)) @ members).argmin())
         nearest = np.minimum(nearest, distances[picks[-1]])
     return candidates[picks]
 
 
+def _with_nearest(points: DataFrame, seeds: np.ndarray) -> DataFrame:
+    """Add the number of the ``nearest`` seed, and the squared ``distance`` to it."""
+
+    def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            squares = np.square(np.column_stack(batch.columns)[:, None] - seeds).sum(axis=2)
+            located = batch.append_column("nearest", squares.argmin(axis=1))
+            yield located.append_column("distance", squares.min(axis=1))
+
+    return points.mapInArrow(locate, f"{points.schema.toDDL()}, nearest bigint, distance double")
+
+
 def _expectations(points: DataFrame, mixtures: dict[int, Mixture]) -> dict[int, np.ndarray]:
-    """The ``expectation`` sums of all points. Each task reports one short row per mixture."""
+    """The ``expectation`` sums of all points. Spark adds up those of the tasks."""
     per_task = points.mapInArrow(partial(_sum_task, mixtures), "k bigint, sums array<double>")
-    totals = dict.fromkeys(mixtures, 0.0)
-    for k, sums in per_task.collect():
-        totals[k] += np.array(sums)
-    return totals
+    terms = per_task.select("k", F.posexplode("sums"))
+    totals = sorted(terms.groupBy("k", "pos").sum("col").collect())
+    return {k: np.array([total for size, _, total in totals if size == k]) for k in mixtures}
 
 
 def _sum_task(

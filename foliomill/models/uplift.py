@@ -1,5 +1,6 @@
 """Uplift by a T-learner: one outcome model per intervention type, compared with the control's."""
 
+from collections.abc import Collection
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
@@ -11,16 +12,17 @@ from foliomill.operators.experiments import CONTROL, gain_table
 from foliomill.sources.scratch import materialize
 
 MIN_EXAMPLES = 20
-# A treatment is only recommended if it was tried on this share of the control's examples. Stray
-# spellings in the log get a model too, and their noisy effects would often come out on top.
-MIN_SHARE_TO_RECOMMEND = 0.05
+# Every type costs an ensemble. More than this points to a broken log rather than an experiment.
+MAX_TYPES = 100
 
 
 def fit_uplift(examples: DataFrame, terms: BoostingTerms = BOOSTING) -> Ensembles:
     """Fit each type that has enough examples; none at all if the control hasn't."""
     kind = F.col("intervention_type")
     frequent = examples.groupBy(kind).count().where(F.col("count") >= MIN_EXAMPLES)
-    arms = sorted(row.intervention_type for row in frequent.collect())
+    arms = sorted(row.intervention_type for row in frequent.take(MAX_TYPES + 1))
+    if len(arms) > MAX_TYPES:
+        raise ValueError(f"The log has more than {MAX_TYPES} intervention types to fit")
     labelled = examples.withColumnRenamed("outcome", "label")
     by_arm = {arm: labelled.where(kind == arm) for arm in arms if CONTROL in arms}
     return Ensembles.fit(examples.sparkSession, by_arm, ["intervention_id"], terms)
@@ -31,10 +33,14 @@ def predict_uplift(models: Ensembles, rows: DataFrame) -> DataFrame:
     return _with_effects(models, rows).select("*", F.inline("effects")).drop("effects")
 
 
-def recommend(models: Ensembles, rows: DataFrame) -> DataFrame:
-    """Add the ``best_intervention`` and its ``expected_uplift``; the control if nothing helps."""
-    enough = MIN_SHARE_TO_RECOMMEND * models.n_rows.get(CONTROL, 0)
-    tried = {name: model for name, model in models.models.items() if models.n_rows[name] >= enough}
+def recommend(models: Ensembles, rows: DataFrame, eligible: Collection[str] = ()) -> DataFrame:
+    """Add the ``best_intervention`` and its ``expected_uplift``; the control if nothing helps.
+
+    Every fitted treatment competes, unless ``eligible`` names some, for instance to leave out a
+    misspelling that the log holds often enough to have a model.
+    """
+    names = {CONTROL, *(eligible or models.models)}
+    tried = {name: model for name, model in models.models.items() if name in names}
     best = F.array_max("effects")
     helps = best["cate"] > 0
     return _with_effects(replace(models, models=tried), rows).select(

@@ -1,10 +1,14 @@
 """Where fitted models are kept: one folder per model in the artifact folder."""
 
+from typing import TypeVar
+
 from pyspark.sql import SparkSession
 
 from foliomill.sources import files
 from foliomill.sources.scratch import new_folder
 
+Model = TypeVar("Model")
+
 
 def card_path(artifact_dir: str, model: str) -> str:
     """The document with a model's parameters, metrics and the fingerprint of its training data."""
@@ -17,3 +21,12 @@ def model_folder(spark: SparkSession, artifact_dir: str | None, model: str) -> s
     if files.exists(spark, card_path(artifact_dir, model)):
         files.write_json(spark, card_path(artifact_dir, model), {})
     return files.join(artifact_dir, model)
+
+
+def saved_model(
+    spark: SparkSession, artifact_dir: str | None, model: str, kind: type[Model]
+) -> Model | None:
+    """The model of that name in ``artifact_dir``, or None if none was saved there."""
+    if artifact_dir and files.read_json(spark, files.join(artifact_dir, model, "model.json")):
+        return kind.load(spark, files.join(artifact_dir, model))
+    return None

@@ -9,8 +9,9 @@ from foliomill.models.attributions import explain_revenue, with_importance
 from foliomill.models.revenue import RevenueModel, forecast_errors, revenue_examples
 from foliomill.operators.matrix import attach_labels
 from foliomill.plans.inputs import Inputs
-from foliomill.plans.modeling.artifacts import model_folder
-from foliomill.sources.scratch import materialize
+from foliomill.plans.modeling.artifacts import model_folder, saved_model
+from foliomill.sources.files import join
+from foliomill.sources.scratch import materialize, new_folder
 
 
 def boosted_ltv_forecast(
@@ -21,7 +22,8 @@ def boosted_ltv_forecast(
     boosting: BoostingTerms = BOOSTING,
 ) -> DataFrame:
     """Fit and save a model per horizon, and give each user-month's actual and predicted revenue."""
-    examples, model = _fit(Inputs(spark, data_dir), fees, boosting)
+    examples = _examples(Inputs(spark, data_dir), fees)
+    model = RevenueModel.fit(examples, fees.horizons, boosting)
     model.save(spark, model_folder(spark, artifact_dir, "revenue"))
     values = [f"{kind}_{horizon}" for kind in ("actual", "predicted") for horizon in fees.horizons]
     return model.predict(examples).select(*USER_MONTH, "holdout", *values)
@@ -33,10 +35,16 @@ def ltv_forecast_errors(
     horizon: int = 12,
     fees: FeeTerms = FEES,
     boosting: BoostingTerms = BOOSTING,
+    artifact_dir: str | None = None,
 ) -> DataFrame:
-    """The errors of one horizon's forecast on held-out users, per archetype."""
+    """The errors of one horizon's forecast on held-out users, per archetype.
+
+    The model saved in ``artifact_dir`` is judged if there is one, and otherwise a new fit.
+    """
     inputs = Inputs(spark, data_dir)
-    examples, model = _fit(inputs, replace(fees, horizons=(horizon,)), boosting)
+    examples = _examples(inputs, replace(fees, horizons=(horizon,)))
+    model = saved_model(spark, artifact_dir, "revenue", RevenueModel)
+    model = model or RevenueModel.fit(examples, (horizon,), boosting)
     return forecast_errors(attach_labels(model.predict(examples), inputs.states()), horizon)
 
 
@@ -47,13 +55,17 @@ def ltv_attributions(
     fees: FeeTerms = FEES,
     boosting: BoostingTerms = BOOSTING,
 ) -> DataFrame:
-    """Each predictor's Shapley contribution to every forecast, and its rank over all of them."""
-    examples, model = _fit(Inputs(spark, data_dir), fees, boosting)
-    folder = model_folder(spark, artifact_dir, "revenue")
-    model.save(spark, folder)
-    return with_importance(explain_revenue(model, folder, examples))
+    """Each predictor's Shapley contribution to every forecast, and its rank over all of them.
+
+    The model saved in ``artifact_dir`` is explained as it is. One is fitted only if there is none.
+    """
+    artifact_dir = artifact_dir or new_folder(spark, "models")
+    examples = _examples(Inputs(spark, data_dir), fees)
+    if (model := saved_model(spark, artifact_dir, "revenue", RevenueModel)) is None:
+        model = RevenueModel.fit(examples, fees.horizons, boosting)
+        model.save(spark, model_folder(spark, artifact_dir, "revenue"))
+    return with_importance(explain_revenue(model, join(artifact_dir, "revenue"), examples))
 
 
-def _fit(inputs: Inputs, fees: FeeTerms, boosting: BoostingTerms) -> tuple[DataFrame, RevenueModel]:
-    examples = materialize(revenue_examples(inputs.features(), fees))
-    return examples, RevenueModel.fit(examples, fees.horizons, boosting)
+def _examples(inputs: Inputs, fees: FeeTerms) -> DataFrame:
+    return materialize(revenue_examples(inputs.features(), fees))

@@ -7,7 +7,7 @@ from foliomill.models import logit
 from foliomill.models.cox import CoxModel
 from foliomill.operators.survival import churn_durations
 from foliomill.plans.inputs import Inputs
-from foliomill.plans.modeling.artifacts import model_folder
+from foliomill.plans.modeling.artifacts import model_folder, saved_model
 from foliomill.sources.scratch import materialize
 
 
@@ -21,12 +21,15 @@ def cox_churn_model(
     return model.coefficient_table(spark)
 
 
-def cox_churn_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each remaining user's 30-day and 90-day churn risk under the Cox model."""
+def cox_churn_scores(
+    spark: SparkSession, data_dir: str, artifact_dir: str | None = None
+) -> DataFrame:
+    """Each remaining user's 30-day and 90-day churn risk under the saved Cox model or a new one."""
     inputs = Inputs(spark, data_dir)
     features = materialize(inputs.account_months())
     durations = materialize(churn_durations(inputs.states()))
-    return CoxModel.fit(features, durations).predict(features, durations)
+    saved = saved_model(spark, artifact_dir, "survival", CoxModel)
+    return (saved or CoxModel.fit(features, durations)).predict(features, durations)
 
 
 def transition_logit(

@@ -44,8 +44,8 @@ def score_all_users(
     The saved models are used as they are; training runs only if one is absent. A user without a
     label for their latest month is scored as the commonest archetype of their segment, and marked
     ``archetype_inferred``. Churn risks are null once a user has churned, and the upgrade
-    propensity unless they are casual or active. The best intervention is ``control`` if none is
-    expected to help.
+    propensity unless they are casual or active. The best intervention is chosen among all fitted
+    ones, or the ``eligible_interventions`` of the settings; it is ``control`` if none would help.
     """
     settings = settings or Settings.load(new_folder(spark, "scoring"))
     artifacts = settings.model_artifacts_dir
@@ -63,7 +63,7 @@ def score_all_users(
     scored = logit.predict_transitions(models["transition"], scored)
     scored = logit.predict_upgrades(models["upgrade"], scored)
     scored = models["revenue"].predict(scored)
-    scored = recommend(models["uplift"], scored)
+    scored = recommend(models["uplift"], scored, settings.eligible_interventions)
 
     can_upgrade = F.col("archetype").isin(*UPGRADABLE_ARCHETYPES)
     scores = scored.select(

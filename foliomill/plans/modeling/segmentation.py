@@ -6,7 +6,7 @@ from foliomill.domain import USER_MONTH
 from foliomill.models.segments import SegmentModel, label_agreement
 from foliomill.operators.versions import latest_month
 from foliomill.plans.inputs import Inputs
-from foliomill.plans.modeling.artifacts import model_folder
+from foliomill.plans.modeling.artifacts import model_folder, saved_model
 from foliomill.sources.scratch import materialize
 
 
@@ -23,10 +23,14 @@ def gmm_model_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     return SegmentModel.fit(_latest_months(spark, data_dir)).selection_table(spark)
 
 
-def segment_label_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The confusion table of the learnt segments against the true archetypes."""
+def segment_label_agreement(
+    spark: SparkSession, data_dir: str, artifact_dir: str | None = None
+) -> DataFrame:
+    """The confusion table of the saved or newly learnt segments against the true archetypes."""
     users = _latest_months(spark, data_dir)
-    return label_agreement(SegmentModel.fit(users).predict(users), Inputs(spark, data_dir).states())
+    saved = saved_model(spark, artifact_dir, "segmentation", SegmentModel)
+    segments = (saved or SegmentModel.fit(users)).predict(users)
+    return label_agreement(segments, Inputs(spark, data_dir).states())
 
 
 def _latest_months(spark: SparkSession, data_dir: str) -> DataFrame:

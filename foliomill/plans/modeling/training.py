@@ -15,7 +15,7 @@ from foliomill.models.training import is_holdout_user
 from foliomill.operators.experiments import uplift_examples
 from foliomill.operators.matrix import attach_labels
 from foliomill.operators.survival import churn_durations
-from foliomill.operators.versions import latest_month
+from foliomill.operators.versions import fingerprint, latest_month
 from foliomill.plans.features.table import feature_matrix, feature_table, read_features
 from foliomill.plans.inputs import Inputs
 from foliomill.plans.modeling.artifacts import card_path, model_folder
@@ -91,7 +91,7 @@ class _Trainer:
             "revenue": (self.revenue, boosting | pricing),
             "uplift": (self.uplift, boosting),
         }
-        data = [_fingerprint(table) for table in (self.features, self.states, self.interventions)]
+        data = [fingerprint(table) for table in (self.features, self.states, self.interventions)]
 
         def card_of(model: str) -> dict:
             train, parameters = stages[model]
@@ -151,7 +151,8 @@ class _Trainer:
         scored = held_out.selectExpr("propensity", "double(became_high_value) AS label").dropna()
         auc = None
         if scored.select("label").distinct().count() == 2:
-            auc = BinaryClassificationEvaluator(rawPredictionCol="propensity").evaluate(scored)
+            exact = BinaryClassificationEvaluator(rawPredictionCol="propensity", numBins=0)
+            auc = exact.evaluate(scored)
         return {"training_rows": model.n_rows, "holdout_auc": auc}
 
     def revenue(self, folder: str) -> Metrics:
@@ -169,19 +170,15 @@ class _Trainer:
         return metrics
 
     def uplift(self, folder: str) -> Metrics:
+        """What is saved has learnt from everyone. A second fit without the holdout is judged."""
         examples = materialize(uplift_examples(self.interventions, self.features))
-        models = uplift.fit_uplift(examples.where(~is_holdout_user()), self.settings.boosting)
+        subsets = examples, examples.where(~is_holdout_user())
+        fits = [partial(uplift.fit_uplift, rows, self.settings.boosting) for rows in subsets]
+        models, judged = run_together(self.spark, fits)
         models.save(self.spark, folder)
         metrics = {f"training_rows:{arm}": n for arm, n in models.n_rows.items()}
-        gains = uplift.evaluate_uplift(models, examples.where(is_holdout_user()))
+        gains = uplift.evaluate_uplift(judged, examples.where(is_holdout_user()))
         for fifth in sorted(gains.collect()):
             name = f"holdout_effect_quintile_{fifth.quintile}:{fifth.intervention_type}"
             metrics[name] = fifth.observed_effect
         return metrics
-
-
-def _fingerprint(table: DataFrame) -> str:
-    """A digest of a table's rows that doesn't depend on their order."""
-    row_hash = F.xxhash64(*table.columns).cast("decimal(20, 0)")
-    count, total = table.agg(F.count("*"), F.sum(row_hash)).first()
-    return f"{count}:{total}"

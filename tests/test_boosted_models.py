@@ -1,5 +1,6 @@
 """Revenue forecasts, their explanations and uplift. The ensembles are small, to fit quickly."""
 
+from dataclasses import replace
 from functools import partial
 
 import numpy as np
@@ -16,7 +17,7 @@ from foliomill.plans.modeling import forecasts, outreach
 from foliomill.session import run_together
 from foliomill.sources.scratch import small_table
 from tests.compare import as_pandas, assert_same_rows, defined
-from tests.rows import month, snapshot, write_tables
+from tests.rows import month, snapshot, stamps, write_tables
 
 SMALL = BoostingTerms(trees=12, learning_rate=0.2)
 
@@ -48,7 +49,7 @@ def test_forecasts_beat_a_constant_on_held_out_users(forecast, horizon):
     assert predicted[~held].sum() == approx(actual[~held].sum())
     assert actual[held].rank().corr(predicted[held].rank()) > 0.6
     baseline_error = (actual[held] - actual[~held].mean()).abs().mean()
-    assert (actual - predicted)[held].abs().mean() < (0.5 if horizon == 12 else 1) * baseline_error
+    assert (actual - predicted)[held].abs().mean() < {12: 0.5, 24: 0.7}[horizon] * baseline_error
 
 
 def test_the_error_table_describes_that_forecast(larger_dir, results, forecast):
@@ -67,7 +68,8 @@ def test_the_error_table_describes_that_forecast(larger_dir, results, forecast):
 
 
 def test_targets_saved_models_and_explanations_agree(spark, awkward_dir, tmp_path):
-    result = forecasts.boosted_ltv_forecast(spark, awkward_dir, str(tmp_path), boosting=SMALL)
+    small_leaves = replace(SMALL, min_leaf_rows=3)
+    result = forecasts.boosted_ltv_forecast(spark, awkward_dir, str(tmp_path), boosting=small_leaves)
     targets = defined("future_revenue", awkward_dir)
     assert_same_rows(result.select(*targets.column_names), targets)
 
@@ -76,7 +78,9 @@ def test_targets_saved_models_and_explanations_agree(spark, awkward_dir, tmp_pat
     reloaded = model.predict(Inputs(spark, awkward_dir).features())
     assert_same_rows(reloaded.select(*predictions.columns), predictions)
 
-    rows = as_pandas(forecasts.ltv_attributions(spark, awkward_dir, boosting=SMALL))
+    saved = stamps(tmp_path)
+    rows = as_pandas(forecasts.ltv_attributions(spark, awkward_dir, str(tmp_path)))
+    assert stamps(tmp_path) == saved
     assert len(rows) == targets.num_rows * 2 * len(PREDICTORS)
     yearly = rows[rows.horizon == 12]
     parts = yearly.groupby(["user_id", "month"])
@@ -133,18 +137,22 @@ def test_without_enough_controls_there_is_no_uplift(spark):
     assert uplift.predict_uplift(uplift.fit_uplift(examples, SMALL), examples).isEmpty()
 
 
-def test_only_well_tried_treatments_that_help_are_recommended(spark):
+def test_the_best_eligible_treatment_is_recommended_however_small_its_arm(spark):
     examples = spark.range(1_020).selectExpr(
         "id AS intervention_id",
-        "element_at(array('control', 'call', 'typo'), int(id / 500) + 1) AS intervention_type",
+        "element_at(array('control', 'call', 'visit'), int(id / 500) + 1) AS intervention_type",
         "CASE WHEN id < 500 THEN 1D WHEN id < 1000 THEN 4 * (id % 2) ELSE 99 END AS outcome",
         *[f"double(id % 2) AS {name}" for name in PREDICTORS],
     )
     models = uplift.fit_uplift(examples, BoostingTerms(trees=1))
-    assert set(models.models) == {"control", "call", "typo"}
-    advice = uplift.recommend(models, examples)
-    choices = advice.select("hhi", "best_intervention", "expected_uplift").distinct()
-    assert sorted(choices.collect()) == [(0, "control", 0), (1, "call", 3)]
+    assert {model.getMinInstancesPerNode() for model in models.models.values()} == {20}
+
+    def choices(*eligible: str) -> list:
+        advice = uplift.recommend(models, examples, eligible)
+        return sorted(set(advice.select("hhi", "best_intervention", "expected_uplift").collect()))
+
+    assert choices() == [(0, "visit", 98), (1, "visit", 98)]
+    assert choices("call") == [(0, "control", 0), (1, "call", 3)]
 
 
 def test_the_gain_table_breaks_ties_by_id(spark):

@@ -49,6 +49,17 @@ def test_planted_clusters_are_found(spark, tmp_path):
     assert_same_rows(*[m.predict(users).drop("probabilities") for m in (reloaded, model)])
 
 
+@pytest.mark.parametrize("seed", [1, 2])
+def test_a_block_of_identical_accounts_gets_its_own_segment(spark, seed):
+    lively = np.random.default_rng(seed).normal([1, 1, 9, 2], 1, size=(1_800, 4))
+    dormant = np.tile([1.0, 1.0, 7.0, 0.0], (1_200, 1))
+    users = as_users(spark, np.vstack([lively, dormant]))
+    model = SegmentModel.fit(users, max_segments=3, seed=seed)
+    segments = as_pandas(model.predict(users)).sort_values("user_id").segment
+    assert segments[1_800:].nunique() == 1
+    assert (segments[:1_800] == segments.iloc[-1]).mean() < 0.01
+
+
 @pytest.mark.parametrize("points", [np.ones((1, 4)), np.ones((9, 4)), np.eye(4)[:3]])
 def test_too_few_or_identical_users_still_fit(spark, points):
     users = as_users(spark, points)

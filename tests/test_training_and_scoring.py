@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from foliomill.models import logit, uplift
+from foliomill.models.boosting import Ensembles
 from foliomill.plans.modeling.outlook import cox_churn_scores
 from foliomill.plans.modeling.scoring import MODEL_TYPES, score_all_users
 from foliomill.plans.modeling.training import train_all_models
@@ -41,6 +42,18 @@ def test_every_model_is_saved_with_parameters_and_metrics(cards, settings):
     assert card["metrics"]["holdout_mae_12"] < card["metrics"]["holdout_baseline_mae_12"]
 
 
+def test_the_saved_uplift_model_is_what_its_card_says(spark, sample_dir, settings, cards):
+    folder = Path(settings.model_artifacts_dir, "uplift")
+    saved, card = Ensembles.load(spark, str(folder)), json.loads((folder / "card.json").read_text())
+    for model in saved.models.values():
+        assert model.getMinInstancesPerNode() == card["parameters"]["min_leaf_rows"]
+        assert model.getNumTrees == card["parameters"]["trees"]
+    assignments = as_pandas(defined("measured_assignments", sample_dir))
+    examples = assignments.merge(as_pandas(defined("portfolio_features", sample_dir)))
+    counts = examples.intervention_type.value_counts()
+    assert saved.n_rows == counts[counts >= uplift.MIN_EXAMPLES].to_dict()
+
+
 def test_scoring_uses_the_saved_models(spark, sample_dir, settings, cards):
     before = saved_at(settings)
     table = score_all_users(spark, sample_dir, settings)
