@@ -41,6 +41,7 @@ from foliomill.sources.scratch import materialize
 BLOCK_BYTES = 2 * MB
 BLOCKS_PER_SHARD = 3
 HASH_BITS = 56
+SIZE_CLASS_RATIO = 1.1
 SUFFIX_FILTER_DEPTH = 2
 
 
@@ -87,12 +88,12 @@ def near_duplicates(
 def drop_near_duplicates(
     docs: DataFrame, similarity: Similarity = Similarity(), block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
-    """The rows that ``near_duplicates`` keeps, with all their columns. A repeated one stays once."""
+    """The rows that ``near_duplicates`` keeps, with all columns. A repeated one stays once."""
     kept = _groups(docs, similarity, block_bytes).where("kept").select("identity").distinct()
     rows = docs.select(_identity().alias("identity"), packed(docs.columns))
     rows = rows.withColumn("tie_break", F.xxhash64(F.col("row").cast("string")))
     once = latest_versions(rows, ["identity"], ["tie_break"])
-    return once.join(kept, "identity", "left_semi").select("row.*")
+    return once.join(kept, "identity").select("row.*")
 
 
 def similar_pairs(
@@ -193,7 +194,7 @@ def _ordered_sets(docs: DataFrame, similarity: Similarity, block_bytes: int) ->
         shingles = commonness << HASH_BITS | (hashes[kept] >> (64 - HASH_BITS)).astype(np.int64)
         digests = [sha256_of(text.as_buffer()).digest() for text in rows["text"]]
         shared = list_column(*sorted_sets(shingles, kept.searchsorted(offsets)))
-        return pa.table({"digest": digests, "size": sizes, "in_prefix": in_prefix, "shared": shared})
+        return pa.table(dict(digest=digests, size=sizes, in_prefix=in_prefix, shared=shared))
 
     blocks = Blocks.of(docs.select(whole_text()), block_bytes)
     frequencies = blocks.totals(tally, BLOCKS_PER_SHARD, at_least=2, key_type=np.uint32)
@@ -213,14 +214,12 @@ def _postings(sets: DataFrame) -> DataFrame:
 def _components(sets: DataFrame, similarity: Similarity) -> DataFrame:
     """Join in two steps, so that the members of a family are never paired with one another.
 
-    First each set meets only the leader of each of its shingles, the set in which that shingle
-    comes earliest. Those links connect nearly everything. Then all pairs that share a shingle and
-    are still apart are tried, which needs one of them to be outside the shingle's main component.
+    First each set meets only the leaders of its shingles. Those links connect nearly everything.
+    Then all pairs that share a shingle and are still apart are tried, which needs one of them to be
+    outside the shingle's main component.
     """
     postings = _postings(sets)
-    earliest = F.max(F.struct(F.col("rest") / F.col("size"), "node", "size", "rest")).alias("best")
-    leaders = materialize(postings.groupBy("shingle").agg(earliest).select("shingle", "best.*"))
-    tried = settle(_candidates(postings, leaders, similarity, "node"))
+    tried = settle(_candidates(postings, materialize(_leaders(postings)), similarity, "node"))
     known = connected_components(settle(_verified(tried, sets, similarity)))
 
     placed = with_component(postings, known)
@@ -240,6 +239,16 @@ def _components(sets: DataFrame, similarity: Similarity) -> DataFrame:
     return connected_components(links.select("a", "b").union(known).distinct())
 
 
+def _leaders(postings: DataFrame) -> DataFrame:
+    """For each shingle and class of sizes, the posting of the set in which it comes earliest.
+
+    Without classes, an excerpt that is too short to link with a family could lead all its members.
+    """
+    size_class = F.floor(F.log(SIZE_CLASS_RATIO, "size"))
+    earliest = F.max(F.struct(F.col("rest") / F.col("size"), "node", "size", "rest")).alias("best")
+    return postings.groupBy("shingle", size_class).agg(earliest).select("shingle", "best.*")
+
+
 def _candidates(left: DataFrame, right: DataFrame, similarity: Similarity, apart: str) -> DataFrame:
     """The pairs ``a`` < ``b`` that meet on a shingle, differ in ``apart`` and pass the filters."""
     sizes, nodes = (F.col("x.size"), F.col("y.size")), (F.col("x.node"), F.col("y.node"))

@@ -52,6 +52,7 @@ def test_a_large_family_is_not_verified_pair_by_pair(spark, monkeypatch):
     random, verified, verify = Random(2), [], jaccard._verified
     original = prose(random, 200)
     texts = [f"{edited(random, original, 1)} {n}" for n in range(1_000)]
+    texts += [" ".join(original.split()[start : start + 110]) for start in (0, 90)]
 
     def recording(pairs, *arguments):
         verified.extend(pairs.collect())
@@ -59,7 +60,8 @@ def test_a_large_family_is_not_verified_pair_by_pair(spark, monkeypatch):
 
     monkeypatch.setattr(jaccard, "_verified", recording)
     found = jaccard.near_duplicates(documents(spark, enumerate(texts)))
-    assert set(found.select("component_id", "group_size").collect()) == {(0, 1_000)}
+    expected = {(0, 1_000), (1_000, 1), (1_001, 1)}
+    assert set(found.select("component_id", "group_size").collect()) == expected
     assert len(verified) == len(set(verified)) < 20 * len(texts)
 
 
