@@ -1,6 +1,7 @@
 """Connected components of a graph that stays on the executors."""
 
 from collections.abc import Iterable, Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -9,7 +10,8 @@ from pyspark.sql import functions as F
 
 from foliomill.functions.reshape import as_rows
 from foliomill.llm.arrays import MB, chunks
-from foliomill.sources.scratch import materialize
+from foliomill.sources.parquet import write_table
+from foliomill.sources.scratch import materialize, new_folder
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -19,9 +21,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     both ends of every link towards those, until only stars are left. Chains shorten geometrically.
     A hub costs one row per task in the aggregation, and adaptive execution splits it in the joins.
     """
-    a, b = F.col("a"), F.col("b")
-    while True:
-        edges = materialize(links.select("a", "b").mapInArrow(_contract, "a long, b long"))
+    a, b, folder = F.col("a"), F.col("b"), new_folder(links.sparkSession, "components")
+    for number in count():
+        # A checkpoint would carry the joins' size estimate along, whose digits triple every pass.
+        contracted = links.select("a", "b").mapInArrow(_contract, "a long, b long")
+        edges = write_table(contracted, folder, f"pass-{number}")
         neighbours = edges.select(F.explode(F.array(a, b)).alias("node"), "b").groupBy("node")
         labels = materialize(neighbours.agg(F.min(b).alias("component"), F.max(b).alias("highest")))
         if labels.where(F.col("component") < F.col("highest")).isEmpty():
