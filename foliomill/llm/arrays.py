@@ -10,6 +10,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.typing import DTypeLike
 
 MB = 2**20
 SPACE = 0x20
@@ -87,6 +88,11 @@ def binary_column(flat: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).cast(pa.binary())
 
 
+def flat_items(column: Texts, kind: DTypeLike) -> np.ndarray:
+    """The items of all rows of a ``binary_column``."""
+    return np.frombuffer(flat_bytes(column)[0], kind)
+
+
 def list_column(flat: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), flat)
 

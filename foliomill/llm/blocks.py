@@ -15,10 +15,11 @@ from numpy.typing import DTypeLike
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foliomill.llm.arrays import binary_column, flat_bytes, offsets_of, ranges, run_offsets
+from foliomill.llm.arrays import binary_column, flat_items, offsets_of, ranges, run_offsets
 from foliomill.sources.scratch import materialize
 
 BYTES_PER_ROW = 64
+ANSWERS = "block int, slots binary, values binary"
 RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 Arrays = Mapping[str, np.ndarray]
@@ -56,10 +57,11 @@ class Blocks:
         """Apply ``function`` to each block's rows, and to its rows of ``answers`` if given."""
         groups = self.rows.groupBy("block")
         if answers is None:
-            return groups.applyInArrow(function, schema)
+            return groups.applyInArrow(lambda rows: function(rows), schema)
         # The answers descend from these rows, and fresh aliases keep the two sides apart.
         answers = answers.select([F.col(name).alias(name) for name in answers.columns])
-        return groups.cogroup(answers.groupBy("block")).applyInArrow(function, schema)
+        both = groups.cogroup(answers.groupBy("block"))
+        return both.applyInArrow(lambda rows, received: function(rows, received), schema)
 
     def ask(
         self,
@@ -92,7 +94,7 @@ class Blocks:
 
         def reply(asked: pa.Table) -> pa.Table:
             counts = asked["count"].to_numpy()
-            arrays = {name: np.frombuffer(flat_bytes(asked[name])[0], fields[name]) for name in fields}
+            arrays = {name: flat_items(asked[name], kind) for name, kind in fields.items()}
             values = answer(**arrays).astype(np.int64)
             sent = np.flatnonzero(values)
             offsets = sent.searchsorted(offsets_of(counts))
@@ -105,9 +107,8 @@ class Blocks:
             return pa.table(columns).filter(np.diff(offsets) > 0)
 
         packed = ", ".join(f"{name} binary" for name in fields)
-        sender = (lambda rows: send(rows)) if earlier is None else lambda rows, got: send(rows, got)
-        questions = self.map(sender, f"shard int, block int, first int, count int, {packed}", earlier)
-        return questions.groupBy("shard").applyInArrow(reply, "block int, slots binary, values binary")
+        questions = self.map(send, f"shard int, block int, first int, count int, {packed}", earlier)
+        return questions.groupBy("shard").applyInArrow(reply, ANSWERS)
 
     def totals(
         self,
@@ -138,8 +139,7 @@ class Blocks:
 def read_answers(answers: pa.Table, n_questions: int) -> np.ndarray:
     """A block's answers in the order in which it posed the questions."""
     values = np.zeros(n_questions, np.int64)
-    slots = np.frombuffer(flat_bytes(answers["slots"])[0], np.uint32)
-    values[slots] = np.frombuffer(flat_bytes(answers["values"])[0], np.int64)
+    values[flat_items(answers["slots"], np.uint32)] = flat_items(answers["values"], np.int64)
     return values
 
 

@@ -101,12 +101,12 @@ def train_mixer(counters: np.ndarray, grams: np.ndarray, counts: np.ndarray, sta
     for at in range(0, len(grams), MINI_BATCH):
         batch = _Batch(counters, grams[at : at + MINI_BATCH], mixer, left_out=1)
         times = counts[at : at + MINI_BATCH, None]
-        error = times * _sigmoid(-batch.mixed)
-        by_order = [np.bincount(batch.gates.ravel(), (error * x).ravel(), GATES) for x in batch.odds]
+        error, gates = times * _sigmoid(-batch.mixed), batch.gates.ravel()
+        by_order = [np.bincount(gates, (error * odds).ravel(), GATES) for odds in batch.odds]
         error = times * _sigmoid(-batch.mixed - batch.correction) * batch.signs
         shares = np.stack([error * (1 - batch.beyond), error * batch.beyond])
-        knots = np.stack([batch.knots, batch.knots + 1])
-        ascent = np.concatenate([*by_order, np.bincount(knots.ravel(), shares.ravel(), 256 * KNOTS)])
+        knots = np.stack([batch.knots, batch.knots + 1]).ravel()
+        ascent = np.concatenate([*by_order, np.bincount(knots, shares.ravel(), len(corrections))])
         squares += ascent**2
         vector += rates * ascent / np.sqrt(squares)
     return mixer

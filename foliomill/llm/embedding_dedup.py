@@ -105,7 +105,9 @@ def _choose_pivots(points: DataFrame, threshold: float, index: PivotIndex) -> np
     return pivots[:count]
 
 
-def _search(points: DataFrame, pivots: np.ndarray, threshold: float, index: PivotIndex) -> DataFrame:
+def _search(
+    points: DataFrame, pivots: np.ndarray, threshold: float, index: PivotIndex
+) -> DataFrame:
     """For each linked ``node`` of each pair of slices, its ``n_links`` and ``root`` there."""
     length = min(index.signature, len(pivots))
     min_shared = min(index.min_shared, length)

@@ -21,6 +21,7 @@ from foliomill.llm.arrays import (
     binary_column,
     chunks,
     flat_bytes,
+    flat_items,
     lower_ascii,
     rows_of,
     run_offsets,
@@ -169,8 +170,8 @@ def _counters(grams: DataFrame) -> np.ndarray:
     def add_up(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros(width)
         for part in parts:
-            cells = np.frombuffer(flat_bytes(part["cells"])[0], np.int32)
-            sums += np.bincount(cells, np.frombuffer(flat_bytes(part["totals"])[0], np.int64), width)
+            cells = flat_items(part["cells"], np.int32)
+            sums += np.bincount(cells, flat_items(part["totals"], np.int64), width)
         yield pa.record_batch({"stripe": part["stripe"][:1], "sums": [sums.astype("f4").tobytes()]})
 
     parts = grams.mapInArrow(spread, "stripe int, cells binary, totals binary")

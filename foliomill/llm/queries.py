@@ -39,7 +39,8 @@ def severity_model(spark: SparkSession, data_dir: str) -> SeverityModel:
 
 def vocabulary(tokenizer_dir: str | None = None) -> bpe.Vocabulary:
     """The multilingual vocabulary in a folder, by default the one that ``TOKENIZER_DIR`` names."""
-    return bpe.Vocabulary.read(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANK_FILE))
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    return bpe.Vocabulary.read(os.path.join(folder, RANK_FILE))
 
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

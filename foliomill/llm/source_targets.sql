@@ -13,7 +13,8 @@ WITH sized AS (
     FROM sources
     WINDOW sooner AS (ORDER BY source_size / weight, source ROWS UNBOUNDED PRECEDING)
 ), targets AS (
-    SELECT source, source_size, least(2 * source_size, weight * max(level) OVER ())::DOUBLE AS target
+    SELECT source, source_size,
+           least(2 * source_size, weight * max(level) OVER ())::DOUBLE AS target
     FROM levels
 )
 SELECT doc_id, size, source_size, target

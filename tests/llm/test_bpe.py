@@ -63,8 +63,8 @@ def test_the_queue_gives_buckets_in_order_of_rank():
 def test_the_report_on_odd_rows_and_very_long_pre_tokens(spark, tmp_path, expected_ids):
     random = Random(0)
     unbroken = prose(random, 8_000).replace(" ", "")
-    texts = [None, "", "<|endoftext|>", "a" * 30_001, " " * 9_000 + "x", unbroken, prose(random, 9**5)]
-    rows = [*enumerate(texts), (None, "no id"), (2, texts[2])]
+    texts = [None, "", "<|endoftext|>", "a" * 30_001, " " * 9_000 + "x", unbroken]
+    rows = [*enumerate(texts), (None, prose(random, 60_000)), (2, texts[2])]
 
     def expected(doc_id: int | None, text: str | None) -> tuple:
         ids = expected_ids(text or "")

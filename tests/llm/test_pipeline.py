@@ -36,7 +36,8 @@ def test_each_stage_works_on_what_the_one_before_kept(spark, tmp_path):
     folder = write_corpus(tmp_path, [*rows, rows[5]], labels)
     tokens = corpus_pipeline.run(spark, folder, str(tmp_path / "out")).toArrow()
 
-    *stages, _ = [pq.read_table(tmp_path / f"out/{name}.parquet") for name, _ in corpus_pipeline.STAGES]
+    names = [name for name, _ in corpus_pipeline.STAGES]
+    stages = [pq.read_table(tmp_path / f"out/{name}.parquet") for name in names[:-1]]
     assert {tuple(stage.column_names) for stage in stages} == {tuple(as_table([]).column_names)}
     harmless, distinct, dissimilar, mixed = (stage["doc_id"].to_pylist() for stage in stages)
     assert set(harmless) == texts.keys() - toxic.keys()

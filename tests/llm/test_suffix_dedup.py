@@ -24,7 +24,8 @@ def test_suffixes_are_sorted_and_grouped(text, depth):
     order, groups = suffix_array(np.frombuffer(text, np.uint8), starts, depth)
     found = [[text[at : at + depth] for at in order[a:b]] for a, b in pairwise(groups)]
     assert sorted(order) == list(starts)
-    assert found == [list(run) for _, run in groupby(sorted(text[at : at + depth] for at in starts))]
+    expected = sorted(text[at : at + depth] for at in starts)
+    assert found == [list(run) for _, run in groupby(expected)]
 
 
 @given(st.lists(st.text("abé", min_size=4, max_size=4), min_size=1))
