@@ -5,6 +5,8 @@ result is written as Parquet and read again, so losing an executor costs part of
 Nulls, repeated rows and further columns are treated as each operator's docstring says.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from foliomill.llm.jaccard import drop_near_duplicates
 from foliomill.llm.queries import RECIPE, read_documents, severity_model, vocabulary
 from foliomill.llm.source_mixing import mix_sources
 from foliomill.llm.toxicity import drop_toxic
+from foliomill.session import build_session
 from foliomill.sources.files import table_path
 from foliomill.sources.scratch import new_folder
 
@@ -73,3 +76,12 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
         result.write.parquet(table_path(folder, name))
         docs = spark.read.parquet(table_path(folder, name))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn raw documents into token ids")
+    parser.add_argument("data_dir", help="folder with the documents and labels tables")
+    parser.add_argument("output_dir", help="new folder for the result of each stage")
+    arguments = parser.parse_args()
+    tokens = run(build_session(), arguments.data_dir, arguments.output_dir)
+    tokens.agg(F.count("*").alias("documents"), F.sum("n_tokens").alias("tokens")).show()
