@@ -62,7 +62,8 @@ def ingest(spark: SparkSession, landing_dir: str, settings: Settings, strict: bo
     """
     raw_dir, terms = settings.data_raw_dir, settings.download
     tables = LANDED_TABLES if terms.tickers else (*LANDED_TABLES, TICKER_UNIVERSE)
-    listings = [partial(files.listing, spark, files.table_path(landing_dir, s.name)) for s in tables]
+    paths = [files.table_path(landing_dir, spec.name) for spec in tables]
+    listings = [partial(files.listing, spark, path) for path in paths]
     receipt = {"landed": run_together(spark, listings), "terms": repr(terms), "strict": strict}
     present = all(files.exists(spark, files.table_path(raw_dir, spec.name)) for spec in RAW_TABLES)
     if present and files.read_json(spark, _receipt_path(raw_dir)) == receipt:

@@ -36,9 +36,9 @@ class RefreshState:
         self._marker = files.join(folder, "applied.json")
         days, months = (files.table_path(folder, name) for name in ("days", "months"))
         sums = ", ".join(f"{name} {sql_type}" for name, sql_type in increments.SUMS.items())
-        features = FEATURE_MATRIX.schema([*USER_MONTH, *PREDICTORS])
+        summary = f"{FEATURE_MATRIX.schema([*USER_MONTH, *PREDICTORS])}, {sums}"
         self.days = ChangeLog.of_feed(spark, days, SNAPSHOTS, FEATURE_INPUTS)
-        self.months = ChangeLog(spark, months, f"{features}, {sums}, added_since timestamp", USER_MONTH)
+        self.months = ChangeLog(spark, months, f"{summary}, added_since timestamp", USER_MONTH)
 
     def cutoffs(self, terms: RiskTerms) -> dict[str, datetime] | None:
         """By table, the arrival before which all is applied. None if the state can't be used."""
@@ -75,7 +75,8 @@ class RefreshState:
         def plan() -> tuple[DataFrame, DataFrame]:
             changed = materialize(changes.unionByName(self._months_under(increment[MARKET.name])))
             stored = self.months.lookup(changed, ["user_id"])
-            return stored, materialize(increments.months_to_recompute(stored, changed, inputs.terms))
+            wanted = increments.months_to_recompute(stored, changed, inputs.terms)
+            return stored, materialize(wanted)
 
         (stored, wanted), calendar, cutoffs, _ = run_together(
             self.spark,

@@ -99,7 +99,7 @@ class ChangeLog:
         first = {"version": 0, "compacted": 0, "layout": layout}
         marker = max(found, key=lambda marker: marker["version"], default=first)
         if marker["layout"] != layout:
-            raise ValueError(f"{self.stored.path} is partitioned by {marker['layout']}, not {layout}")
+            raise ValueError(f"{self.stored.path} is partitioned by {marker['layout']} already")
         return marker
 
     def _next_marker(self, **changes: int) -> dict:

@@ -245,13 +245,15 @@ class LatestRisk(LiveTable):
         arrived = validation.valid_rows(batch, SNAPSHOTS).select("user_id", *self.BALANCE)
         users = arrived.select("user_id")
         if revised := returns.items() ^ applied.items():
-            exposed = self.table.stored.read_for_update().where(F.col("last_seen") >= min(revised)[0])
-            users = users.union(exposed.select("user_id"))
+            exposed = F.col("last_seen") >= min(day for day, _ in revised)
+            everyone = self.table.stored.read_for_update()
+            users = users.union(everyone.where(exposed).select("user_id"))
 
         stored = self.table.lookup(materialize(users.distinct()), self.key)
         versions = stored.select("user_id", F.inline("balances")).unionByName(arrived)
         daily = materialize(latest_versions(versions, SNAPSHOTS.key, ["received_at", "aum"]))
-        metrics = risk.latest_risk(risk.trading_day_returns(daily, calendar, self.terms), self.terms)
+        traded = risk.trading_day_returns(daily, calendar, self.terms)
+        metrics = risk.latest_risk(traded, self.terms)
         self.table.upsert(self._balances(daily, calendar).join(metrics, "user_id", "left"))
         files.write_json(self.spark, self._applied_calendar, returns)
 

@@ -68,8 +68,8 @@ def test_the_error_table_describes_that_forecast(larger_dir, results, forecast):
 
 
 def test_targets_saved_models_and_explanations_agree(spark, awkward_dir, tmp_path):
-    small_leaves = replace(SMALL, min_leaf_rows=3)
-    result = forecasts.boosted_ltv_forecast(spark, awkward_dir, str(tmp_path), boosting=small_leaves)
+    finer = replace(SMALL, min_leaf_rows=3)
+    result = forecasts.boosted_ltv_forecast(spark, awkward_dir, str(tmp_path), boosting=finer)
     targets = defined("future_revenue", awkward_dir)
     assert_same_rows(result.select(*targets.column_names), targets)
 

@@ -127,7 +127,8 @@ def test_an_increment_needs_no_earlier_snapshot_and_skips_no_arrival(spark, tmp_
     bars = [bar("SPY", day, 200 - x) for day, x in zip(dates, wave) if day.weekday() < 5]
     raw = write_tables(tmp_path / "early", portfolio_snapshots=early, market_data=bars)
     table.feature_matrix(spark, raw, str(tmp_path))
-    assert table.incremental_feature_refresh(spark, raw, str(tmp_path), late).where("is_new").isEmpty()
+    unchanged = table.incremental_feature_refresh(spark, raw, str(tmp_path), late)
+    assert unchanged.where("is_new").isEmpty()
 
     fresh = [snapshot(user, month(20), 500.0, received_at=late) for user in ("daily", "sparse")]
     raw = write_tables(tmp_path / "fresh", portfolio_snapshots=fresh, market_data=bars)
@@ -172,8 +173,9 @@ def test_a_backfill_replaces_its_month_and_touches_no_other(spark, tmp_path, by_
     rebuilt = table.backfill_feature_month(spark, raw, folder, date(2022, 2, 14))
     assert rebuilt.select("user_id", "month").collect() == [("wavy", month(1))]
     assert (others.items() < stamps(stored).items()) is by_month
-    assert table.read_features(spark, folder).count() == 5
-    assert_same_rows(table.read_features(spark, folder).where(F.col("month") != month(1)), other_rows)
+    whole = table.read_features(spark, folder)
+    assert whole.count() == 5
+    assert_same_rows(whole.where(F.col("month") != month(1)), other_rows)
 
 
 def test_a_preview_of_one_user(spark, tmp_path):
@@ -199,10 +201,12 @@ def test_a_correction_of_the_same_size_is_ingested(spark, tmp_path):
     landed = tmp_path / "portfolio_snapshots.parquet" / "part-0.parquet"
     landed.parent.mkdir()
     for spec in INPUT_TABLES[1:]:
-        pq.write_table(as_arrow(spec, awkward_tables()[spec.name]), tmp_path / f"{spec.name}.parquet")
+        rows = as_arrow(spec, awkward_tables()[spec.name])
+        pq.write_table(rows, tmp_path / f"{spec.name}.parquet")
     settings, sizes = Settings.load(str(tmp_path), {}), set()
     for aum, stages in ((100.0, ["ingest"]), (250.0, refresh.STAGES)):
-        pq.write_table(as_arrow(SNAPSHOTS, [snapshot("a", DAYS[0], aum)]), landed, compression="none")
+        rows = as_arrow(SNAPSHOTS, [snapshot("a", DAYS[0], aum)])
+        pq.write_table(rows, landed, compression="none")
         sizes.add(landed.stat().st_size)
         features = refresh.full_refresh(spark, str(tmp_path), settings, stages)
     assert len(sizes) == 1 and features.first().avg_aum == 250

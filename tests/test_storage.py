@@ -80,7 +80,7 @@ def test_an_update_that_stops_part_way_is_finished_later(table, rows, monkeypatc
     assert sorted(table.read().collect()) == [*updated, ("c", MARCH, 5.0)]
 
 
-def test_a_table_without_partitions_survives_an_interrupted_swap(spark, tmp_path, rows, monkeypatch):
+def test_a_flat_table_survives_an_interrupted_swap(spark, tmp_path, rows, monkeypatch):
     table = StoredTable(spark, str(tmp_path / "flat.parquet"), SCHEMA, ["user_id", "date"], None)
     table.overwrite_in_order(rows(*STORED))
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
