@@ -68,13 +68,13 @@ def remove_repeats(
 
     def pose(rows: pa.Table, counts: pa.Table) -> tuple[np.ndarray, Arrays]:
         asked = _Block(rows, length).questions(counts, hot_anchor)
-        return asked.routes, {"stretches": asked.stretches, "owners": asked.owners}
+        return asked.routes, asked.fields()
 
     def cut(rows: pa.Table, answers: pa.Table) -> pa.Table:
         block = _Block(rows, length)
         asked = block.questions(answers.filter(~pc.field("sorted")), hot_anchor)
         masks = read_answers(answers.filter(pc.field("sorted")), len(asked.routes))
-        return block.without(asked.repeated_windows(masks))
+        return block.without(asked.repeated_windows(masks, len(block.data)))
 
     blocks = Blocks.of(docs.select(doc_id(), whole_text()), block_bytes)
     counts = settle(blocks.totals(tally, BLOCKS_PER_SHARD, at_least=2, key_type=np.uint32))
@@ -95,27 +95,51 @@ def remove_repeats(
 
 
 @dataclass(frozen=True)
-class _Questions:
-    """The distinct stretches that a block asks about, and where in the block they occur.
+class _Folded:
+    """Stretches of a block by their ``starts``, ``counts`` of windows and document ``ids``.
 
-    A row of ``stretches`` is the bytes, padded with zeros, and last the number of windows. Its
-    owner is the least id in the block that has it.
+    ``firsts`` are those that no earlier one equals, so each has the least id of its kind, and
+    ``slots`` says which of them every stretch equals. A row of ``distinct`` is the bytes of one,
+    padded with zeros, and last its number of windows.
     """
 
-    routes: np.ndarray
-    stretches: np.ndarray
-    owners: np.ndarray
     starts: np.ndarray
-    slots: np.ndarray
+    counts: np.ndarray
     ids: np.ndarray
+    firsts: np.ndarray
+    slots: np.ndarray
+    distinct: np.ndarray
+
+    def spread(self, repeated: np.ndarray) -> None:
+        """Mark the repeated windows of all stretches, given the marks of the first ones."""
+        first = self.firsts[self.slots]
+        later = np.repeat(self.ids > self.ids[first], self.counts)
+        inherited = repeated[ranges(self.starts[first], self.counts)]
+        repeated[ranges(self.starts, self.counts)] = later | inherited
+
+
+@dataclass(frozen=True)
+class _Questions:
+    """A block's stretches, the ``pieces`` that the distinct ones are sent as, and their order."""
+
+    stretches: _Folded
+    pieces: _Folded
+    order: np.ndarray
+    routes: np.ndarray
+
+    def fields(self) -> Arrays:
+        owners = self.pieces.ids[self.pieces.firsts]
+        return {"stretches": self.pieces.distinct[self.order], "owners": owners[self.order]}
 
-    def repeated_windows(self, masks: np.ndarray) -> np.ndarray:
-        """The positions of the windows that a lesser id has, given those bits for the owners."""
-        n_windows = self.stretches[self.slots, -1].astype(np.int64)
-        masks = np.where(self.ids > self.owners[self.slots], -1, masks[self.slots])
-        places = ranges(0, n_windows)
-        repeated = (np.repeat(masks, n_windows) >> places) & 1 == 1
-        return (np.repeat(self.starts, n_windows) + places)[repeated]
+    def repeated_windows(self, masks: np.ndarray, n_bytes: int) -> np.ndarray:
+        """The positions of the windows that a lesser id has, given the shards' answers."""
+        sent = self.pieces.firsts[self.order]
+        starts, counts = self.pieces.starts[sent], self.pieces.counts[sent]
+        repeated = np.zeros(n_bytes, bool)
+        repeated[ranges(starts, counts)] = (np.repeat(masks, counts) >> ranges(0, counts)) & 1
+        self.pieces.spread(repeated)
+        self.stretches.spread(repeated)
+        return np.flatnonzero(repeated)
 
 
 class _Block:
@@ -144,24 +168,20 @@ class _Block:
         starts, counts, anchors = self.stretches()
         distinct, slots = np.unique(anchors, return_inverse=True)
         seen = read_answers(anchor_counts, len(distinct))[slots]
-        hot = seen > hot_anchor
-        starts, counts, origin = _split(starts, counts * (seen > 0), np.where(hot, 1, MAX_WINDOWS))
-        routes, singly = anchors[origin], hot[origin]
-        if singly.any():
-            keys = octets(self.data)
-            for at in [*range(0, self.length - 8, 8), self.length - 8]:
-                routes[singly] = scramble(routes[singly] ^ keys[starts[singly] + at])
-
-        width = self.length + MAX_WINDOWS
-        padded = np.concatenate([self.data, np.zeros(width, np.uint8)])
-        stretches = sliding_window_view(padded, width)[starts]
-        stretches *= np.tri(width, dtype=np.uint8)[counts + self.length - 2]
-        stretches[:, -1] = counts
-        ids = self.rows["doc_id"].fill_null(0).to_numpy()[self._row_at(starts)]
-        firsts, slots = _distinct_rows(stretches)
-        by_route = routes[firsts].argsort(kind="stable")
-        firsts, slots = firsts[by_route], by_route.argsort()[slots]
-        return _Questions(routes[firsts], stretches[firsts], ids[firsts], starts, slots, ids)
+        recurring = np.flatnonzero(seen)
+        stretches = self._fold(starts[recurring], counts[recurring])
+
+        asked = recurring[stretches.firsts]
+        hot = seen[asked] > hot_anchor
+        starts, counts, origin = _split(starts[asked], counts[asked], np.where(hot, 1, MAX_WINDOWS))
+        pieces = self._fold(starts, counts)
+        origin = origin[pieces.firsts]
+        routes, singly = anchors[asked][origin], hot[origin]
+        keys, windows = octets(self.data), starts[pieces.firsts][singly]
+        for at in [*range(0, self.length - 8, 8), self.length - 8]:
+            routes[singly] = scramble(routes[singly] ^ keys[windows + at])
+        order = routes.argsort(kind="stable")
+        return _Questions(stretches, pieces, order, routes[order])
 
     def without(self, windows: np.ndarray) -> pa.Table:
         """The result rows, given the ascending positions of the windows to remove."""
@@ -183,6 +203,16 @@ class _Block:
         }
         return pa.table(result)
 
+    def _fold(self, starts: np.ndarray, counts: np.ndarray) -> _Folded:
+        width = self.length + MAX_WINDOWS
+        padded = np.concatenate([self.data, np.zeros(width, np.uint8)])
+        rows = sliding_window_view(padded, width)[starts]
+        rows *= np.tri(MAX_WINDOWS, width, self.length - 1, np.uint8)[counts - 1]
+        rows[:, -1] = counts
+        ids = self.rows["doc_id"].fill_null(0).to_numpy()[self._row_at(starts)]
+        firsts, slots = _distinct_rows(rows)
+        return _Folded(starts, counts, ids, firsts, slots, rows[firsts])
+
     def _row_at(self, positions: np.ndarray) -> np.ndarray:
         return self.offsets.searchsorted(positions, "right") - 1
 

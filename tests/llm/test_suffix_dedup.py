@@ -66,10 +66,11 @@ def test_the_report_on_odd_rows(spark, tmp_path):
     rows = [(1, None), (2, ""), (3, first), (3, first), (3, f"{first}!"), (None, first)]
     rows += [(4, first[:49]), (5, first[:50]), (6, first[10:]), (7, second * 3), (None, third)]
     rows += [(8, third[:30]), (9, third[30:]), (10, third), (11, long), (12, f"é{long[:-5]}é")]
+    rows += [(13, "ab" * 150_000), (14, "ba" * 99)]
     report = queries.repeated_passages(spark, write_corpus(tmp_path, rows))
     expected = [
         (doc_id, len(cut), int(cut.sum()), len(spans_of(cut)), digest(left_of(text, cut)))
         for (doc_id, text), cut in zip(rows, brute_force.repeated_bytes(rows))
     ]
-    assert [row[0] for row in expected if row[2]] == [5, 6, 12]
+    assert [row[0] for row in expected if row[2]] == [5, 6, 12, 14]
     assert rows_of(report) == in_any_order(expected)
