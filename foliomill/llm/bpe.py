@@ -118,17 +118,13 @@ class Vocabulary:
     def encode(self, texts: pa.Array) -> pa.Array:
         if self.pattern != SPLIT_PATTERN:
             return self._split_and_encode(texts)
-        # Under this pattern a pre-token always ends between a visible character and a space. Texts
-        # are cut there first, so that the pattern runs only once on each distinct word.
-        data, offsets = flat_bytes(texts)
-        cut = np.zeros(len(data) + 1, bool)
-        cut[1:-1] = (data[1:] == SPACE) & (data[:-1] > SPACE) & (data[:-1] < 0x80)
-        cut[offsets] = True
-        cuts = np.flatnonzero(cut)
-        words = binary_column(data, cuts).view(pa.string())
-        return _once_each(self._split_and_encode, words, cuts.searchsorted(offsets))
+        return _once_each(self._split_and_encode, *_cut_into_words(texts))
 
     def decode(self, ids: pa.Array) -> pa.Array:
+        parts = [self._join_tokens(some) for some in slices(ids, MB // 4)]
+        return pa.chunked_array(parts, pa.binary()).combine_chunks()
+
+    def _join_tokens(self, ids: pa.Array) -> pa.Array:
         data, token_offsets = flat_bytes(self.tokens.take(ids.flatten()))
         lengths = pc.list_value_length(ids).fill_null(0).to_numpy()
         return binary_column(data, token_offsets[offsets_of(lengths)])
@@ -138,7 +134,8 @@ class Vocabulary:
         kind = pa.list_(pa.binary())
         found = [pa.array(map(split, some.to_pylist()), kind) for some in slices(texts, MB // 16)]
         pieces = pa.chunked_array(found, kind).combine_chunks()
-        return _once_each(self._encode_pieces, pieces.values, pieces.offsets.to_numpy())
+        flat = pa.chunked_array([pieces.values])
+        return _once_each(self._encode_pieces, flat, pieces.offsets.to_numpy())
 
     def _encode_pieces(self, pieces: pa.Array) -> pa.Array:
         """The ids of each pre-token. One that is a token as it stands is not taken apart."""
@@ -159,8 +156,8 @@ class _Chains:
         self.following[offsets - 1] = self.preceding[offsets] = end
         self.ranks = np.full(end + 1, NONE, np.int32)
         self.queue = RankQueue(vocabulary.size)
-        for start in range(0, end, MB):
-            self._enqueue(np.arange(start, min(start + MB, end)))
+        for start in range(0, end, MB // 8):
+            self._enqueue(np.arange(start, min(start + MB // 8, end)))
 
     def merge_all(self) -> pa.Array:
         while self.queue:
@@ -234,10 +231,26 @@ def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return with_fields(docs, result(whole_text()), "token_ids", "decoded")
 
 
+def _cut_into_words(texts: pa.Array) -> tuple[pa.ChunkedArray, np.ndarray]:
+    """Cut between a visible character and a space, where ``SPLIT_PATTERN`` always ends a pre-token.
+
+    The pattern then has to run only once on each distinct word.
+    """
+    words, counts = [], [np.zeros(0, np.int64)]
+    for data, offsets in map(flat_bytes, slices(texts, MB)):
+        cut = np.zeros(len(data) + 1, bool)
+        cut[1:-1] = (data[1:] == SPACE) & (data[:-1] > SPACE) & (data[:-1] < 0x80)
+        cut[offsets] = True
+        cuts = np.flatnonzero(cut)
+        words.append(binary_column(data, cuts).view(pa.string()))
+        counts.append(np.diff(cuts.searchsorted(offsets)))
+    return pa.chunked_array(words, pa.string()), offsets_of(np.concatenate(counts))
+
+
 def _once_each(
-    encode_parts: Callable[[pa.Array], pa.Array], parts: pa.Array, offsets: np.ndarray
+    encode_parts: Callable[[pa.Array], pa.Array], parts: pa.ChunkedArray, offsets: np.ndarray
 ) -> pa.Array:
     """The ids of rows that consist of ``parts``, encoding each distinct part only once."""
-    distinct = parts.dictionary_encode()
+    distinct = parts.dictionary_encode().combine_chunks()
     ids = encode_parts(distinct.dictionary).take(distinct.indices)
     return list_column(ids.values, ids.offsets.to_numpy()[offsets])

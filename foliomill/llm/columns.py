@@ -55,6 +55,9 @@ def sliced_udf(
 
     def by_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            yield from map(function, slices(batch, max_length))
+            for part in slices(batch, max_length):
+                yield function(part)
+                # Workers live on between tasks, and Arrow's pool would keep their peak for good.
+                pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(by_slices, returns)
