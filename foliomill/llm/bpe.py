@@ -30,7 +30,7 @@ from foliomill.llm.arrays import (
     run_offsets,
     slices,
 )
-from foliomill.llm.columns import sliced_udf, whole_text, with_fields
+from foliomill.llm.columns import readable_text, sliced_udf, with_fields
 
 # Pre-tokens: English contractions, then letters, digits or signs after an optional space; spaces.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -204,11 +204,12 @@ class _Chains:
 def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add the ``token_ids`` of each whole text, without special tokens.
 
-    A null or empty text has none. Every row is encoded on its own, whatever its id; its other
-    columns stay, except one of that name. An empty table gives no rows.
+    A null or empty text has none, and bytes that aren't UTF-8 are read as U+FFFD. Every row is
+    encoded on its own, whatever its id; its other columns stay, except one of that name. An empty
+    table gives no rows.
     """
     ids = sliced_udf(vocabulary.encode, "array<int>", SLICE_BYTES)
-    return docs.withColumn("token_ids", ids(whole_text()))
+    return docs.withColumn("token_ids", ids(readable_text()))
 
 
 def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -228,7 +229,7 @@ def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         return pa.StructArray.from_arrays([ids, vocabulary.decode(ids)], ["token_ids", "decoded"])
 
     result = sliced_udf(both, "token_ids array<int>, decoded binary", SLICE_BYTES)
-    return with_fields(docs, result(whole_text()), "token_ids", "decoded")
+    return with_fields(docs, result(readable_text()), "token_ids", "decoded")
 
 
 def _cut_into_words(texts: pa.Array) -> tuple[pa.ChunkedArray, np.ndarray]:

@@ -21,6 +21,11 @@ def whole_text() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")
 
 
+def readable_text() -> Column:
+    """``whole_text`` for code that needs characters. Bytes that aren't UTF-8 become U+FFFD."""
+    return F.make_valid_utf8(whole_text()).alias("text")
+
+
 def word_count() -> Column:
     return F.regexp_count(whole_text(), F.lit(WORD)).cast("long")
 

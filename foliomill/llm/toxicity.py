@@ -24,7 +24,7 @@ from foliomill.llm.arrays import (
     sorted_sets,
     word_hashes,
 )
-from foliomill.llm.columns import packed, sliced_udf, whole_text, with_fields
+from foliomill.llm.columns import packed, readable_text, sliced_udf, with_fields
 from foliomill.sources.scratch import lookup_table, materialize
 
 MAX_GRADES = 32
@@ -110,7 +110,7 @@ def grade_toxicity(docs: DataFrame, model: SeverityModel, cutoff: float = 0.5) -
         return pa.StructArray.from_arrays(fields, ["severity", "grade", "p_toxic", "toxic"])
 
     verdict = sliced_udf(judge, "severity double, grade int, p_toxic double, toxic boolean", 2 * MB)
-    return with_fields(docs, verdict(whole_text()), "severity", "grade", "p_toxic", "toxic")
+    return with_fields(docs, verdict(readable_text()), "severity", "grade", "p_toxic", "toxic")
 
 
 def drop_toxic(docs: DataFrame, model: SeverityModel, cutoff: float = 0.5) -> DataFrame:
@@ -181,7 +181,7 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFram
     return materialize(
         docs.select("doc_id", "text")
         .join(lookup_table(drawn.limit(max_examples)), "doc_id")
-        .select("grade", words(whole_text()).alias("words"))
+        .select("grade", words(readable_text()).alias("words"))
         .groupBy("words")
         .agg(F.max("grade").alias("grade"))
         .withColumn("key", F.xxhash64("words"))

@@ -79,3 +79,9 @@ def test_encoding_and_decoding_apart(spark, vocabulary):
     nothing = small_table(spark, [(None,), ([None],)], "token_ids array<int>")
     decoded = bpe.decode(encoded.union(nothing), vocabulary)
     assert [row.decoded for row in decoded.collect()] == ["Grüße 😀".encode(), b"", b""]
+
+
+def test_bytes_that_are_not_utf8_are_replaced(spark, vocabulary):
+    # The stray byte is made up for the test.
+    damaged = spark.sql("SELECT string(X'61FF62') AS text")
+    assert bpe.round_trip(damaged, vocabulary).first().decoded == "a\ufffdb".encode()
