@@ -3,7 +3,8 @@
 1. Identical texts are folded into one, and every shingle is counted over all distinct texts.
 2. Each set is ordered rarest first. Shingles that no other text has come first and can't overlap,
    so only their number is kept; a text whose prefix they fill can link with nothing.
-3. Sets are joined on the shingles of their prefixes, under the length and positional filters.
+3. Sets are joined on the shingles of their prefixes, under the length and positional filters and a
+   bitmap filter (Sandes et al., 2020), which spares families that are alike but not alike enough.
 4. Each distinct pair then passes the suffix filter and is verified once.
 
 Words are runs of anything but ASCII white space, with A to Z in lower case. A text with fewer words
@@ -13,6 +14,7 @@ than a shingle has one shingle of them all. Shingles are compared by a 56-bit ha
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from hashlib import sha256 as sha256_of
+from operator import ne
 
 import numpy as np
 import pyarrow as pa
@@ -41,7 +43,10 @@ from foliomill.sources.scratch import materialize
 BLOCK_BYTES = 2 * MB
 BLOCKS_PER_SHARD = 3
 HASH_BITS = 56
+BITMAP_WORDS = 4
 SIZE_CLASS_RATIO = 1.1
+# Comparisons per posting in the first pass over the unconnected sets, and their growth by pass.
+FIRST_EFFORT, EFFORT_GROWTH = 256, 16
 SUFFIX_FILTER_DEPTH = 2
 
 
@@ -176,7 +181,8 @@ def _ordered_sets(docs: DataFrame, similarity: Similarity, block_bytes: int) ->
     """A ``node`` per distinct text, with its ``digest`` and the ``size`` of its set.
 
     If it could link at all, ``shared`` has the shingles that other texts have too, as numbers that
-    ascend from rare to common, and the first ``in_prefix`` of them lie in its prefix.
+    ascend from rare to common, and the first ``in_prefix`` of them lie in its prefix. Each of them
+    flips one bit of its ``bitmap``.
     """
 
     def tally(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -194,11 +200,15 @@ def _ordered_sets(docs: DataFrame, similarity: Similarity, block_bytes: int) ->
         shingles = commonness << HASH_BITS | (hashes[kept] >> (64 - HASH_BITS)).astype(np.int64)
         digests = [sha256_of(text.as_buffer()).digest() for text in rows["text"]]
         shared = list_column(*sorted_sets(shingles, kept.searchsorted(offsets)))
-        return pa.table(dict(digest=digests, size=sizes, in_prefix=in_prefix, shared=shared))
+        bitmaps = np.zeros((len(sizes), BITMAP_WORDS), np.int64)
+        np.bitwise_xor.at(bitmaps, (owner[kept], shingles // 64 % BITMAP_WORDS), 1 << shingles % 64)
+        bitmap = list_column(bitmaps.ravel(), BITMAP_WORDS * np.arange(len(offsets)))
+        columns = [digests, sizes, in_prefix, shared, bitmap]
+        return pa.table(columns, ["digest", "size", "in_prefix", "shared", "bitmap"])
 
     blocks = Blocks.of(docs.select(whole_text()), block_bytes)
     frequencies = blocks.totals(tally, BLOCKS_PER_SHARD, at_least=2, key_type=np.uint32)
-    schema = "digest binary, size long, in_prefix long, shared array<long>"
+    schema = "digest binary, size long, in_prefix long, shared array<long>, bitmap array<long>"
     sets = blocks.map(order, schema, frequencies)
     return settle(sets.withColumn("node", F.monotonically_increasing_id()))
 
@@ -206,37 +216,36 @@ def _ordered_sets(docs: DataFrame, similarity: Similarity, block_bytes: int) ->
 def _postings(sets: DataFrame) -> DataFrame:
     """A row per ``shingle`` of a prefix. ``rest`` counts the set from that shingle on."""
     prefix = F.posexplode(F.slice("shared", 1, F.col("in_prefix").cast("int")))
-    listed = sets.select("node", "size", F.size("shared").alias("n"), prefix.alias("at", "shingle"))
-    rest = (F.col("n") - F.col("at")).cast("long").alias("rest")
-    return listed.select("shingle", "node", "size", rest)
+    n_shared = F.size("shared").cast("long").alias("n_shared")
+    listed = sets.select("node", "size", n_shared, "bitmap", prefix.alias("at", "shingle"))
+    return listed.withColumn("rest", F.col("n_shared") - F.col("at")).drop("at")
 
 
 def _components(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Join in two steps, so that the members of a family are never paired with one another.
+    """Join in passes, so that the members of a family are never all paired with one another.
 
     First each set meets only the leaders of its shingles. Those links connect nearly everything.
-    Then all pairs that share a shingle and are still apart are tried, which needs one of them to be
-    outside the shingle's main component.
+    Of any pair that shares a shingle and is still apart, one is outside that shingle's main
+    component, so from then on only such outsiders look for partners. Where a shingle has many, they
+    try a growing share of its sets, until in the last pass those that are left try all.
     """
     postings = _postings(sets)
     tried = settle(_candidates(postings, materialize(_leaders(postings)), similarity, "node"))
     known = connected_components(settle(_verified(tried, sets, similarity)))
-
-    placed = with_component(postings, known)
-    contested = (
-        placed.groupBy("shingle", "component")
-        .count()
-        .groupBy("shingle")
-        .agg(F.max(F.struct("count", "component")).alias("main"), F.count("*").alias("n"))
-        .where(F.col("n") > 1)
-    )
-    involved = settle(placed.join(materialize(contested), "shingle"))
-    outsiders = involved.where(F.col("component") != F.col("main.component"))
-    remaining = _candidates(outsiders, involved, similarity, "component")
-    links = settle(_verified(remaining.join(tried, ["a", "b"], "left_anti"), sets, similarity))
-    if links.isEmpty():
-        return known
-    return connected_components(links.select("a", "b").union(known).distinct())
+    effort, draw = FIRST_EFFORT, F.xxhash64("node") / 2.0**64 + 0.5
+    while True:
+        contested = _contested(postings, known)
+        (most,) = contested.agg(F.zeroifnull(F.max("n_outside"))).first()
+        outsiders = contested.where(F.col("component") != F.col("main"))
+        partners = contested.where(draw * F.col("n_outside") <= effort)
+        candidates = _candidates(outsiders, partners, similarity, "component")
+        pairs = settle(candidates.join(tried, ["a", "b"], "left_anti"))
+        if not (links := settle(_verified(pairs, sets, similarity))).isEmpty():
+            known = connected_components(links.select("a", "b").union(known).distinct())
+        if most <= effort:
+            return known
+        postings = contested.where(F.col("n_outside") > effort).select(postings.columns)
+        tried, effort = tried.union(pairs), effort * EFFORT_GROWTH
 
 
 def _leaders(postings: DataFrame) -> DataFrame:
@@ -245,20 +254,38 @@ def _leaders(postings: DataFrame) -> DataFrame:
     Without classes, an excerpt that is too short to link with a family could lead all its members.
     """
     size_class = F.floor(F.log(SIZE_CLASS_RATIO, "size"))
-    earliest = F.max(F.struct(F.col("rest") / F.col("size"), "node", "size", "rest")).alias("best")
-    return postings.groupBy("shingle", size_class).agg(earliest).select("shingle", "best.*")
+    posting = F.struct(F.col("rest") / F.col("size"), *postings.drop("shingle").columns)
+    best = postings.groupBy("shingle", size_class).agg(F.max(posting).alias("best"))
+    return best.select("shingle", "best.*")
+
+
+def _contested(postings: DataFrame, components: DataFrame) -> DataFrame:
+    """The postings of shingles in several components, with the ``main`` one and ``n_outside``."""
+    placed = with_component(postings, components)
+    largest = F.max(F.struct("count", "component"))
+    outside = (F.sum("count") - largest["count"]).alias("n_outside")
+    counts = placed.groupBy("shingle", "component").count().groupBy("shingle")
+    shingles = counts.agg(largest["component"].alias("main"), outside).where("n_outside > 0")
+    return settle(placed.join(materialize(shingles), "shingle"))
 
 
 def _candidates(left: DataFrame, right: DataFrame, similarity: Similarity, apart: str) -> DataFrame:
     """The pairs ``a`` < ``b`` that meet on a shingle, differ in ``apart`` and pass the filters."""
-    sizes, nodes = (F.col("x.size"), F.col("y.size")), (F.col("x.node"), F.col("y.node"))
+
+    def both(name: str) -> tuple[Column, Column]:
+        return F.col(f"x.{name}"), F.col(f"y.{name}")
+
+    sizes, nodes, (x_bits, y_bits) = both("size"), both("node"), both("bitmap")
     by_length = 100 * F.least(*sizes) >= similarity.percent * F.greatest(*sizes)
     # At a pair's first common shingle, the shorter rest is all the overlap there can be.
-    by_position = similarity.enough(F.least("x.rest", "y.rest"), sizes[0] + sizes[1])
+    by_position = similarity.enough(F.least(*both("rest")), sum(sizes))
+    # Each bit that differs stands for a shingle that only one of the two has.
+    unlike = sum(F.bit_count(x_bits[word].bitwiseXOR(y_bits[word])) for word in range(BITMAP_WORDS))
+    by_bitmap = similarity.enough(sum(both("n_shared")) - unlike, 2 * sum(sizes))
     return (
         left.alias("x")
         .join(right.alias("y"), "shingle")
-        .where((F.col(f"x.{apart}") != F.col(f"y.{apart}")) & by_length & by_position)
+        .where(ne(*both(apart)) & by_length & by_position & by_bitmap)
         .select(F.least(*nodes).alias("a"), F.greatest(*nodes).alias("b"))
         .distinct()
     )

@@ -48,17 +48,35 @@ def test_the_join_finds_every_link_once(spark, similarity):
     )
 
 
-def test_a_large_family_is_not_verified_pair_by_pair(spark, monkeypatch):
-    random, verified, verify = Random(2), [], jaccard._verified
-    original = prose(random, 200)
-    texts = [f"{edited(random, original, 1)} {n}" for n in range(1_000)]
-    texts += [" ".join(original.split()[start : start + 110]) for start in (0, 90)]
+@pytest.fixture
+def verified(monkeypatch) -> list:
+    """Gathers the pairs that reach the suffix filter."""
+    seen, verify = [], jaccard._verified
 
     def recording(pairs, *arguments):
-        verified.extend(pairs.collect())
+        seen.extend(pairs.collect())
         return verify(pairs, *arguments)
 
     monkeypatch.setattr(jaccard, "_verified", recording)
+    return seen
+
+
+def test_a_family_around_the_threshold_is_settled_in_several_passes(spark, verified, monkeypatch):
+    random = Random(5)
+    original = prose(random, 150)
+    texts = [edited(random, original, random.randint(2, 4)) for _ in range(700)]
+    monkeypatch.setattr(jaccard, "FIRST_EFFORT", 8)
+    found = jaccard.near_duplicates(documents(spark, enumerate(texts)))
+    components = brute_force.components(len(texts), brute_force.jaccard_links(texts))
+    assert dict(found.select("doc_id", "component_id").collect()) == dict(enumerate(components))
+    assert len(verified) == len(set(verified)) < 10 * len(texts)
+
+
+def test_a_large_family_is_not_verified_pair_by_pair(spark, verified):
+    random = Random(2)
+    original = prose(random, 200)
+    texts = [f"{edited(random, original, 1)} {n}" for n in range(1_000)]
+    texts += [" ".join(original.split()[start : start + 110]) for start in (0, 90)]
     found = jaccard.near_duplicates(documents(spark, enumerate(texts)))
     expected = {(0, 1_000), (1_000, 1), (1_001, 1)}
     assert set(found.select("component_id", "group_size").collect()) == expected
