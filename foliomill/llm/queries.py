@@ -31,10 +31,10 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def severity_model(spark: SparkSession, data_dir: str) -> SeverityModel:
-    """The toxicity model of a data folder, whose ``labels.toxic`` is the grade."""
+    """The toxicity model of a data folder, with ``labels.toxic`` split into grades 0 to 3."""
     labels = spark.read.parquet(table_path(data_dir, "labels"))
     grades = labels.select("doc_id", F.col("toxic").alias("grade"))
-    return fit_severity(read_documents(spark, data_dir), grades)
+    return fit_severity(read_documents(spark, data_dir), grades, split_into=3)
 
 
 def vocabulary(tokenizer_dir: str | None = None) -> bpe.Vocabulary:

@@ -28,7 +28,7 @@ from foliomill.llm.columns import packed, readable_text, sliced_udf, with_fields
 from foliomill.sources.scratch import lookup_table, materialize
 
 MAX_GRADES = 32
-MAX_SWEEPS = 1000
+MAX_SWEEPS = 20_000
 TOLERANCE = 1e-3
 RIDGE = 0.01
 
@@ -53,12 +53,16 @@ class SeverityModel:
 def fit_severity(
     docs: DataFrame,
     labels: DataFrame,
+    split_into: int = 1,
     max_examples: int = 100_000,
     max_words: int = 2048,
     penalty: float = 0.03,
 ) -> SeverityModel:
     """Fit to the ``grade`` that ``labels`` give a ``doc_id``: 0 is harmless, and more is worse.
 
+    Labels that only say toxic or not can be ``split_into`` several grades: a first fit finds the
+    insulting words, and a toxic example is raised to the number of different ones that it holds.
+
     The fit is on a bounded sample, the ``max_examples`` labelled ids with the least hash. Spark
     tests all their words against the grade. Only the occurrences of the best ``max_words`` are
     collected, and fitted under an L1 ``penalty``.
@@ -73,7 +77,7 @@ def fit_severity(
         raise ValueError(f"The labels hold more than {MAX_GRADES} grades")
     if len(counts) < 2:
         return SeverityModel(np.zeros(0, np.int64), np.zeros(0), np.array([0]), np.zeros(0))
-    grades, words = sorted(counts), _telling_words(examples, counts, max_words)
+    words = _telling_words(examples, counts, max_words)
 
     def columns_of(lists: pa.Array) -> pa.Array:
         offsets = offsets_of(lists.value_lengths().to_numpy())
@@ -82,15 +86,20 @@ def fit_severity(
 
     present = sliced_udf(columns_of, "array<int>", MB)("words").alias("columns")
     design = examples.select("key", "grade", present).toArrow().sort_by("key")
-    columns = design["columns"].combine_chunks()
-    weights, thresholds = fit_cumulative_logit(
-        columns.value_parent_indices().to_numpy(),
-        columns.flatten().to_numpy(),
-        np.searchsorted(grades, design["grade"].to_numpy()),
-        len(words),
-        penalty,
-    )
-    return SeverityModel(words[weights > 0], weights[weights > 0], np.array(grades), thresholds)
+    lists = design["columns"].combine_chunks()
+    rows, columns = lists.value_parent_indices().to_numpy(), lists.flatten().to_numpy()
+
+    def fit(grades: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        scale, levels = np.unique(grades, return_inverse=True)
+        return scale, *fit_cumulative_logit(rows, columns, levels, len(words), penalty)
+
+    labelled = design["grade"].to_numpy()
+    scale, weights, thresholds = fit(labelled)
+    if split_into > 1:
+        insults = np.bincount(rows[weights[columns] > 0], minlength=len(labelled))
+        raised = np.maximum(labelled, np.minimum(insults, split_into))
+        scale, weights, thresholds = fit(np.where(labelled > 0, raised, labelled))
+    return SeverityModel(words[weights > 0], weights[weights > 0], scale, thresholds)
 
 
 def grade_toxicity(docs: DataFrame, model: SeverityModel, cutoff: float = 0.5) -> DataFrame:

@@ -51,11 +51,13 @@ def test_odd_rows(spark, model):
     assert rows_of(toxicity.drop_toxic(docs, model)) == rows_of(as_table(clean))
 
 
-def test_held_out_documents(spark, larger_dir):
+@pytest.mark.parametrize("split_into", [1, 3])
+def test_held_out_documents(spark, larger_dir, split_into):
     docs = queries.read_documents(spark, larger_dir)
     labels = spark.read.parquet(f"{larger_dir}/labels.parquet").withColumnRenamed("toxic", "grade")
     held_out = F.col("doc_id") % 4 == 0
-    model = toxicity.fit_severity(docs, labels.where(~held_out))
+    model = toxicity.fit_severity(docs, labels.where(~held_out), split_into)
+    assert len(model.thresholds) == split_into
     graded = toxicity.grade_toxicity(docs.join(labels.where(held_out), "doc_id"), model)
     rows = as_pandas(graded.select("doc_id", "toxic").join(labels, "doc_id"))
     # Many garbled texts are labelled toxic without holding an insult, so they are counted apart.
