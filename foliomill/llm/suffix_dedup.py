@@ -80,7 +80,7 @@ def remove_repeats(
     counts = settle(blocks.totals(tally, BLOCKS_PER_SHARD, at_least=2, key_type=np.uint32))
     (n_repeated,) = counts.agg(F.zeroifnull(F.sum(F.length("slots") / 4))).first()
     fields = {"stretches": (np.uint8, length + MAX_WINDOWS), "owners": np.int64}
-    verdicts = blocks.ask(
+    repeats = blocks.ask(
         pose,
         lambda stretches, owners: _seen_earlier(stretches, owners, length),
         fields,
@@ -88,7 +88,7 @@ def remove_repeats(
         counts,
     )
     answers = counts.withColumn("sorted", F.lit(False))
-    answers = answers.union(verdicts.withColumn("sorted", F.lit(True)))
+    answers = answers.union(repeats.withColumn("sorted", F.lit(True)))
     spans = "array<struct<start: long, end: long>>"
     schema = f"doc_id long, n_bytes long, removed {spans}, kept binary, copies long"
     return unfold(blocks.map(cut, schema, answers))

@@ -118,8 +118,8 @@ def grade_toxicity(docs: DataFrame, model: SeverityModel, cutoff: float = 0.5) -
         fields = [chances @ model.grades, likeliest, p_toxic, p_toxic > cutoff]
         return pa.StructArray.from_arrays(fields, ["severity", "grade", "p_toxic", "toxic"])
 
-    verdict = sliced_udf(judge, "severity double, grade int, p_toxic double, toxic boolean", 2 * MB)
-    return with_fields(docs, verdict(readable_text()), "severity", "grade", "p_toxic", "toxic")
+    grading = sliced_udf(judge, "severity double, grade int, p_toxic double, toxic boolean", 2 * MB)
+    return with_fields(docs, grading(readable_text()), "severity", "grade", "p_toxic", "toxic")
 
 
 def drop_toxic(docs: DataFrame, model: SeverityModel, cutoff: float = 0.5) -> DataFrame:
