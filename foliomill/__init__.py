@@ -6,6 +6,7 @@
 - ``models``: segmentation, survival, transition, revenue and uplift models.
 - ``plans``: jobs and reports that take a session and a data folder.
 - ``streaming``: tables kept current from an arriving feed.
+- ``llm``: preparing text corpora for language models; nothing else depends on it.
 """
 
 __version__ = "0.1.0"

@@ -85,7 +85,7 @@ def _stage_new_rows(
     receipts = list(takewhile(bool, (files.read_json(spark, receipt_path(n)) for n in count())))
     seen = receipts[-1]["files"] if receipts else {}
     listed = files.listing(spark, table)
-    if listed == seen:
+    if listed.items() <= seen.items():
         return receipts[-1]["bytes"] if receipts else 0
 
     only_grown = seen.items() <= listed.items()
