@@ -7,13 +7,14 @@ A text is coded bit by bit, and ends with a byte that UTF-8 never uses. For ever
 2. Their log odds are summed with the set of weights that a gate picks: the bit's place in its byte,
    and how much the predictors have seen.
 3. An adaptive probability map refines that sum.
-4. A last mixer weighs all these terms. It starts afresh with each text, and learns from every
-   stride of it once that has been coded.
+4. A last mixer weighs the short contexts' share, the long ones' and the refinement. It starts
+   afresh with each text, and learns from every stride of it once that has been coded.
 
 Steps 1 to 3 depend only on a *gram*, a byte with the four before it, so they are done once for each
 distinct gram.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -34,6 +35,10 @@ GATES = 8 * (2 * len(ORDERS) + 1)
 KNOTS = 25
 MIXER_RATE, MAP_RATE, TEXT_RATE = 0.05, 0.02, 0.002
 MINI_BATCH = 256
+SHORT_ORDERS = 3
+TERMS = 3
+# Strides are prepared in parts with no more than this many bytes and distinct grams.
+PART_BYTES, PART_GRAMS = 5 * MB, 2**19
 NOTHING = np.uint64(2**63)
 
 
@@ -121,27 +126,41 @@ def code_lengths(texts: Texts, counters: np.ndarray, mixer: Mixer) -> np.ndarray
     order = steps.argsort(kind="stable")
     owners, steps = np.repeat(np.arange(len(lengths)), n_strides)[order], steps[order]
     step_offsets = offsets_of(np.bincount(steps))
+    starts, remaining = firsts[owners] + steps * STRIDE, lengths[owners] - steps * STRIDE
 
-    trust = np.ones((len(lengths), len(ORDERS) + 1), np.float32)
+    trust = np.ones((len(lengths), TERMS), np.float32)
     # The padding of a last stride has even odds, which is 8 bits a byte.
     bits = -8.0 * (n_strides * STRIDE - lengths)
-    for first in range(0, len(owners), MB // STRIDE):
-        part = slice(first, first + MB // STRIDE)
-        rows, done = owners[part], steps[part] * STRIDE
-        grams = _gram(sliding_window_view(windows, STRIDE)[firsts[rows] + done])
-        grams[np.arange(STRIDE) >= (lengths[rows] - done)[:, None]] = NOTHING
-        which, distinct = pd.factorize(grams.ravel())
-        which, terms = which.reshape(grams.shape), _terms(counters, distinct, mixer)
-        edges = np.union1d(np.clip(step_offsets - first, 0, len(rows)), np.arange(0, len(rows), 32))
+    for first, which, distinct in _parts(windows, starts, remaining):
+        terms, size = _terms(counters, distinct, mixer), len(which)
+        edges = np.union1d(np.clip(step_offsets - first, 0, size), np.arange(0, size, 64))
         for start, end in pairwise(edges.tolist()):
-            own = rows[start:end]
-            inputs = terms.take(which[start:end], axis=0).reshape(len(own), 8 * STRIDE, -1)
-            right = _sigmoid((inputs @ trust[own, :, None])[:, :, 0])
-            bits[own] -= np.log2(right).sum(axis=1)
-            trust[own] += TEXT_RATE * ((1 - right)[:, None, :] @ inputs)[:, 0].clip(-50, 50)
+            own = owners[first + start : first + end]
+            inputs = terms.take(which[start:end], axis=1)
+            inputs = inputs.reshape(TERMS, len(own), 8 * STRIDE).swapaxes(0, 1)
+            right = _sigmoid(trust[own, None, :] @ inputs)
+            bits[own] -= np.log2(right).sum(axis=(1, 2))
+            trust[own] += TEXT_RATE * (inputs @ (1 - right).swapaxes(1, 2))[:, :, 0].clip(-50, 50)
     return bits
 
 
+def _parts(
+    windows: np.ndarray, starts: np.ndarray, remaining: np.ndarray
+) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For each part: its first stride, which gram each of its bytes has, and the distinct grams."""
+    first, size = 0, PART_BYTES // STRIDE
+    while first < len(starts):
+        part = slice(first, first + size)
+        grams = _gram(sliding_window_view(windows, STRIDE)[starts[part]])
+        grams[np.arange(STRIDE) >= remaining[part, None]] = NOTHING
+        which, distinct = pd.factorize(grams.ravel(), size_hint=2**17)
+        if len(distinct) > PART_GRAMS:
+            size //= 2
+        else:
+            yield first, which.reshape(grams.shape), distinct
+            first += size
+
+
 class _Batch:
     """Steps 1 to 3 for some grams. All log odds are in favour of the bit that really comes."""
 
@@ -165,13 +184,13 @@ class _Batch:
 
 
 def _terms(counters: np.ndarray, grams: np.ndarray, mixer: Mixer) -> np.ndarray:
-    """For each gram and bit, the inputs of the last mixer."""
-    terms = np.empty((len(grams), 8, len(ORDERS) + 1), np.float32)
+    """Each input of the last mixer, for each gram and bit."""
+    terms = np.empty((TERMS, len(grams), 8), np.float32)
     for at in range(0, len(grams), 1024):
         batch = _Batch(counters, grams[at : at + 1024], mixer)
-        for column, values in enumerate([*batch.weighted, batch.correction]):
-            terms[at : at + 1024, :, column] = values
-    terms[grams == NOTHING] = 0
+        short, long = np.split(batch.weighted, [SHORT_ORDERS])
+        terms[:, at : at + 1024] = short.sum(axis=0), long.sum(axis=0), batch.correction
+    terms[:, grams == NOTHING] = 0
     return terms
 
 
@@ -180,4 +199,4 @@ def _gram(windows: np.ndarray) -> np.ndarray:
 
 
 def _sigmoid(odds: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-odds.clip(-30, 30)))
+    return 1 / (1 + np.exp(np.minimum(-odds, 30)))

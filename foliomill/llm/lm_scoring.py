@@ -40,7 +40,7 @@ from foliomill.llm.context_mixing import (
 )
 
 BLOCK_BYTES = 4 * MB
-BLOCKS_PER_SHARD = 4
+BLOCKS_PER_SHARD = 1
 GRAMS_PER_SHARD = 100_000
 EPOCHS = 2
 STRIPES = 64

@@ -30,7 +30,7 @@ def bits_of(texts, model, mixer=None) -> np.ndarray:
 def bit_by_bit(text: str, counters: np.ndarray, mixer: mixing.Mixer) -> float:
     """Code a text as a decoder would have to: each bit is predicted before it is looked at."""
     data = b"\xff" * 4 + text.encode().lower() + b"\xff"
-    trust, ascent, total = np.ones(6), np.zeros(6), 0.0
+    trust, ascent, total = np.ones(3), np.zeros(3), 0.0
     for at, byte in enumerate(data[4:]):
         context = np.array([int.from_bytes(data[at : at + 4]) << 8], np.uint64)
         bases = mixing.cells_of(context)[:, 0, 0] - 2
@@ -41,13 +41,14 @@ def bit_by_bit(text: str, counters: np.ndarray, mixer: mixing.Mixer) -> float:
             odds = np.log((ones + mixing.PRIOR) / (zeros + mixing.PRIOR))
             terms = mixer.weights[:, 8 * experience + place] * odds
             knots = mixer.corrections.reshape(256, -1)[partial]
-            terms = np.append(terms, np.interp(terms.sum(), np.arange(-12, 13), knots))
+            refinement = np.interp(terms.sum(), np.arange(-12, 13), knots)
+            terms = np.array([terms[:3].sum(), terms[3:].sum(), refinement])
             p_one = 1 / (1 + math.exp(-trust @ terms))
             bit = byte >> (7 - place) & 1
             total -= math.log2(p_one if bit else 1 - p_one)
             ascent += (bit - p_one) * terms
         if (at + 1) % mixing.STRIDE == 0:
-            trust, ascent = trust + mixing.TEXT_RATE * ascent.clip(-50, 50), np.zeros(6)
+            trust, ascent = trust + mixing.TEXT_RATE * ascent.clip(-50, 50), np.zeros(3)
     return total
 
 
@@ -70,9 +71,10 @@ def test_training_and_adapting_both_shorten_the_code(model, monkeypatch):
     assert adapted < 0.9 * bits_of(foreign, model)
 
 
-def test_a_text_scores_the_same_beside_a_very_long_one(model):
+def test_a_text_scores_the_same_beside_a_long_one_and_in_smaller_parts(model, monkeypatch):
     long = " ".join(TEXTS) * 6
     together = bits_of([TEXTS[-1], long, TEXTS[-2]], model)
+    monkeypatch.setattr(mixing, "PART_GRAMS", 600)
     assert together == approx([bits_of([text], model)[0] for text in (TEXTS[-1], long, TEXTS[-2])])
 
 
