@@ -1,7 +1,7 @@
 """Language identification by cross-parsing (Ziv and Merhav, 1993).
 
 Each language has a suffix automaton of some labelled text. A text is cut greedily into the longest
-phrases that the automaton knows. ``phrases * log2(reference length) / text length`` estimates its
+phrases that the automaton knows. ``phrases * log2(sample length) / text length`` estimates its
 cross-entropy, and the language with the least wins.
 
 Texts are compared as the bytes of their letters in lower case, with single spaces between words.
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from foliomill.llm.arrays import MB, SPACE, Texts, lower_letters, ranges
-from foliomill.llm.columns import sliced_udf, whole_text, with_fields
+from foliomill.llm.columns import readable_text, sliced_udf, with_fields
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 250
@@ -30,29 +30,24 @@ Automaton = tuple[np.ndarray, int]
 
 
 def fit_languages(
-    labelled: DataFrame, max_documents: int = 1000, reference_bytes: int = 2**15
+    labelled: DataFrame, max_documents: int = 1000, sample_bytes: int = 2**15
 ) -> dict[str, Automaton]:
     """A suffix automaton for each ``lang``, built from its ``text`` by the executors.
 
-    The fit is on a bounded sample: per language the ``max_documents`` texts with the least hash,
-    and from anywhere in those, distinct passages of ``reference_bytes`` in all. An automaton has
-    at most three transitions per byte, and more than ``MAX_LANGUAGES`` are refused, which bounds
-    the model. Rows without a language or without a letter teach nothing.
+    The fit is on a bounded sample: per language at most ``max_documents`` distinct texts, drawn by
+    hash, and from anywhere in those, distinct passages of ``sample_bytes`` in all. An automaton
+    has at most three transitions per byte, and more than ``MAX_LANGUAGES`` are refused, which
+    bounds the model. Rows without a language or without a letter teach nothing.
     """
-    usable = labelled.select("lang", "text").dropna().where(F.col("text").rlike(r"\p{L}"))
-    # Spark applies the limit within each input split too, so only those rows are shuffled.
-    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("text")))
-    sample = usable.withColumn("place", place).where(F.col("place") <= max_documents)
 
     def build(rows: pa.Table) -> pa.Table:
-        reference = _reference_text(rows["text"], reference_bytes)
-        transitions = suffix_automaton(reference).tobytes()
-        return pa.table({"lang": rows["lang"][:1], "moves": [transitions], "size": [len(reference)]})
+        sample = _drawn_passages(rows["text"], sample_bytes)
+        moves = suffix_automaton(sample).tobytes()
+        return pa.table({"lang": rows["lang"][:1], "moves": [moves], "size": [len(sample)]})
 
-    built = sample.groupBy("lang").applyInArrow(build, "lang string, moves binary, size long")
-    rows = built.orderBy("lang").take(MAX_LANGUAGES + 1)
-    if len(rows) > MAX_LANGUAGES:
-        raise ValueError(f"The labels name more than {MAX_LANGUAGES} languages")
+    usable = labelled.select("lang", readable_text()).dropna().where(F.col("text").rlike(r"\p{L}"))
+    by_language = _sample(usable, max_documents).groupBy("lang")
+    rows = by_language.applyInArrow(build, "lang string, moves binary, size long").collect()
     return {row.lang: (np.frombuffer(row.moves, np.int32).reshape(-1, 3), row.size) for row in rows}
 
 
@@ -68,7 +63,7 @@ def identify_languages(docs: DataFrame, automata: Mapping[str, Automaton]) -> Da
     shared = docs.sparkSession.sparkContext.broadcast(dict(sorted(automata.items())))
     returns = "lang_pred string, score double, bits_per_byte double"
     predict = sliced_udf(lambda texts: _predict(texts, shared.value), returns, 8 * MB)
-    return with_fields(docs, predict(whole_text()), "lang_pred", "score", "bits_per_byte")
+    return with_fields(docs, predict(readable_text()), "lang_pred", "score", "bits_per_byte")
 
 
 def suffix_automaton(text: bytes) -> np.ndarray:
@@ -123,6 +118,18 @@ def count_phrases(data: np.ndarray, offsets: np.ndarray, automata: list[np.ndarr
     return phrases
 
 
+def _sample(texts: DataFrame, max_documents: int) -> DataFrame:
+    """Each language is thinned out at the scan, so that little more than its sample is shuffled."""
+    draw = F.xxhash64("text")
+    sizes = texts.groupBy("lang").agg(F.approx_count_distinct(draw)).take(MAX_LANGUAGES + 1)
+    if len(sizes) > MAX_LANGUAGES:
+        raise ValueError(f"The labels name more than {MAX_LANGUAGES} languages")
+    shares = [F.when(F.col("lang") == lang, max_documents / size) for lang, size in sizes]
+    drawn = texts.where(draw / 2.0**64 + 0.5 <= F.coalesce(*shares, F.lit(0.0))).distinct()
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(draw))
+    return drawn.withColumn("place", place).where(F.col("place") <= max_documents)
+
+
 def _parsing_table(transitions: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
     """The automaton as a flat table, the column of each byte, and the row of a state with no move.
 
@@ -150,7 +157,7 @@ def _words(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     return data[~surplus], offsets - np.searchsorted(np.flatnonzero(surplus), offsets)
 
 
-def _reference_text(texts: Texts, size: int) -> bytes:
+def _drawn_passages(texts: Texts, size: int) -> bytes:
     passages: list[bytes] = []
     for row in range(len(texts)):
         text = _words(texts[row : row + 1])[0].tobytes()

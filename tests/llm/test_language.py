@@ -16,22 +16,22 @@ SYLLABLES = {"one": "ka lo mi ne", "two": "ßo tü lo en", "три": "да не
 SOME_BYTES = st.lists(st.sampled_from(b"abcd\xff"), max_size=60).map(bytes)
 
 
-def greedy_phrases(text: bytes, reference: bytes) -> int:
+def greedy_phrases(text: bytes, sample: bytes) -> int:
     count, phrase = 0, b""
     for at, byte in enumerate(text):
         phrase += bytes([byte])
-        if at % language.LANE_BYTES == 0 or phrase not in reference:
+        if at % language.LANE_BYTES == 0 or phrase not in sample:
             count, phrase = count + 1, phrase[-1:]
     return count
 
 
 @settings(deadline=None, max_examples=60)
 @given(st.lists(SOME_BYTES, min_size=1, max_size=3), st.lists(SOME_BYTES, min_size=1, max_size=5))
-def test_phrases_are_the_greedy_longest_matches(references, texts):
+def test_phrases_are_the_greedy_longest_matches(samples, texts):
     texts = [*texts, texts[0] * 40]
-    automata = [language.suffix_automaton(reference) for reference in references]
+    automata = [language.suffix_automaton(sample) for sample in samples]
     counts = language.count_phrases(*flat_bytes(pa.array(texts)), automata)
-    assert counts.tolist() == [[greedy_phrases(text, r) for r in references] for text in texts]
+    assert counts.tolist() == [[greedy_phrases(text, r) for r in samples] for text in texts]
 
 
 def test_held_out_documents_are_identified(spark, sample_dir):
