@@ -51,8 +51,8 @@ def test_odd_rows(spark, model):
     assert rows_of(toxicity.drop_toxic(docs, model)) == rows_of(as_table(clean))
 
 
-@pytest.mark.parametrize("split_into", [1, 3])
-def test_held_out_documents(spark, larger_dir, split_into):
+@pytest.mark.parametrize(("split_into", "recall"), [(1, 0.8), (3, 0.85)])
+def test_held_out_documents(spark, larger_dir, split_into, recall):
     docs = queries.read_documents(spark, larger_dir)
     labels = spark.read.parquet(f"{larger_dir}/labels.parquet").withColumnRenamed("toxic", "grade")
     held_out = F.col("doc_id") % 4 == 0
@@ -62,5 +62,5 @@ def test_held_out_documents(spark, larger_dir, split_into):
     rows = as_pandas(graded.select("doc_id", "toxic").join(labels, "doc_id"))
     # Many garbled texts are labelled toxic without holding an insult, so they are counted apart.
     assert rows.toxic[(rows.grade == 1) & (rows.quality == 1)].mean() > 0.9
-    assert rows.toxic[rows.grade == 1].mean() > 0.8
+    assert rows.toxic[rows.grade == 1].mean() > recall
     assert rows.toxic[rows.grade == 0].mean() < 0.01
