@@ -4,10 +4,16 @@ A row per word or shingle would be a hundred times the rows of the corpus, and a
 swamp its task. So documents are dealt into blocks by a hash, and each block asks about each of its
 distinct items once. Questions travel to the shard of their hash as packed arrays, one row per
 block and shard, and the answers return the same way.
+
+No task is asked about an item more than ``FAN_IN`` times. Where there are more blocks than that,
+they form *districts*, each with shards of its own. These merge equal questions and relay them as if
+they were blocks themselves, so rows stay well filled and tasks bounded at any size.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
+from math import ceil
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,21 +25,45 @@ from foliomill.llm.arrays import binary_column, flat_items, offsets_of, ranges,
 from foliomill.sources.scratch import materialize
 
 BYTES_PER_ROW = 64
+# With blocks of 2 MB, questions go straight to their shard up to 32 GB, and by one relay to 512 TB.
+FAN_IN = 2**14
 ANSWERS = "block int, slots binary, values binary"
 RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 Arrays = Mapping[str, np.ndarray]
 
 
+class Merged(NamedTuple):
+    """Distinct questions by ascending route. ``spread`` turns their answers into those of all."""
+
+    routes: np.ndarray
+    arrays: Arrays
+    spread: Callable[[np.ndarray], np.ndarray]
+
+
+class Inquiry(NamedTuple):
+    """A kind of question, which consists of one item of each of the ``fields``.
+
+    ``answer`` gets an array per field for a whole shard and gives an integer per question.
+    ``merge`` gets the same, and their ``routes``, for a shard of one district.
+    """
+
+    fields: Mapping[str, DTypeLike]
+    answer: Callable[..., np.ndarray]
+    merge: Callable[..., Merged]
+
+
 @dataclass(frozen=True)
 class Blocks:
     """Distinct rows with the number of their ``copies``, dealt into ``count`` blocks.
 
-    A row's block follows from its content, so a retried task sees the same blocks.
+    A row's block follows from its content, so a retried task sees the same blocks. Blocks that are
+    relays come in runs of ``width``, which share out the items of a district.
     """
 
     rows: DataFrame
     count: int
+    width: int = 1
 
     @classmethod
     def of(cls, rows: DataFrame, block_bytes: int) -> "Blocks":
@@ -66,49 +96,56 @@ class Blocks:
     def ask(
         self,
         pose: Callable[..., tuple[np.ndarray, Arrays]],
-        answer: Callable[..., np.ndarray],
-        fields: Mapping[str, DTypeLike],
+        inquiry: Inquiry,
         n_shards: int,
         earlier: DataFrame | None = None,
     ) -> DataFrame:
         """Exchange questions for answers, which a block can read with ``read_answers``.
 
         ``pose`` takes what ``map`` passes. It gives the ascending 64-bit hashes that route a
-        block's questions, and an array for each of ``fields``. ``answer`` gets those arrays for a
-        whole shard and gives an integer per question. Zeros are not sent back.
+        block's questions, and an array for each of their fields.
         """
+        n_districts = ceil(self.count / self.width / FAN_IN)
+        per_district = self.width * ceil(self.count / self.width / n_districts)
+        width = ceil(n_shards / n_districts)
+        fields = inquiry.fields if n_districts == 1 else {"routes": np.uint64, **inquiry.fields}
 
         def send(rows: pa.Table, *more: pa.Table) -> pa.Table:
             routes, arrays = pose(rows, *more)
-            shards = ((routes >> np.uint64(32)) * np.uint64(n_shards)) >> np.uint64(32)
-            offsets = run_offsets(shards)
+            sender, arrays = rows["block"][0], {"routes": routes, **arrays}
+            shards = ((routes >> np.uint64(32)) * np.uint64(width)) >> np.uint64(32)
+            offsets, first_shard = run_offsets(shards), sender.as_py() // per_district * width
             return pa.table(
                 {
-                    "shard": shards[offsets[:-1]].astype(np.int32),
-                    "block": pa.repeat(rows["block"][0], len(offsets) - 1),
+                    "block": shards[offsets[:-1]].astype(np.int32) + np.int32(first_shard),
+                    "sender": pa.repeat(sender, len(offsets) - 1),
                     "first": offsets[:-1].astype(np.int32),
                     "count": np.diff(offsets).astype(np.int32),
                     **{name: binary_column(arrays[name], offsets) for name in fields},
                 }
             )
 
+        def unpacked(asked: pa.Table) -> Arrays:
+            return {name: flat_items(asked[name], kind) for name, kind in fields.items()}
+
         def reply(asked: pa.Table) -> pa.Table:
-            counts = asked["count"].to_numpy()
-            arrays = {name: flat_items(asked[name], kind) for name, kind in fields.items()}
-            values = answer(**arrays).astype(np.int64)
-            sent = np.flatnonzero(values)
-            offsets = sent.searchsorted(offsets_of(counts))
-            slots = ranges(asked["first"].to_numpy(), counts)[sent].astype(np.uint32)
-            columns = {
-                "block": asked["block"],
-                "slots": binary_column(slots, offsets),
-                "values": binary_column(values[sent], offsets),
-            }
-            return pa.table(columns).filter(np.diff(offsets) > 0)
+            return _replies(asked, inquiry.answer(**unpacked(asked)))
+
+        def pass_on(asked: pa.Table) -> tuple[np.ndarray, Arrays]:
+            merged = inquiry.merge(**unpacked(asked.sort_by("sender")))
+            return merged.routes, merged.arrays
+
+        def pass_back(asked: pa.Table, answers: pa.Table) -> pa.Table:
+            asked = asked.sort_by("sender")
+            merged = inquiry.merge(**unpacked(asked))
+            return _replies(asked, merged.spread(read_answers(answers, len(merged.routes))))
 
         packed = ", ".join(f"{name} binary" for name in fields)
-        questions = self.map(send, f"shard int, block int, first int, count int, {packed}", earlier)
-        return questions.groupBy("shard").applyInArrow(reply, ANSWERS)
+        schema = f"block int, sender int, first int, count int, {packed}"
+        shards = Blocks(self.map(send, schema, earlier), n_districts * width, width)
+        if n_districts == 1:
+            return shards.map(reply, ANSWERS)
+        return shards.map(pass_back, ANSWERS, shards.ask(pass_on, inquiry, n_shards))
 
     def totals(
         self,
@@ -132,8 +169,13 @@ class Blocks:
             sums = np.bincount(groups, counts)
             return np.where(sums >= at_least, sums, 0)[groups]
 
-        fields = {"keys": key_type, "counts": np.int64}
-        return self.ask(pose, add_up, fields, self.count // blocks_per_shard + 1)
+        def merge(routes: np.ndarray, keys: np.ndarray, counts: np.ndarray) -> Merged:
+            hashes, firsts, groups = np.unique(routes, return_index=True, return_inverse=True)
+            arrays = {"keys": keys[firsts], "counts": np.bincount(groups, counts).astype(np.int64)}
+            return Merged(hashes, arrays, lambda sums: sums[groups])
+
+        inquiry = Inquiry({"keys": key_type, "counts": np.int64}, add_up, merge)
+        return self.ask(pose, inquiry, self.count // blocks_per_shard + 1)
 
 
 def read_answers(answers: pa.Table, n_questions: int) -> np.ndarray:
@@ -160,3 +202,16 @@ def settle(df: DataFrame) -> DataFrame:
         return materialize(df.select("*"))
     finally:
         conf.set(RELEASE_SHUFFLES, before)
+
+
+def _replies(asked: pa.Table, values: np.ndarray) -> pa.Table:
+    """The answers to a shard's questions, packed for their senders. Zeros are not sent back."""
+    counts, sent = asked["count"].to_numpy(), np.flatnonzero(values)
+    offsets = sent.searchsorted(offsets_of(counts))
+    slots = ranges(asked["first"].to_numpy(), counts)[sent].astype(np.uint32)
+    columns = {
+        "block": asked["sender"],
+        "slots": binary_column(slots, offsets),
+        "values": binary_column(values[sent].astype(np.int64), offsets),
+    }
+    return pa.table(columns).filter(np.diff(offsets) > 0)

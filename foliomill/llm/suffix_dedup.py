@@ -13,6 +13,7 @@ Hashes only route and rule out; whether two windows are equal is decided on thei
 """
 
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +34,7 @@ from foliomill.llm.arrays import (
     scramble,
     true_runs,
 )
-from foliomill.llm.blocks import Arrays, Blocks, read_answers, settle, unfold
+from foliomill.llm.blocks import Arrays, Blocks, Inquiry, Merged, read_answers, settle, unfold
 from foliomill.llm.columns import doc_id, whole_text
 from foliomill.llm.suffix_sort import SHALLOW_DEPTH, suffix_array
 
@@ -80,13 +81,8 @@ def remove_repeats(
     counts = settle(blocks.totals(tally, BLOCKS_PER_SHARD, at_least=2, key_type=np.uint32))
     (n_repeated,) = counts.agg(F.zeroifnull(F.sum(F.length("slots") / 4))).first()
     fields = {"stretches": (np.uint8, length + MAX_WINDOWS), "owners": np.int64}
-    repeats = blocks.ask(
-        pose,
-        lambda stretches, owners: _seen_earlier(stretches, owners, length),
-        fields,
-        int(n_repeated) // STRETCHES_PER_SHARD + 1,
-        counts,
-    )
+    inquiry = Inquiry(fields, partial(_seen_earlier, length=length), _merge_stretches)
+    repeats = blocks.ask(pose, inquiry, int(n_repeated) // STRETCHES_PER_SHARD + 1, counts)
     answers = counts.withColumn("sorted", F.lit(False))
     answers = answers.union(repeats.withColumn("sorted", F.lit(True)))
     spans = "array<struct<start: long, end: long>>"
@@ -254,11 +250,31 @@ def _distinct_rows(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.flatnonzero(np.diff(np.maximum.accumulate(slots), prepend=-1)), slots
 
 
-def _seen_earlier(stretches: np.ndarray, owners: np.ndarray, length: int) -> np.ndarray:
-    """For each stretch of a shard, a bit for each window that an id below its owner has."""
+def _least_owners(stretches: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, ...]:
+    """What ``_distinct_rows`` gives for the stretches, and the least owner of each distinct one."""
     firsts, slots = _distinct_rows(stretches)
-    distinct, least_owner = stretches[firsts], owners[firsts]
+    least_owner = owners[firsts]
     np.minimum.at(least_owner, slots, owners)
+    return firsts, slots, least_owner
+
+
+def _merge_stretches(routes: np.ndarray, stretches: np.ndarray, owners: np.ndarray) -> Merged:
+    """Only the least owner of a stretch has to ask on. For the others, all of it is a repeat."""
+    firsts, slots, least_owner = _least_owners(stretches, owners)
+    order = routes[firsts].argsort(kind="stable")
+
+    def spread(masks: np.ndarray) -> np.ndarray:
+        every_window = (1 << stretches[:, -1].astype(np.int64)) - 1
+        return np.where(owners > least_owner[slots], every_window, masks[order.argsort()[slots]])
+
+    arrays = {"stretches": stretches[firsts[order]], "owners": least_owner[order]}
+    return Merged(routes[firsts[order]], arrays, spread)
+
+
+def _seen_earlier(stretches: np.ndarray, owners: np.ndarray, length: int) -> np.ndarray:
+    """For each stretch of a shard, a bit for each window that an id below its owner has."""
+    firsts, slots, least_owner = _least_owners(stretches, owners)
+    distinct = stretches[firsts]
     n_windows = distinct[:, -1].astype(np.int64)
     suffixes = ranges(np.arange(len(distinct)) * distinct.shape[1], n_windows)
 
