@@ -4,8 +4,9 @@ A vector's *signature* is its nearest pivots in order. It is filed in the invert
 first few. Two vectors of a list are candidates if their signatures share enough pivots, and a
 candidate is verified by its exact cosine, in the least list that holds both.
 
-Identical vectors are indexed once. A long list is cut into slices that meet in separate tasks, and
-a task returns link counts and a spanning forest rather than pairs.
+Identical vectors are indexed once. A long list is divided by a second pivot, in a way that parts no
+candidates. What is still long is cut into slices that meet in separate tasks, and a task returns
+link counts and a spanning forest rather than pairs.
 """
 
 from dataclasses import dataclass
@@ -19,13 +20,15 @@ from pyspark.sql import functions as F
 from foliomill.llm.arrays import list_column, offsets_of, ranges, rows_of
 from foliomill.llm.columns import sliced_udf
 from foliomill.llm.components import connected_components, least_reachable, with_component
-from foliomill.sources.scratch import lookup_table, materialize
+from foliomill.sources.scratch import broadcast_if_small, lookup_table, materialize
 
 MIN_PIVOTS = 64
 VECTORS_PER_PIVOT = 256
 SAMPLE_PER_PIVOT = 2
 # Pivots see at most so many components; longer vectors are folded onto them. Cosines see all.
 MAX_PIVOT_WIDTH = 1024
+LIST_KEY = ["label", "width", "pivot"]
+UNDIVIDED = -1
 
 
 @dataclass(frozen=True)
@@ -53,10 +56,10 @@ def embedding_duplicates(
     ``component_id``, and whether it is ``kept`` as that one. The index may miss a link, but never
     reports one below the threshold.
 
-    A row links with nothing if its id or label is null, or if its vector is null, empty, zero or
-    has a null or non-finite component; without an id it has no component and isn't kept. Vectors of
-    different lengths don't link. Repeated rows link with each other and each come back. Other
-    columns are ignored, and an empty table gives no rows.
+    A row links with nothing if its label is null, or if its vector is null, empty, zero or has a
+    null or non-finite component. A row without an id links like any other, but names no component
+    and isn't kept. Vectors of different lengths don't link. Repeated rows link with each other and
+    each come back. Other columns are ignored, and an empty table gives no rows.
     """
     rows = vectors.select(F.col("vec_id").cast("long"), "label", "embedding")
     usable = F.coalesce(_is_usable(), F.lit(False))
@@ -82,8 +85,7 @@ def embedding_duplicates(
 
 def _is_usable() -> Column:
     finite = F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
-    named = F.col("vec_id").isNotNull() & F.col("label").isNotNull()
-    return named & finite & F.exists("embedding", lambda x: x != 0)
+    return F.col("label").isNotNull() & finite & F.exists("embedding", lambda x: x != 0)
 
 
 def _choose_pivots(points: DataFrame, threshold: float, index: PivotIndex) -> np.ndarray:
@@ -122,10 +124,11 @@ def _search(
         return list_column(flat, length * np.arange(len(vectors) + 1))
 
     def compare(tile: pa.Table) -> pa.Table:
-        pivot, low, high = (tile[name][0].as_py() for name in ("pivot", "low", "high"))
+        pivot, second, low, high = (tile[c][0].as_py() for c in ("pivot", "second", "low", "high"))
         left, right = (np.flatnonzero(tile["slice"].to_numpy() == side) for side in (low, high))
         signatures = tile["signature"].combine_chunks().flatten().to_numpy().reshape(-1, length)
         in_lesser_list = (signatures < pivot) & (np.arange(length) < index.lists)
+        in_lesser_list |= (signatures < second) & (signatures != pivot)
         candidates = _shared_counts(signatures, True, left, right) >= min_shared
         candidates &= _shared_counts(signatures, in_lesser_list, left, right) == 0
         if low == high:
@@ -145,16 +148,43 @@ def _search(
     signature = sliced_udf(sign, "array<int>", 2**16)("embedding")
     signed = materialize(points.withColumns({"signature": signature, "width": F.size("embedding")}))
     postings = signed.withColumn("pivot", F.explode(F.slice("signature", 1, index.lists)))
-    key = ["label", "width", "pivot"]
-    lists = postings.groupBy(key).agg(F.ceil(F.count("*") / index.slice_rows).alias("slices"))
+    n_seconds = length - min_shared + 1 if min_shared > 1 else 0
     tiles = (
-        postings.join(lookup_table(lists), key)
+        _divide_lists(postings, n_seconds, index.slice_rows)
         .withColumn("slice", F.pmod(F.xxhash64("embedding"), F.col("slices")))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
         .withColumns({"low": F.least("slice", "other"), "high": F.greatest("slice", "other")})
     )
     schema = "node long, n_links long, root long"
-    return tiles.groupBy(*key, "low", "high").applyInArrow(compare, schema)
+    return tiles.groupBy(*LIST_KEY, "second", "low", "high").applyInArrow(compare, schema)
+
+
+def _divide_lists(postings: DataFrame, n_seconds: int, slice_rows: int) -> DataFrame:
+    """File each posting under ``second`` pivots too, and add the number of ``slices`` there.
+
+    Candidates share so many other pivots that the least of those is among the ``n_seconds`` least
+    of both. A list stays ``UNDIVIDED`` if that ships fewer vectors, as it does for a short list and
+    for one family of near copies. The candidates are the same either way.
+    """
+    slices = F.ceil(F.count("*") / slice_rows)
+    sizes = slices.alias("slices"), (slices * F.count("*")).alias("shipped")
+    seconds = F.slice(F.array_sort(F.array_remove("signature", F.col("pivot"))), 1, n_seconds)
+
+    lists = materialize(postings.groupBy(LIST_KEY).agg(*sizes))
+    long = broadcast_if_small(lists.where(F.col("slices") > n_seconds).select(LIST_KEY))
+    refiled = postings.join(long, LIST_KEY).select(*LIST_KEY, F.explode(seconds).alias("second"))
+    parts = materialize(refiled.groupBy(*LIST_KEY, "second").agg(*sizes))
+    in_parts = parts.groupBy(LIST_KEY).agg(F.sum("shipped").alias("in_parts"))
+    pays = (F.col("in_parts") < F.col("shipped")).alias("pays")
+    choices = lookup_table(lists.join(in_parts, LIST_KEY).select(*LIST_KEY, pays))
+
+    filed_under = F.when(F.col("pays"), seconds).otherwise(F.lit([UNDIVIDED]))
+    all_sizes = parts.unionByName(lists.withColumn("second", F.lit(UNDIVIDED))).drop("shipped")
+    return (
+        postings.join(choices, LIST_KEY, "left")
+        .select(*postings.columns, F.explode(filed_under).alias("second"))
+        .join(broadcast_if_small(all_sizes), [*LIST_KEY, "second"])
+    )
 
 
 def _shared_counts(

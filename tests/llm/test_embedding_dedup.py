@@ -4,8 +4,10 @@ import math
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import functions as F
 
-from foliomill.llm.embedding_dedup import PivotIndex, embedding_duplicates
+from foliomill.llm import embedding_dedup
+from foliomill.llm.embedding_dedup import UNDIVIDED, PivotIndex, embedding_duplicates
 from foliomill.sources.scratch import small_table
 from tests.compare import as_pandas
 from tests.llm import brute_force
@@ -37,15 +39,36 @@ def test_recall_against_brute_force(spark):
     assert (found.kept == (found.vec_id == found.component_id)).all()
 
 
+def test_dividing_long_lists_changes_no_link(spark, monkeypatch):
+    random = np.random.default_rng(1)
+    originals = random.normal(size=(1_500, 48))
+    vectors = np.vstack([originals + random.normal(size=originals.shape) * 0.13 for _ in range(3)])
+    columns = {"vec_id": range(len(vectors)), "embedding": list(vectors)}
+    table = spark.createDataFrame(pa.table(columns)).withColumn("label", F.lit(0))
+    divided, divide = [], embedding_dedup._divide_lists
+
+    def recording(*arguments):
+        postings = divide(*arguments)
+        divided.append(postings.where(F.col("second") != UNDIVIDED).count())
+        return postings
+
+    monkeypatch.setattr(embedding_dedup, "_divide_lists", recording)
+    indexes = [PivotIndex(min_shared=10, slice_rows=rows) for rows in (10_000, 60)]
+    whole, in_parts = (rows_of(embedding_duplicates(table, index=index)) for index in indexes)
+    assert divided[0] == 0 and divided[1] > len(vectors)
+    assert in_parts == whole and sum(row[1] for row in whole) > len(vectors)
+
+
 def test_odd_rows(spark):
     up = [0.0, 1.0]
     unusable = [None, [], [0.0, -0.0], [None, 1.0], [math.nan, 1.0], [0.0, math.inf]] * 2
     rows = [(20 + n, vector, 1) for n, vector in enumerate(unusable)]
     rows += [(1, up, None), (2, up, None), (None, up, 1), (3, up, 2), (4, [*up, 0.0], 1)]
     rows += [(5, up, 1), (5, up, 1), (6, [1e299, 1e300], 1), (7, [0.0, -1e-320], 1)]
+    rows += [(None, up, 3)]
     found = embedding_duplicates(small_table(spark, [(*row, "x", "y") for row in rows], SCHEMA))
     alone = [(n, 0, n, True) for n in (1, 2, 3, 4, 7, *range(20, 32))]
-    linked = [(5, 2, 5, True), (5, 2, 5, True), (6, 2, 5, False)]
+    linked = [(5, 3, 5, True), (5, 3, 5, True), (6, 3, 5, False), (None, 3, 5, False)]
     assert rows_of(found) == in_any_order([*alone, *linked, (None, 0, None, False)])
 
 
