@@ -5,6 +5,8 @@ the result of ``benchmark.trading_calendar``.
 """
 
 from collections.abc import Mapping
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -13,7 +15,7 @@ from foliomill.domain import RISK, RiskTerms
 from foliomill.functions import finance, monthly
 from foliomill.functions.reshape import named
 from foliomill.operators.benchmark import attach_benchmark, trading_days_only
-from foliomill.operators.rolling import with_trailing_moments
+from foliomill.operators.rolling import MOMENTS, with_trailing_moments
 from foliomill.operators.signals import by_month, daily_history, earlier_rows, rows_so_far
 
 MAX_DAYS_PER_MONTH = 31
@@ -77,11 +79,15 @@ def latest_risk(returns: DataFrame, terms: RiskTerms = RISK, **more: Column) ->
     Further aggregates can be added by name. They may use ``age``, a row's distance from the last.
     """
     newest_first = Window.partitionBy("user_id").orderBy(F.desc("date"))
+    from_last = {
+        "age": F.row_number().over(newest_first) - 1,
+        "last_gain": F.first("gain").over(rows_so_far(newest_first)),
+    }
     age = F.col("age")
     benchmark = F.max_by("rolling_mean", "date"), F.max_by("rolling_var", "date")
     return (
-        returns.withColumn("age", F.row_number().over(newest_first) - 1)
-        .withColumnsRenamed({"daily_return": "gain", "downside_return": "loss"})
+        returns.withColumnsRenamed({"daily_return": "gain", "downside_return": "loss"})
+        .withColumns(from_last | _moments_of_one())
         .groupBy("user_id")
         .agg(F.max("date").alias("date"), *named(_metrics(age, age, *benchmark, terms) | more))
     )
@@ -109,9 +115,10 @@ def months_with_risk(
     """One row per entity and month with ``aggregates`` and the four risk features.
 
     Each rolling metric is its latest non-null value of the month. Only that one window is
-    evaluated, instead of one per day: counting finds the row on which it ends, and each month
-    fetches the hundred or so returns that lead up to it. All four features are null in a month
-    without a trading day. Every step runs within one shuffle by entity.
+    evaluated, instead of one per day: counting finds the row on which it ends, and the moments of
+    the months that lead up to it are pooled. Only a month that an edge of a window cuts through is
+    read return by return. All four features are null in a month without a trading day. Every step
+    runs within one shuffle by entity.
     """
     history = daily_history(entity)
     days = _with_trading_returns(attach_benchmark(daily, calendar), history, F.col(value))
@@ -125,6 +132,11 @@ def months_with_risk(
     row = F.col("trading_row")
     observation = F.struct("trading_row", "gain", "loss", "benchmark_return")
     carried = {**aggregates, "max_drawdown": F.when(F.max(row) > 0, monthly.max_drawdown(value))}
+    lead = {
+        "first_row": F.min(row),
+        "last_row": F.max(row),
+        "returns": F.collect_list(F.when(F.col("loss").isNotNull(), observation)),
+    }
     months = by_month(days, entity).agg(
         *named(carried),
         F.max(row).alias("last_row"),
@@ -132,11 +144,10 @@ def months_with_risk(
         F.max("beta_end").alias("beta_end"),
         F.max_by("rolling_mean", "beta_end").alias("rolling_mean"),
         F.max_by("rolling_var", "beta_end").alias("rolling_var"),
-        F.collect_list(F.when(F.col("loss").isNotNull(), observation)).alias("returns"),
+        F.max_by("gain", "ratio_end").alias("last_gain"),
+        F.struct(*named(lead | _moments_of_many())).alias("lead"),
     )
 
-    reach = max(terms.ratio_window, terms.beta_window) + MAX_DAYS_PER_MONTH
-    lead_up = Window.partitionBy(entity).orderBy("last_row").rangeBetween(-reach, 0)
     metrics = _metrics(
         F.col("ratio_end") - row,
         F.col("beta_end") - row,
@@ -144,15 +155,52 @@ def months_with_risk(
         F.max("rolling_var"),
         terms,
     )
-    # A month's own columns are repeated on each of its returns; max is the cheapest way back.
+    # A month's own columns are repeated on each of its parts; max is the cheapest way back.
     return (
-        months.withColumn("returns", F.flatten(F.collect_list("returns").over(lead_up)))
-        .select("*", F.inline_outer("returns"))
+        _window_parts(months, entity, terms)
         .groupBy(entity, "month")
         .agg(*[F.max(name).alias(name) for name in carried], *named(metrics))
     )
 
 
+def _window_parts(months: DataFrame, entity: str, terms: RiskTerms) -> DataFrame:
+    """For each month, the moments of parts of its lead-up that lie wholly in or out of each window.
+
+    A part is a month or a single return, and is placed by its last ``trading_row``.
+    """
+    reach = max(terms.ratio_window, terms.beta_window) + MAX_DAYS_PER_MONTH
+    lead_up = Window.partitionBy(entity).orderBy("last_row").rangeBetween(-reach, 0)
+    lead, row = F.col("lead"), F.col("trading_row")
+    windows = {"ratio_end": terms.ratio_window, "beta_end": terms.beta_window}
+    edges = [F.col(end) - back for end, size in windows.items() for back in (0, size)]
+    cut = reduce(or_, [edge.between(lead["first_row"], lead["last_row"] - 1) for edge in edges])
+    moments = {
+        name: F.when(row.isNull(), lead[name]).otherwise(of_one)
+        for name, of_one in _moments_of_one().items()
+    }
+    return (
+        months.withColumn("lead", F.collect_list(lead).over(lead_up))
+        .withColumn("lead", F.explode_outer(lead))
+        .select("*", F.inline_outer(F.when(cut, lead["returns"])))
+        .withColumns(moments | {"trading_row": F.coalesce(row, lead["last_row"])})
+    )
+
+
+def _moments_of_many() -> dict[str, Column]:
+    """What the metrics need to know of a set of returns, as aggregates."""
+    moments = {f"{name}_{m}": of(name) for name in ("gain", "loss") for m, of in MOMENTS.items()}
+    return moments | {"products": F.sum(F.col("gain") * F.col("benchmark_return"))}
+
+
+def _moments_of_one() -> dict[str, Column]:
+    """The same for the return on a row."""
+    moments = {"products": F.col("gain") * F.col("benchmark_return")}
+    for name in ("gain", "loss"):
+        n = F.col(name).isNotNull().cast("long")
+        moments |= {f"{name}_n": n, f"{name}_mean": F.col(name), f"{name}_var": F.lit(0.0)}
+    return moments
+
+
 def _with_trading_returns(days: DataFrame, history: WindowSpec, value: Column) -> DataFrame:
     """Number the trading rows and give each its ``gain`` and ``loss``; other rows get nulls."""
     trading = F.col("benchmark_return").isNotNull()
@@ -189,18 +237,34 @@ def _metrics(
     benchmark_variance: Column,
     terms: RiskTerms,
 ) -> dict[str, Column]:
-    """The three metrics as aggregates over returns, given their distance from each window's end."""
-    in_ratio = ratio_age.between(0, terms.ratio_window - 1)
-    gain, loss = F.when(in_ratio, F.col("gain")), F.when(in_ratio, F.col("loss"))
-    mean = F.when(F.count(gain) >= terms.ratio_min_returns, F.avg(gain))
-
-    beta_gain = F.when(beta_age.between(0, terms.beta_window - 1), F.col("gain"))
-    beta_mean = F.when(F.count(beta_gain) >= terms.beta_min_returns, F.avg(beta_gain))
-    mean_product = F.avg(beta_gain * F.col("benchmark_return"))
+    """The three metrics as aggregates over moments, given their distance from each window's end."""
+    in_ratio, last_gain = ratio_age.between(0, terms.ratio_window - 1), F.zeroifnull("last_gain")
+    n, mean, gain_sd = _pooled("gain", in_ratio, last_gain)
+    _, _, loss_sd = _pooled("loss", in_ratio, F.least(last_gain, F.lit(0.0)))
+    mean = F.when(n >= terms.ratio_min_returns, mean)
+
+    in_beta = beta_age.between(0, terms.beta_window - 1)
+    n_beta, beta_mean, _ = _pooled("gain", in_beta, last_gain)
+    beta_mean = F.when(n_beta >= terms.beta_min_returns, beta_mean)
+    mean_product = F.try_divide(F.sum(F.when(in_beta, F.col("products"))), n_beta)
     return {
-        "sharpe_ratio": finance.annualized_ratio(mean, F.stddev_samp(gain), terms),
-        "sortino_ratio": finance.annualized_ratio(mean, F.stddev_samp(loss), terms),
+        "sharpe_ratio": finance.annualized_ratio(mean, gain_sd, terms),
+        "sortino_ratio": finance.annualized_ratio(mean, loss_sd, terms),
         "portfolio_beta": finance.beta_from_moments(
             mean_product, beta_mean, benchmark_mean, benchmark_variance, terms
         ),
     }
+
+
+def _pooled(name: str, inside: Column, origin: Column) -> tuple[Column, Column, Column]:
+    """The count, mean and sample deviation of the parts that lie ``inside``, as aggregates.
+
+    Squares are taken about ``origin``, one of the values, so a tiny spread isn't lost to rounding.
+    """
+    n, mean, variance = (F.col(f"{name}_{moment}") for moment in MOMENTS)
+    shift = mean - origin
+    count, total, shifts, squares = (
+        F.sum(F.when(inside, n * term)) for term in (1, mean, shift, variance + shift * shift)
+    )
+    spread = F.when(count > 1, (squares - shifts * (shifts / count)) / (count - 1))
+    return count, F.try_divide(total, count), F.sqrt(F.abs(spread))

@@ -171,6 +171,18 @@ def test_month_end_risk_is_the_last_known_daily_value(spark, awkward_dir, terms)
     assert_same_rows(risk.risk_features(daily, calendar, terms).select(*expected.columns), expected)
 
 
+def test_pooled_months_keep_a_tiny_spread_after_an_outlier(spark, tmp_path):
+    random = Random(0)
+    aum = balances([1e9, *(random.gauss(-0.01, 1e-9) for _ in TRADING_DAYS[2:])])
+    bars = [bar("SPY", day, close) for day, close in zip(MARKET_DAYS, CLOSES)]
+    snapshots = account("steady", TRADING_DAYS, aum)
+    inputs = Inputs(spark, write_tables(tmp_path, portfolio_snapshots=snapshots, market_data=bars))
+    last = risk.risk_features(inputs.daily("aum"), inputs.calendar()).orderBy("month").tail(1)[0]
+    window = (np.divide(aum[1:], aum[:-1]) - 1)[-90:]
+    daily = (window.mean() - inputs.terms.daily_risk_free_rate) / window.std(ddof=1)
+    assert [last.sharpe_ratio, last.sortino_ratio] == approx([daily * math.sqrt(252)] * 2, rel=1e-8)
+
+
 def test_the_single_pass_equals_the_three_families_joined(spark, awkward_dir):
     inputs = Inputs(spark, awkward_dir)
     daily, calendar = inputs.daily(*matrix.FEATURE_INPUTS), inputs.calendar()
