@@ -4,10 +4,11 @@ A month's features reach one row ahead and a window of trading rows back. Only
 ``deposit_regularity`` spans the whole history, and it can be put together from a few sums a month.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from foliomill.domain import FEATURES, PREDICTORS, RISK, USER_MONTH, RiskTerms
+from foliomill.functions.reshape import named
 from foliomill.operators.behavior import (
     behavior_aggregates,
     with_behavior_inputs,
@@ -69,13 +70,14 @@ def features_from_summaries(summaries: DataFrame) -> DataFrame:
 
 
 def months_to_recompute(
-    summaries: DataFrame, changes: DataFrame, terms: RiskTerms = RISK
+    summaries: DataFrame, changes: DataFrame, terms: RiskTerms = RISK, **more: Column
 ) -> DataFrame:
     """The user-months that are ``stale``, and the earlier ones that their windows reach into.
 
     ``changes`` has, for some users and months, the earliest date that was ``changed``. Stale are
     the month of the row before a user's earliest change and all after it. The reach is counted in
-    trading rows, so it is right however far gaps stretch it.
+    trading rows, so it is right however far gaps stretch it. Further aggregates over a month's
+    summary and changes can be added by name.
     """
     user = Window.partitionBy("user_id")
     row_before = F.when(F.col("first_date") < F.col("changed"), F.col("month"))
@@ -83,13 +85,12 @@ def months_to_recompute(
     lead_up = F.when(~F.col("stale"), F.col("trading_rows"))
     covered = F.zeroifnull(F.sum(lead_up).over(earlier_rows(user.orderBy(F.desc("month")))))
     return (
-        summaries.select(*USER_MONTH, "first_date", "trading_rows")
-        .unionByName(changes, allowMissingColumns=True)
+        summaries.unionByName(changes, allowMissingColumns=True)
         .withColumn("changed", F.min("changed").over(user))
         .dropna(subset="changed")
         .withColumn("stale", stale)
         .withColumn("covered", covered)
         .where(F.col("covered") < max(terms.ratio_window, terms.beta_window))
-        .select(*USER_MONTH, "stale")
-        .distinct()
+        .groupBy(*USER_MONTH)
+        .agg(F.max("stale").alias("stale"), *named(more))
     )

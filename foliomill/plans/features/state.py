@@ -72,13 +72,15 @@ class RefreshState:
         snapshots = increment[SNAPSHOTS.name]
         changes = by_month(valid_rows(snapshots, SNAPSHOTS)).agg(F.min("date").alias("changed"))
 
-        def plan() -> tuple[DataFrame, DataFrame]:
+        def plan() -> DataFrame:
             changed = materialize(changes.unionByName(self._months_under(increment[MARKET.name])))
             stored = self.months.lookup(changed, ["user_id"])
-            wanted = increments.months_to_recompute(stored, changed, inputs.terms)
-            return stored, materialize(wanted)
+            added = F.when(F.count("first_date") > 0, F.max("added_since")).otherwise(since)
+            return materialize(
+                increments.months_to_recompute(stored, changed, inputs.terms, added_since=added)
+            )
 
-        (stored, wanted), calendar, cutoffs, _ = run_together(
+        wanted, calendar, cutoffs, _ = run_together(
             self.spark,
             [
                 plan,
@@ -89,8 +91,7 @@ class RefreshState:
         )
         daily = self.days.lookup(wanted, USER_MONTH)
         summaries = increments.monthly_summaries(daily, calendar, inputs.terms)
-        stale = summaries.join(wanted.where("stale"), list(USER_MONTH), "left_semi")
-        self.months.upsert(_marked(stale, stored, since))
+        self.months.upsert(summaries.join(wanted.where("stale"), list(USER_MONTH)))
         self._commit(cutoffs, inputs.terms)
 
     def features(self) -> DataFrame:

@@ -91,6 +91,12 @@ class ChangeLog:
         self._next_marker(compacted=marker["version"] + 1)
 
     def _current(self, rows: DataFrame) -> DataFrame:
+        """Pick the versions in a shuffle by user, which then serves the windows that follow too.
+
+        The calendar and ``compact_every`` bound a user's rows, however busy the account is.
+        """
+        if "user_id" in self.stored.key:
+            rows = rows.repartition("user_id")
         return latest_versions(rows, self.stored.key, self.precedence)
 
     def _marker(self) -> dict:

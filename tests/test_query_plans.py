@@ -6,12 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from foliomill.operators import versions
-from foliomill.operators.matrix import monthly_features
+from foliomill.operators.matrix import FEATURE_INPUTS, monthly_features
 from foliomill.operators.sampling import first_users
 from foliomill.plans.features import accounts
 from foliomill.plans.inputs import Inputs
 from foliomill.plans.lifecycle import archetypes
 from foliomill.plans.risk import exposure
+from foliomill.sources.changelog import ChangeLog
 from foliomill.sources.parquet import write_bucketed
 from foliomill.sources.tables import SNAPSHOTS
 from tests.compare import assert_same_rows
@@ -117,3 +118,13 @@ def test_an_account_with_a_million_versions_is_left_with_a_row_per_day(spark):
     )
     balances = [row.aum for row in versions.current_rows(resent, SNAPSHOTS, ["aum"]).collect()]
     assert sorted(balances) == [999_996, 999_997, 999_998, 999_999]
+
+
+def test_features_of_a_change_log_take_one_shuffle(plan_of, tmp_path):
+    def from_log(spark, data_dir):
+        inputs = Inputs(spark, data_dir)
+        log = ChangeLog.of_feed(spark, str(tmp_path / "log"), SNAPSHOTS, FEATURE_INPUTS)
+        log.overwrite(inputs.daily())
+        return monthly_features(log.read(), inputs.calendar())
+
+    assert shuffle_keys(plan_of(from_log)) == [["user_id"]]
