@@ -2,8 +2,8 @@
 
 A text is coded bit by bit, and ends with a byte that UTF-8 never uses. For every bit:
 
-1. A predictor for each order looks up, under a hash of the preceding bytes and the bits of this
-   byte so far, how often the training texts went on with a 0 and with a 1.
+1. A predictor for each order looks up, under the preceding bytes and the bits of this byte so
+   far, exactly how often the training texts went on with a 0 and with a 1.
 2. Their log odds are summed with the set of weights that a gate picks: the bit's place in its byte,
    and how much the predictors have seen.
 3. An adaptive probability map refines that sum.
@@ -14,7 +14,7 @@ Steps 1 to 3 depend only on a *gram*, a byte with the four before it, so they ar
 distinct gram.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -22,12 +22,11 @@ import numpy as np
 import pandas as pd
 from numpy.lib.stride_tricks import sliding_window_view
 
-from foliomill.llm.arrays import MB, Texts, lower_ascii, octets, offsets_of, ranges, scramble
+from foliomill.llm.arrays import MB, Texts, lower_ascii, octets, offsets_of, ranges
 
 ORDERS = (0, 1, 2, 3, 4)
 END = 0xFF
 STRIDE = 64
-SLOTS = 2**22
 PRIOR = np.float32(0.3)
 WELL_SEEN = 16
 GATES = 8 * (2 * len(ORDERS) + 1)
@@ -39,9 +38,48 @@ SHORT_ORDERS = 3
 TERMS = 3
 # Strides are prepared in parts with no more than this many bytes and distinct grams.
 PART_BYTES, PART_GRAMS = 5 * MB, 2**19
+LOOKUP_GRAMS = 2**15
 NOTHING = np.uint64(2**63)
 
 
+@dataclass(frozen=True)
+class Counters:
+    """Ascending ``keys`` as ``keys_of`` makes them, and the sum of the counts ``before`` each.
+
+    The bytes that follow a context with the same first bits are neighbours, so the count for any
+    bit is the difference of two sums, and no two contexts share one.
+    """
+
+    keys: np.ndarray
+    before: np.ndarray
+
+    @classmethod
+    def of(cls, keys: np.ndarray, counts: np.ndarray) -> "Counters":
+        order = keys.argsort()
+        return cls(keys[order], offsets_of(counts[order]))
+
+    def plus(self, keys: np.ndarray, counts: np.ndarray) -> "Counters":
+        return self.of(np.append(self.keys, keys), np.append(np.diff(self.before), counts))
+
+    def seen(self, grams: np.ndarray) -> np.ndarray:
+        """For each gram and order, how often each of its bits came, and how often the opposite."""
+        keys, which = np.unique(np.stack(keys_of(grams), axis=1).ravel(), return_inverse=True)
+        counts = np.empty((2, 8, len(keys)), np.float32)
+        first = keys & ~np.uint64(0xFF)
+        low, high = self._below(first), self._below(first + np.uint64(256))
+        for place in range(8):
+            bit = np.uint64(0x80 >> place)
+            middle, is_one = self._below(first | bit), keys & bit > 0
+            zeros, ones = middle - low, high - middle
+            counts[:, place] = np.where(is_one, ones, zeros), np.where(is_one, zeros, ones)
+            low, high = np.where(is_one, middle, low), np.where(is_one, high, middle)
+            first |= keys & bit
+        return counts.transpose(2, 0, 1).take(which.reshape(-1, len(ORDERS)), axis=0)
+
+    def _below(self, keys: np.ndarray) -> np.ndarray:
+        return self.before[self.keys.searchsorted(keys)]
+
+
 @dataclass(frozen=True)
 class Mixer:
     """The gated ``weights`` of the predictors, and the probability map's ``corrections``."""
@@ -79,20 +117,12 @@ def count_grams(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     return np.unique(_gram(windows[ranges(firsts, lengths)]), return_counts=True)
 
 
-def cells_of(grams: np.ndarray) -> np.ndarray:
-    """For each order, gram and bit, the counter that it adds to. Its opposite is ``cell ^ 1``."""
-    # A leading one and the bits of the byte so far, this one included.
-    paths = (grams & np.uint64(0xFF) | np.uint64(0x100)).astype(np.int32)[:, None]
-    paths = paths >> np.arange(7, -1, -1, dtype=np.int32)
-    cells = np.empty((len(ORDERS), len(grams), 8), np.int32)
-    for row, order in enumerate(ORDERS):
-        context = (grams >> np.uint64(8)) % np.uint64(256**order) + np.uint64(256**order)
-        base = scramble(context) % np.uint64(SLOTS - 256)
-        cells[row] = 2 * base.astype(np.int32)[:, None] + paths
-    return cells
+def keys_of(grams):
+    """For each order: a leading one, the context and the byte. Takes an array or a column."""
+    return [grams % 256 ** (order + 1) + 256 ** (order + 1) for order in ORDERS]
 
 
-def train_mixer(counters: np.ndarray, grams: np.ndarray, counts: np.ndarray, start: Mixer) -> Mixer:
+def train_mixer(seen: np.ndarray, grams: np.ndarray, counts: np.ndarray, start: Mixer) -> Mixer:
     """Go on from ``start`` with online gradient descent (AdaGrad) through the counted grams.
 
     Each occurrence is predicted as if it alone had not been counted. Otherwise the longest context
@@ -104,8 +134,8 @@ def train_mixer(counters: np.ndarray, grams: np.ndarray, counts: np.ndarray, sta
     rates = np.repeat([MIXER_RATE, MAP_RATE], [len(weights), len(corrections)])
     squares = np.ones(len(vector))
     for at in range(0, len(grams), MINI_BATCH):
-        batch = _Batch(counters, grams[at : at + MINI_BATCH], mixer, left_out=1)
-        times = counts[at : at + MINI_BATCH, None]
+        some = slice(at, at + MINI_BATCH)
+        batch, times = _Batch(seen[some], grams[some], mixer, left_out=1), counts[some, None]
         error, gates = times * _sigmoid(-batch.mixed), batch.gates.ravel()
         by_order = [np.bincount(gates, (error * odds).ravel(), GATES) for odds in batch.odds]
         error = times * _sigmoid(-batch.mixed - batch.correction) * batch.signs
@@ -117,8 +147,22 @@ def train_mixer(counters: np.ndarray, grams: np.ndarray, counts: np.ndarray, sta
     return mixer
 
 
-def code_lengths(texts: Texts, counters: np.ndarray, mixer: Mixer) -> np.ndarray:
-    """The bits that each text takes, its end included."""
+def terms_of(counters: Counters, grams: np.ndarray, mixer: Mixer) -> np.ndarray:
+    """Each input of the last mixer, for each gram and bit."""
+    terms = np.empty((TERMS, len(grams), 8), np.float32)
+    # Neighbouring grams share contexts, and find their counters close together.
+    for part in np.array_split(grams.argsort(), len(grams) // LOOKUP_GRAMS + 1):
+        seen = counters.seen(grams[part])
+        for at in range(0, len(part), 1024):
+            some = part[at : at + 1024]
+            batch = _Batch(seen[at : at + 1024], grams[some], mixer)
+            short, long = np.split(batch.weighted, [SHORT_ORDERS])
+            terms[:, some] = short.sum(axis=0), long.sum(axis=0), batch.correction
+    return terms
+
+
+def code_lengths(texts: Texts, find_terms: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+    """The bits that each text takes, its end included, given a way to the ``terms_of`` grams."""
     windows, firsts, lengths = grams_of(texts)
     n_strides = -(-lengths // STRIDE)
     # All first strides come first, then all second ones, so that many texts advance together.
@@ -132,7 +176,8 @@ def code_lengths(texts: Texts, counters: np.ndarray, mixer: Mixer) -> np.ndarray
     # The padding of a last stride has even odds, which is 8 bits a byte.
     bits = -8.0 * (n_strides * STRIDE - lengths)
     for first, which, distinct in _parts(windows, starts, remaining):
-        terms, size = _terms(counters, distinct, mixer), len(which)
+        terms, size = find_terms(distinct), len(which)
+        terms[:, distinct == NOTHING] = 0
         edges = np.union1d(np.clip(step_offsets - first, 0, size), np.arange(0, size, 64))
         for start, end in pairwise(edges.tolist()):
             own = owners[first + start : first + end]
@@ -164,17 +209,19 @@ def _parts(
 class _Batch:
     """Steps 1 to 3 for some grams. All log odds are in favour of the bit that really comes."""
 
-    def __init__(self, counters: np.ndarray, grams: np.ndarray, mixer: Mixer, left_out: int = 0):
-        cells = cells_of(grams)
-        same, other = counters.take(cells) - np.float32(left_out), counters.take(cells ^ 1)
+    def __init__(self, seen: np.ndarray, grams: np.ndarray, mixer: Mixer, left_out: int = 0):
+        same, other = seen.transpose(2, 1, 0, 3).copy()
+        same -= left_out
         self.odds = np.log((same + PRIOR) / (other + PRIOR))
-        seen = same + other
-        experience = ((seen > 0).view(np.uint8) + (seen >= WELL_SEEN)).sum(axis=0, dtype=np.uint8)
+        both = same + other
+        experience = ((both > 0).view(np.uint8) + (both >= WELL_SEEN)).sum(axis=0, dtype=np.uint8)
         self.gates = 8 * experience + np.arange(8)
         self.weighted = mixer.weights.take(self.gates, axis=1) * self.odds
         self.mixed = self.weighted.sum(axis=0)
 
-        paths = cells[0] - cells[0, :, :1] // 2 * 2 + 2
+        # A leading one and the bits of the byte so far, this one included.
+        paths = (grams & np.uint64(0xFF) | np.uint64(0x100)).astype(np.int32)[:, None]
+        paths = paths >> np.arange(7, -1, -1, dtype=np.int32)
         self.signs = (2 * (paths & 1) - 1).astype(np.float32)
         place = np.clip(self.signs * self.mixed + KNOTS // 2, 0, KNOTS - 1.001)
         below = np.floor(place)
@@ -183,17 +230,6 @@ class _Batch:
         self.correction = self.signs * (lower + (upper - lower) * self.beyond)
 
 
-def _terms(counters: np.ndarray, grams: np.ndarray, mixer: Mixer) -> np.ndarray:
-    """Each input of the last mixer, for each gram and bit."""
-    terms = np.empty((TERMS, len(grams), 8), np.float32)
-    for at in range(0, len(grams), 1024):
-        batch = _Batch(counters, grams[at : at + 1024], mixer)
-        short, long = np.split(batch.weighted, [SHORT_ORDERS])
-        terms[:, at : at + 1024] = short.sum(axis=0), long.sum(axis=0), batch.correction
-    terms[:, grams == NOTHING] = 0
-    return terms
-
-
 def _gram(windows: np.ndarray) -> np.ndarray:
     return windows >> np.uint64(8 * (7 - max(ORDERS)))
 

@@ -2,15 +2,18 @@
 
 The model is the context mixer of ``context_mixing``. Spark counts the grams of all training texts,
 sums them into the predictors' counters, and trains the gated weights online on every shard of the
-grams, averaging the shards after each epoch. Beside it, a word unigram model gives a plain
+grams, averaging the shards after each epoch. The counters are exact and grow with the corpus, so
+they are broadcast only while they measure small. Beside it, a word unigram model gives a plain
 baseline. Its vocabulary grows with the corpus and never leaves the executors.
 """
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from math import log10
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
@@ -19,7 +22,6 @@ from pyspark.sql import functions as F
 from foliomill.llm.arrays import (
     MB,
     binary_column,
-    chunks,
     flat_bytes,
     flat_items,
     lower_ascii,
@@ -31,40 +33,54 @@ from foliomill.llm.arrays import (
 from foliomill.llm.blocks import Blocks, read_answers, settle, unfold
 from foliomill.llm.columns import doc_id, whole_text
 from foliomill.llm.context_mixing import (
-    SLOTS,
+    ORDERS,
+    TERMS,
+    Counters,
     Mixer,
-    cells_of,
     code_lengths,
     count_grams,
+    keys_of,
+    terms_of,
     train_mixer,
 )
+from foliomill.sources.scratch import MAX_BROADCAST_BYTES
 
 BLOCK_BYTES = 4 * MB
 BLOCKS_PER_SHARD = 1
 GRAMS_PER_SHARD = 100_000
 EPOCHS = 2
-STRIPES = 64
+BYTES_PER_KEY = 16
+ROWS_PER_STRIPE = 200_000
+# A gram's contexts of this order and above end alike, so their last bytes put them in one stripe.
+STRIPED_ORDER = 2
 
 
 @dataclass(frozen=True)
 class ContextModel:
-    """The predictors' counters, which take 32 MB whatever the corpus, and the trained mixer."""
+    """The predictors' counters and the trained mixer.
+
+    Where they are too many to broadcast, ``counters`` has only orders 0 and 1, which cannot exceed
+    about 1 MB. The others stay on the executors, as the ``key`` and ``count`` of ``striped``.
+    """
 
     counters: Broadcast
+    striped: DataFrame | None
     mixer: Mixer
 
 
 def fit_context_model(docs: DataFrame) -> ContextModel:
     """Learn from every byte of every ``text``. Without any, all bits are equally likely."""
     grams = settle(_counted(docs, "gram", count_grams))
-    counters = docs.sparkSession.sparkContext.broadcast(_counters(grams))
+    counters, striped = _counters(grams)
     mixer = Mixer.untrained()
     if n_grams := grams.count():
+        if striped is not None:
+            grams = settle(_look_up(grams, counters, striped, Counters.seen))
         shard = F.pmod(F.xxhash64("gram"), n_grams // GRAMS_PER_SHARD + 1)
         for epoch in range(EPOCHS):
             turn = F.xxhash64("gram", F.lit(epoch))
             mixer = _train_epoch(grams.withColumns({"shard": shard, "turn": turn}), counters, mixer)
-    return ContextModel(counters, mixer)
+    return ContextModel(counters, striped, mixer)
 
 
 def score_documents(docs: DataFrame, held_out: Column, block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -83,6 +99,7 @@ def score_documents(docs: DataFrame, held_out: Column, block_bytes: int = BLOCK_
     rows = docs.select(doc_id(), whole_text(), F.coalesce(held_out, F.lit(False)).alias("held_out"))
     training = rows.where(~F.col("held_out"))
     model = fit_context_model(training)
+    counters, mixer, is_striped = model.counters, model.mixer, model.striped is not None
     n_texts, n_words, n_distinct = _vocabulary_totals(training)
     train_tokens = n_words + n_texts
     log_total = log10(train_tokens + n_distinct + (n_texts > 0) + 1)
@@ -98,7 +115,10 @@ def score_documents(docs: DataFrame, held_out: Column, block_bytes: int = BLOCK_
         n_tokens = np.bincount(owners, minlength=len(block)) + 1
         n_known = np.bincount(owners[counts[slots] > 0], minlength=len(block)) + (n_texts > 0)
         known = np.bincount(owners, np.log10(counts + 1)[slots], len(block)) + log10(n_texts + 1)
-        bits = code_lengths(block["text"], model.counters.value, model.mixer)
+        if is_striped:
+            bits = code_lengths(block["text"], _read_terms(answers))
+        else:
+            bits = code_lengths(block["text"], partial(terms_of, counters.value, mixer=mixer))
         scores = {
             "doc_id": block["doc_id"],
             "held_out": block["held_out"],
@@ -117,7 +137,10 @@ def score_documents(docs: DataFrame, held_out: Column, block_bytes: int = BLOCK_
         "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, "
         "base_score double, score double, bits_per_byte double, copies long"
     )
-    return unfold(blocks.map(score, schema, blocks.totals(tally, BLOCKS_PER_SHARD)))
+    answers = blocks.totals(tally, BLOCKS_PER_SHARD)
+    if is_striped:
+        answers = answers.unionByName(_join_terms(rows, blocks, model), allowMissingColumns=True)
+    return unfold(blocks.map(score, schema, answers))
 
 
 def _words(block: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -135,8 +158,8 @@ def _counted(docs: DataFrame, name: str, count: Callable) -> DataFrame:
             keys, totals = _sum_by_key(*map(np.concatenate, zip(*found)))
             yield pa.record_batch({name: keys.view(np.int64), "count": totals})
 
-    partial = docs.select(whole_text()).mapInArrow(by_batch, f"{name} long, count long")
-    return partial.repartition(name).groupBy(name).agg(F.sum("count").alias("count"))
+    counts = docs.select(whole_text()).mapInArrow(by_batch, f"{name} long, count long")
+    return counts.repartition(name).groupBy(name).agg(F.sum("count").alias("count"))
 
 
 def _vocabulary_totals(docs: DataFrame) -> tuple[int, int, int]:
@@ -149,36 +172,56 @@ def _vocabulary_totals(docs: DataFrame) -> tuple[int, int, int]:
     return docs.count(), *settle(totals).first()
 
 
-def _counters(grams: DataFrame) -> np.ndarray:
-    """Add each gram's count to its cells. The table is summed in stripes, each by its own task."""
-    width = 2 * SLOTS // STRIPES
-
-    def spread(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches, MB // 2):
-            cells = cells_of(chunk["gram"].to_numpy().view(np.uint64))
-            times = np.broadcast_to(chunk["count"].to_numpy()[:, None], cells.shape)
-            cells, totals = _sum_by_key(cells.ravel(), times.ravel())
-            offsets = run_offsets(cells // width)
-            yield pa.record_batch(
-                {
-                    "stripe": cells[offsets[:-1]] // width,
-                    "cells": binary_column(cells % width, offsets),
-                    "totals": binary_column(totals, offsets),
-                }
-            )
-
-    def add_up(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros(width)
-        for part in parts:
-            cells = flat_items(part["cells"], np.int32)
-            sums += np.bincount(cells, flat_items(part["totals"], np.int64), width)
-        yield pa.record_batch({"stripe": part["stripe"][:1], "sums": [sums.astype("f4").tobytes()]})
-
-    parts = grams.mapInArrow(spread, "stripe int, cells binary, totals binary")
-    counters = np.zeros((STRIPES, width), np.float32)
-    for row in parts.groupBy("stripe").applyInArrow(add_up, "stripe int, sums binary").collect():
-        counters[row.stripe] = np.frombuffer(row.sums, np.float32)
-    return counters.ravel()
+def _counters(grams: DataFrame) -> tuple[Broadcast, DataFrame | None]:
+    """Add each gram's count to its keys. Gives the broadcast counters, and any that are not."""
+    keys = grams.select(F.explode(F.array(keys_of(F.col("gram")))).alias("key"), "count")
+    shared, striped = settle(keys.groupBy("key").agg(F.sum("count").alias("count"))), None
+    if shared.count() * BYTES_PER_KEY > MAX_BROADCAST_BYTES:
+        short = F.col("key") < 256 ** (STRIPED_ORDER + 1)
+        shared, striped = shared.where(short), shared.where(~short)
+    counters = Counters.of(*_with_counts(shared.toArrow(), "key"))
+    return grams.sparkSession.sparkContext.broadcast(counters), striped
+
+
+def _look_up(grams: DataFrame, shared: Broadcast, striped: DataFrame, find: Callable) -> DataFrame:
+    """Add to each counted gram, as ``found``, its row of what ``find`` makes of the counters."""
+
+    def by_stripe(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = pa.Table.from_batches(parts)
+        counters = shared.value.plus(*_with_counts(rows.filter(rows["key"].is_valid()), "key"))
+        asked = rows.filter(rows["gram"].is_valid()).select(["gram", "count"]).combine_chunks()
+        for batch in filter(len, asked.to_batches(GRAMS_PER_SHARD)):
+            found = find(counters, _with_counts(batch, "gram")[0])
+            yield batch.append_column("found", binary_column(found, np.arange(len(batch) + 1)))
+
+    both = striped.unionByName(grams, allowMissingColumns=True)
+    ending = F.shiftright(F.coalesce("key", "gram"), 8) % 256**STRIPED_ORDER
+    stripe = F.pmod(F.xxhash64(ending), both.count() // ROWS_PER_STRIPE + 1)
+    stripes = both.withColumn("stripe", stripe).groupBy("stripe")
+    return stripes.applyInArrow(by_stripe, "gram long, count long, found binary")
+
+
+def _join_terms(docs: DataFrame, blocks: Blocks, model: ContextModel) -> DataFrame:
+    """Each ``block``'s distinct grams with their terms, which are worked out once for all."""
+    mixer = model.mixer
+
+    def find(counters: Counters, grams: np.ndarray) -> np.ndarray:
+        return terms_of(counters, grams, mixer).swapaxes(0, 1)
+
+    def grams_in(block: pa.Table) -> pa.Table:
+        grams = count_grams(block["text"])[0].view(np.int64)
+        return pa.table({"block": pa.repeat(block["block"][0], len(grams)), "gram": grams})
+
+    grams = settle(_counted(docs, "gram", count_grams))
+    terms = settle(_look_up(grams, model.counters, model.striped, find).drop("count"))
+    return blocks.map(grams_in, "block int, gram long").join(terms.hint("merge"), "gram")
+
+
+def _read_terms(answers: pa.Table) -> Callable[[np.ndarray], np.ndarray]:
+    """A stand-in for ``terms_of`` that reads a block's rows of ``_join_terms``."""
+    known = pd.Index(answers["gram"].drop_null().to_numpy().view(np.uint64))
+    terms = flat_items(answers["found"], np.float32).reshape(-1, TERMS, 8)
+    return lambda grams: terms[known.get_indexer(grams)].swapaxes(0, 1).copy()
 
 
 def _train_epoch(grams: DataFrame, counters: Broadcast, start: Mixer) -> Mixer:
@@ -186,8 +229,12 @@ def _train_epoch(grams: DataFrame, counters: Broadcast, start: Mixer) -> Mixer:
 
     def train(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by("turn")
-        keys, counts = shard["gram"].to_numpy().view(np.uint64), shard["count"].to_numpy()
-        vector = train_mixer(counters.value, keys, counts, start).to_vector()
+        keys, counts = _with_counts(shard, "gram")
+        if "found" in shard.column_names:
+            seen = flat_items(shard["found"], np.float32).reshape(-1, len(ORDERS), 2, 8)
+        else:
+            seen = counters.value.seen(keys)
+        vector = train_mixer(seen, keys, counts, start).to_vector()
         return pa.table({"index": np.arange(len(vector)), "value": vector})
 
     trained = grams.groupBy("shard").applyInArrow(train, "index long, value float")
@@ -195,6 +242,10 @@ def _train_epoch(grams: DataFrame, counters: Broadcast, start: Mixer) -> Mixer:
     return Mixer.from_vector(means.sort_by("index")["value"].to_numpy())
 
 
+def _with_counts(rows: pa.Table | pa.RecordBatch, name: str) -> tuple[np.ndarray, np.ndarray]:
+    return rows[name].to_numpy().view(np.uint64), rows["count"].to_numpy()
+
+
 def _sum_by_key(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     order = keys.argsort()
     keys = keys[order]

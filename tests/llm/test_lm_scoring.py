@@ -1,6 +1,7 @@
 """The context mixer and the unigram baseline."""
 
 import math
+from collections import Counter
 from random import Random
 
 import numpy as np
@@ -24,19 +25,34 @@ def model(spark):
 
 
 def bits_of(texts, model, mixer=None) -> np.ndarray:
-    return mixing.code_lengths(pa.array(texts), model.counters.value, mixer or model.mixer)
+    counters, mixer = model.counters.value, mixer or model.mixer
+    return mixing.code_lengths(pa.array(texts), lambda own: mixing.terms_of(counters, own, mixer))
 
 
-def bit_by_bit(text: str, counters: np.ndarray, mixer: mixing.Mixer) -> float:
-    """Code a text as a decoder would have to: each bit is predicted before it is looked at."""
+def contexts_and_bytes(text: str) -> list[tuple[list[bytes], int]]:
     data = b"\xff" * 4 + text.encode().lower() + b"\xff"
+    return [([data[at - n : at] for n in mixing.ORDERS], data[at]) for at in range(4, len(data))]
+
+
+def count_bits(texts: list[str]) -> Counter:
+    """How often each context went on with each beginning of a byte, written after a leading one."""
+    return Counter(
+        (context, (256 + byte) >> shift)
+        for text in texts
+        for contexts, byte in contexts_and_bytes(text)
+        for context in contexts
+        for shift in range(8)
+    )
+
+
+def bit_by_bit(text: str, counts: Counter, mixer: mixing.Mixer) -> float:
+    """Code a text as a decoder would have to: each bit is predicted before it is looked at."""
     trust, ascent, total = np.ones(3), np.zeros(3), 0.0
-    for at, byte in enumerate(data[4:]):
-        context = np.array([int.from_bytes(data[at : at + 4]) << 8], np.uint64)
-        bases = mixing.cells_of(context)[:, 0, 0] - 2
+    for at, (contexts, byte) in enumerate(contexts_and_bytes(text)):
         for place in range(8):
             partial = (256 + byte) >> (8 - place)
-            zeros, ones = counters[bases + 2 * partial], counters[bases + 2 * partial + 1]
+            zeros = np.array([counts[context, 2 * partial] for context in contexts])
+            ones = np.array([counts[context, 2 * partial + 1] for context in contexts])
             experience = (zeros + ones > 0).sum() + (zeros + ones >= mixing.WELL_SEEN).sum()
             odds = np.log((ones + mixing.PRIOR) / (zeros + mixing.PRIOR))
             terms = mixer.weights[:, 8 * experience + place] * odds
@@ -54,13 +70,48 @@ def bit_by_bit(text: str, counters: np.ndarray, mixer: mixing.Mixer) -> float:
 
 def test_batched_coding_equals_coding_bit_by_bit(model):
     texts = [TEXTS[-1], "", "K" * 63, "Xq7 ünseen #" * 20, TEXTS[0][:64]]
-    expected = [bit_by_bit(text, model.counters.value, model.mixer) for text in texts]
+    counts = count_bits(TEXTS[:180])
+    expected = [bit_by_bit(text, counts, model.mixer) for text in texts]
     assert bits_of(texts, model) == approx(expected, rel=1e-4)
 
 
 def test_every_bit_of_every_training_text_is_counted(model):
     n_bytes = sum(len(text.encode()) + 1 for text in TEXTS[:180])
-    assert model.counters.value.sum(dtype=float) == 8 * n_bytes * len(mixing.ORDERS)
+    assert model.counters.value.before[-1] == n_bytes * len(mixing.ORDERS)
+    counts, steps = count_bits(TEXTS[:180]), contexts_and_bytes(f"{TEXTS[0]} Xq7 {TEXTS[-1]}")
+    grams = [int.from_bytes(contexts[-1]) << 8 | byte for contexts, byte in steps]
+    for seen, (contexts, byte) in zip(model.counters.value.seen(np.array(grams, "u8")), steps):
+        paths = [[(256 + byte) >> (7 - place) ^ flip for place in range(8)] for flip in (0, 1)]
+        assert seen.tolist() == [[[counts[c, p] for p in some] for some in paths] for c in contexts]
+
+
+@pytest.mark.parametrize("max_bytes", [lm_scoring.MAX_BROADCAST_BYTES, 0])
+def test_no_context_of_a_varied_corpus_reads_the_counts_of_another(spark, monkeypatch, max_bytes):
+    # Made-up noise, in which nearly every long context is new.
+    random = Random(2)
+    texts = [bytes(random.choices(range(32, 127), k=500)).decode() for _ in range(60)]
+    mixer = lm_scoring.fit_context_model(documents(spark, enumerate(texts[3:]))).mixer
+    monkeypatch.setattr(lm_scoring, "MAX_BROADCAST_BYTES", max_bytes)
+    scored = lm_scoring.score_documents(documents(spark, enumerate(texts)), F.col("doc_id") < 3)
+    counts = count_bits(texts[3:])
+    expected = [bit_by_bit(text, counts, mixer) / 501 for text in texts[:5]]
+    assert [row.bits_per_byte for row in sorted(scored.collect())[:5]] == approx(expected, rel=1e-4)
+
+
+def test_counters_too_large_to_broadcast_give_the_same_scores(spark, monkeypatch):
+    rows = [*enumerate(["Xq7 ünseen", None, "", "\x00" * 9, *TEXTS[:40]]), (4, TEXTS[0])]
+    docs, held_out = documents(spark, rows), F.col("doc_id") % 7 == 0
+    expected = sorted(lm_scoring.score_documents(docs, held_out, 9_000).collect())
+    monkeypatch.setattr(lm_scoring, "MAX_BROADCAST_BYTES", 4_000)
+    monkeypatch.setattr(lm_scoring, "ROWS_PER_STRIPE", 20)
+    counters = lm_scoring.fit_context_model(docs).counters.value
+    assert counters.keys.nbytes + counters.before.nbytes <= 4_000
+    assert sorted(lm_scoring.score_documents(docs, held_out, 9_000).collect()) == expected
+
+
+def test_without_training_texts_a_byte_takes_eight_bits(spark):
+    [row] = lm_scoring.score_documents(documents(spark, [(1, "ka lo")]), F.lit(True)).collect()
+    assert row.bits_per_byte == approx(8)
 
 
 def test_training_and_adapting_both_shorten_the_code(model, monkeypatch):
