@@ -1,5 +1,6 @@
 """Ordinal regression of severity. The insults are made-up words."""
 
+from itertools import product
 from random import Random
 
 import numpy as np
@@ -44,6 +45,18 @@ def test_grades_share_weights_and_have_ordered_thresholds(spark, model):
     assert [row.toxic for row in graded] == [False, True, True, True]
 
 
+def test_each_of_thousands_of_telling_words_gets_a_weight(spark):
+    # Made up for the test: every text has a word of its own, and every insult is in three texts.
+    own = ["".join(letters) for letters in product("abcdefghijklmnop", repeat=4)]
+    insults = [f"zorg{word}" for word in own[:2_200]]
+    toxic = [f"{word} {insult}" for word, insult in zip(own, insults * 3)]
+    docs = documents(spark, enumerate(toxic + own[len(toxic) :]))
+    labels = docs.select("doc_id", (F.col("doc_id") < len(toxic)).alias("grade"))
+    model = toxicity.fit_severity(docs, labels)
+    unseen = documents(spark, enumerate(f"what a {word}" for word in [*insults, "day"]))
+    assert rows_of(toxicity.drop_toxic(unseen, model).select("text")) == [("what a day",)]
+
+
 def test_odd_rows(spark, model):
     long = prose(Random(1), 400_000, "pa ri do")
     clean = [(1, None), (2, ""), (None, "kind words"), (3, long), (4, "twice"), (4, "twice")]
