@@ -55,7 +55,6 @@ def fit_severity(
     labels: DataFrame,
     split_into: int = 1,
     max_examples: int = 100_000,
-    max_words: int = 2048,
     penalty: float = 0.03,
 ) -> SeverityModel:
     """Fit to the ``grade`` that ``labels`` give a ``doc_id``: 0 is harmless, and more is worse.
@@ -64,8 +63,8 @@ def fit_severity(
     insulting words, and a toxic example is raised to the number of different ones that it holds.
 
     The fit is on a bounded sample, the ``max_examples`` labelled ids with the least hash. Spark
-    tests all their words against the grade. Only the occurrences of the best ``max_words`` are
-    collected, and fitted under an L1 ``penalty``.
+    tests all their words against the grade. The occurrences of every word that passes are
+    collected, and fitted under an L1 ``penalty``, which alone decides what words keep a weight.
 
     Null labels and ids are skipped. An id with several labels takes the worst, and texts with the
     same words count once. With fewer than two grades to learn from, the model calls every text
@@ -77,7 +76,7 @@ def fit_severity(
         raise ValueError(f"The labels hold more than {MAX_GRADES} grades")
     if len(counts) < 2:
         return SeverityModel(np.zeros(0, np.int64), np.zeros(0), np.array([0]), np.zeros(0))
-    words = _telling_words(examples, counts, max_words)
+    words = _telling_words(examples, counts)
 
     def columns_of(lists: pa.Array) -> pa.Array:
         offsets = offsets_of(lists.value_lengths().to_numpy())
@@ -197,8 +196,8 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFram
     )
 
 
-def _telling_words(examples: DataFrame, counts: dict[int, int], max_words: int) -> np.ndarray:
-    """The words whose presence goes most clearly with exceeding some grade, best first.
+def _telling_words(examples: DataFrame, counts: dict[int, int]) -> np.ndarray:
+    """All words whose presence goes clearly with exceeding some grade, best first.
 
     The evidence is a chi-square. More examples bring more words that could pass by chance, so the
     bar rises with their logarithm.
@@ -211,14 +210,14 @@ def _telling_words(examples: DataFrame, counts: dict[int, int], max_words: int)
         return F.try_divide(excess * F.abs(excess), share * (1 - share) * n * (1 - n / total))
 
     strongest = F.greatest(F.lit(0), *map(evidence, sorted(counts)[:-1]))
-    best = (
+    telling = (
         examples.select("grade", F.explode("words").alias("word"))
         .groupBy("word")
         .agg(strongest.alias("evidence"), n.alias("n"))
         .where((F.col("evidence") >= 2 * log(total)) & (F.col("n") > 1))
-        .orderBy(F.desc("evidence"), "word")
+        .toArrow()
     )
-    return np.array([row.word for row in best.take(max_words)], np.int64)
+    return telling.sort_by([("evidence", "descending"), ("word", "ascending")])["word"].to_numpy()
 
 
 def _distinct_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
