@@ -65,7 +65,7 @@ def repeated_bytes(docs: Sequence[tuple], length: int = 50) -> list[np.ndarray]:
 
 def sure_secrets(text: str | None) -> list[tuple[str, int, int]]:
     found = [
-        (match.start(group), place, kind, match.end(group))
+        (match.start(), place, kind, match.end())
         for place, (kind, pattern, group, least) in enumerate(SURE_SECRETS)
         for match in pattern.finditer(text or "")
         if len(match[group]) >= least
