@@ -1,24 +1,36 @@
-"""Gradient-boosted regression trees on the predictors, fitted with MLlib."""
+"""Gradient-boosted regression trees on the predictors, kept and applied as MLlib models."""
 
-import math
-from collections.abc import Mapping
+import json
+import time
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial
 
+import numpy as np
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
+from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foliomill.domain import PREDICTORS, BoostingTerms
 from foliomill.models.training import training_rows
+from foliomill.models.trees import BINS, BinnedTree, bin_edges, boost, variance
 from foliomill.session import run_together
 from foliomill.sources import files
 from foliomill.sources.rules import present
+from foliomill.sources.scratch import new_folder, small_table
 
 # Stands in for an unknown predictor. It lies below every real value, so a split can isolate it.
 UNKNOWN = -1e30
-SPLIT_CANDIDATES = 64
+
+# The tables in which MLlib keeps an ensemble.
+TREE_TABLE = "treeID int, metadata string, weights double"
+NODE_TABLE = (
+    "treeID int, nodeData struct<id: int, prediction: double, impurity: double, "
+    "impurityStats: array<double>, rawCount: bigint, gain: double, leftChild: int, "
+    "rightChild: int, split: struct<featureIndex: int, leftCategoriesOrThreshold: array<double>, "
+    "numCategories: int>>"
+)
 
 
 def predictor_array() -> Column:
@@ -43,12 +55,19 @@ class Ensembles:
     ) -> "Ensembles":
         """Fit one ensemble to the ``label`` of each non-empty set of examples.
 
-        Boosting is a long chain of short jobs, so the fits run side by side.
+        Boosting is a long chain of short jobs, so all ensembles share one chain.
         """
+        if min(terms.trees, terms.min_leaf_rows) < 1 or not 0 < terms.learning_rate <= 1:
+            raise ValueError(f"No ensemble can be fitted with {terms}")
         counts = run_together(spark, [rows.count for rows in examples.values()])
         n_rows = {name: n for name, n in zip(examples, counts) if n}
-        fits = [partial(_fit, examples[name], n, key, terms) for name, n in n_rows.items()]
-        return cls(dict(zip(n_rows, run_together(spark, fits))), n_rows)
+        if not n_rows:
+            return cls({}, {})
+        layouts = [partial(_prepare, examples[name], n, key, terms) for name, n in n_rows.items()]
+        training, edges = zip(*run_together(spark, layouts))
+        ensembles = boost(training, list(n_rows.values()), edges, terms)
+        models = [partial(_as_model, spark, *fitted, terms) for fitted in zip(ensembles, edges)]
+        return cls(dict(zip(n_rows, run_together(spark, models))), n_rows)
 
     def predict(self, rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
         """Add each named ensemble's prediction as the given column; null if it wasn't fitted."""
@@ -76,16 +95,65 @@ class Ensembles:
         return cls(dict(zip(index.n_rows, run_together(spark, readers))), index.n_rows)
 
 
-def _fit(rows: DataFrame, n_rows: int, key: list[str], terms: BoostingTerms) -> GBTRegressionModel:
-    # MLlib grows trees level by level, so the leaf budget becomes the nearest depth.
-    depth = round(math.log2(terms.leaves))
-    estimator = GBTRegressor(
-        maxIter=terms.trees,
-        stepSize=terms.learning_rate,
-        maxDepth=depth,
-        minInstancesPerNode=terms.min_leaf_rows,
-        maxBins=SPLIT_CANDIDATES,
-        seed=terms.seed,
-    )
-    features = array_to_vector(predictor_array()).alias("features")
-    return estimator.fit(training_rows(rows, n_rows, key, "label", features))
+def _prepare(
+    rows: DataFrame, n_rows: int, key: list[str], terms: BoostingTerms
+) -> tuple[DataFrame, list[np.ndarray]]:
+    label = F.col("label").cast("double").alias("label")
+    training = training_rows(rows, n_rows, key, label, predictor_array().alias("features"))
+    if training.where(present("label", "double")).count() < n_rows:
+        raise ValueError("Every label must be a finite number")
+    return training, bin_edges(training, n_rows, terms.seed)
+
+
+def _as_model(
+    spark: SparkSession, trees: list[BinnedTree], edges: list[np.ndarray], terms: BoostingTerms
+) -> GBTRegressionModel:
+    """MLlib makes a model of given trees only by loading it, so they go through its tables."""
+
+    def metadata(kind: str, parameters: dict, **more: int) -> str:
+        document = {
+            "class": f"org.apache.spark.ml.regression.{kind}",
+            "timestamp": now,
+            "sparkVersion": version,
+            "uid": kind,
+            "paramMap": parameters,
+            "defaultParamMap": {},
+        }
+        return json.dumps(document | more)
+
+    now, version = time.time_ns() // 1_000_000, spark.version
+    growth = {
+        "impurity": "variance",
+        "maxDepth": terms.depth,
+        "minInstancesPerNode": terms.min_leaf_rows,
+        "maxBins": BINS,
+        "seed": terms.seed,
+    }
+    boosting = growth | {"maxIter": terms.trees, "stepSize": float(terms.learning_rate)}
+    of_all = metadata("GBTRegressionModel", boosting, numFeatures=len(edges), numTrees=len(trees))
+    of_each = metadata("DecisionTreeRegressionModel", growth)
+    weights = [(number, of_each, tree.weight) for number, tree in enumerate(trees)]
+    nodes = [(number, node) for number, tree in enumerate(trees) for node in _nodes(tree, edges)]
+
+    folder = new_folder(spark, "ensemble")
+    for name, rows, schema, file_format in (
+        ("metadata", [(of_all,)], "value string", "text"),
+        ("treesMetadata", weights, TREE_TABLE, "parquet"),
+        ("data", nodes, NODE_TABLE, "parquet"),
+    ):
+        table = small_table(spark, rows, schema).coalesce(1)
+        table.write.save(files.join(folder, name), file_format)
+    return GBTRegressionModel.load(folder)
+
+
+def _nodes(tree: BinnedTree, edges: list[np.ndarray]) -> Iterator[tuple]:
+    """The ``nodeData`` of a tree. MLlib numbers nodes without gaps, parents before children."""
+    ids = {node: number for number, node in enumerate(sorted(tree.moments))}
+    for node, number in ids.items():
+        count, total, _ = moments = tree.moments[node].tolist()
+        branching = -1.0, -1, -1, (-1, [], -1)
+        if node in tree.splits:
+            predictor, last = tree.splits[node]
+            split = predictor, [float(edges[predictor][last])], -1
+            branching = tree.gains[node], ids[2 * node], ids[2 * node + 1], split
+        yield number, total / count, variance(moments), moments, int(count), *branching

@@ -4,7 +4,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foliomill.functions.statistics import varies
@@ -24,6 +24,12 @@ def with_log_aum(monthly: DataFrame) -> DataFrame:
     return monthly.withColumn("log_aum", F.log1p("avg_aum"))
 
 
+def task_count(spark: SparkSession, n_rows: int, min_rows: int = MIN_ROWS_PER_TASK) -> int:
+    """A task per core, unless that would make them too small or too large."""
+    cores = spark.sparkContext.defaultParallelism
+    return max(min(n_rows // min_rows, cores), math.ceil(n_rows / MAX_ROWS_PER_TASK), 1)
+
+
 def training_rows(
     rows: DataFrame, n_rows: int, key: Sequence[str], *columns: Column | str
 ) -> DataFrame:
@@ -32,8 +38,7 @@ def training_rows(
     The unique ``key`` decides each row's task and place, so a seeded fit doesn't depend on the
     order of the input files.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = max(min(n_rows // MIN_ROWS_PER_TASK, cores), math.ceil(n_rows / MAX_ROWS_PER_TASK), 1)
+    tasks = task_count(rows.sparkSession, n_rows)
     return materialize(rows.repartition(tasks, *key).sortWithinPartitions(*key).select(*columns))
 
 
