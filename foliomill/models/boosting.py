@@ -8,7 +8,7 @@ from functools import partial
 
 import numpy as np
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GBTRegressionModel
+from pyspark.ml.regression import DecisionTreeRegressionModel, GBTRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,11 +38,28 @@ def predictor_array() -> Column:
     return F.expr(f"array({', '.join(values)})")
 
 
+class Ensemble(GBTRegressionModel):
+    """An MLlib ensemble whose single trees are fetched from the JVM only when asked for.
+
+    PySpark evaluates cached properties as it opens a model, at some twenty calls for every tree.
+    """
+
+    @property
+    def trees(self) -> list[DecisionTreeRegressionModel]:
+        return super().trees
+
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> "Ensemble":
+        model = cls(spark._jvm.org.apache.spark.ml.regression.GBTRegressionModel.load(path))
+        model._transfer_params_from_java()
+        return model
+
+
 @dataclass(frozen=True)
 class Ensembles:
     """Named tree ensembles that read the same predictors, with the rows each was fitted on."""
 
-    models: dict[str, GBTRegressionModel]
+    models: dict[str, Ensemble]
     n_rows: dict[str, int]
 
     @classmethod
@@ -91,7 +108,7 @@ class Ensembles:
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "Ensembles":
         index = cls({}, **files.require_json(spark, files.join(folder, "model.json")))
-        readers = [partial(GBTRegressionModel.load, index.path(folder, n)) for n in index.n_rows]
+        readers = [partial(Ensemble.open, spark, index.path(folder, n)) for n in index.n_rows]
         return cls(dict(zip(index.n_rows, run_together(spark, readers))), index.n_rows)
 
 
@@ -107,7 +124,7 @@ def _prepare(
 
 def _as_model(
     spark: SparkSession, trees: list[BinnedTree], edges: list[np.ndarray], terms: BoostingTerms
-) -> GBTRegressionModel:
+) -> Ensemble:
     """MLlib makes a model of given trees only by loading it, so they go through its tables."""
 
     def metadata(kind: str, parameters: dict, **more: int) -> str:
@@ -143,7 +160,7 @@ def _as_model(
     ):
         table = small_table(spark, rows, schema).coalesce(1)
         table.write.save(files.join(folder, name), file_format)
-    return GBTRegressionModel.load(folder)
+    return Ensemble.open(spark, folder)
 
 
 def _nodes(tree: BinnedTree, edges: list[np.ndarray]) -> Iterator[tuple]:

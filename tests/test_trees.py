@@ -5,7 +5,7 @@ from dataclasses import replace
 import numpy as np
 import pytest
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GBTRegressor
+from pyspark.ml.regression import DecisionTreeRegressionModel, GBTRegressor
 
 from foliomill.domain import PREDICTORS, BoostingTerms
 from foliomill.models import trees
@@ -78,6 +78,15 @@ def test_tasks_subtraction_and_checkpoints_leave_the_trees_as_they_are(spark, mo
         np.testing.assert_allclose(predictions(spread, name, unseen), expected, atol=1e-9)
 
 
+def test_single_trees_are_fetched_only_on_demand(spark, tmp_path, monkeypatch):
+    with monkeypatch.context() as patch:
+        patch.setattr(DecisionTreeRegressionModel, "__init__", None)
+        fitted = Ensembles.fit(spark, {"one": examples(spark, 50)}, ["id"], TERMS)
+        fitted.save(spark, str(tmp_path))
+        model = Ensembles.load(spark, str(tmp_path)).models["one"]
+    assert len(model.trees) == model.getMaxIter() == TERMS.trees
+
+
 def test_a_label_that_is_not_a_number_is_refused(spark):
     rows = examples(spark, 50).drop("label").selectExpr("*", "if(id = 3, NULL, 1D) AS label")
     with pytest.raises(ValueError, match="finite"):
