@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from foliomill.domain import PREDICTORS, USER_MONTH
-from foliomill.models.boosting import Ensembles, predictor_array
+from foliomill.models.boosting import Ensembles, predictor_array, saved_nodes
 from foliomill.models.revenue import RevenueModel
 from foliomill.models.shapley import Tree, shapley_values
-from foliomill.sources import files
 from foliomill.sources.scratch import lookup_table, materialize
 
 ROWS_PER_TASK = 250_000
@@ -17,18 +16,8 @@ ROWS_PER_TASK = 250_000
 
 def read_trees(spark: SparkSession, models: Ensembles, folder: str, name: str) -> list[Tree]:
     """The trees of one ensemble, from the table of nodes that MLlib saved in ``folder``."""
-    saved = spark.read.parquet(files.join(models.path(folder, name), "data")).selectExpr(
-        "treeID AS tree",
-        "nodeData.id",
-        "nodeData.prediction AS value",
-        "nodeData.rawCount AS rows",
-        "nodeData.split.featureIndex AS feature",
-        "get(nodeData.split.leftCategoriesOrThreshold, 0) AS threshold",
-        "nodeData.leftChild AS left",
-        "nodeData.rightChild AS right",
-    )
     nodes = defaultdict(dict)
-    for node in saved.collect():
+    for node in saved_nodes(spark, models.path(folder, name)).collect():
         nodes[node.tree][node.id] = node
     weights = models.models[name].treeWeights
     return [Tree.from_nodes(nodes[tree], weight) for tree, weight in enumerate(weights)]

@@ -1,4 +1,4 @@
-"""Gradient-boosted regression trees on the predictors, kept and applied as MLlib models."""
+"""Gradient-boosted regression trees on the predictors, saved as MLlib models."""
 
 import json
 import time
@@ -7,14 +7,13 @@ from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
-from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import DecisionTreeRegressionModel, GBTRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foliomill.domain import PREDICTORS, BoostingTerms
 from foliomill.models.training import training_rows
-from foliomill.models.trees import BINS, BinnedTree, bin_edges, boost, variance
+from foliomill.models.trees import BINS, BatchScorer, BinnedTree, bin_edges, boost, variance
 from foliomill.session import run_together
 from foliomill.sources import files
 from foliomill.sources.rules import present
@@ -38,12 +37,29 @@ def predictor_array() -> Column:
     return F.expr(f"array({', '.join(values)})")
 
 
+def saved_nodes(spark: SparkSession, path: str) -> DataFrame:
+    """The nodes of the ensemble at ``path``. A leaf's children are -1."""
+    return spark.read.parquet(files.join(path, "data")).selectExpr(
+        "treeID AS tree",
+        "nodeData.id",
+        "nodeData.prediction AS value",
+        "nodeData.rawCount AS rows",
+        "nodeData.split.featureIndex AS feature",
+        "get(nodeData.split.leftCategoriesOrThreshold, 0) AS threshold",
+        "nodeData.leftChild AS left",
+        "nodeData.rightChild AS right",
+    )
+
+
 class Ensemble(GBTRegressionModel):
     """An MLlib ensemble whose single trees are fetched from the JVM only when asked for.
 
     PySpark evaluates cached properties as it opens a model, at some twenty calls for every tree.
+    The ``scorer`` predicts what ``transform`` does, which walks all trees anew for each row.
     """
 
+    scorer: BatchScorer
+
     @property
     def trees(self) -> list[DecisionTreeRegressionModel]:
         return super().trees
@@ -52,6 +68,8 @@ class Ensemble(GBTRegressionModel):
     def open(cls, spark: SparkSession, path: str) -> "Ensemble":
         model = cls(spark._jvm.org.apache.spark.ml.regression.GBTRegressionModel.load(path))
         model._transfer_params_from_java()
+        nodes = saved_nodes(spark, path).toArrow().to_pylist()
+        model.scorer = BatchScorer.from_nodes(nodes, model.treeWeights, model.numFeatures)
         return model
 
 
@@ -88,13 +106,10 @@ class Ensembles:
 
     def predict(self, rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
         """Add each named ensemble's prediction as the given column; null if it wasn't fitted."""
-        rows = rows.withColumn("features", array_to_vector(predictor_array()))
-        for name, column in columns.items():
-            if name in self.models:
-                rows = self.models[name].transform(rows).withColumnRenamed("prediction", column)
-            else:
-                rows = rows.withColumn(column, F.lit(None).cast("double"))
-        return rows.drop("features")
+        outputs = dict.fromkeys(columns.values(), F.lit(None).cast("double"))
+        for name in columns.keys() & self.models.keys():
+            outputs[columns[name]] = self.models[name].scorer.predict(predictor_array())
+        return rows.withColumns(outputs)
 
     def path(self, folder: str, name: str) -> str:
         """Where ``save`` puts an ensemble. Names may come from data, so they stay out of paths."""

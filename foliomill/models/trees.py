@@ -8,14 +8,14 @@ of a large node is its parent's less its sibling's. Only histograms leave the ex
 
 import math
 import sys
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark import RDD, StorageLevel, cloudpickle
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from foliomill.domain import BoostingTerms
@@ -87,6 +87,47 @@ class BinnedTree:
         return moments[0] >= 2 * min_leaf_rows and abs(variance(moments)) >= sys.float_info.epsilon
 
 
+@dataclass(frozen=True)
+class BatchScorer:
+    """An ensemble in the form that applies each tree to a whole batch of rows at once."""
+
+    edges: list[np.ndarray]
+    steps: list[Step]
+
+    @classmethod
+    def from_nodes(
+        cls, nodes: Sequence[Mapping], weights: Sequence[float], width: int
+    ) -> "BatchScorer":
+        """Build from nodes with ``tree, id, value, feature, threshold, left, right``; root is 0."""
+        by_id = {(node["tree"], node["id"]): node for node in nodes}
+        cuts = sorted({(node["feature"], node["threshold"]) for node in nodes if node["left"] >= 0})
+        edges = [[at for feature, at in cuts if feature == place] for place in range(width)]
+        steps = []
+        for tree, weight in enumerate(weights):
+            splits, leaves, waiting = {}, {}, {1: by_id[tree, 0]}
+            while waiting:
+                place, node = waiting.popitem()
+                if node["left"] < 0:
+                    leaves[place] = node["value"] * weight
+                    continue
+                splits[place] = node["feature"], edges[node["feature"]].index(node["threshold"])
+                waiting[2 * place] = by_id[tree, node["left"]]
+                waiting[2 * place + 1] = by_id[tree, node["right"]]
+            steps.append((splits, np.bincount(list(leaves), list(leaves.values()))))
+        return cls(list(map(np.array, edges)), steps)
+
+    def predict(self, predictors: Column) -> Column:
+        """The ensemble's output for an array column of predictors."""
+        edges, steps = self.edges, self.steps
+
+        @F.arrow_udf("double")
+        def boosted(batch: pa.Array) -> pa.Array:
+            bins = _binned(edges, batch.flatten().to_numpy().reshape(-1, len(edges)).T)
+            return pa.array(_after(steps, bins, np.zeros(len(batch))))
+
+        return boosted(predictors)
+
+
 def variance(moments: np.ndarray) -> np.ndarray:
     count, total, squares = moments
     return (squares - total * total / count) / count
@@ -183,7 +224,7 @@ def _sum_task(
             offsets, bins, labels, predictions = (
                 array.take(rows, axis=-1) for array in (offsets, bins, labels, predictions)
             )
-        targets = slope * (labels - _advance(recent, (number, bins, labels, predictions))[3])
+        targets = slope * (labels - _after(recent[number], bins, predictions))
         powers = None, targets, targets * targets
         if number not in totals:
             totals[number] = np.zeros((len(powers), len(bins), len(nodes) * BINS))
@@ -204,9 +245,13 @@ def _add(one: Histograms, other: Histograms) -> Histograms:
 
 def _advance(steps: list[list[Step]], block: Block) -> Block:
     number, bins, labels, predictions = block
-    for splits, values in steps[number]:
+    return number, bins, labels, _after(steps[number], bins, predictions)
+
+
+def _after(steps: list[Step], bins: np.ndarray, predictions: np.ndarray) -> np.ndarray:
+    for splits, values in steps:
         predictions = predictions + values.take(_leaves(splits, bins))
-    return number, bins, labels, predictions
+    return predictions
 
 
 def _leaves(splits: Splits, bins: np.ndarray) -> np.ndarray:
@@ -244,7 +289,7 @@ def _blocks(
 def _pack(edges: list[np.ndarray], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     start = 0
     for rows in _gathered(batches):
-        bins = np.array(list(map(np.searchsorted, edges, _by_predictor(rows))), np.uint8)
+        bins = _binned(edges, _by_predictor(rows))
         place = {"part": rows["part"][:1].combine_chunks(), "start": [start], "size": [len(rows)]}
         content = {"bins": [bins.tobytes()], "labels": [rows["label"].to_numpy().tobytes()]}
         yield pa.record_batch(place | content)
@@ -273,6 +318,10 @@ def _by_predictor(rows: pa.Table) -> np.ndarray:
     return rows["features"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1).T
 
 
+def _binned(edges: list[np.ndarray], by_predictor: np.ndarray) -> np.ndarray:
+    return np.array(list(map(np.searchsorted, edges, by_predictor)), np.uint8)
+
+
 def _edges(values: np.ndarray) -> np.ndarray:
     """Midpoints between neighbouring values that cut them into bins of about equal size."""
     distinct, counts = np.unique(values, return_counts=True)

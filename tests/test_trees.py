@@ -5,7 +5,7 @@ from dataclasses import replace
 import numpy as np
 import pytest
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import DecisionTreeRegressionModel, GBTRegressor
+from pyspark.ml.regression import DecisionTreeRegressionModel, GBTRegressionModel, GBTRegressor
 
 from foliomill.domain import PREDICTORS, BoostingTerms
 from foliomill.models import trees
@@ -27,6 +27,10 @@ def examples(spark, n_rows: int, seed: int = 0):
     )
 
 
+def with_vector(rows):
+    return rows.withColumn("features", array_to_vector(predictor_array()))
+
+
 def predictions(models: Ensembles, name: str, rows) -> np.ndarray:
     return as_pandas(models.predict(rows, {name: "output"})).sort_values("id").output.to_numpy()
 
@@ -43,8 +47,8 @@ def test_predictions_are_those_of_mllib(spark, terms):
         maxBins=trees.BINS,
     )
     for name, rows in sets.items():
-        model = estimator.fit(rows.withColumn("features", array_to_vector(predictor_array())))
-        expected = predictions(Ensembles({name: model}, {}), name, unseen)
+        model = estimator.fit(with_vector(rows))
+        expected = as_pandas(model.transform(with_vector(unseen)).select("prediction")).prediction
         np.testing.assert_allclose(predictions(fitted, name, unseen), expected, atol=1e-12)
 
 
@@ -87,6 +91,18 @@ def test_single_trees_are_fetched_only_on_demand(spark, tmp_path, monkeypatch):
     assert len(model.trees) == model.getMaxIter() == TERMS.trees
 
 
+def test_batches_are_scored_as_mllib_scores_the_saved_model(spark, tmp_path, capsys):
+    fitted = Ensembles.fit(spark, {"one": examples(spark, 900)}, ["id"], TERMS)
+    fitted.save(spark, str(tmp_path))
+    on_thresholds = examples(spark, 500, 9).replace({1.0: 0.5, 2.0: 1.5}, subset=PREDICTORS[1])
+    saved = GBTRegressionModel.load(fitted.path(str(tmp_path), "one"))
+    expected = as_pandas(saved.transform(with_vector(on_thresholds)).select("prediction"))
+    found = predictions(fitted, "one", on_thresholds)
+    np.testing.assert_allclose(found, expected.prediction, atol=1e-12)
+    fitted.predict(on_thresholds, {"one": "output"}).explain()
+    assert "ArrowEvalPython" in capsys.readouterr().out
+
+
 def test_a_label_that_is_not_a_number_is_refused(spark):
     rows = examples(spark, 50).drop("label").selectExpr("*", "if(id = 3, NULL, 1D) AS label")
     with pytest.raises(ValueError, match="finite"):
