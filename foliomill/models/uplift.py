@@ -30,7 +30,9 @@ def fit_uplift(examples: DataFrame, terms: BoostingTerms = BOOSTING) -> Ensemble
 
 def predict_uplift(models: Ensembles, rows: DataFrame) -> DataFrame:
     """One row per input row and fitted ``treatment``, with both outcomes and their difference."""
-    return _with_effects(models, rows).select("*", F.inline("effects")).drop("effects")
+    # Before a plain inline, Spark would run every model once more to test for an empty array.
+    effects = _with_effects(models, rows).select("*", F.inline_outer("effects"))
+    return effects.drop("effects").where(F.col("treatment").isNotNull())
 
 
 def recommend(models: Ensembles, rows: DataFrame, eligible: Collection[str] = ()) -> DataFrame:

@@ -155,6 +155,16 @@ def test_the_best_eligible_treatment_is_recommended_however_small_its_arm(spark)
     assert choices("call") == [(0, "control", 0), (1, "call", 3)]
 
 
+def test_each_uplift_model_is_applied_to_a_row_once(spark, capsys):
+    examples = spark.range(60).selectExpr(
+        "id AS intervention_id",
+        "element_at(array('control', 'call', 'visit'), int(id / 20) + 1) AS intervention_type",
+        *[f"double(id) AS {name}" for name in ("outcome", *PREDICTORS)],
+    )
+    uplift.predict_uplift(uplift.fit_uplift(examples, BoostingTerms(trees=1)), examples).explain()
+    assert capsys.readouterr().out.count("boosted(") == 3
+
+
 def test_the_gain_table_breaks_ties_by_id(spark):
     effects = [1.0, 9.0, 1.0, 1.0, 1.0, 1.0, -3.0]
     rows = [("call", e, n, ("call", "control")[n % 2], float(n)) for n, e in enumerate(effects)]
