@@ -13,7 +13,7 @@ from foliomill.plans.ingestion.loading import quarantine
 from foliomill.session import run_together
 from foliomill.sources.files import join, table_path
 from foliomill.sources.parquet import read_table
-from foliomill.sources.scratch import broadcast_if_small, materialize, new_folder
+from foliomill.sources.scratch import materialize, new_folder
 from foliomill.sources.stored import StoredTable
 from foliomill.sources.tables import MARKET, SNAPSHOT_IMPORTS, SNAPSHOTS, PanelSpec
 
@@ -72,10 +72,7 @@ def _merge(
         ],
     )
 
-    key = list(spec.key)
-    newest = latest_versions(valid_rows(deliveries, spec), key, [sequence, *spec.measures])
-    updates = materialize(newest.select(*spec.content))
-    matched = table.read().join(broadcast_if_small(updates.select(key)), key, "left_semi")
-    changes = updates.join(matched.select(*key, F.lit("updated").alias("action")), key, "left")
-    table.upsert(materialize(changes.fillna({"action": "inserted"})))
+    newest = latest_versions(valid_rows(deliveries, spec), spec.key, [sequence, *spec.measures])
+    updates = materialize(newest.select(*spec.content, F.lit("inserted").alias("action")))
+    table.upsert(updates, if_matched={"action": F.lit("updated")})
     return table.read()

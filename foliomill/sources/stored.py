@@ -1,10 +1,10 @@
 """Plain Parquet tables whose partitions can be replaced, each with a single write."""
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -143,9 +143,33 @@ class StoredTable:
         content = kept.select(*self.columns).unionByName(rows.select(*self.columns))
         self.overwrite_partitions(content, partitions)
 
-    def upsert(self, rows: DataFrame) -> None:
-        """Insert materialized ``rows``, one per key, replacing the stored rows of the same keys."""
-        self.replace(rows.select(*self.key), rows)
+    def upsert(self, rows: DataFrame, if_matched: Mapping[str, Column] | None = None) -> None:
+        """Insert materialized ``rows``, one per key, replacing the stored rows of the same keys.
+
+        A row that replaces one gets the column values in ``if_matched``. A key with a null matches
+        nothing. However many the rows, one shuffle both pairs the keys and lays out the new files.
+        """
+        partitions = self.partitioning.values_in(rows)
+        if not partitions:
+            return
+        stored = self._placed(self.read_for_update(partitions)).withColumn("_new", F.lit(False))
+        both = stored.unionByName(self._placed(rows).withColumn("_new", F.lit(True)))
+        place = list(dict.fromkeys([*self._folders, *self.key]))
+        same_key = Window.partitionBy(*place)
+        paired = F.max("_new").over(same_key) != F.min("_new").over(same_key)
+        for name in self.key:
+            paired &= F.col(name).isNotNull()
+        changes = {
+            name: F.when(F.col("_matched"), value).otherwise(F.col(name))
+            for name, value in (if_matched or {}).items()
+        }
+        merged = (
+            both.repartitionByRange(*place)
+            .withColumn("_matched", paired)
+            .where(F.col("_new") | ~F.col("_matched"))
+            .withColumns(changes)
+        )
+        self._update(merged.drop("_new", "_matched"), partitions)
 
     def _update(self, rows: DataFrame, partitions: Sequence[str]) -> None:
         self.finish_update()

@@ -38,6 +38,20 @@ def test_an_upsert_rewrites_only_the_partitions_it_touches(table, rows):
     assert table.is_built()
 
 
+def test_an_upsert_of_any_size_takes_one_shuffle_and_no_join(table, rows, monkeypatch, capsys):
+    monkeypatch.setattr(table, "_update", lambda content, partitions: content.explain())
+    table.upsert(rows(("b", FEBRUARY, 4.0)))
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == 1 and "Join" not in plan
+
+
+def test_an_upsert_marks_the_rows_that_replace_one(table, rows):
+    table.append(rows((None, FEBRUARY, 6.0), ("a", FEBRUARY, 7.0), ("b", FEBRUARY, 8.0)))
+    new = rows(("b", FEBRUARY, 4.0), ("c", FEBRUARY, 5.0), (None, FEBRUARY, 9.0))
+    table.upsert(new, if_matched={"aum": -F.col("aum")})
+    assert sorted(row.aum for row in table.read().collect()) == [-4, 1, 2, 5, 6, 7, 9]
+
+
 def test_a_replacement_can_leave_a_partition_empty(spark, table, rows):
     table.replace(rows(*STORED[:2]).drop("aum"), rows())
     assert table.read().collect() == STORED[2:]
