@@ -1,14 +1,18 @@
-"""Boosting several ensembles of regression trees at once, with one Spark pass per tree level.
+"""Boosting several ensembles of regression trees at once, in at most a Spark pass per tree level.
 
 The method is that of MLlib's ``GBTRegressor`` with squared error: a first tree on the labels, then
 shrunken trees on the gradient, each grown level by level from histograms of all rows. But here the
 ensembles share every pass, rows are cached by column with a byte per predictor, and the histogram
-of a large node is its parent's less its sibling's. Only histograms leave the executors.
+of a large node is its parent's less its sibling's. No rows are collected to grow a tree.
+
+A pass per level is only needed to add up the histograms of different tasks. While no ensemble has
+enough rows to be divided between tasks, a pass grows several trees of each and returns those.
 """
 
+import gc
 import math
 import sys
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial, reduce
 
@@ -45,6 +49,17 @@ Splits = dict[int, tuple[int, int]]
 Step = tuple[Splits, np.ndarray]
 # By ensemble and node, the count, sum and sum of squares of the targets per predictor and bin.
 Histograms = dict[tuple[int, int], np.ndarray]
+# Yields the histograms of the blocks in one partition.
+SumTask = Callable[[Iterable[Block]], Iterator[Histograms]]
+
+
+@dataclass(frozen=True)
+class TreeTerms:
+    """What shapes a single tree. Unlike ``BoostingTerms``, it travels with the tasks."""
+
+    depth: int
+    min_leaf_rows: int
+    learning_rate: float
 
 
 @dataclass
@@ -146,40 +161,95 @@ def boost(
     terms: BoostingTerms,
 ) -> list[list[BinnedTree]]:
     """The trees for each set of ``training_rows`` with a ``label`` and an array of ``features``."""
+    per_tree = TreeTerms(terms.depth, terms.min_leaf_rows, terms.learning_rate)
+    divided = max(n_rows) // MIN_ROWS_PER_TASK > 1
+    grow = partial(_grow_across_tasks, len(examples)) if divided else _grow_within_tasks
     ensembles: list[list[BinnedTree]] = [[] for _ in examples]
-    recent: list[list[Step]] = [[] for _ in examples]
-    cached = [_blocks(examples, n_rows, edges).persist(StorageLevel.MEMORY_AND_DISK)]
+    cached = [_blocks(examples, n_rows, edges, divided).persist(StorageLevel.MEMORY_AND_DISK)]
     try:
-        for done in range(terms.trees):
-            if done and done % TREES_PER_CACHE == 0:
+        for done in range(0, terms.trees, TREES_PER_CACHE):
+            if done:
+                recent = [[tree.step() for tree in trees[-TREES_PER_CACHE:]] for trees in ensembles]
                 advanced = cached[-1].map(partial(_advance, recent))
                 cached.append(advanced.persist(StorageLevel.MEMORY_AND_DISK))
                 if done % TREES_PER_CHECKPOINT == 0:
                     advanced.checkpoint()
-                recent = [[] for _ in examples]
-            for number, tree in enumerate(_grow(cached[-1], recent, terms, first=done == 0)):
+            positions = range(done, min(done + TREES_PER_CACHE, terms.trees))
+            for number, tree in grow(cached[-1], positions, per_tree):
                 ensembles[number].append(tree)
-                recent[number].append(tree.step())
-            if len(cached) > 1:
-                cached.pop(0).unpersist()
+                if len(cached) > 1:
+                    cached.pop(0).unpersist()
     finally:
         for blocks in cached:
             blocks.unpersist()
     return ensembles
 
 
+def _grow_across_tasks(
+    n_ensembles: int, blocks: RDD, positions: range, terms: TreeTerms
+) -> Iterator[tuple[int, BinnedTree]]:
+    """The trees at ``positions``, each with its ensemble's number, in a pass per level."""
+    stages = max(math.ceil(math.log(blocks.getNumPartitions(), MAX_FAN_IN)), 1)
+
+    def total(task: SumTask) -> Histograms:
+        return blocks.mapPartitions(_frozen_imports).mapPartitions(task).treeReduce(_add, stages)
+
+    return _grow_in_turn(total, range(n_ensembles), positions, terms)
+
+
+def _grow_within_tasks(
+    blocks: RDD, positions: range, terms: TreeTerms
+) -> Iterator[tuple[int, BinnedTree]]:
+    """The same trees in a single pass, if each partition holds the ensemble of its number."""
+
+    def grow(number: int, partition: Iterable[Block]) -> Iterator[tuple[int, dict]]:
+        own = list(partition)
+        for _, tree in _grow_in_turn(lambda task: next(task(own)), [number], positions, terms):
+            yield number, vars(tree)
+
+    grown = blocks.mapPartitions(_frozen_imports).mapPartitionsWithIndex(grow).collect()
+    return ((number, BinnedTree(**fields)) for number, fields in grown)
+
+
+def _frozen_imports(blocks: Iterable[Block]) -> Iterable[Block]:
+    """Pass blocks on, and exempt what the worker has loaded so far from garbage collection.
+
+    A worker collects after every task, and walking its libraries takes longer than a short task.
+    """
+    if not gc.get_freeze_count():
+        gc.collect()
+        gc.freeze()
+    return blocks
+
+
+def _grow_in_turn(
+    total: Callable[[SumTask], Histograms],
+    numbers: Sequence[int],
+    positions: range,
+    terms: TreeTerms,
+) -> Iterator[tuple[int, BinnedTree]]:
+    """Successive trees of the ensembles ``numbers``. ``total`` runs a sum over all their rows."""
+    recent: dict[int, list[Step]] = {number: [] for number in numbers}
+    for position in positions:
+        for number, tree in _grow(total, recent, terms, first=position == 0).items():
+            recent[number].append(tree.step())
+            yield number, tree
+
+
 def _grow(
-    blocks: RDD, recent: list[list[Step]], terms: BoostingTerms, first: bool
-) -> list[BinnedTree]:
-    """The next tree of every ensemble. The predictions in ``blocks`` lack the ``recent`` steps."""
+    total: Callable[[SumTask], Histograms],
+    recent: dict[int, list[Step]],
+    terms: TreeTerms,
+    first: bool,
+) -> dict[int, BinnedTree]:
+    """The next tree of every ensemble. The cached predictions lack the ``recent`` steps."""
     # The slope of the squared error is twice the residual. The first tree fits the labels as such.
     slope, weight = (1.0, 1.0) if first else (2.0, terms.learning_rate)
-    trees = [BinnedTree(weight) for _ in recent]
-    stages = max(math.ceil(math.log(blocks.getNumPartitions(), MAX_FAN_IN)), 1)
-    wanted, from_parent = {number: [1] for number in range(len(trees))}, {}
+    trees = {number: BinnedTree(weight) for number in recent}
+    splits = {number: tree.splits for number, tree in trees.items()}
+    wanted, from_parent = {number: [1] for number in trees}, {}
     for _ in range(max(terms.depth, 1)):
-        task = partial(_sum_task, recent, [tree.splits for tree in trees], wanted, slope)
-        histograms = blocks.mapPartitions(task).treeReduce(_add, stages)
+        histograms = total(partial(_sum_task, recent, splits, wanted, slope))
         for (number, node), parent in from_parent.items():
             rest = parent - histograms[number, node ^ 1]
             # Rounding must leave nothing in an empty bin, or it would decide between equal splits.
@@ -203,8 +273,8 @@ def _grow(
 
 
 def _sum_task(
-    recent: list[list[Step]],
-    splits: list[Splits],
+    recent: dict[int, list[Step]],
+    splits: dict[int, Splits],
     wanted: dict[int, list[int]],
     slope: float,
     blocks: Iterable[Block],
@@ -266,11 +336,17 @@ def _leaves(splits: Splits, bins: np.ndarray) -> np.ndarray:
 
 
 def _blocks(
-    examples: Sequence[DataFrame], n_rows: Sequence[int], edges: Sequence[list[np.ndarray]]
+    examples: Sequence[DataFrame],
+    n_rows: Sequence[int],
+    edges: Sequence[list[np.ndarray]],
+    divided: bool,
 ) -> RDD:
-    """All rows in bins. Tasks take even stretches of them, so each works for few ensembles."""
-    total = sum(n_rows)
-    tasks = task_count(examples[0].sparkSession, total, MIN_ROWS_PER_TASK)
+    """All rows in bins, with a partition per ensemble unless they are ``divided``.
+
+    In that case tasks take even stretches of the rows, so each works for few ensembles.
+    """
+    spark, total = examples[0].sparkSession, sum(n_rows)
+    tasks = task_count(spark, total, MIN_ROWS_PER_TASK) if divided else len(examples)
     schema = "part int, start bigint, size bigint, bins binary, labels binary"
     packed = []
     for number, rows in enumerate(examples):
@@ -280,7 +356,7 @@ def _blocks(
         packed.append(
             rows.withColumn("part", F.spark_partition_id())
             .mapInArrow(partial(_pack, edges[number]), schema)
-            .withColumns({"number": F.lit(number), "task": task})
+            .withColumns({"number": F.lit(number), "task": task if divided else F.lit(number)})
         )
     keyed = reduce(DataFrame.union, packed).rdd.keyBy(lambda row: row.task)
     return keyed.partitionBy(tasks, int).values().mapPartitions(_unpack)

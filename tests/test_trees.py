@@ -1,5 +1,6 @@
 """Boosting in shared passes gives MLlib's trees, in far fewer jobs."""
 
+import uuid
 from dataclasses import replace
 
 import numpy as np
@@ -67,6 +68,27 @@ def test_a_further_tree_costs_a_job_per_level_for_all_ensembles_together(spark):
     assert 0 < jobs(7) - jobs(1) <= 6 * TERMS.depth
 
 
+def jobs_of_fit(spark, sets: dict, n_trees: int) -> int:
+    group, context = uuid.uuid4().hex, spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        fitted = Ensembles.fit(spark, sets, ["id"], replace(TERMS, trees=n_trees))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert [model.getNumTrees for model in fitted.models.values()] == [n_trees] * len(sets)
+    return len(context.statusTracker().getJobIdsForGroup(group))
+
+
+def test_ensembles_too_small_to_divide_grow_four_trees_in_a_job(spark):
+    sets = {str(seed): examples(spark, 500, seed) for seed in range(2)}
+    assert jobs_of_fit(spark, sets, 9) - jobs_of_fit(spark, sets, 1) == 2
+
+
+def test_an_ensemble_with_rows_for_two_tasks_is_divided_and_shares_its_passes(spark):
+    sets = {"large": examples(spark, 2 * trees.MIN_ROWS_PER_TASK), "small": examples(spark, 500, 1)}
+    assert jobs_of_fit(spark, sets, 3) - jobs_of_fit(spark, sets, 1) == 2 * TERMS.depth
+
+
 def test_tasks_subtraction_and_checkpoints_leave_the_trees_as_they_are(spark, monkeypatch):
     sets = {"large": examples(spark, 45_000), "small": examples(spark, 2_000, 1)}
     monkeypatch.setattr(trees, "MIN_ROWS_TO_SUBTRACT", 10**9)
