stream_trading_spells: scan and rank each batch only once

Symptom: Every batch was scanned twice, and the rows just added to the history were shuffled and ranked again to summarize their months.
Evidence: For 4,734,411 snapshots the job read 25,437,795 rows and shuffled 605 MB in 95 stages, with 106 MB in the largest task.
Fix: Summarize a batch from the history files it has just written, and look up only months that had a summary already. Spells and stored months share one shuffle, and a lookup's two probes run side by side.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1321 -> 1116 s, shuffle 6.30 -> 4.68 GB, spill 0.00 -> 0.00 GB, read 4.15 -> 2.55 GB, longest task 19 -> 20 s, peak JVM execution memory of a task 638 -> 638 MB; at 6 GB of input CPU 5146 -> 3947 s, shuffle 53.55 -> 28.57 GB, spill 0.91 -> 0.91 GB, read 26.41 -> 16.94 GB, longest task 19 -> 18 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 1177 -> 1064 s, shuffle 5.35 -> 4.01 GB, spill 0.00 -> 0.00 GB, read 4.05 -> 2.55 GB, longest task 18 -> 19 s, peak JVM execution memory of a task 604 -> 604 MB.

@@ -1,11 +1,13 @@
 """Keyed tables that are updated by appending, so that an update costs what it changes."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foliomill.operators.versions import deciding_columns, latest_versions
+from foliomill.session import run_together
 from foliomill.sources import files
 from foliomill.sources.scratch import broadcast_if_small
 from foliomill.sources.stored import BY_MONTH, Partitioning, StoredTable
@@ -62,10 +64,12 @@ class ChangeLog:
         """
         wanted, partitioning = wanted.select(*on), self.partitioning
         if partitioning and partitioning.follows_from(on):
-            rows = partitioning.add_to(self.stored.read_for_update(partitioning.values_in(wanted)))
+            probes = [partial(partitioning.values_in, wanted), partial(broadcast_if_small, wanted)]
+            partitions, keys = run_together(wanted.sparkSession, probes)
+            rows = partitioning.add_to(self.stored.read_for_update(partitions))
         else:
-            rows = self.stored.read_for_update()
-        matching = rows.join(broadcast_if_small(wanted), list(on), "left_semi")
+            rows, keys = self.stored.read_for_update(), broadcast_if_small(wanted)
+        matching = rows.join(keys, list(on), "left_semi")
         return self._current(matching).select(*self.columns)
 
     def upsert(self, rows: DataFrame) -> None:
@@ -75,6 +79,19 @@ class ChangeLog:
         if marker["version"] - marker["compacted"] >= self.compact_every:
             self.compact()
 
+    def upsert_and_read(self, rows: DataFrame) -> DataFrame:
+        """``upsert``, and return the added rows from the new files, without computing them again.
+
+        If the update ends in a compaction, those that a stored row takes precedence over are gone.
+        """
+        earlier = set(self.stored.read_for_update().inputFiles())
+        version = self._marker()["version"] + 1
+        self.upsert(rows)
+        stored = self.stored.read_for_update()
+        names = [path.rpartition("/")[2] for path in stored.inputFiles() if path not in earlier]
+        added = F.col("_metadata.file_name").isin(names) & (F.col("version") == version)
+        return stored.where(added).select(*self.columns)
+
     def overwrite(self, rows: DataFrame) -> None:
         """Start again with just these rows."""
         version = F.lit(self._next_marker()["version"]).cast("bigint")

@@ -7,7 +7,6 @@ Each table is a ``ChangeLog``: a batch appends the rows that it changes, and rew
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -33,7 +32,6 @@ from foliomill.operators.versions import (
     fingerprint,
     latest_versions,
 )
-from foliomill.session import run_together
 from foliomill.sources import files
 from foliomill.sources.changelog import ChangeLog
 from foliomill.sources.scratch import materialize, small_table
@@ -90,12 +88,10 @@ class LiveTable(ABC):
         return ChangeLog.of_feed(self.spark, path, self.spec, columns)
 
     def _record(self, batch: DataFrame, *columns: str) -> tuple[ChangeLog, DataFrame]:
-        """Add a batch to the history. Returns that, and each ``user_id, month`` that it changed."""
+        """Add a batch to the history. Returns that, and the batch's rows as stored there."""
         history = self._history(*columns)
         best = current_rows(batch, self.spec, deciding_columns(self.spec, columns))
-        touched = BY_MONTH.add_to(validation.valid_rows(batch, self.spec)).select(*USER_MONTH)
-        actions = [partial(materialize, touched.distinct()), partial(history.upsert, best)]
-        return history, run_together(batch.sparkSession, actions)[0]
+        return history, history.upsert_and_read(best)
 
 
 class CurrentSnapshots(LiveTable):
@@ -154,8 +150,8 @@ class MonthToDateFeatures(LiveTable):
     key = USER_MONTH
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        history, changed = self._record(batch, *FEATURE_INPUTS)
-        daily = history.lookup(changed, USER_MONTH)
+        history, added = self._record(batch, *FEATURE_INPUTS)
+        daily = history.lookup(_months_of(added), USER_MONTH)
         self.table.upsert(portfolio_features(daily, n_days=F.count("*"), last_date=F.max("date")))
 
 
@@ -174,8 +170,8 @@ class DepositAlerts(LiveTable):
     key = USER_MONTH
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        history, changed = self._record(batch, "aum")
-        months = self._months_to_read(changed)
+        history, added = self._record(batch, "aum")
+        months = self._months_to_read(_months_of(added))
         alert = F.struct("date", "aum", "previous_date", "previous_aum")
         days = signals.with_daily_returns(history.lookup(months, USER_MONTH))
         alerts = F.collect_list(F.when(F.col("is_deposit"), alert)).alias("alerts")
@@ -275,7 +271,11 @@ class LatestRisk(LiveTable):
 
 
 class TradingSpells(LiveTable):
-    """Each user's spells of trading, stored with the summary of every month that they rest on."""
+    """Each user's spells of trading, stored with the summary of every month that they rest on.
+
+    A month that is new for a user is summarized from the batch alone. Only one that the batch
+    reopens, having a stored summary already, is looked up in the history.
+    """
 
     name = "trading_spells"
     schema = (
@@ -291,17 +291,29 @@ class TradingSpells(LiveTable):
         super().__init__(spark, folder)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        history, changed = self._record(batch, "num_trades_today")
-        fresh = behavior.monthly_trading(history.lookup(changed, USER_MONTH))
-        stored = self.table.lookup(changed, self.key).select("user_id", F.inline("months"))
-        both = fresh.withColumn("fresh", F.lit(True)).unionByName(stored, allowMissingColumns=True)
-        months = materialize(latest_versions(both, USER_MONTH, ["fresh"]).drop("fresh"))
+        months = self._months(*self._record(batch, "num_trades_today"))
+        # Both sides of the join share this shuffle, as long as both have the join's null filter.
+        months = months.where(F.col("user_id").isNotNull()).repartition("user_id")
         spells = _nested(behavior.trading_spells(months), "spells")
         self.table.upsert(_nested(months, "months").join(spells, "user_id", "left"))
 
     def read(self) -> DataFrame:
         return super().read().select("user_id", F.inline("spells"))
 
+    def _months(self, history: ChangeLog, added: DataFrame) -> DataFrame:
+        """The current summary of every month of the users who have ``added`` rows."""
+        changed = materialize(behavior.monthly_trading(added))
+        stored = self.table.lookup(changed, self.key).select("user_id", F.inline("months"))
+        # A month that isn't reopened has a single summary, which max passes on as it is.
+        summary = [F.max(name).alias(name) for name in changed.columns if name not in USER_MONTH]
+        known = materialize(
+            changed.unionByName(stored)
+            .groupBy(*USER_MONTH)
+            .agg((F.count("*") > 1).alias("reopened"), *summary)
+        )
+        fresh = behavior.monthly_trading(history.lookup(known.where("reopened"), USER_MONTH))
+        return known.where("NOT reopened").drop("reopened").unionByName(fresh)
+
 
 class ArchetypeMoves(LiveTable):
     """Monthly counts of the moves between archetypes, fed by labels and relabellings.
@@ -346,6 +358,11 @@ class ArchetypeMoves(LiveTable):
         return super().read().select(F.inline("counts"))
 
 
+def _months_of(daily: DataFrame) -> DataFrame:
+    """Each ``user_id, month`` that has a row, computed once."""
+    return materialize(BY_MONTH.add_to(daily).select(*USER_MONTH).distinct())
+
+
 def _nested(rows: DataFrame, name: str) -> DataFrame:
     """One row per user, with the other columns of their rows in an array."""
     others = [column for column in rows.columns if column != "user_id"]

@@ -165,6 +165,70 @@ def test_late_and_corrected_trades_join_and_split_spells(spark, tmp_path):
     assert after(snapshot("a", middle, **CORRECTED)) == apart
 
 
+def rows_read_per_batch(table, batches, landing) -> list[int]:
+    """Stream the batches into a live table. Spark counts a row each time that it is scanned."""
+    landing.mkdir()
+    feed, counts = read_feed(table.spark, str(landing), SNAPSHOTS), []
+    for number, rows in enumerate(batches):
+        pq.write_table(as_arrow(SNAPSHOTS, rows), landing / f"{number}.parquet")
+        query = table.start(feed, availableNow=True)
+        query.awaitTermination()
+        counts.append(sum(progress.numInputRows for progress in query.recentProgress))
+    return counts
+
+
+def test_spells_scan_a_batch_once_and_look_up_only_reopened_months(spark, tmp_path, monkeypatch):
+    lookup, looked_up = ChangeLog.lookup, []
+
+    def recording_lookup(log, wanted, on):
+        if "month" in on:
+            looked_up.extend(wanted.select(*on).collect())
+        return lookup(log, wanted, on)
+
+    monkeypatch.setattr(ChangeLog, "lookup", recording_lookup)
+    rows = [snapshot("a", day, num_trades_today=1) for day in days(month(0), 70)]
+    batches = [rows[:40], [*rows[40:], snapshot("b", month(1))]]
+    spells = live_tables.TradingSpells(spark, str(tmp_path))
+    assert rows_read_per_batch(spells, batches, tmp_path / "feed") == [40, 31]
+    assert looked_up == [("a", month(1))]
+    assert spells.read().select("user_id", "trade_days").collect() == [("a", 70)]
+
+
+def test_spells_survive_odd_rows_and_a_stop_after_the_history_is_written(spark, tmp_path):
+    unusable = [
+        snapshot(None, month(0), num_trades_today=1),
+        snapshot("a", None, num_trades_today=1),
+        snapshot("a", month(0), num_trades_today=None, **CORRECTED),
+    ]
+    twice = [snapshot("a", month(0), num_trades_today=2), snapshot("idle", month(0))] * 2
+    later = [snapshot("a", month(n), num_trades_today=1) for n in (0, 3, 3)]
+    spells = live_tables.TradingSpells(spark, str(tmp_path))
+    for rows in (unusable, twice + unusable, []):
+        spells.apply(frame(spark, SNAPSHOTS, rows), 0)
+    spells._record(frame(spark, SNAPSHOTS, later), "num_trades_today")
+    spells.apply(frame(spark, SNAPSHOTS, later), 1)
+    assert sorted(spells.read().collect()) == [
+        ("a", month(0), month(0), 1, 2, True),
+        ("a", month(3), month(3), 1, 1, False),
+    ]
+
+
+def test_an_update_is_read_back_without_the_files_of_earlier_ones(spark, tmp_path):
+    path = str(tmp_path / "with space")
+    history = ChangeLog.of_feed(spark, path, SNAPSHOTS, ["aum"], compact_every=2)
+
+    def read_back(user_id):
+        added = history.upsert_and_read(frame(spark, SNAPSHOTS, [snapshot(user_id, month(0))]))
+        return [row.user_id for row in added.collect()]
+
+    assert read_back("first") == ["first"]
+    assert read_back("compacted") == ["compacted"]
+    # The damage is made up for the test: opening one of these files would fail.
+    for file in stamps(path):
+        file.write_bytes(b"not Parquet")
+    assert read_back("last") == ["last"]
+
+
 def test_a_relabelling_replaces_the_moves_on_both_sides(spark, tmp_path):
     moves = live_tables.ArchetypeMoves(spark, str(tmp_path))
     moves.apply(frame(spark, STATES, path_of("a", *["casual"] * 4)), 0)
