@@ -238,7 +238,8 @@ class LatestRisk(LiveTable):
         calendar = self.calendar()
         returns = {str(day.date): day.benchmark_return for day in calendar.collect()}
         applied = files.read_json(self.spark, self._applied_calendar) or {}
-        arrived = validation.valid_rows(batch, SNAPSHOTS).select("user_id", *self.BALANCE)
+        valid = validation.valid_rows(batch, SNAPSHOTS).select("user_id", *self.BALANCE)
+        arrived = materialize(self._latest(valid))
         users = arrived.select("user_id")
         if revised := returns.items() ^ applied.items():
             exposed = F.col("last_seen") >= min(day for day, _ in revised)
@@ -247,20 +248,30 @@ class LatestRisk(LiveTable):
 
         stored = self.table.lookup(materialize(users.distinct()), self.key)
         versions = stored.select("user_id", F.inline("balances")).unionByName(arrived)
-        daily = materialize(latest_versions(versions, SNAPSHOTS.key, ["received_at", "aum"]))
+        # A day has two versions at most by now, so even a busy account fits a shuffle by user.
+        kept = materialize(self._balances(self._latest(versions.repartition("user_id")), calendar))
+        daily = kept.select("user_id", F.inline("balances"))
         traded = risk.trading_day_returns(daily, calendar, self.terms)
         metrics = risk.latest_risk(traded, self.terms)
-        self.table.upsert(self._balances(daily, calendar).join(metrics, "user_id", "left"))
+        self.table.upsert(kept.join(metrics, "user_id", "left"))
         files.write_json(self.spark, self._applied_calendar, returns)
 
     def read(self) -> DataFrame:
         return super().read().dropna(subset="date").drop("last_seen", "balances")
 
+    @staticmethod
+    def _latest(balances: DataFrame) -> DataFrame:
+        return latest_versions(balances, SNAPSHOTS.key, ["received_at", "aum"])
+
     def _balances(self, daily: DataFrame, calendar: DataFrame) -> DataFrame:
-        later = signals.earlier_rows(Window.partitionBy("user_id").orderBy(F.desc("date")))
+        """Each user's balances in the longest window, and back to the trading day before it."""
+        # Later trading days are counted in order of date, which the rows are sorted by already.
+        history, trading_days = signals.daily_history(), F.count("benchmark_return")
+        whole = history.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        age = trading_days.over(whole) - trading_days.over(signals.rows_so_far(history))
         return (
             attach_benchmark(daily, calendar)
-            .withColumn("age", F.count("benchmark_return").over(later))
+            .withColumn("age", age)
             .where(F.col("age") <= max(self.terms.ratio_window, self.terms.beta_window))
             .groupBy("user_id")
             .agg(

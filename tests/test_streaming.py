@@ -213,6 +213,22 @@ def test_spells_survive_odd_rows_and_a_stop_after_the_history_is_written(spark,
     ]
 
 
+def test_risk_scans_a_batch_once_and_needs_only_the_balances_it_keeps(spark, tmp_path):
+    dates = days(month(0), 200)
+    bars = [bar("SPY", day, 50.0 + n % 11) for n, day in enumerate(dates) if day.weekday() < 5]
+    rows = account("a", dates, [100.0 + n % 13 for n in range(200)])
+    unusable = [snapshot(None, dates[9]), snapshot("a", None), snapshot("a", dates[-1], None)]
+    weekend_only = snapshot("b", date(2022, 1, 8))
+    revisions = [snapshot("a", dates[150], 0.0, **CORRECTED), snapshot("a", dates[151], 1.0)]
+    batches = [unusable, [*rows[:170], *rows[160:170], weekend_only], rows[165:] + revisions]
+    everything = [row for batch in batches for row in batch]
+    folder = write_tables(tmp_path / "in", portfolio_snapshots=everything, market_data=bars)
+
+    latest = live_tables.LatestRisk(spark, str(tmp_path), Inputs(spark, folder).calendar)
+    assert rows_read_per_batch(latest, batches, tmp_path / "feed") == list(map(len, batches))
+    assert_same_rows(latest.read(), defined("latest_risk", folder))
+
+
 def test_an_update_is_read_back_without_the_files_of_earlier_ones(spark, tmp_path):
     path = str(tmp_path / "with space")
     history = ChangeLog.of_feed(spark, path, SNAPSHOTS, ["aum"], compact_every=2)
