@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from foliomill.domain import PERIOD_END, PERIOD_START
@@ -10,6 +10,21 @@ from foliomill.domain import PERIOD_END, PERIOD_START
 DAYS_PER_BLOCK = 60
 
 
+def days_present() -> Column:
+    """As an aggregate over the rows of one month: its days that have a row, one bit each."""
+    return F.expr("bit_or(1L << (dayofmonth(date) - 1))")
+
+
+def dates_present(months: DataFrame, entity: str) -> DataFrame:
+    """The ``entity, date`` pairs that monthly rows record in a column ``days_present``."""
+    offset = F.explode(F.sequence(F.lit(0), F.lit(30)))
+    return (
+        months.withColumn("offset", offset)
+        .where("bit_get(days_present, offset) = 1")
+        .select(entity, F.date_add("month", F.col("offset")).alias("date"))
+    )
+
+
 def day_runs(rows: DataFrame, entity: str) -> DataFrame:
     """Cover each entity's dates with disjoint runs of days: ``entity, first_day, n_days``.
 

@@ -2,7 +2,7 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from foliomill.domain import FEATURES, LABELS, RISK, USER_MONTH, RiskTerms
@@ -22,11 +22,16 @@ from foliomill.operators.signals import by_month, monthly_history, rows_so_far,
 FEATURE_INPUTS = ("aum", "num_positions", "top_holding_pct", "cash_pct", "num_trades_today")
 
 
-def monthly_features(daily: DataFrame, calendar: DataFrame, terms: RiskTerms = RISK) -> DataFrame:
-    """All fourteen features from one shuffle by user, with no join between the three families."""
-    aggregates = portfolio_aggregates() | behavior_aggregates()
+def monthly_features(
+    daily: DataFrame, calendar: DataFrame, terms: RiskTerms = RISK, **more: Column
+) -> DataFrame:
+    """All fourteen features from one shuffle by user, with no join between the three families.
+
+    Further aggregates over a month's snapshots can be added by name.
+    """
+    aggregates = portfolio_aggregates() | behavior_aggregates() | more
     months = months_with_risk(with_behavior_inputs(daily), calendar, aggregates, terms)
-    return with_deposit_regularity(months).select(*USER_MONTH, *FEATURES)
+    return with_deposit_regularity(months).select(*USER_MONTH, *FEATURES, *more)
 
 
 def attach_labels(monthly: DataFrame, states: DataFrame) -> DataFrame:
@@ -35,10 +40,14 @@ def attach_labels(monthly: DataFrame, states: DataFrame) -> DataFrame:
 
 
 def feature_matrix(
-    daily: DataFrame, calendar: DataFrame, states: DataFrame, terms: RiskTerms = RISK
+    daily: DataFrame,
+    calendar: DataFrame,
+    states: DataFrame,
+    terms: RiskTerms = RISK,
+    **more: Column,
 ) -> DataFrame:
     """The labelled feature table, with one row per user and month that has a snapshot."""
-    return attach_labels(monthly_features(daily, calendar, terms), states)
+    return attach_labels(monthly_features(daily, calendar, terms, **more), states)
 
 
 def join_feature_groups(*groups: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foliomill.domain import LAST_DELIVERY, RISK, USER_MONTH, RiskTerms
+from foliomill.operators.gaps import dates_present, days_present
 from foliomill.operators.matrix import attach_labels
 from foliomill.operators.profiling import matrix_summary
 from foliomill.plans.features.state import RefreshState
@@ -68,10 +69,9 @@ def feature_matrix(
     inputs = Inputs(spark, raw_dir, RiskTerms(risk_free_rate))
     if strict:
         validate_raw_tables(spark, raw_dir, strict=True)
-    folder = quarantine_dir or files.join(features_dir, "quarantine")
-    steps = () if strict else (quarantine, report_gaps)
-    screens = [partial(step, inputs.raw(s), s, folder) for step in steps for s in RAW_TABLES]
-    matrix, *_ = run_together(spark, [lambda: materialize(inputs.matrix()), *screens])
+        matrix = materialize(inputs.matrix())
+    else:
+        matrix = _screened_matrix(inputs, quarantine_dir or files.join(features_dir, "quarantine"))
 
     report = _inspect(matrix, strict)
     RefreshState(spark, features_dir).withdraw()
@@ -160,6 +160,22 @@ def backfill_feature_month(
     return table.read().where(chosen)
 
 
+def _screened_matrix(inputs: Inputs, folder: str) -> DataFrame:
+    """Compute the matrix once, and list the raw tables' invalid rows and date gaps in ``folder``.
+
+    The features see every valid snapshot date, so they note those for the search for gaps.
+    """
+
+    def build() -> DataFrame:
+        months = materialize(inputs.matrix(days_present=days_present()))
+        report_gaps(inputs.raw(SNAPSHOTS), SNAPSHOTS, folder, dates_present(months, "user_id"))
+        return months.drop("days_present")
+
+    rejects = [partial(quarantine, inputs.raw(s), s, folder) for s in RAW_TABLES]
+    gaps = [partial(report_gaps, inputs.raw(s), s, folder) for s in RAW_TABLES if s != SNAPSHOTS]
+    return run_together(inputs.spark, [build, *rejects, *gaps])[0]
+
+
 def _inspect(matrix: DataFrame, strict: bool) -> dict:
     """Log and return the size, null rate and failed checks of a finished matrix, from one pass."""
     require_columns(matrix, FEATURE_MATRIX)

@@ -70,12 +70,18 @@ def quarantine(raw: DataFrame, spec: TableSpec, folder: str) -> DataFrame:
     return rejected
 
 
-def report_gaps(raw: DataFrame, spec: PanelSpec, folder: str) -> None:
-    """Write the gaps between valid rows to ``<table>_gaps``, if the table limits them."""
+def report_gaps(
+    raw: DataFrame, spec: PanelSpec, folder: str, valid_keys: DataFrame | None = None
+) -> None:
+    """Write the gaps between valid rows to ``<table>_gaps``, if the table limits them.
+
+    A caller that has the ``valid_keys`` of ``raw`` already saves a scan by passing them.
+    """
     if spec.max_gap_days is None:
         return
     name = f"{spec.name}_gaps"
-    gaps = date_gaps(valid_rows(raw, spec), spec.entity, spec.max_gap_days)
+    valid = valid_rows(raw, spec) if valid_keys is None else valid_keys
+    gaps = date_gaps(valid, spec.entity, spec.max_gap_days)
     if count := write_table(gaps, folder, name).select(spec.entity).distinct().count():
         logger.warning("%d histories have date gaps, listed in %s", count, table_path(folder, name))
 

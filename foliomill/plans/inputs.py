@@ -3,7 +3,7 @@
 from dataclasses import dataclass, field
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foliomill.domain import RISK, RiskTerms
@@ -71,10 +71,10 @@ class Inputs:
         """The feature table without its labels."""
         return monthly_features(self.daily(*FEATURE_INPUTS), self.calendar(), self.terms)
 
-    def matrix(self, users: DataFrame | None = None) -> DataFrame:
-        """The feature table, of everyone or of ``users`` only."""
+    def matrix(self, users: DataFrame | None = None, **more: Column) -> DataFrame:
+        """The feature table, of everyone or of ``users`` only, and ``more`` monthly aggregates."""
         if users is None:
             daily = self.daily(*FEATURE_INPUTS)
         else:
             daily = self.histories(users, *FEATURE_INPUTS)
-        return feature_matrix(daily, self.calendar(), self.states(), self.terms)
+        return feature_matrix(daily, self.calendar(), self.states(), self.terms, **more)

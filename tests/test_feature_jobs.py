@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from foliomill.plans.features import refresh, table
 from foliomill.plans.features.state import RefreshState
+from foliomill.plans.ingestion import loading
 from foliomill.plans.profiles.changes import feature_revisions
 from foliomill.plans.profiles.summaries import feature_matrix_preview
 from foliomill.settings import Settings
@@ -75,6 +76,28 @@ def test_the_stored_table_is_plain_and_ordered_and_gaps_are_listed(spark, awkwar
     assert sum(gaps) == defined("date_gaps", awkward_dir).num_rows > 0
 
 
+def test_snapshot_gaps_are_listed_without_a_scan_of_their_own(spark, tmp_path, monkeypatch):
+    date_gaps, scanned = loading.date_gaps, {}
+
+    def recording_gaps(rows, entity, max_gap_days):
+        scanned[entity] = rows.inputFiles()
+        return date_gaps(rows, entity, max_gap_days)
+
+    monkeypatch.setattr(loading, "date_gaps", recording_gaps)
+    dates = [date(1969, 12, 31), *days(date(2022, 1, 30), 3), date(2022, 2, 3), date(2024, 2, 29)]
+    twice = [snapshot("a", day) for day in dates] * 2 + [snapshot("", month(0))] * 2
+    unusable = [snapshot("a", date(2022, 2, 2), None), snapshot("a", None), snapshot(None, DAYS[0])]
+    raw = write_tables(tmp_path / "raw", portfolio_snapshots=twice + unusable)
+    table.feature_matrix(spark, raw, str(tmp_path))
+    gaps = spark.read.parquet(str(tmp_path / "quarantine" / "portfolio_snapshots_gaps.parquet"))
+    assert sorted(gaps.collect()) == [
+        ("a", date(1969, 12, 31), date(2022, 1, 30), 19_023),
+        ("a", date(2022, 2, 1), date(2022, 2, 3), 2),
+        ("a", date(2022, 2, 3), date(2024, 2, 29), 756),
+    ]
+    assert scanned["user_id"] == []
+
+
 @pytest.mark.parametrize(
     ("extra", "named"),
     [(snapshot("flat", DAYS[3], -1.0), "range:aum"), (snapshot("no label", DAYS[5]), "archetype")],
